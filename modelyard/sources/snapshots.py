@@ -1,0 +1,75 @@
+"""A partitioned folder whose partitions can be replaced while others read it."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from modelyard.sources import files
+from modelyard.sources.formats import MICROSECONDS, append_folder
+from modelyard.sources.literals import empty_table
+
+
+class SnapshotTable:
+    """Overwriting a partition in place loses it if the job stops midway, and cannot empty it.
+
+    Here each write goes to a new folder, ``data/<run>/<partition_name>=<value>``, and then publishes a small
+    numbered commit that says which run holds each partition. Readers see one commit or the next, never a
+    mixture. There is one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, partition_name: str, file_format: str = "parquet"):
+        self.spark = spark
+        self.folder = folder
+        self.partition_name = partition_name
+        self.file_format = file_format
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return files.count_matching(self.spark, f"{self.folder}/commits/[0-9]*.json")
+
+    def partitions(self) -> dict[str, str]:
+        """The current folder of each partition that has rows."""
+        return self._folders(self._commit(self.version()))
+
+    def read(self, partitions: Iterable[str | int] | None = None) -> DataFrame:
+        """The current rows of the given partitions, or of all. Other partitions are not even listed."""
+        commit = self._commit(self.version())
+        if "schema" not in commit:
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        schema, folders = StructType.fromJson(commit["schema"]), self._folders(commit)
+        wanted = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
+        if not wanted:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(**MICROSECONDS).format(self.file_format)
+        return reader.load([folders[value] for value in sorted(wanted)])
+
+    def replace(self, rows: DataFrame, partition: Column, emptied: Iterable[str | int] = ()) -> None:
+        """Replace every partition that ``rows`` has rows for, and empty those in ``emptied`` that it has none for.
+
+        ``partition`` computes a row's partition: a number, or text that is safe in a folder name.
+        """
+        version, run = self.version(), files.unique_name()
+        target = f"{self.folder}/data/{run}"
+        append_folder(rows.withColumn(self.partition_name, partition), target, self.file_format, [self.partition_name])
+        emptied = set(map(str, emptied))
+        runs = {value: held for value, held in self._commit(version)["runs"].items() if value not in emptied}
+        for written in files.matching(self.spark, f"{target}/{self.partition_name}=*"):
+            runs[written.rpartition("=")[2]] = run
+        files.write_json(self.spark, self._commit_path(version + 1), {"schema": rows.schema.jsonValue(), "runs": runs})
+
+    def superseded(self) -> list[str]:
+        """The run folders that the current commit does not use, for a retention job to expire."""
+        live = set(self._commit(self.version())["runs"].values())
+        return [run for run in files.matching(self.spark, f"{self.folder}/data/*") if run.rpartition("/")[2] not in live]
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.folder}/commits/{version:09d}.json"
+
+    def _commit(self, version: int) -> dict:
+        return files.read_json(self.spark, self._commit_path(version)) if version else {"runs": {}}
+
+    def _folders(self, commit: dict) -> dict[str, str]:
+        return {
+            value: f"{self.folder}/data/{run}/{self.partition_name}={value}" for value, run in commit["runs"].items()
+        }
