@@ -1 +1 @@
-"""Column expressions. Everything here is built from Spark's own functions and runs in the JVM."""
+"""Column expressions that are built from Spark's own functions, and small conversions for use inside tasks."""

@@ -11,6 +11,6 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def named(**expressions: Column) -> list[Column]:
-    """The expressions under their keyword names, ready for ``select`` or ``agg``."""
-    return [expression.alias(name) for name, expression in expressions.items()]
+def named(**expressions: Column | str) -> list[Column]:
+    """Columns or SQL expressions under their keyword names, ready for ``select`` or ``agg``."""
+    return [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in expressions.items()]

@@ -42,12 +42,12 @@ def json_document(text: ColumnLike) -> Column:
 
     Spark's parser stops after the first value. Putting the text in an envelope makes trailing rubbish an error.
     """
-    return F.try_parse_json(F.concat(F.lit('[{"body":'), as_column(text), F.lit("}]")))
+    return F.try_parse_json(F.concat(F.lit('[[{"body":'), as_column(text), F.lit("}]]")))
 
 
 def _json_text(document: ColumnLike, path: str) -> Column:
     """The value at a dotted path as JSON text, in which strings keep their quotes."""
-    return F.to_json(F.try_variant_get(document, f"$[0].body.{path}", "variant"))
+    return F.to_json(F.try_variant_get(document, f"$[0][0].body.{path}", "variant"))
 
 
 def json_number(document: ColumnLike, path: str) -> Column:

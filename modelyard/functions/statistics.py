@@ -40,7 +40,7 @@ def kolmogorov_p_value(scaled_gap: ColumnLike) -> Column:
 
 def chi_square_p_value(statistic: ColumnLike, dof: ColumnLike) -> Column:
     """The upper tail of the chi-square distribution, from the maths library that ships with Spark."""
-    statistic, dof = as_column(statistic), as_column(dof)
+    statistic, dof = as_column(statistic), as_column(dof).cast("double")
     gamma = F.lit("org.apache.commons.math3.special.Gamma")
     tail = F.java_method(gamma, F.lit("regularizedGammaQ"), dof / 2.0, statistic / 2.0).cast("double")
     return F.when(statistic.isNotNull() & (dof > 0), _zero_if_negligible(tail))

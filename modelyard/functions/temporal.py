@@ -13,17 +13,24 @@ HOUR = timedelta(hours=1)
 EPOCH = datetime(1970, 1, 1)
 
 
-def moment(value: datetime | str) -> Column:
-    """A literal timestamp without a zone. A value that has a zone is first converted to UTC."""
-    value = datetime.fromisoformat(value) if isinstance(value, str) else value
-    if value.tzinfo:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+def in_utc(value: datetime) -> datetime:
+    """A time without a zone. One that has a zone is first converted to UTC."""
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+
+
+def moment(value: datetime) -> Column:
+    """A literal timestamp without a zone."""
+    return F.lit(in_utc(value).isoformat()).cast("timestamp_ntz")
+
+
+def duration(length: timedelta) -> str:
+    """A length of time as the text that Spark's windows, watermarks and triggers take."""
+    return f"{length // timedelta(microseconds=1)} microseconds"
 
 
 def period_start(ts: ColumnLike, length: timedelta) -> Column:
     """The start of the clock-aligned period that holds ``ts``. Rows without a time are dropped."""
-    return F.window(ts, f"{length // timedelta(microseconds=1)} microseconds")["start"]
+    return F.window(ts, duration(length))["start"]
 
 
 def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
@@ -31,9 +38,19 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
 
 
-def epoch_hour(ts: ColumnLike) -> Column:
-    """Whole hours since 1970."""
-    return F.unix_date(as_column(ts).cast("date")) * 24 + F.hour(ts)
+def periods_between(start: ColumnLike, end: ColumnLike, length: timedelta) -> Column:
+    """How many whole periods fit between two times."""
+    return F.floor(seconds_between(start, end) / length.total_seconds())
+
+
+def as_instant(ts: ColumnLike) -> Column:
+    """Read a time as UTC, giving the zoned type that watermarks require."""
+    return F.timestamp_seconds((as_column(ts) - moment(EPOCH)).cast("decimal(18,6)"))
+
+
+def from_instant(instant: ColumnLike) -> Column:
+    """The inverse of ``as_instant``."""
+    return moment(EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
 
 
 def iso_seconds(ts: ColumnLike) -> Column:
@@ -41,11 +58,6 @@ def iso_seconds(ts: ColumnLike) -> Column:
     return F.concat(F.translate(F.substring(as_column(ts).cast("string"), 1, 19), " ", "T"), F.lit("Z"))
 
 
-def compact_seconds(ts: ColumnLike) -> Column:
-    """``20240307-101500``, for use in names."""
-    return F.translate(F.substring(as_column(ts).cast("string"), 1, 19), " -:", "-")
-
-
 def hour_label(ts: ColumnLike) -> Column:
     """``2024-03-07T10``: the hour as text that is safe in a folder name."""
     return F.translate(F.substring(as_column(ts).cast("string"), 1, 13), " ", "T")

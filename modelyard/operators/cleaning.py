@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import ColumnLike
 from modelyard.functions.numeric import clip, flag
 from modelyard.functions.text import tidy_spaces
 from modelyard.operators.ordering import latest_per_key
@@ -23,6 +24,14 @@ PERSONAL_DATA = (
 )
 
 
+def once_each(df: DataFrame, identity: Sequence[str], *columns: ColumnLike) -> DataFrame:
+    """The ``identity`` and these columns of a table in which rows of equal identity are copies, without the copies.
+
+    Grouping on all selected columns keeps Spark on its hash aggregation, which merges copies before the shuffle.
+    """
+    return df.select(*identity, *columns).distinct()
+
+
 def drop_repeats(df: DataFrame, row_id: str) -> DataFrame:
     """Of rows that differ only in ``row_id``, keep the first. Nulls are equal to each other."""
     return df.groupBy(*columns_except(df, row_id)).agg(F.min(row_id).alias(row_id)).select(*df.columns)
@@ -63,7 +72,8 @@ def remedy_ranges(df: DataFrame, ranges: Mapping[str, tuple[float, float]], reme
 
 def standardise_text(df: DataFrame, upper: Sequence[str] = (), lower: Sequence[str] = ()) -> DataFrame:
     """Tidy the white space and case of these columns, and count the values ``changed`` in each row."""
-    standard = {name: F.upper(tidy_spaces(name)) for name in upper} | {name: F.lower(tidy_spaces(name)) for name in lower}
+    standard = {name: F.upper(tidy_spaces(name)) for name in upper}
+    standard |= {name: F.lower(tidy_spaces(name)) for name in lower}
     both = df.withColumns({f"_standard_{name}": value for name, value in standard.items()})
     changed = sum(flag(~F.col(name).eqNullSafe(F.col(f"_standard_{name}"))) for name in standard)
     columns = [F.col(f"_standard_{name}").alias(name) if name in standard else name for name in df.columns]
@@ -75,5 +85,6 @@ def mask_personal_data(df: DataFrame, column: str) -> DataFrame:
     text = F.col(column)
     for kind, placeholder, pattern, telltale in PERSONAL_DATA:
         df = df.withColumn(kind, F.when(text.contains(telltale), F.regexp_count(text, F.lit(pattern))).otherwise(0))
-        df = df.withColumn(column, F.when(F.col(kind) > 0, F.regexp_replace(text, pattern, placeholder)).otherwise(text))
+        masked = F.regexp_replace(text, pattern, placeholder)
+        df = df.withColumn(column, F.when(F.col(kind) > 0, masked).otherwise(text))
     return df

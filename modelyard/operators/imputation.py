@@ -9,11 +9,11 @@ from modelyard.functions import statistics
 from modelyard.functions.draws import DEFAULT_SEED, uniform, weighted_choice
 from modelyard.functions.numeric import flag
 from modelyard.functions.text import empty_as_null
+from modelyard.operators.joins import lookup_join
 from modelyard.operators.neighbours import as_points, nearest
 from modelyard.operators.ordering import last_known, next_known, scan
 from modelyard.operators.quantiles import summarise
 from modelyard.operators.reshape import melt, melt_numbers
-from modelyard.operators.joins import lookup_join
 
 
 def blank_at_random(df: DataFrame, key: str, shares: Mapping[str, float], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -71,7 +71,8 @@ def fill_from_neighbours(df: DataFrame, key: str, target: str, similar_in: Seque
     usable = df.dropna(subset=list(similar_in))
     gaps, donors = usable.where(F.isnull(target)), usable.where(F.isnotnull(target))
     hits = nearest(as_points(gaps, key, similar_in), as_points(donors, key, similar_in), k)
-    values = donors.select(F.col(key).alias("neighbour_id"), target).join(hits.select("neighbour_id").distinct(), "neighbour_id")
+    chosen = hits.select("neighbour_id").distinct()
+    values = donors.select(F.col(key).alias("neighbour_id"), target).join(chosen, "neighbour_id")
     found = (
         lookup_join(hits, values, ["neighbour_id"])
         .groupBy(F.col("id").alias(key))

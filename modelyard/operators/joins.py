@@ -10,6 +10,8 @@ from modelyard.operators.reshape import columns_except
 from modelyard.session import materialise, rows_per_task
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A lookup may have this many times the rows that a task holds of one group.
+MAX_BROADCAST_TASKS = 10
 
 # Only the largest keys are salted. Each of the others has under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
@@ -24,7 +26,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     keys, limit = list(keys), rows_per_task(rows.sparkSession)
     lookup = materialise(lookup)
     count, size = lookup.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
-    if count <= limit and (size or 0) <= MAX_BROADCAST_BYTES:
+    if count <= MAX_BROADCAST_TASKS * limit and (size or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
 
     needs = rows.groupBy(F.struct(*keys).alias("_key")).agg(F.ceil(F.count("*") / limit).alias("_tasks"))

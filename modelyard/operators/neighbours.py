@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import DEFAULT_SEED, uniform
+from modelyard.functions.matrices import as_matrix
 from modelyard.operators.ordering import top_per_key
 from modelyard.session import materialise, rows_per_task
 
@@ -143,12 +144,17 @@ class _Cells:
 
         def grouped(side: DataFrame, own: str, other: str):
             dealt = side.join(layout, "cell").selectExpr(
-                "id", "point", "cell + 0 as cell", f"pmod(xxhash64(id), {own}) as {own}", f"explode(sequence(0L, {other} - 1)) as {other}"
+                "id",
+                "point",
+                "cell + 0 as cell",
+                f"pmod(xxhash64(id), {own}) as {own}",
+                f"explode(sequence(0L, {other} - 1)) as {other}",
             )
             keys = ["cell", "visitor_block", "stored_block"]
             return dealt.repartition(tasks, *keys).groupBy(*keys)
 
-        pairs = grouped(visits, "visitor_block", "stored_block").cogroup(grouped(self.stored, "stored_block", "visitor_block"))
+        asking = grouped(visits, "visitor_block", "stored_block")
+        pairs = asking.cogroup(grouped(self.stored, "stored_block", "visitor_block"))
         return pairs.applyInArrow(lambda visitors, stored: _search_block(visitors, stored, k), _HITS)
 
 
@@ -181,9 +187,7 @@ def _no_hits(queries: DataFrame) -> DataFrame:
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    points = rows["point"]
-    points = points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points
-    return points.flatten().to_numpy().reshape(len(points), -1)
+    return as_matrix(rows["point"])
 
 
 def _distance_blocks(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -256,5 +260,6 @@ def _search_block(visitors: pa.Table, stored: pa.Table, k: int) -> pa.Table:
         exact = np.square(queries[rows[chosen]] - points[near]).sum(axis=1)
         order = np.lexsort((point_ids[near], exact, chosen))
         keep = order[np.arange(len(order)) - np.searchsorted(chosen, chosen) < k]
-        found.append(pa.table({"id": query_ids[rows[chosen[keep]]], "neighbour_id": point_ids[near[keep]], "squared_distance": exact[keep]}))
+        hits = [query_ids[rows[chosen[keep]]], point_ids[near[keep]], exact[keep]]
+        found.append(pa.table(hits, names=["id", "neighbour_id", "squared_distance"]))
     return pa.concat_tables(found)

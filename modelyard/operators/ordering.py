@@ -33,21 +33,36 @@ class Measure:
     value: Column
     fold: Callable[[Column], Column]
     frame: tuple[int, int]
-    # Aggregates a slice's values, given their positions, into the one value that stands for the slice.
-    summarise: Callable[[Column, Column], Column]
-    # The slices that a slice takes into account, and how their fold is merged with the result inside it.
-    slice_frame: tuple[int, int]
+    # Combines the result inside a slice with the fold of the other slices that the frame reaches.
     merge: Callable[[Column, Column], Column]
-    backwards: bool = False
+    # Picks a slice's outermost value, for folds that depend on the order. The others are summarised by ``fold``.
+    pick: Callable[[Column, Column], Column] | None = None
+    direction: Callable[[str], Column] = F.asc
 
-    def over(self, value: Column, keys: Sequence[str], order: Sequence[str], frame: tuple[int, int]) -> Column:
-        """The fold of ``value`` over a frame of the ordered group."""
-        direction = F.desc if self.backwards else F.asc
-        return self.fold(value).over(Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(*frame))
+    def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The measure over the rows that share ``keys``."""
+        return self._over(self.value, keys, order, self.frame)
 
+    def summary(self, order: Sequence[str]) -> Column:
+        """Aggregate: the one value that stands for a slice."""
+        if self.pick is None:
+            return self.fold(self.value)
+        return self.pick(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
-def _slice_sum(value: Column, position: Column) -> Column:
-    return F.sum(value)
+    def across_slices(self, summary: str, keys: Sequence[str]) -> Column:
+        """The fold of the summaries of those slices that the frame reaches."""
+        return self._over(F.col(summary), keys, [_SLICE], _EVERYTHING if self.frame == _EVERYTHING else _BEFORE)
+
+    def _over(self, value: Column, keys: Sequence[str], order: Sequence[str], frame: tuple[int, int]) -> Column:
+        return self.fold(value).over(Window.partitionBy(*keys).orderBy(*map(self.direction, order)).rowsBetween(*frame))
+
+
+def _added(inside: Column, earlier: Column) -> Column:
+    return F.coalesce(inside + earlier, inside, earlier)
+
+
+def _whole(inside: Column, whole: Column) -> Column:
+    return F.coalesce(whole, inside)
 
 
 def _last_non_null(value: Column) -> Column:
@@ -56,21 +71,7 @@ def _last_non_null(value: Column) -> Column:
 
 def running_sum(amount: ColumnLike) -> Measure:
     """The sum of ``amount`` up to and including this row."""
-    return Measure(
-        as_column(amount),
-        F.sum,
-        _UP_TO_HERE,
-        _slice_sum,
-        _BEFORE,
-        lambda inside, earlier: F.coalesce(inside + earlier, inside, earlier),
-    )
-
-
-def group_sum(amount: ColumnLike) -> Measure:
-    """The sum of ``amount`` over the row's whole group."""
-    return Measure(
-        as_column(amount), F.sum, _EVERYTHING, _slice_sum, _EVERYTHING, lambda inside, whole: F.coalesce(whole, inside)
-    )
+    return Measure(as_column(amount), F.sum, _UP_TO_HERE, _added)
 
 
 def row_number() -> Measure:
@@ -78,31 +79,39 @@ def row_number() -> Measure:
     return running_sum(F.lit(1))
 
 
+def group_sum(amount: ColumnLike) -> Measure:
+    """The sum of ``amount`` over the row's whole group."""
+    return Measure(as_column(amount), F.sum, _EVERYTHING, _whole)
+
+
 def group_size() -> Measure:
     """The number of rows in the row's group."""
     return group_sum(F.lit(1))
 
 
+def group_min(value: ColumnLike) -> Measure:
+    """The smallest value in the row's group."""
+    return Measure(as_column(value), F.min, _EVERYTHING, _whole)
+
+
+def group_max(value: ColumnLike) -> Measure:
+    """The largest value in the row's group."""
+    return Measure(as_column(value), F.max, _EVERYTHING, _whole)
+
+
 def last_known(value: ColumnLike) -> Measure:
     """This row's value, or failing that the nearest earlier one that is not null."""
-    return _carried(value, _UP_TO_HERE, backwards=False)
+    return Measure(as_column(value), _last_non_null, _UP_TO_HERE, F.coalesce, F.max_by)
 
 
 def next_known(value: ColumnLike) -> Measure:
     """This row's value, or failing that the nearest later one that is not null."""
-    return _carried(value, _UP_TO_HERE, backwards=True)
+    return Measure(as_column(value), _last_non_null, _UP_TO_HERE, F.coalesce, F.min_by, F.desc)
 
 
 def previous_row(*columns: ColumnLike) -> Measure:
     """A struct of the directly preceding row's columns; null in a group's first row."""
-    return _carried(F.struct(*columns), _BEFORE, backwards=False)
-
-
-def _carried(value: ColumnLike, frame: tuple[int, int], backwards: bool) -> Measure:
-    def outermost(value: Column, position: Column) -> Column:
-        return (F.min_by if backwards else F.max_by)(value, F.when(value.isNotNull(), position))
-
-    return Measure(as_column(value), _last_non_null, frame, outermost, _BEFORE, F.coalesce, backwards)
+    return Measure(F.struct(*columns), _last_non_null, _BEFORE, F.coalesce, F.max_by)
 
 
 def scan(
@@ -116,24 +125,22 @@ def scan(
     """
     source = df if source is None else source
     rows, largest = group_sizes(source, keys)
-    if keys and largest <= rows_per_task(df.sparkSession):
-        return df.withColumns({name: m.over(m.value, keys, order, m.frame) for name, m in measures.items()})
+    if largest <= rows_per_task(df.sparkSession):
+        return df.withColumns({name: measure.within(keys, order) for name, measure in measures.items()})
 
     sliced = df.withColumn(_SLICE, _slice_number(source, [*keys, *order], rows))
     place = [*keys, _SLICE]
-    summaries = sliced.groupBy(*place).agg(
-        *[m.summarise(m.value, F.struct(*order)).alias(name) for name, m in measures.items()]
-    )
+    summaries = sliced.groupBy(*place).agg(*[measure.summary(order).alias(name) for name, measure in measures.items()])
     # Only a group that a cut point falls into has several slices, so few corrections remain.
     corrections = summaries.select(
         F.struct(*place).alias("_place"),
         F.count("*").over(Window.partitionBy(*keys)).alias("_slices"),
-        *[m.over(F.col(name), keys, [_SLICE], m.slice_frame).alias(f"_other_{name}") for name, m in measures.items()],
+        *[measure.across_slices(name, keys).alias(f"_other_{name}") for name, measure in measures.items()],
     ).where("_slices > 1")
-    inside = sliced.withColumns({name: m.over(m.value, place, order, m.frame) for name, m in measures.items()})
     return (
-        inside.join(F.broadcast(corrections), F.struct(*place) == F.col("_place"), "left")
-        .withColumns({name: m.merge(F.col(name), F.col(f"_other_{name}")) for name, m in measures.items()})
+        sliced.withColumns({name: measure.within(place, order) for name, measure in measures.items()})
+        .join(F.broadcast(corrections), F.struct(*place) == F.col("_place"), "left")
+        .withColumns({name: measure.merge(F.col(name), F.col(f"_other_{name}")) for name, measure in measures.items()})
         .drop(_SLICE, *corrections.columns)
     )
 
@@ -145,14 +152,14 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
 
 
 def _slice_number(source: DataFrame, columns: Sequence[str], rows: int) -> Column:
-    """How many cut points lie at or before a row.
+    """How many cut points lie at or before a row, by binary search.
 
     The cut points are drawn from the data and then fixed in the plan, so the number depends on the row alone
     and a retried task puts every row in the same slice again.
     """
     spark = source.sparkSession
-    slice_rows = min(rows_per_task(spark) / 4, rows / spark.sparkContext.defaultParallelism)
-    rate = 1 / max(slice_rows, 2 * rows / MAX_CUTS, 1)
+    slice_rows = min(rows_per_task(spark), rows / spark.sparkContext.defaultParallelism) / 4
+    rate = 1 / max(slice_rows, 2 * rows / MAX_CUTS, 2)
     position = F.struct(*columns)
     drawn = source.where(uniform(DEFAULT_SEED, "cut point", *columns) < rate).select(position.alias("cut"))
     bounded = drawn.distinct().limit(MAX_CUTS)
@@ -166,7 +173,7 @@ def _slice_number(source: DataFrame, columns: Sequence[str], rows: int) -> Colum
     )
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], *aggregates: Column) -> DataFrame:
     """Each key's last row by ``order``, taken whole, beside any further ``aggregates`` of its rows.
 
     This is an aggregation, so a hot key is reduced to one row per task before the shuffle.
@@ -176,7 +183,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], *ag
     return latest.select(*keys, "_latest.*", *latest.columns[len(keys) + 1 :])
 
 
-def top_per_key(df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], k: int, rank: str = "rank") -> DataFrame:
+def top_per_key(
+    df: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], k: int, rank: str = "rank"
+) -> DataFrame:
     """The first ``k`` rows of each key with their ``rank``.
 
     Spark applies a rank limit (up to 1000) in each task before the shuffle, so hot keys stay cheap.

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import statistics
 from modelyard.functions.columns import named
-from modelyard.operators.joins import lookup_join
-from modelyard.operators.ordering import row_number, scan
+from modelyard.operators.ordering import group_max, group_min, group_sum, row_number, scan
 from modelyard.operators.quantiles import QUARTILES, summarise
 from modelyard.operators.reshape import melt, melt_numbers, numeric_columns, stack_rows, text_columns
 from modelyard.session import materialise
@@ -85,11 +84,17 @@ def feature_list(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def class_shares(counts: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     """Given the count ``n`` of each class in each group, add its share, its rank and the group's imbalance."""
-    counts = materialise(counts.withColumn("_rarity", -F.col("n")))
-    groups = counts.groupBy(*by).agg(F.sum("n").alias("_total"), (F.min("n") / F.max("n")).alias("imbalance_ratio"))
-    ranked = scan(counts, by, ["_rarity", label], frequency_rank=row_number())
-    return lookup_join(ranked, groups, by).selectExpr(
-        *by, label, "n", "n / _total as share", "cast(frequency_rank as int)", "imbalance_ratio"
+    ranked = scan(
+        materialise(counts.withColumn("rarity", -F.col("n"))),
+        by,
+        ["rarity", label],
+        place=row_number(),
+        total=group_sum("n"),
+        fewest=group_min("n"),
+        most=group_max("n"),
+    )
+    return ranked.selectExpr(
+        *by, label, "n", "n / total as share", "int(place) as frequency_rank", "fewest / most as imbalance_ratio"
     )
 
 
@@ -127,8 +132,8 @@ def outliers(
     df: DataFrame, key: str, columns: Sequence[str], iqr_reach: float = IQR_REACH, deviations: float = DEVIATION_REACH
 ) -> DataFrame:
     """Every value strictly outside the quartile fences (``iqr``) or too far from the mean (``stddev``)."""
-    margin = deviations * F.col("std_dev")
-    methods = [(F.lit("iqr"), *quartile_bounds(iqr_reach)), (F.lit("stddev"), F.col("mean") - margin, F.col("mean") + margin)]
+    mean, margin = F.col("mean"), deviations * F.col("std_dev")
+    methods = [(F.lit("iqr"), *quartile_bounds(iqr_reach)), (F.lit("stddev"), mean - margin, mean + margin)]
     bounds = numeric_summary(df, columns).select(
         "feature", "present", stack_rows(methods, "method", "lower_bound", "upper_bound")
     )

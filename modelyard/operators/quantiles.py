@@ -9,6 +9,7 @@ from modelyard.operators.ordering import group_sizes, group_sum, running_sum, sc
 from modelyard.session import rows_per_task
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+SKETCH_ACCURACY = 10_000
 
 
 def summarise(
@@ -55,3 +56,23 @@ def _pick_by_rank(
 
     picked = ranked.groupBy(F.struct(*keys).alias("_group"), "_size")
     return picked.agg(*[interpolated(level).alias(name) for name, level in levels.items()]).drop("_size")
+
+
+def value_at_rank(df: DataFrame, column: str, rank: int, rows: int) -> int | float:
+    """The ``rank``-th smallest, from 1, of a column that holds ``rows`` numbers and no nulls.
+
+    Nothing is shuffled: sketches narrow the range that holds the answer until its values fit into one task.
+    """
+    value, values = F.col(column), df.select(column)
+    while rows > rows_per_task(df.sparkSession):
+        # Wider than the sketch's error, so the answer lies from low to high.
+        margin = 3 / SKETCH_ACCURACY + 1 / rows
+        levels = [max(rank / rows - margin, 0.0), min(rank / rows + margin, 1.0)]
+        low, high = values.agg(F.percentile_approx(value, levels, SKETCH_ACCURACY)).first()[0]
+        through_low, below_high = values.agg(F.count_if(value <= low), F.count_if(value < high)).first()
+        if rank <= through_low:
+            return low
+        if rank > below_high:
+            return high
+        values, rank, rows = values.where((value > low) & (value < high)), rank - through_low, below_high - through_low
+    return values.orderBy(value).limit(rank).agg(F.max(value)).first()[0]

@@ -58,7 +58,10 @@ def stack_rows(rows: Sequence[Sequence[Column]], *names: str) -> Column:
 
 
 def melt(
-    df: DataFrame, columns: Mapping[str, ColumnLike] | Sequence[str], keep: Sequence[ColumnLike] = (), name: str = "feature"
+    df: DataFrame,
+    columns: Mapping[str, ColumnLike] | Sequence[str],
+    keep: Sequence[ColumnLike] = (),
+    name: str = "feature",
 ) -> DataFrame:
     """One row per input row and column, with the column's ``name`` and ``value``. The types must agree.
 
@@ -68,12 +71,18 @@ def melt(
     return df.select(*keep, stack_rows([(F.lit(key), as_column(cell)) for key, cell in columns.items()], name, "value"))
 
 
-def melt_numbers(df: DataFrame, columns: Iterable[str], keep: Sequence[ColumnLike] = (), name: str = "feature") -> DataFrame:
+def melt_numbers(
+    df: DataFrame, columns: Iterable[str], keep: Sequence[ColumnLike] = (), name: str = "feature"
+) -> DataFrame:
     """``melt`` for columns that hold numbers, whether stored as numbers or as text."""
     return melt(df, as_numbers(df, columns), keep, name)
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """Stack tables by column name. Absent columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Stack tables by column name, with each one's key in a first column. Absent columns are null."""
-    labelled = [table.select(F.lit(key).alias(label), "*") for key, table in tables.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    """``union_all`` with each table's key in a first column."""
+    return union_all(*[table.select(F.lit(key).alias(label), "*") for key, table in tables.items()])

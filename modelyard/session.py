@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.modelyard.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 200_000
+DEFAULT_ROWS_PER_TASK = 100_000
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,13 +60,13 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans are left as they are."""
+    """Give every core a share of a scan that has too few splits; larger scans and streams are left as they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if not df.isStreaming and df.rdd.getNumPartitions() < cores else df
 
 
-def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T], limit: int = 4) -> list[R]:
-    """Run a Spark action for each item, at most ``limit`` at a time, and return the results in order."""
+def concurrently[R](spark: SparkSession, actions: Iterable[Callable[[], R]], limit: int = 4) -> list[R]:
+    """Run independent Spark actions, at most ``limit`` at a time, and return their results in order."""
     with ThreadPoolExecutor(limit) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [each.result() for each in running]

@@ -32,19 +32,29 @@ def qualified(spark: SparkSession, path: str) -> tuple[str, str, str]:
     return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
 
-def _statuses(spark: SparkSession, pattern: str):
-    system, location = _locate(spark, pattern)
-    return system.globStatus(location) or []
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder, except those that start with a dot."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith("."))
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many entries a folder has."""
+    system, location = _locate(spark, folder)
+    return len(system.listStatus(location))
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    return len(_statuses(spark, pattern))
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
@@ -81,4 +91,4 @@ def write_report(spark: SparkSession, path: str, **findings: Any) -> None:
 
 def unique_name() -> str:
     """A name for one run or attempt that sorts by time and is never given twice."""
-    return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}-{uuid.uuid4().hex[:8]}"

@@ -20,6 +20,11 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 _UNUSED_MARKER = uuid.uuid4().hex
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema from either its DDL text or itself."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def csv_read_options(header: bool = True, multiline: bool = False) -> dict:
     """Options that read every CSV file below a folder and refuse a header that contradicts the schema.
 
@@ -50,7 +55,7 @@ def read_csv(
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     """Read back what ``write_folder`` wrote, with the columns in the schema's order."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_schema(schema)
     if file_format == "csv":
         return read_csv(spark, folder, schema, multiline=True)
     return spark.read.schema(schema).format(file_format).load(folder).select(*schema.names)
@@ -69,11 +74,23 @@ def write_folder(
     df: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = (), header: bool = True
 ) -> None:
     """Write a folder once. A finished folder is refused; one that a failed run left empty is used again."""
-    if files.count_matching(df.sparkSession, f"{folder}/{{_SUCCESS,[^_.]*}}"):
+    if set(files.names_in(df.sparkSession, folder)) - {"_temporary"}:
         raise FileExistsError(f"{folder} already holds output")
     append_folder(df, folder, file_format, partition_by, header)
 
 
+def through_parquet(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table as Parquet and go on with the stored copy."""
+    write_folder(df, folder)
+    return read_folder(df.sparkSession, folder, df.schema)
+
+
+def through_csv(df: DataFrame, folder: str) -> DataFrame:
+    """Land a table as header CSV and read it back with its schema."""
+    write_folder(df, folder, "csv")
+    return read_folder(df.sparkSession, folder, df.schema, "csv")
+
+
 def relative_file(spark: SparkSession, folder: str) -> Column:
     """For rows read from files below ``folder``: the path of the row's file, relative to that folder."""
     _, _, root = files.qualified(spark, folder)

@@ -1,0 +1,87 @@
+"""A record of the finished steps of a job, which makes it safe to stop the job and run it again."""
+
+import logging
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from modelyard.sources import files
+from modelyard.sources.formats import as_schema
+from modelyard.sources.literals import empty_table
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True, order=True)
+class Attempt:
+    """One try at a step. Attempts sort by the time at which they started."""
+
+    name: str
+    step: str
+    folder: str
+
+    def path(self, output: str) -> str:
+        """The folder that belongs to this attempt alone for one of its outputs."""
+        return f"{self.folder}/{output}/attempt={self.name}"
+
+
+class Journal:
+    """Every attempt writes to folders of its own, and counts only once its record is in ``finished``.
+
+    Whatever a stopped attempt left behind is therefore never read, and nothing has to be deleted to try again.
+    There is one writer per step at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def finished(self) -> list[Attempt]:
+        """The attempts that succeeded, oldest first. This takes one listing and opens no file."""
+        records = files.names_in(self.spark, f"{self.folder}/finished")
+        pairs = [record.removesuffix(".json").split("@") for record in records]
+        return sorted(Attempt(name, unquote(step), self.folder) for step, name in pairs)
+
+    def run(self, step: str, work: Callable[[Attempt], dict | None]) -> Attempt:
+        """Do the work and record its status, with either the ``outputs`` that it returns or its error."""
+        attempt = Attempt(files.unique_name(), step, self.folder)
+        try:
+            outputs = work(attempt)
+        except Exception as error:
+            files.write_report(self.spark, self._record("failed", attempt), status="Failed", error=repr(error))
+            raise
+        files.write_report(self.spark, self._record("finished", attempt), status="Succeeded", outputs=outputs or {})
+        return attempt
+
+    def run_once(self, step: str, work: Callable[[Attempt], dict | None]) -> Attempt:
+        """Like ``run``, unless the step has succeeded before."""
+        for attempt in self.finished():
+            if attempt.step == step:
+                log.info("step %s in %s has finished already", step, self.folder)
+                return attempt
+        return self.run(step, work)
+
+    def outputs(self, attempt: Attempt) -> dict:
+        """What the work of a finished attempt returned."""
+        return files.read_json(self.spark, self._record("finished", attempt), "outputs")
+
+    def read(
+        self,
+        output: str,
+        schema: StructType | str,
+        attempts: Iterable[Attempt] | None = None,
+        file_format: str = "parquet",
+    ) -> DataFrame:
+        """The rows that the given attempts, or all finished ones, wrote to an output, each with its ``attempt``."""
+        schema = StructType([*as_schema(schema)]).add("attempt", "string")
+        folders = [attempt.path(output) for attempt in (self.finished() if attempts is None else attempts)]
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{output}")
+        return reader.load(folders, file_format).select(*schema.names)
+
+    def _record(self, status: str, attempt: Attempt) -> str:
+        return f"{self.folder}/{status}/{quote(attempt.step, safe='')}@{attempt.name}.json"

@@ -1,0 +1,71 @@
+"""Upserts into Parquet, which has no ``MERGE``."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from modelyard.functions.columns import ColumnLike
+from modelyard.operators.ordering import latest_per_key
+from modelyard.sources import files
+from modelyard.sources.formats import append_folder, as_schema, read_folder, write_folder
+from modelyard.sources.literals import empty_table
+
+SPARE_FILES = 200
+
+
+class KeyedTable:
+    """A table with one row per key: of all rows ever upserted under it, the last by ``order``.
+
+    An upsert only appends, so it costs what the new rows cost, and repeating one changes nothing that a reader
+    sees. Once the files have doubled in number, the winners are copied to a new generation. Earlier generations
+    stay for readers that still use them and may be expired by a retention job. There is one writer at a time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        order: Sequence[ColumnLike],
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.schema = as_schema(schema)
+        self.keys = list(keys)
+        self.order = list(order)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows; each replaces the stored row of its key if it comes later by ``order``."""
+        generation, initial_files = self._generation()
+        append_folder(rows.select(*self.schema.names), generation)
+        if files.count_files(self.spark, generation) > 2 * initial_files + SPARE_FILES:
+            self.compact()
+
+    def read(self, scope: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match a row of ``scope``, a table of some key columns."""
+        generation, _ = self._generation()
+        if not files.exists(self.spark, generation):
+            return empty_table(self.spark, self.schema)
+        rows = read_folder(self.spark, generation, self.schema)
+        if scope is not None:
+            rows = rows.join(scope, scope.columns, "left_semi")
+        return latest_per_key(rows, self.keys, self.order).select(*self.schema.names)
+
+    def compact(self) -> None:
+        """Start a new generation that holds only the current rows."""
+        number, name = len(self._generations()) + 1, files.unique_name()
+        write_folder(self.read(), f"{self.folder}/rows/{name}")
+        record = {"name": name, "files": files.count_files(self.spark, f"{self.folder}/rows/{name}")}
+        files.write_json(self.spark, f"{self.folder}/generations/{number:09d}.json", record)
+
+    def _generations(self) -> list[str]:
+        return files.names_in(self.spark, f"{self.folder}/generations")
+
+    def _generation(self) -> tuple[str, int]:
+        """The folder of the current generation, and the number of files that it started with."""
+        record = {"name": "first", "files": 0}
+        if published := self._generations():
+            record = files.read_json(self.spark, f"{self.folder}/generations/{published[-1]}")
+        return f"{self.folder}/rows/{record['name']}", record["files"]

@@ -11,10 +11,12 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.session import work_folder
+from modelyard.functions.columns import named
+from modelyard.operators.ordering import row_number, scan
+from modelyard.session import materialise, work_folder
 from modelyard.sources import files
 from modelyard.sources.formats import CSV_DIALECT, MICROSECONDS, relative_file
 
@@ -23,8 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINE_ORDER = ("split_start", "position")
 
-# A path that climbs out of its folder, starts at the root or has an empty part.
-_ESCAPING_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
+# A path that starts at the root, has an empty part, climbs out of its folder or would be hidden from Spark.
+_UNUSABLE_PATH = r"(?:\A|/)(?:[._/]|\z)"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,12 +34,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Sorting a file's lines by the columns in ``LINE_ORDER`` restores their order, however the file was split.
     """
-    return spark.read.text(folder, recursiveFileLookup=True).select(
-        relative_file(spark, folder).alias("src_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    return lines.select(relative_file(spark, folder).alias("src_file"), *_line_order(), F.col("value").alias("line"))
+
+
+def with_file_order(rows: DataFrame, number: str) -> DataFrame:
+    """Number rows that were just read from text files, from 1: by file name, and within a file by line."""
+    placed = materialise(rows.select("*", F.col("_metadata.file_path").alias("file_path"), *_line_order()))
+    return scan(placed, [], ["file_path", *LINE_ORDER], **{number: row_number()}).select(*rows.columns, number)
+
+
+def _line_order() -> list[Column]:
+    return named(split_start="_metadata.file_block_start", position=F.monotonically_increasing_id())
 
 
 def write_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str | None = None) -> None:
@@ -47,24 +55,24 @@ def write_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str
     which is the only sequential step and takes constant memory.
     """
     spark = lines.sparkSession
+    files.make_folder(spark, folder)
     pieces = work_folder(spark, "line-pieces")
     keyed = lines.withColumn("file_key", F.md5("src_file"))
     ranged = keyed.repartitionByRange("file_key", *order).sortWithinPartitions("file_key", *order)
     ranged.select("file_key", "line").write.partitionBy("file_key").text(pieces, compression="none")
 
     name = F.col("src_file")
-    refusal = F.raise_error(F.concat(F.lit("not a path inside the folder: "), name))
-    targets = keyed.select(F.when(name.rlike(_ESCAPING_PATH), refusal).otherwise(name), "file_key").distinct()
+    refusal = F.raise_error(F.concat(F.lit("not a visible path inside the folder: "), name))
+    targets = keyed.select(F.when(name.rlike(_UNUSABLE_PATH), refusal).otherwise(name), "file_key").distinct()
     join = partial(_join_pieces, _uri(spark, pieces), _uri(spark, folder), header)
     writers = targets.toDF("src_file", "file_key").repartition(spark.sparkContext.defaultParallelism, "file_key")
     writers.mapInArrow(join, writers.schema).write.format("noop").mode("append").save()
 
 
 def write_csv_files(df: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Write one header CSV file per ``src_file``, holding the other columns."""
-    columns = [name for name in df.columns if name != "src_file"]
-    line = F.to_csv(F.struct(*columns), {**CSV_DIALECT, **MICROSECONDS})
-    write_lines(df.select("src_file", *order, line.alias("line")), folder, order, header=",".join(columns))
+    """Write a table as one header CSV file per ``src_file``."""
+    line = F.to_csv(F.struct(*df.columns), {**CSV_DIALECT, **MICROSECONDS})
+    write_lines(df.select("src_file", *order, line.alias("line")), folder, order, header=",".join(df.columns))
 
 
 def has_line_breaks(df: DataFrame) -> bool:

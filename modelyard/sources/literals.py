@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from modelyard.sources.formats import as_schema
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Like ``createDataFrame``, but the rows live in the plan, so reading them starts no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_schema(schema)
     records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(schema))))
 

@@ -48,8 +48,6 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-FILES_PER_BATCH = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -66,7 +64,7 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream in which each new file is an arrival."""
     # The file source takes folders and patterns, so a pattern lets it read a table that is one file as well.
     pattern = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
