@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from modelyard.datasets.churn import CHURN_FEATURES, predicts_churn
 from modelyard.functions.columns import ColumnLike, named
-from modelyard.functions.parsing import json_document, json_number, json_numbers, only_if
+from modelyard.functions.parsing import json_field, only_if
 from modelyard.functions.temporal import period_start
 from modelyard.operators.cleaning import once_each
 from modelyard.operators.quantiles import summarise
@@ -49,12 +49,12 @@ def summarise_periods(
     """
     period = period_start("ts", length).alias("period_start")
     rows = requests.select("request_id", "endpoint_name", period, "status_code", *percentiles)
-    return summarise(rows.distinct(), ["endpoint_name", "period_start"], percentiles, *aggregates, source=rows)
+    return summarise(rows, ["endpoint_name", "period_start"], percentiles, *aggregates, distinct=True)
 
 
 def request_features() -> Column:
     """The list of numbers and nulls under ``features`` in a JSON ``request_body``."""
-    return json_numbers(json_document("request_body"), "features")
+    return json_field("request_body", "features", "array<double>")
 
 
 def feature_columns(features: str) -> list[Column]:
@@ -72,7 +72,7 @@ def readable_requests(requests: DataFrame, *keep: str) -> DataFrame:
 def served_predictions(requests: DataFrame, *keep: str) -> DataFrame:
     """The requests that were answered with a ``churn_probability`` from 0 to 1."""
     answered = requests.where(F.col("status_code") == 200).where(F.col("response_body").contains("{"))
-    probability = json_number(json_document("response_body"), "churn_probability")
+    probability = json_field("response_body", "churn_probability", "double")
     valid = only_if(probability, lambda value: value.between(0, 1))
     return spread(answered.select(*keep, "response_body")).select(*keep, valid.alias("churn_probability"))
 

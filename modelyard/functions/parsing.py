@@ -11,6 +11,8 @@ from modelyard.functions.columns import ColumnLike, as_column
 PLAIN_DECIMAL = r" *-?0*[0-9]{1,308}(?:\.[0-9]+)? *"
 PLAIN_INTEGER = r" *-?[0-9]+ *"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def plain_decimal(text: ColumnLike) -> Column:
     """The double that the text spells. ``1e3``, ``NaN``, ``$1,200`` and the like give null."""
@@ -37,28 +39,25 @@ def csv_numbers(line: ColumnLike, count: int) -> Column:
     return F.when(line.rlike(shape), F.split(line, ",").try_cast("array<double>"))
 
 
-def json_document(text: ColumnLike) -> Column:
-    """Parse JSON text once, for ``json_number`` and ``json_numbers``; malformed text gives null.
+def json_field(text: ColumnLike, name: str, kind: str) -> Column:
+    """One field of a JSON object. It is null if the text is malformed or the field is not of this SQL type."""
+    parsed = F.from_json(_enveloped(text), f"array<struct<body: struct<`{name}`: {kind}>>>", _STRICT_JSON)
+    return F.get(parsed, 0)["body"][name]
 
-    Spark's parser stops after the first value. Putting the text in an envelope makes trailing rubbish an error.
-    """
-    return F.try_parse_json(F.concat(F.lit('[[{"body":'), as_column(text), F.lit("}]]")))
 
-
-def _json_text(document: ColumnLike, path: str) -> Column:
-    """The value at a dotted path as JSON text, in which strings keep their quotes."""
-    return F.to_json(F.try_variant_get(document, f"$[0][0].body.{path}", "variant"))
+def json_document(text: ColumnLike) -> Column:
+    """Parse JSON text once, to read several nested values by ``json_number``; malformed text gives null."""
+    return F.try_parse_json(_enveloped(text))
 
 
 def json_number(document: ColumnLike, path: str) -> Column:
     """The JSON number at a dotted path. Quoted numbers and booleans give null."""
-    return _json_text(document, path).try_cast("double")
+    return F.to_json(F.try_variant_get(document, f"$[0].body.{path}", "variant")).try_cast("double")
 
 
-def json_numbers(document: ColumnLike, path: str) -> Column:
-    """The list of JSON numbers and nulls at a dotted path. Any other value there gives ``[null]``."""
-    items = F.regexp_extract(_json_text(document, path), r"\A\[((?:[-+.,0-9eE]|null)++)\]\z", 1)
-    return F.split(items, ",").try_cast("array<double>")
+def _enveloped(text: ColumnLike) -> Column:
+    """Spark's parsers stop after the first value. In an envelope, trailing rubbish becomes an error."""
+    return F.concat(F.lit('[{"body":'), as_column(text), F.lit("}]"))
 
 
 def only_if(value: Column, accepted: Callable[[Column], Column]) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from modelyard.functions.columns import ColumnLike, as_column
 from modelyard.functions.draws import DEFAULT_SEED, uniform
+from modelyard.functions.numeric import flag
 from modelyard.session import rows_per_task
 from modelyard.sources.formats import MICROSECONDS
 
@@ -128,7 +129,7 @@ def scan(
     if largest <= rows_per_task(df.sparkSession):
         return df.withColumns({name: measure.within(keys, order) for name, measure in measures.items()})
 
-    sliced = df.withColumn(_SLICE, _slice_number(source, [*keys, *order], rows))
+    sliced = _with_slice_number(df, source, [*keys, *order], rows)
     place = [*keys, _SLICE]
     summaries = sliced.groupBy(*place).agg(*[measure.summary(order).alias(name) for name, measure in measures.items()])
     # Only a group that a cut point falls into has several slices, so few corrections remain.
@@ -151,26 +152,25 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     return rows or 0, largest or 0
 
 
-def _slice_number(source: DataFrame, columns: Sequence[str], rows: int) -> Column:
-    """How many cut points lie at or before a row, by binary search.
+def _with_slice_number(df: DataFrame, source: DataFrame, columns: Sequence[str], rows: int) -> DataFrame:
+    """Add how many cut points lie at or before each row.
 
     The cut points are drawn from the data and then fixed in the plan, so the number depends on the row alone
     and a retried task puts every row in the same slice again.
     """
-    spark = source.sparkSession
-    slice_rows = min(rows_per_task(spark), rows / spark.sparkContext.defaultParallelism) / 4
-    rate = 1 / max(slice_rows, 2 * rows / MAX_CUTS, 2)
-    position = F.struct(*columns)
-    drawn = source.where(uniform(DEFAULT_SEED, "cut point", *columns) < rate).select(position.alias("cut"))
-    bounded = drawn.distinct().limit(MAX_CUTS)
-    count, text = bounded.agg(F.count("*"), F.to_json(F.collect_list("cut"), MICROSECONDS)).first()
-    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(drawn.schema["cut"].dataType), MICROSECONDS))
-    halving_steps = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
-    return F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-    )
+    spark, position = df.sparkSession, F.struct(*columns)
+    slices = min(max(2 * rows / rows_per_task(spark), 8 * spark.sparkContext.defaultParallelism), MAX_CUTS / 2)
+    drawn = source.where(uniform(DEFAULT_SEED, "cut point", *columns) < slices / rows).select(position.alias("cut"))
+    in_order = drawn.distinct().orderBy("cut").select(F.to_json("cut", MICROSECONDS))
+    cuts = [text for (text,) in in_order.take(MAX_CUTS)]
+
+    # A binary search, unrolled so that it is compiled. Each step knows only the cuts that it can arrive at.
+    sliced = df.withColumns({"_position": position, _SLICE: F.lit(0)})
+    for step in [2**power for power in reversed(range(len(cuts).bit_length()))]:
+        text = f"[{','.join(cuts[step - 1 :: 2 * step])}]"
+        reachable = F.from_json(F.lit(text), ArrayType(drawn.schema["cut"].dataType), MICROSECONDS)
+        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + flag(F.get(reachable, _SLICE) <= F.col("_position")))
+    return sliced.drop("_position")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], *aggregates: Column) -> DataFrame:

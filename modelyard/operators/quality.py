@@ -25,6 +25,7 @@ from modelyard.operators.reshape import (
     text_columns,
     union_all,
 )
+from modelyard.session import materialise
 from modelyard.sources.literals import small_table
 
 POINTS_PER_ISSUE = 10
@@ -166,6 +167,6 @@ def list_offences(df: DataFrame, rules: Rules, row_id: str) -> DataFrame:
         for name, allowed in rules.categories.items()
     ]
     judged = df.select(row_id, rules.key, stack_rows(cells, "column_name", "rule", "number_value", "text_value"))
-    offences = judged.where("number_value is not null or text_value is not null")
+    offences = materialise(judged.where("number_value is not null or text_value is not null"))
     counted = scan(offences, ["column_name", "number_value", "text_value"], [row_id], occurrences=group_size())
     return counted.select(row_id, "column_name", rules.key, "rule", "number_value", "text_value", "occurrences")

@@ -1,15 +1,18 @@
 """Exact, linearly interpolated percentiles for groups of any size."""
 
+import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.ordering import group_sizes, group_sum, running_sum, scan
-from modelyard.session import rows_per_task
+from modelyard.session import materialise, rows_per_task
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-SKETCH_ACCURACY = 10_000
+# A histogram that narrows a range has about a thousand bins.
+HISTOGRAM_BITS = 10
 
 
 def summarise(
@@ -17,34 +20,33 @@ def summarise(
     keys: Sequence[str],
     percentiles: Mapping[str, Mapping[str, float]],
     *aggregates: Column,
-    source: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Group by ``keys`` and compute ``aggregates`` and ``percentiles``: ``{column: {result name: level}}``.
 
     Spark's ``percentile`` holds a whole group in one task's memory, so it is used only if every group is small.
-    Otherwise the values are counted, ranked in slices and picked by rank. ``source`` is as in ``scan``.
+    Otherwise the values are counted, ranked in slices and picked by rank. With ``distinct``, equal rows count once.
     """
-    source = df if source is None else source
-    if group_sizes(source, keys)[1] <= rows_per_task(df.sparkSession):
+    if group_sizes(df, keys)[1] <= rows_per_task(df.sparkSession):
         results = []
         for column, levels in percentiles.items():
             values = F.percentile(column, list(levels.values()))
             results += [values[index].alias(name) for index, name in enumerate(levels)]
-        return df.groupBy(*keys).agg(*aggregates, *results)
+        # Copies lie in the same group, so one shuffle serves both aggregations.
+        rows = df.repartition(*keys).distinct() if distinct else df
+        return rows.groupBy(*keys).agg(*aggregates, *results)
 
+    rows = materialise(df.distinct()) if distinct else df
     # Joining on a struct lets null keys match each other.
-    summary = df.groupBy(*keys).agg(F.struct(*keys).alias("_group"), *aggregates)
+    summary = rows.groupBy(*keys).agg(F.struct(*keys).alias("_group"), *aggregates)
     for column, levels in percentiles.items():
-        summary = summary.join(_pick_by_rank(df, keys, column, levels, source), "_group", "left")
+        summary = summary.join(_pick_by_rank(rows, keys, column, levels), "_group", "left")
     return summary.drop("_group")
 
 
-def _pick_by_rank(
-    df: DataFrame, keys: Sequence[str], column: str, levels: Mapping[str, float], source: DataFrame
-) -> DataFrame:
-    # Nulls are counted as zero rows rather than filtered out, so all branches share the shuffles below ``df``.
-    counts = df.groupBy(*keys, column).agg(F.count(column).alias("_rows")).where("_rows > 0")
-    ranked = scan(counts, keys, [column], source, _through=running_sum("_rows"), _size=group_sum("_rows"))
+def _pick_by_rank(df: DataFrame, keys: Sequence[str], column: str, levels: Mapping[str, float]) -> DataFrame:
+    counts = materialise(df.dropna(subset=[column]).groupBy(*keys, column).agg(F.count("*").alias("_rows")))
+    ranked = scan(counts, keys, [column], _through=running_sum("_rows"), _size=group_sum("_rows"))
 
     def interpolated(level: float) -> Column:
         place = (F.col("_size") - 1) * level
@@ -58,21 +60,21 @@ def _pick_by_rank(
     return picked.agg(*[interpolated(level).alias(name) for name, level in levels.items()]).drop("_size")
 
 
-def value_at_rank(df: DataFrame, column: str, rank: int, rows: int) -> int | float:
-    """The ``rank``-th smallest, from 1, of a column that holds ``rows`` numbers and no nulls.
+def last_of_leading(df: DataFrame, column: str, share: float) -> int | None:
+    """The largest value among the lowest ``share`` of an integer column, rounded down; ``None`` if that is no row.
 
-    Nothing is shuffled: sketches narrow the range that holds the answer until its values fit into one task.
+    No row is shuffled: histograms narrow the range that holds the answer until its values fit into one task.
     """
-    value, values = F.col(column), df.select(column)
-    while rows > rows_per_task(df.sparkSession):
-        # Wider than the sketch's error, so the answer lies from low to high.
-        margin = 3 / SKETCH_ACCURACY + 1 / rows
-        levels = [max(rank / rows - margin, 0.0), min(rank / rows + margin, 1.0)]
-        low, high = values.agg(F.percentile_approx(value, levels, SKETCH_ACCURACY)).first()[0]
-        through_low, below_high = values.agg(F.count_if(value <= low), F.count_if(value < high)).first()
-        if rank <= through_low:
-            return low
-        if rank > below_high:
-            return high
-        values, rank, rows = values.where((value > low) & (value < high)), rank - through_low, below_high - through_low
-    return values.orderBy(value).limit(rank).agg(F.max(value)).first()[0]
+    value, values = F.col(column), df.select(column).dropna()
+    extent = [F.min(value), F.max(value), F.count("*")]
+    low, high, rows = values.agg(*extent).first()
+    if not (rank := math.floor(Fraction(str(share)) * rows)):
+        return None
+    while rows > rows_per_task(df.sparkSession) and low < high:
+        bin_no = F.shiftright(value, max((high - low).bit_length() - HISTOGRAM_BITS, 0))
+        for _, low, high, rows in sorted(values.groupBy(bin_no).agg(*extent).collect()):
+            if rank <= rows:
+                break
+            rank -= rows
+        values = values.where(value.between(low, high))
+    return low if low == high else values.orderBy(value).limit(rank).agg(F.max(value)).first()[0]

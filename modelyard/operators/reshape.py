@@ -68,7 +68,10 @@ def melt(
     In this long form one aggregation serves any number of columns.
     """
     columns = columns if isinstance(columns, Mapping) else {column: column for column in columns}
-    return df.select(*keep, stack_rows([(F.lit(key), as_column(cell)) for key, cell in columns.items()], name, "value"))
+    cells = [as_column(cell).alias(f"_cell_{index}") for index, cell in enumerate(columns.values())]
+    wide = df.select(*keep, *cells)
+    labelled = [F.col(f"_cell_{index}").alias(key) for index, key in enumerate(columns)]
+    return wide.unpivot(wide.columns[: len(keep)], labelled, name, "value")
 
 
 def melt_numbers(

@@ -1,16 +1,28 @@
 """Cosine search. Between unit vectors, the nearest by distance is the most similar by cosine."""
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import DEFAULT_SEED
+from modelyard.functions.matrices import as_lists, as_matrix
 from modelyard.operators.neighbours import approximate_nearest_others, nearest_to_few
 
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def has_direction(vector: str, dimensions: int) -> Column:
     """Whether a vector has the right length, only finite elements, and one that is not zero."""
-    is_finite = F.forall(vector, lambda element: F.abs(element) < float("inf"))
-    return (F.size(vector) == dimensions) & is_finite & F.exists(vector, lambda element: element != 0)
+    lowest, highest = F.array_min(vector), F.array_max(vector)
+    # NaN sorts above infinity, and a search that meets a null without finding its value gives null.
+    is_finite = (highest < math.inf) & ~F.array_contains(vector, -math.inf)
+    return (F.size(vector) == dimensions) & is_finite & ((lowest != 0) | (highest != 0))
 
 
 def mean_vectors(df: DataFrame, key: str, vector: str, dimensions: int) -> DataFrame:
@@ -21,9 +33,13 @@ def mean_vectors(df: DataFrame, key: str, vector: str, dimensions: int) -> DataF
 
 def unit_points(df: DataFrame, key: str, vector: str) -> DataFrame:
     """The vectors, scaled to length 1, as input for the searches."""
-    points = df.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("point"))
-    unit = "aggregate(point, 0D, (total, x) -> total + x * x, total -> transform(point, x -> x / sqrt(total)))"
-    return points.withColumn("point", F.expr(unit))
+    point = F.arrow_udf(_to_unit_length, "array<double>")(vector)
+    return df.select(F.col(key).cast("bigint").alias("id"), point.alias("point"))
+
+
+def _to_unit_length(vectors: pa.Array) -> pa.Array:
+    matrix = as_matrix(vectors).astype(float)
+    return as_lists(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
 
 
 def most_similar(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.datasets.housing import HOUSING_FEATURES
 from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED
-from modelyard.functions.text import base_name, parent_folder
+from modelyard.functions.text import base_name, empty_as_null, parent_folder
 from modelyard.operators.cleaning import once_each
 from modelyard.operators.reshape import union_labelled
 from modelyard.operators.splitting import SPLIT_SHARES, random_split
@@ -33,7 +33,7 @@ __all__ = ["housing_ingest_channels", "raw_file_inventory", "format_conversion"]
 def land_batch_lines(lines: DataFrame, folder: str) -> None:
     """Write the ``batch_lines`` table as one headerless file per ``src_file``, with exactly one line per row."""
     line = F.translate(F.coalesce("payload", F.lit("")), "\r\n", "\N{REPLACEMENT CHARACTER}" * 2)
-    write_lines(lines.withColumn("line", line), folder, ["line_id"])
+    write_lines(lines, line, folder, ["line_id"])
 
 
 def housing_ingest_channels(
@@ -44,7 +44,8 @@ def housing_ingest_channels(
     landed = through_csv(read_table(spark, data_dir, "housing_blocks"), f"{folder}/raw")
     write_folder(file_sizes(spark, f"{folder}/raw"), f"{folder}/raw_listing", "json")
 
-    writes = once_each(landed, ["write_id"], *HOUSING_FEATURES)
+    records = landed.withColumn("ocean_proximity", empty_as_null("ocean_proximity"))
+    writes = once_each(records, ["write_id"], *HOUSING_FEATURES)
     split = materialise(random_split(writes, "write_id", seed=seed))
     write_channels(split, f"{folder}/channels", SPLIT_SHARES, writes.columns)
     rows = dict.fromkeys(SPLIT_SHARES, 0) | dict(split.groupBy("split").count().collect())

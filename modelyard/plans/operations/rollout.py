@@ -14,7 +14,6 @@ from modelyard.datasets.traffic import (
 from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED, uniform, weighted_choice
 from modelyard.functions.statistics import SIGNIFICANT_Z, two_proportion_z
-from modelyard.operators.cleaning import once_each
 from modelyard.operators.quantiles import summarise
 from modelyard.sources.tables import read_table
 
@@ -55,9 +54,9 @@ def variant_assignment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 def canary_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each green canary with its blue variant: ``promote``, ``rollback``, or ``hold`` for lack of data."""
     logged = read_table(spark, data_dir, "endpoint_requests").where("variant_name in ('blue', 'green')")
-    requests = once_each(logged, ["request_id"], *VARIANT, "status_code", "latency_ms")
+    requests = logged.select("request_id", *VARIANT, "status_code", "latency_ms")
     counts = named(requests="count(*)", successes=f"count_if({IS_SUCCESS})", errors=f"count_if({IS_SERVER_ERROR})")
-    traffic = _side_by_side(summarise(requests, VARIANT, {"latency_ms": {"p99": 0.99}}, *counts, source=logged))
+    traffic = _side_by_side(summarise(requests, VARIANT, {"latency_ms": {"p99": 0.99}}, *counts, distinct=True))
 
     samples = distinct_samples(spark, data_dir, *VARIANT, "cpu_pct", "memory_pct").where("variant_name = 'green'")
     load = samples.groupBy("endpoint_name").agg(*named(cpu="avg(cpu_pct)", memory="avg(memory_pct)"))

@@ -55,8 +55,8 @@ def score_price_files(
     scored = materialise(BoostedTrees.load(model_folder).predict(parsed, "predicted_price"))
 
     answer = F.coalesce(F.col("predicted_price").cast("string"), F.lit(""))
-    answers = named(src_file="concat(src_file, '.out')", line=F.concat_ws(",", "line", answer) if join_source else answer)
-    write_lines(scored.select(*LINE_ORDER, *answers), output_folder, LINE_ORDER)
+    line = F.concat_ws(",", "line", answer) if join_source else answer
+    write_lines(scored.withColumn("src_file", F.expr("concat(src_file, '.out')")), line, output_folder, LINE_ORDER)
     counts = scored.agg(*named(lines="count(*)", invalid_lines="count_if(not is_valid)")).first()
     files.write_report(spark, report, **counts.asDict())
     return scored

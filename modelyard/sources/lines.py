@@ -48,31 +48,32 @@ def _line_order() -> list[Column]:
     return named(split_start="_metadata.file_block_start", position=F.monotonically_increasing_id())
 
 
-def write_lines(lines: DataFrame, folder: str, order: Sequence[str], header: str | None = None) -> None:
-    """Write each ``line`` to ``<folder>/<src_file>``, in ``order``. Files that exist already are left alone.
+def write_lines(rows: DataFrame, line: Column, folder: str, order: Sequence[str], header: str | None = None) -> None:
+    """Write each row's ``line`` to ``<folder>/<src_file>``, in ``order``. Files that exist already are left alone.
 
     Spark sorts and writes ranges of lines in parallel. Executors then join each file's pieces byte for byte,
     which is the only sequential step and takes constant memory.
     """
-    spark = lines.sparkSession
+    spark = rows.sparkSession
     files.make_folder(spark, folder)
     pieces = work_folder(spark, "line-pieces")
-    keyed = lines.withColumn("file_key", F.md5("src_file"))
-    ranged = keyed.repartitionByRange("file_key", *order).sortWithinPartitions("file_key", *order)
-    ranged.select("file_key", "line").write.partitionBy("file_key").text(pieces, compression="none")
+    file_key = F.md5("src_file").alias("file_key")
+    ranged = rows.repartitionByRange("src_file", *order).select(file_key, *order, line.alias("line"))
+    in_order = ranged.sortWithinPartitions("file_key", *order)
+    in_order.select("file_key", "line").write.partitionBy("file_key").text(pieces, compression="none")
 
     name = F.col("src_file")
     refusal = F.raise_error(F.concat(F.lit("not a visible path inside the folder: "), name))
-    targets = keyed.select(F.when(name.rlike(_UNUSABLE_PATH), refusal).otherwise(name), "file_key").distinct()
+    checked = F.when(name.rlike(_UNUSABLE_PATH), refusal).otherwise(name).alias("src_file")
     join = partial(_join_pieces, _uri(spark, pieces), _uri(spark, folder), header)
-    writers = targets.toDF("src_file", "file_key").repartition(spark.sparkContext.defaultParallelism, "file_key")
+    writers = rows.select(name).distinct().select(checked, file_key).repartition(spark.sparkContext.defaultParallelism)
     writers.mapInArrow(join, writers.schema).write.format("noop").mode("append").save()
 
 
 def write_csv_files(df: DataFrame, folder: str, order: Sequence[str]) -> None:
     """Write a table as one header CSV file per ``src_file``."""
     line = F.to_csv(F.struct(*df.columns), {**CSV_DIALECT, **MICROSECONDS})
-    write_lines(df.select("src_file", *order, line.alias("line")), folder, order, header=",".join(df.columns))
+    write_lines(df, line, folder, order, header=",".join(df.columns))
 
 
 def has_line_breaks(df: DataFrame) -> bool:

@@ -61,9 +61,11 @@ def stream_outcome_join(
     valid = options.read(spark, data_dir, "request_outcomes").where("churned in (0, 1)")
     outcomes = options.timed(valid.withColumnRenamed("request_id", "about"), "reported_at", "_report_time")
 
-    called, reported = F.col(EVENT_TIME), F.col("_report_time")
-    is_match = (F.col("about") == F.col("request_id")) & (reported >= called) & (reported <= called + F.lit(max_delay))
-    matches = options.once_each(predictions, "request_id").join(outcomes, is_match)
+    delay = F.col("reported_at") - F.col("ts")
+    is_match = (F.col("about") == F.col("request_id")) & delay.between(F.lit(timedelta(0)), F.lit(max_delay))
+    # Tells Spark when it may forget a row. A zoned day can be an hour short, so this bound is the looser one.
+    in_reach = F.col("_report_time").between(F.col(EVENT_TIME), F.col(EVENT_TIME) + F.lit(max_delay + HOUR))
+    matches = options.once_each(predictions, "request_id").join(outcomes, is_match & in_reach)
     offers = matches.select(*predictions.columns, "reported_at", "churned", is_correct().alias("is_correct"))
     offers = offers.unionByName(predictions, allowMissingColumns=True)
 

@@ -1,6 +1,8 @@
 """Reading tables as streams, counting replayed rows once, and running the queries."""
 
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -21,6 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -52,22 +55,26 @@ class StreamOptions:
     def run(self, spark: SparkSession, folder: str, writers: Mapping[str, DataStreamWriter]) -> None:
         """Run the queries side by side until all have ended or one fails. Each keeps its progress in the folder."""
         trigger = {"processingTime": duration(self.interval)} if self.interval else {"availableNow": True}
-        # A query copies the session's settings as it starts. Those that the deployment has chosen are respected.
-        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        defaults = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        queries = []
-        try:
-            for key, value in defaults.items():
-                spark.conf.set(key, value)
+        with ExitStack() as running:
+            queries = []
             for name, writer in writers.items():
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress/{name}"))
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
-        finally:
-            for key in defaults:
-                spark.conf.unset(key)
-            for query in queries:
-                query.stop()
+                with _state_defaults(spark):
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress/{name}"))
+                running.callback(queries[-1].stop)
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the deployment has left open, just while a starting query copies them."""
+    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _STARTING, ExitStack() as changes:
+        for key, value in wanted.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                changes.callback(spark.conf.unset, key)
+        yield
 
 
 def aggregate_periods(

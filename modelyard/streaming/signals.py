@@ -72,8 +72,8 @@ def stream_alarm_states(
         append_folder(batch, f"{folder}/latencies", partition_by=["day"])
         stored = read_folder(spark, f"{folder}/latencies", latencies.schema)
         recent = stored.where((F.col("day") >= since.date()) & (F.col("period_start") >= moment(since)))
-        affected = recent.join(touched, touched.columns, "left_semi").distinct()
-        percentiles.update(summarise(affected, PERIOD, {"latency_ms": {"p99_ms": 0.99}}, source=recent), number)
+        affected = recent.join(touched, touched.columns, "left_semi")
+        percentiles.update(summarise(affected, PERIOD, {"latency_ms": {"p99_ms": 0.99}}, distinct=True), number)
         variants = touched.select(*VARIANT).distinct()
         changes.replace(latency_alarm_changes(materialise(percentiles.read(variants))), variants, number)
 
