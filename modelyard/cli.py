@@ -40,8 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m modelyard", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        description = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--result", help="write the returned table to this folder as Parquet")
         for parameter in _parameters(job):

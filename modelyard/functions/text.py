@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import ColumnLike, as_column
 
+# A path that starts at the root, has an empty part, climbs out of its folder or is left out of Spark's listings.
+HIDDEN_PATH = r"(?:\A|/)(?:[._/]|\z)"
+# A path that would be taken for a URI, a pattern, a compressed file or an escaped path.
+_MISREAD_PATH = r"[:*?\[\]{}\\\p{Cntrl}]|(?i:\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd))\z|\A~"
+
 
 def empty_as_null(text: ColumnLike) -> Column:
     """Null in place of empty text."""
@@ -24,3 +29,16 @@ def base_name(path: ColumnLike) -> Column:
 def parent_folder(path: ColumnLike) -> Column:
     """The text before the last slash, empty without one."""
     return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+
+
+def escaped_path(path: ColumnLike) -> Column:
+    """A relative path as it is, or as ``~<URL encoding>~`` if a file could not safely be stored under it."""
+    path = as_column(path)
+    escaped = F.concat(F.lit("~"), F.replace(F.url_encode(path), F.lit("*"), F.lit("%2A")), F.lit("~"))
+    return F.when(path.rlike(f"{HIDDEN_PATH}|{_MISREAD_PATH}"), escaped).otherwise(path)
+
+
+def unescaped_path(path: ColumnLike) -> Column:
+    """The inverse of ``escaped_path``."""
+    path = as_column(path)
+    return F.when(path.startswith("~"), F.url_decode(F.btrim(path, F.lit("~")))).otherwise(path)

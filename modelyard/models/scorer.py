@@ -78,7 +78,8 @@ def _score(scorer: Scorer, model: Any, payloads: list[str | None]) -> list[dict]
 def _respond(scorer: Scorer, model: Any, inputs: list) -> list[dict]:
     """If a call fails, its halves are tried on their own until the records at fault are alone."""
     try:
-        return [{"response": scorer.format(each)} for _, each in zip(inputs, scorer.predict(model, inputs), strict=True)]
+        answered = zip(inputs, scorer.predict(model, inputs), strict=True)
+        return [{"response": scorer.format(prediction)} for _, prediction in answered]
     except Exception as error:
         if len(inputs) == 1:
             return [{"error": repr(error)}]

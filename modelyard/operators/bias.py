@@ -21,10 +21,8 @@ def facet_counts(
 
     Rows whose ``facet`` is null belong to neither side.
     """
-    is_reference = F.col(facet) == reference
-    sums = [
-        F.sum(F.when(side, amount).otherwise(0)) for side in (is_reference, ~is_reference) for amount in (rows, positives)
-    ]
+    sides = (F.col(facet) == reference, F.col(facet) != reference)
+    sums = [F.sum(F.when(side, amount).otherwise(0)) for side in sides for amount in (rows, positives)]
     return df.dropna(subset=[facet]).groupBy(*by).agg(*named(**dict(zip(FACET_COUNTS, sums))))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.ordering import last_known, scan
-from modelyard.operators.reshape import columns_except
+from modelyard.operators.reshape import columns_except, union_all
 from modelyard.session import materialise, rows_per_task
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -56,6 +56,6 @@ def as_of_join(events: DataFrame, history: DataFrame, key: str, at: str, valid_f
     )
     # The hash lets many events with the same key and time fall into different slices.
     asked = events.withColumns({"_side": F.lit(1), "_tie": F.xxhash64(*events.columns)})
-    timeline = asked.unionByName(records, allowMissingColumns=True)
-    carried = scan(timeline, [key], [at, "_side", "_tie"], _match=last_known("_record"))
+    timeline, with_copies = union_all(asked, records.distinct()), union_all(asked, records)
+    carried = scan(timeline, [key], [at, "_side", "_tie"], with_copies, _match=last_known("_record"))
     return carried.where("_side = 1").select(*events.columns, "_match.*")

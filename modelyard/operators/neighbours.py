@@ -1,8 +1,7 @@
 """Nearest-neighbour joins by Euclidean distance.
 
-Space is cut into cells around pivots drawn from the stored points, so dense regions get more cells (Lu et al.,
-"Efficient processing of k nearest neighbor joins using MapReduce", 2012). A query is shuffled only to the cells
-that it has to search, and each of those returns no more than its ``k`` best.
+Space is cut into cells that hold about equally many stored points. A query is shuffled only to the cells that it
+has to search, and each of those returns no more than its ``k`` best.
 
 Inputs have an ``id`` (bigint) and a ``point`` (array of doubles). Results have ``id``, ``neighbour_id``,
 ``squared_distance`` and ``rank``; ties go to the lowest ``neighbour_id``.
@@ -15,11 +14,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED, uniform
+from modelyard.functions.geometry import Boxes, Centres, closest
 from modelyard.functions.matrices import as_matrix
 from modelyard.operators.ordering import top_per_key
 from modelyard.session import materialise, rows_per_task
@@ -27,15 +29,17 @@ from modelyard.session import materialise, rows_per_task
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_CELLS = 16
-# Pivots, and queries that are sent to every task, hold at most this many numbers (32 MB).
+# The sample that defines the cells, and queries that are sent to every task, hold at most 32 MB of numbers.
 MAX_BROADCAST_NUMBERS = 4_000_000
 MAX_BROADCAST_QUERIES = 2_000
-CALIBRATION_QUERIES = 400
-# The most distances that a task holds at a time.
-BLOCK_DISTANCES = 1_000_000
+MIN_SAMPLE_PER_CELL = 16
+CALIBRATION_QUERIES = 500
 
-_PLACED = "id bigint, point array<double>, cell bigint"
+# The stored points in a cell, and the points of one side in a block, as shares of ``rows_per_task``.
+CELL_SHARE = 0.02
+BLOCK_SHARE = 0.1
+
+_VISITS = "id bigint, point array<double>, cell bigint"
 _HITS = "id bigint, neighbour_id bigint, squared_distance double"
 
 
@@ -44,222 +48,158 @@ def as_points(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return df.select(F.col(key).cast("bigint").alias("id"), F.array(*columns).cast("array<double>").alias("point"))
 
 
-def nearest(queries: DataFrame, stored: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def nearest(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     """The exact ``k`` nearest stored points of every query. Efficient in few dimensions.
 
     A query first searches its own cell. That bounds how far its neighbours can be, and it then visits only the
     cells whose border lies within that distance.
     """
-    cells = _Cells.build(stored, k, seed)
-    if cells is None:
-        return _no_hits(queries)
-    at_home = materialise(cells.place(queries))
-    near = materialise(_best(cells.search(at_home, k), k))
+    stored, count, dimensions = _without_piles(stored, k)
+    per_cell = max(k, MIN_SAMPLE_PER_CELL)
+    if not (halvings := _cell_count(stored, count, dimensions, per_cell).bit_length() - 1):
+        return _nearest_of_few(queries, stored, k)
+
+    boxes = Boxes(_points(_draw(stored, count, per_cell << halvings, "cells").toArrow()), halvings)
+    placed, at_home = _visits(stored, boxes.home), _visits(queries, boxes.home)
+    near = materialise(_best(_search(at_home, placed, k), k))
     reach = near.where(F.col("rank") == k).select("id", F.col("squared_distance").alias("reach"))
-    visits = at_home.join(reach, "id", "left").mapInArrow(partial(_cells_in_reach, cells.pivots, k), _PLACED)
-    return materialise(_best(near.drop("rank").unionByName(cells.search(materialise(visits), k)), k))
+    elsewhere = _visits(at_home.join(reach, "id", "left"), boxes.others_in_reach, "cell", "reach")
+    return materialise(_best(near.drop("rank").unionByName(_search(elsewhere, placed, k)), k))
 
 
-def nearest_others(points: DataFrame, k: int, asked: DataFrame | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The exact ``k`` nearest other points of every point, or only of those ``asked`` about."""
-    hits = nearest(points if asked is None else asked, points, k + 1, seed)
-    return _best(hits.where("id != neighbour_id"), k)
+def nearest_others(points: DataFrame, k: int, asked: DataFrame) -> DataFrame:
+    """The exact ``k`` nearest other points of those that are ``asked`` about."""
+    return _best_others(nearest(asked, points, k + 1), k)
+
+
+def nearest_to_few(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """Like ``nearest``, but without shuffling the stored points if the queries are few enough to broadcast."""
+    few = queries.select("id", "point").limit(MAX_BROADCAST_QUERIES + 1).toArrow()
+    if few.num_rows > MAX_BROADCAST_QUERIES or few.nbytes > 8 * MAX_BROADCAST_NUMBERS:
+        return nearest(queries, stored, k)
+    shared = stored.sparkSession.sparkContext.broadcast(few)
+    return _best(_per_batch(stored, lambda batch: _hits(shared.value, batch, k)), k)
 
 
 def approximate_nearest_others(points: DataFrame, k: int, recall: float = 0.9, seed: int = DEFAULT_SEED) -> DataFrame:
     """About ``recall`` of every point's ``k`` nearest other points, for many dimensions.
 
-    Each point searches the cells of its nearest pivots. How many it takes depends on the data, so it is
-    measured: a few hundred points get their true neighbours first, and the number of cells is the smallest that
-    would have found enough of those. Points that end up short of neighbours are searched exactly.
+    Each point searches its nearest cells. How many it takes depends on the data, so it is measured: a few
+    hundred points get their true neighbours first, and the number of cells is the smallest that would have found
+    enough of those. Points that end up short of neighbours are searched exactly.
     """
     points = materialise(points)
-    cells = _Cells.build(points, k + 1, seed)
-    if cells is None:
-        return _no_hits(points)
-    visits = materialise(cells.place(points, _cells_for_recall(points, cells, k, recall, seed)))
-    hits = materialise(_best(cells.search(visits, k + 1).where("id != neighbour_id"), k))
+    stored, count, dimensions = _without_piles(points, k + 1)
+    # Finding a cell and searching it cost the same when there are as many cells as points in each.
+    if (cells := min(_cell_count(stored, count, dimensions, MIN_SAMPLE_PER_CELL), math.isqrt(count))) <= 1:
+        return _best_others(_nearest_of_few(points, stored, k + 1), k)
+
+    sample_size = min(count, 256 * cells, MAX_BROADCAST_NUMBERS // dimensions)
+    centres = Centres(_points(_draw(stored, count, sample_size, "cells", seed).toArrow()), cells)
+    placed = _visits(stored, centres.nearest)
+    probes = materialise(_draw(stored, count, CALIBRATION_QUERIES, "calibration", seed))
+    visits = _visits(points, partial(centres.nearest, count=_cells_for_recall(probes, placed, centres, k, recall)))
+    hits = materialise(_best_others(_search(visits, placed, k + 1), k))
+
     short = materialise(points.join(hits.where(F.col("rank") == k), "id", "left_anti"))
     if short.isEmpty():
         return hits
-    repaired = _best(nearest_to_few(short, cells.stored, k + 1).where("id != neighbour_id"), k)
-    return hits.join(short, "id", "left_anti").unionByName(repaired)
+    return hits.join(short, "id", "left_anti").unionByName(_best_others(nearest_to_few(short, stored, k + 1), k))
 
 
-def nearest_to_few(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    """Like ``nearest``, but without shuffling the stored points if the queries are few enough to broadcast."""
-    stored = stored.select("id", "point")
-    few = queries.select("id", "point").limit(MAX_BROADCAST_QUERIES + 1).toArrow()
-    if not few.num_rows:
-        return _no_hits(queries)
-    asked = _matrix(few)
-    if len(asked) > MAX_BROADCAST_QUERIES or asked.size > MAX_BROADCAST_NUMBERS:
-        return nearest(queries, stored, k)
-    shared = stored.sparkSession.sparkContext.broadcast(few)
+def _cells_for_recall(probes: DataFrame, placed: DataFrame, centres: Centres, k: int, recall: float) -> int:
+    truth = _best_others(nearest_to_few(probes, placed, k + 1), k).join(probes, "id")
+    homes = placed.select(F.col("id").alias("neighbour_id"), "cell")
+    # At most k rows per probe.
+    found = homes.join(F.broadcast(truth), "neighbour_id").select("point", "cell").toArrow()
+    return int(np.quantile(centres.places(_points(found), found["cell"].to_numpy()), recall, method="higher"))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _search_block(shared.value, pa.Table.from_batches([batch]), k).to_batches()
-
-    return _best(stored.mapInArrow(search, _HITS), k)
-
-
-class _Cells:
-    """The stored points, each in the cell of its nearest pivot."""
-
-    def __init__(self, stored: DataFrame, pivots: np.ndarray):
-        self.pivots = stored.sparkSession.sparkContext.broadcast(pivots)
-        self.stored = materialise(self.place(stored))
-
-    @classmethod
-    def build(cls, stored: DataFrame, k: int, seed: int) -> "_Cells | None":
-        """Cells for a search of ``k`` neighbours, or ``None`` if nothing is stored."""
-        # Of equal points only the k lowest ids can ever be returned, so piles of copies shrink to that.
-        stored = materialise(top_per_key(stored.select("id", "point"), ["point"], ["id"], k).drop("rank"))
-        count, dimensions = stored.agg(F.count("*"), F.max(F.size("point"))).first()
-        if not count:
-            return None
-        # Finding a cell and searching it cost the same at sqrt(n) points. Long vectors are costly to shuffle
-        # and get larger cells.
-        cell_rows = max(math.sqrt(count), 64 * dimensions)
-        wanted = min(max(int(count / cell_rows), MIN_CELLS), MAX_BROADCAST_NUMBERS // dimensions)
-        return cls(stored, np.unique(_matrix(_draw(stored, count, wanted, seed, "pivot").toArrow()), axis=0))
-
-    def place(self, points: DataFrame, cells: int = 1) -> DataFrame:
-        """One row for each of a point's nearest ``cells``."""
-        return points.select("id", "point").mapInArrow(partial(_nearest_cells, self.pivots, cells), _PLACED)
-
-    def search(self, visits: DataFrame, k: int) -> DataFrame:
-        """Compare the visitors of each cell with its stored points. A crowded side is split into blocks."""
-        spark = visits.sparkSession
-        block_rows = max(rows_per_task(spark) // 10, 1)
-
-        def blocks(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-        # One row per pivot.
-        layout = F.broadcast(blocks(visits, "visitor_block").join(blocks(self.stored, "stored_block"), "cell"))
-        # A fixed number of tasks, because the work per shuffled byte is far higher than Spark assumes.
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-        def grouped(side: DataFrame, own: str, other: str):
-            dealt = side.join(layout, "cell").selectExpr(
-                "id",
-                "point",
-                "cell + 0 as cell",
-                f"pmod(xxhash64(id), {own}) as {own}",
-                f"explode(sequence(0L, {other} - 1)) as {other}",
-            )
-            keys = ["cell", "visitor_block", "stored_block"]
-            return dealt.repartition(tasks, *keys).groupBy(*keys)
-
-        asking = grouped(visits, "visitor_block", "stored_block")
-        pairs = asking.cogroup(grouped(self.stored, "stored_block", "visitor_block"))
-        return pairs.applyInArrow(lambda visitors, stored: _search_block(visitors, stored, k), _HITS)
-
-
-def _draw(points: DataFrame, count: int, wanted: int, seed: int, purpose: str) -> DataFrame:
-    """``wanted`` of the ``count`` points, chosen by the seed. The filter keeps the sort small."""
+
+def _without_piles(stored: DataFrame, k: int) -> tuple[DataFrame, int, int]:
+    """Of equal points only the ``k`` lowest ids can be returned. Gives those, their count and their dimensions."""
+    kept = materialise(top_per_key(stored.select("id", "point"), ["point"], ["id"], k).drop("rank"))
+    count, dimensions = kept.agg(F.count("*"), F.max(F.size("point"))).first()
+    return kept, count, dimensions or 1
+
+
+def _cell_count(stored: DataFrame, count: int, dimensions: int, sample_per_cell: int) -> int:
+    cell_rows = max(CELL_SHARE * rows_per_task(stored.sparkSession), sample_per_cell)
+    return max(min(int(count / cell_rows), MAX_BROADCAST_NUMBERS // (dimensions * sample_per_cell)), 1)
+
+
+def _draw(points: DataFrame, count: int, wanted: int, purpose: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``wanted`` of the ``count`` points in random order. The filter keeps the sort small."""
     draw = uniform(seed, purpose, "id")
-    return points.where(draw < (2 * wanted + 50) / count).orderBy(draw, "id").limit(wanted)
+    return points.where(draw < (2 * wanted + 100) / count).orderBy(draw, "id").limit(wanted)
 
 
-def _cells_for_recall(points: DataFrame, cells: _Cells, k: int, recall: float, seed: int) -> int:
-    probes = materialise(_draw(points, points.count(), CALIBRATION_QUERIES, seed, "calibration"))
-    truth = _best(nearest_to_few(probes, cells.stored, k + 1).where("id != neighbour_id"), k).join(probes, "id")
-    homes = cells.stored.select(F.col("id").alias("neighbour_id"), "cell")
-    # At most k rows per calibration query.
-    found = homes.join(F.broadcast(truth), "neighbour_id").select("point", "cell").toArrow()
-    if not found.num_rows:
-        return 1
-    home, places = found["cell"].to_numpy(), []
-    for rows, distances in _distance_blocks(_matrix(found), cells.pivots.value):
-        places.append((distances <= np.take_along_axis(distances, home[rows, None], axis=1)).sum(axis=1))
-    return int(np.quantile(np.concatenate(places), recall, method="higher"))
+def _visits(points: DataFrame, choose: Callable[..., tuple[np.ndarray, np.ndarray]], *inputs: str) -> DataFrame:
+    """One row for each ``cell`` that ``choose`` pairs a point with, given the points and further input columns."""
+    shared = points.sparkSession.sparkContext.broadcast(cloudpickle.dumps(choose))
+
+    def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = cloudpickle.loads(shared.value)
+        for batch in batches:
+            rows, cells = pair(_points(batch), *[batch[name].to_numpy(zero_copy_only=False) for name in inputs])
+            yield batch.select(["id", "point"]).take(rows).append_column("cell", pa.array(cells, pa.int64()))
+
+    return materialise(points.select("id", "point", *inputs).mapInArrow(repeat, _VISITS))
+
+
+def _search(visits: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """Compare the visitors of each cell with the points placed in it.
+
+    A crowded cell becomes a grid of blocks, in which a visitor takes one row and a stored point one column.
+    """
+    spark = visits.sparkSession
+    side = math.ceil(BLOCK_SHARE * rows_per_task(spark))
+    both = visits.withColumn("is_stored", F.lit(False)).unionByName(placed.withColumn("is_stored", F.lit(True)))
+    grid = named(height=f"ceil(count_if(not is_stored) / {side})", width=f"ceil(count_if(is_stored) / {side})")
+    # One row per cell.
+    grids = F.broadcast(both.groupBy("cell").agg(*grid).where("height > 0 and width > 0"))
+    dealt = (
+        both.join(grids, "cell")
+        .withColumn("own", F.expr("pmod(xxhash64(id), if(is_stored, width, height))"))
+        .withColumn("other", F.expr("explode(sequence(0L, if(is_stored, height, width) - 1))"))
+        .selectExpr(*both.columns, "if(is_stored, other * width + own, own * width + other) as block")
+    )
+    # A fixed number of tasks, because the work per shuffled byte is far higher than Spark assumes.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+    def search_block(block: pa.Table) -> pa.Table:
+        return _hits(block.filter(pc.invert(block["is_stored"])), block.filter(block["is_stored"]), k)
+
+    return dealt.repartition(tasks, "cell", "block").groupBy("cell", "block").applyInArrow(search_block, _HITS)
+
+
+def _nearest_of_few(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """For stored points that were counted and found too few to fill two cells."""
+    shared = stored.sparkSession.sparkContext.broadcast(stored.toArrow())
+    return materialise(_best(_per_batch(queries, lambda batch: _hits(batch, shared.value, k)), k))
+
+
+def _per_batch(points: DataFrame, search: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from search(batch).to_batches()
+
+    return points.select("id", "point").mapInArrow(search_all, _HITS)
+
+
+def _hits(queries: pa.Table | pa.RecordBatch, stored: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
+    rows, ids, distances = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    if queries.num_rows and stored.num_rows:
+        rows, ids, distances = closest(_points(queries), _points(stored), stored["id"].to_numpy(), k)
+    return pa.table({"id": queries["id"].to_numpy()[rows], "neighbour_id": ids, "squared_distance": distances})
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_per_key(hits, ["id"], ["squared_distance", "neighbour_id"], k)
 
 
-def _no_hits(queries: DataFrame) -> DataFrame:
-    return queries.limit(0).selectExpr("id", "id as neighbour_id", "0D as squared_distance", "0 as rank")
+def _best_others(hits: DataFrame, k: int) -> DataFrame:
+    return _best(hits.where("id != neighbour_id"), k)
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return as_matrix(rows["point"])
-
-
-def _distance_blocks(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of some queries at a time, with their squared distances to all points, up to rounding."""
-    lengths = np.square(points).sum(axis=1)
-    step = max(BLOCK_DISTANCES // len(points), 1)
-    for start in range(0, len(queries), step):
-        block = queries[start : start + step]
-        distances = (-2 * block) @ points.T
-        distances += lengths
-        distances += np.square(block).sum(axis=1, keepdims=True)
-        yield np.arange(start, start + len(block)), distances
-
-
-def _rounding(queries: np.ndarray, squared_distance: np.ndarray) -> np.ndarray:
-    """A generous bound on the error of ``_distance_blocks`` for points this far from the queries."""
-    return 1e-12 * (np.square(queries).sum(axis=1, keepdims=True) + np.abs(squared_distance))
-
-
-def _visits(batch: pa.RecordBatch, pivots: np.ndarray, choose: Callable) -> Iterator[pa.RecordBatch]:
-    """Repeat each point for the cells that ``choose`` marks, given the point's distances to the pivots."""
-    for rows, distances in _distance_blocks(_matrix(batch), pivots):
-        chosen, cells = choose(rows, distances)
-        yield batch.select(["id", "point"]).take(rows[chosen]).append_column("cell", pa.array(cells, pa.int64()))
-
-
-def _nearest_cells(pivots: Broadcast, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def choose(rows: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = distances.argmin(axis=1) if count == 1 else np.argpartition(distances, count - 1, axis=1)[:, :count]
-        return np.repeat(np.arange(len(rows)), count), cells.ravel()
-
-    for batch in batches:
-        yield from _visits(batch, pivots.value, choose)
-
-
-def _cells_in_reach(shared: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The other cells that may hold a point within a query's squared ``reach``, which is null if unknown."""
-    pivots = shared.value
-
-    def choose(batch: pa.RecordBatch, rows: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        queries, home = _matrix(batch)[rows], batch["cell"].to_numpy()[rows]
-        reach = batch["reach"].fill_null(np.inf).to_numpy()[rows, None]
-        unknown = np.isinf(reach[:, 0])
-        if len(pivots) >= k:
-            # Pivots are stored points, so the k-th nearest of them is a bound too.
-            reach[unknown] = np.partition(distances[unknown], k - 1, axis=1)[:, k - 1 : k]
-        radius = np.sqrt(reach + _rounding(queries, reach))
-        to_home = np.square(queries - pivots[home]).sum(axis=1, keepdims=True)
-        # The triangle inequality rules out most cells; the distance to the border decides on the rest.
-        chosen, cells = np.nonzero(distances <= np.square(np.sqrt(to_home) + 2 * radius) + _rounding(queries, to_home))
-        beyond = np.square(queries[chosen] - pivots[cells]).sum(axis=1) - to_home[chosen, 0]
-        apart = np.linalg.norm(pivots[cells] - pivots[home[chosen]], axis=1)
-        other = cells != home[chosen]
-        other[other] = beyond[other] <= 2 * apart[other] * radius[chosen[other], 0]
-        return chosen[other], cells[other]
-
-    for batch in batches:
-        yield from _visits(batch, pivots, partial(choose, batch))
-
-
-def _search_block(visitors: pa.Table, stored: pa.Table, k: int) -> pa.Table:
-    """The ``k`` nearest of one block of stored points for each of one block of queries."""
-    queries, points = _matrix(visitors), _matrix(stored)
-    query_ids, point_ids = visitors["id"].to_numpy(), stored["id"].to_numpy()
-    k, found = min(k, len(points)), []
-    for rows, distances in _distance_blocks(queries, points):
-        kth = np.partition(distances, k - 1, axis=1)[:, k - 1 : k]
-        chosen, near = np.nonzero(distances <= kth + _rounding(queries[rows], kth))
-        # The shortlist is measured again without the matrix product's rounding, so equal points tie exactly.
-        exact = np.square(queries[rows[chosen]] - points[near]).sum(axis=1)
-        order = np.lexsort((point_ids[near], exact, chosen))
-        keep = order[np.arange(len(order)) - np.searchsorted(chosen, chosen) < k]
-        hits = [query_ids[rows[chosen[keep]]], point_ids[near[keep]], exact[keep]]
-        found.append(pa.table(hits, names=["id", "neighbour_id", "squared_distance"]))
-    return pa.concat_tables(found)

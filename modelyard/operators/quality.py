@@ -18,7 +18,6 @@ from modelyard.operators.quantiles import QUARTILES, summarise
 from modelyard.operators.reshape import (
     as_numbers,
     columns_except,
-    melt,
     melt_numbers,
     require_columns,
     stack_rows,

@@ -69,7 +69,7 @@ def smote(
     points = materialise(random_places(points, "id", [], "synthetic base", seed).drop("stratum_size"))
     bases = points.where(F.col("place") <= wanted)
     ends = points.selectExpr("id as neighbour_id", "point as neighbour")
-    pairs = lookup_join(nearest_others(points, k, bases, seed).join(bases, "id"), ends, ["neighbour_id"])
+    pairs = lookup_join(nearest_others(points, k, bases).join(bases, "id"), ends, ["neighbour_id"])
 
     orders = df.sparkSession.range(1, wanted + 1).select(
         *named(

@@ -4,7 +4,8 @@ with customers as (
     from subscribers
     qualify row_number() over (partition by customer_id order by extract_date desc, row_id desc) = 1
 )
-select model_name, count(*) filter (gender = 'Female') as reference_n, count(*) filter (gender != 'Female') as compared_n,
+select model_name,
+       count(*) filter (gender = 'Female') as reference_n, count(*) filter (gender != 'Female') as compared_n,
        avg((y_pred >= 0.5)::int) filter (gender = 'Female') as reference_rate,
        avg((y_pred >= 0.5)::int) filter (gender != 'Female') as compared_rate,
        compared_rate / nullif(reference_rate, 0) as impact_ratio

@@ -13,7 +13,8 @@ with scores as (
            (sum(positives) over downwards)::bigint as tp, (sum(negatives) over downwards)::bigint as fp,
            sum(positives) over model as p, sum(negatives) over model as n
     from steps
-    window model as (partition by model_name), downwards as (partition by model_name order by threshold desc nulls first)
+    window model as (partition by model_name),
+           downwards as (partition by model_name order by threshold desc nulls first)
 )
 select * exclude (p, n), tp / nullif(p, 0) as tpr, fp / nullif(n, 0) as fpr,
        p * n > 0 and row_number() over (partition by model_name order by tp * n - fp * p desc, point_no) = 1 as is_best

@@ -83,8 +83,8 @@ def prepare_extracts(extracts: DataFrame, folder: str, seed: int = DEFAULT_SEED)
     columns = {name: f"feature_{index}" for index, name in enumerate(features)}
 
     split = stratified_split(derived, "row_id", "label", seed=seed)
-    encoded = split.select("row_id", "label", "split", *[features[name].alias(column) for name, column in columns.items()])
-    encoded = materialise(encoded.hint("rebalance"))
+    values = [features[name].alias(column) for name, column in columns.items()]
+    encoded = materialise(split.select("row_id", "label", "split", *values).hint("rebalance"))
     scaler = Scaler.fit(encoded, list(columns.values()))
     scaled = encoded.withColumns({column: scaler.standardised(column) for column in columns.values()})
 

@@ -9,7 +9,10 @@ with usable as (
     from (select label, unnest(range(64)) as place, unnest(vector) as x from usable where label is not null)
     group by all
 ), queries as (
-    select label as query_label, list(mean order by place) as query from elements group by label having bool_or(mean != 0)
+    select label as query_label, list(mean order by place) as query
+    from elements
+    group by label
+    having bool_or(mean != 0)
 ), scored as (
     select query_label, vec_id, list_cosine_similarity(query, vector) as cosine from queries, usable
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.datasets.housing import HOUSING_FEATURES
 from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED
-from modelyard.functions.text import base_name, empty_as_null, parent_folder
+from modelyard.functions.text import base_name, empty_as_null, escaped_path, parent_folder, unescaped_path
 from modelyard.operators.cleaning import once_each
 from modelyard.operators.reshape import union_labelled
 from modelyard.operators.splitting import SPLIT_SHARES, random_split
@@ -33,7 +33,7 @@ __all__ = ["housing_ingest_channels", "raw_file_inventory", "format_conversion"]
 def land_batch_lines(lines: DataFrame, folder: str) -> None:
     """Write the ``batch_lines`` table as one headerless file per ``src_file``, with exactly one line per row."""
     line = F.translate(F.coalesce("payload", F.lit("")), "\r\n", "\N{REPLACEMENT CHARACTER}" * 2)
-    write_lines(lines, line, folder, ["line_id"])
+    write_lines(lines.withColumn("src_file", escaped_path("src_file")), line, folder, ["line_id"])
 
 
 def housing_ingest_channels(
@@ -71,7 +71,8 @@ def raw_file_inventory(spark: SparkSession, data_dir: str, output: str | None =
 
     listings = dict(zip(("home_sales", "batch_lines"), concurrently(spark, [sales_files, line_files])))
     path_parts = named(folder=parent_folder("src_file"), file_name=base_name("src_file"))
-    return union_labelled(listings, "dataset").select("dataset", "src_file", *path_parts, "records", "size_bytes")
+    found = union_labelled(listings, "dataset").withColumn("src_file", unescaped_path("src_file"))
+    return found.select("dataset", "src_file", *path_parts, "records", "size_bytes")
 
 
 def format_conversion(

@@ -10,7 +10,7 @@ from modelyard.functions.columns import named
 from modelyard.functions.numeric import flag, label_below
 from modelyard.functions.parsing import plain_decimal, whole_part
 from modelyard.functions.temporal import month_label
-from modelyard.functions.text import empty_as_null
+from modelyard.functions.text import empty_as_null, unescaped_path
 from modelyard.session import concurrently, materialise, work_folder
 from modelyard.sources import files
 from modelyard.sources.formats import csv_read_options, read_csv, read_folder, relative_file, write_folder
@@ -77,15 +77,17 @@ def convert_sales(
 
     Set ``multiline`` if values hold line breaks. A run that fails logs and raises its error and commits no file.
     """
-    tally = Observation()
+    tally, counts = Observation(), named(rows_read="count(*)", rows_kept=F.count_if(is_plausible()))
     try:
         typed = typed_sales(read_csv(spark, input_folder, SCHEMAS["home_sales"], multiline=multiline))
-        counted = typed.observe(tally, *named(rows_read="count(*)", rows_kept=F.count_if(is_plausible())))
-        write_folder(enriched_sales(counted, int(time.time())), output_folder, partition_by=PARTITIONS)
+        sales = enriched_sales(typed.observe(tally, *counts), int(time.time()))
+        write_folder(sales, output_folder, partition_by=PARTITIONS)
     except Exception:
         log.exception("%s failed and committed nothing", job_name)
         raise
-    read, kept = tally.get["rows_read"], tally.get["rows_kept"]
+    # If no row is kept, adaptive execution drops the observed part of the plan along with its counts.
+    has_rows = any(name.startswith(PARTITIONS[0]) for name in files.names_in(spark, output_folder))
+    read, kept = tally.get.values() if has_rows else (typed.count(), 0)
     report = {"job_name": job_name, "rows_read": read, "rows_kept": kept, "rows_dropped": read - kept}
     report["kept_pct"] = 100 * kept / read if read else None
     files.write_report(spark, f"{output_folder}/_report.json", **report)
@@ -152,4 +154,5 @@ def home_sales_etl_incremental(spark: SparkSession, data_dir: str, output: str |
     """Land the files of the sales table that are new, convert only those, and account for every file's rows."""
     folder, sales = work_folder(spark, "sales-etl", output), read_table(spark, data_dir, "home_sales")
     write_csv_files(sales, f"{folder}/raw", ["row_id"])
-    return convert_new_sales(spark, f"{folder}/raw", f"{folder}/converted", has_line_breaks(sales))
+    accounts = convert_new_sales(spark, f"{folder}/raw", f"{folder}/converted", has_line_breaks(sales))
+    return accounts.withColumn("src_file", unescaped_path("src_file"))

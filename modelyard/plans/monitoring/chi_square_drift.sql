@@ -32,6 +32,7 @@ with cells as (
                                    for j in range(dof // 2)]), 0) as tail
     from tests
 )
-select feature, coalesce(baseline_n, 0)::bigint as baseline_n, coalesce(current_n, 0)::bigint as current_n, statistic, dof,
-       if(tail < 1e-12, 0, tail) as p_value, coalesce(tail < 0.05, false) as drifted
-from (select unnest(['gender', 'contract', 'internet_service', 'payment_method']) as feature) left join tails using (feature)
+select feature, coalesce(baseline_n, 0)::bigint as baseline_n, coalesce(current_n, 0)::bigint as current_n,
+       statistic, dof, if(tail < 1e-12, 0, tail) as p_value, coalesce(tail < 0.05, false) as drifted
+from (select unnest(['gender', 'contract', 'internet_service', 'payment_method']) as feature)
+left join tails using (feature)

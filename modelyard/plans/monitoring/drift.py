@@ -1,19 +1,31 @@
 """Slower changes: in the features from day to day, in the categories between extracts, and in the predictions."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.datasets.churn import CHURN_CATEGORIES, CHURN_FEATURES
-from modelyard.datasets.traffic import judged_predictions, readable_requests
+from modelyard.datasets.traffic import VARIANT, judged_predictions, readable_requests
 from modelyard.functions.columns import named
 from modelyard.operators.cleaning import once_each
 from modelyard.operators.drift import category_changes, chi_square_test, mean_shift
-from modelyard.operators.reshape import melt, melt_numbers
+from modelyard.operators.evaluation import DECISION_THRESHOLD, classification_metrics
+from modelyard.operators.reshape import melt, melt_numbers, union_all
+from modelyard.plans.monitoring.baselines import MAX_MISSING_PCT
+from modelyard.session import materialise, work_folder
 from modelyard.sources.tables import read_table
+from modelyard.stores.baseline import Baseline
 
-__all__ = ["feature_mean_shift", "chi_square_drift", "category_diff", "prediction_drift"]
+__all__ = [
+    "feature_mean_shift",
+    "chi_square_drift",
+    "category_diff",
+    "prediction_drift",
+    "model_quality_monitor",
+    "extract_constraint_violations",
+]
 
 # Extracts from this day on are current; earlier ones are the baseline.
 CURRENT_FROM = date(2023, 10, 1)
@@ -60,3 +72,52 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         baseline_error_rate=F.first("error_rate").over(in_time),
     )
     return days.select("*", *first_day)
+
+
+def model_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate each variant's served predictions day by day, as far as their ground truth has arrived."""
+    labelled = judged_predictions(spark, data_dir, *VARIANT, "ts").where("churned is not null")
+    scores = materialise(labelled.select(*VARIANT, *named(request_date="date(ts)"), "churned", "churn_probability"))
+    # Endpoints answer Yes only strictly above the threshold.
+    threshold = math.nextafter(DECISION_THRESHOLD, 1)
+    return classification_metrics(scores, [*VARIANT, "request_date"], "churned", "churn_probability", threshold)
+
+
+def extract_constraint_violations(
+    spark: SparkSession, data_dir: str, baseline_folder: str | None = None, current_from: date = CURRENT_FROM
+) -> DataFrame:
+    """Check each current extract against a stored baseline for gaps, values out of range and unseen categories.
+
+    A feature is ``missing`` if its completeness fell by more than ``MAX_MISSING_PCT`` points. A folder without a
+    baseline first gets that of the earlier extracts.
+    """
+    subscribers, is_current = read_table(spark, data_dir, "subscribers"), F.col("extract_date") >= current_from
+    baseline = Baseline(spark, work_folder(spark, "baseline", baseline_folder))
+    if not baseline.has_constraints():
+        baseline.save_constraints(subscribers.where(~is_current), CHURN_FEATURES, CHURN_CATEGORIES)
+    constraints, current = baseline.constraints(), subscribers.where(is_current)
+
+    cell = ["extract_date", "feature"]
+    # One row per feature.
+    limits = F.broadcast(constraints.drop("domain"))
+    numbers = melt_numbers(current, CHURN_FEATURES, ["extract_date"]).join(limits, "feature")
+    outside = "value not between min_value and max_value as is_out_of_range"
+    numbers = numbers.selectExpr(*cell, "1L as count", "value is null as is_gap", outside)
+    # Counting first leaves one row per extract of even the most frequent category for the join.
+    domains = constraints.selectExpr("feature", "explode(domain) as value", "true as is_known")
+    texts = melt(current, CHURN_CATEGORIES, ["extract_date"]).groupBy(*cell, "value").count()
+    texts = texts.join(domains, ["feature", "value"], "left").selectExpr(
+        *cell, "count", "value is null as is_gap", "value is not null and is_known is null as is_unseen"
+    )
+
+    totals = named(
+        row_count="sum(count)",
+        gaps="sum(if(is_gap, count, 0))",
+        out_of_range="sum(if(is_out_of_range, count, 0))",
+        unseen_category="sum(if(is_unseen, count, 0))",
+    )
+    checked = union_all(numbers, texts).groupBy(*cell).agg(*totals).join(limits, "feature")
+    missing = F.expr(f"if(100 * (completeness - 1 + gaps / row_count) > {MAX_MISSING_PCT}, gaps, 0)")
+    offenders = {"missing": missing, "out_of_range": "out_of_range", "unseen_category": "unseen_category"}
+    violations = melt(checked, offenders, [*cell, "row_count"], "violation").where("value > 0")
+    return violations.selectExpr(*cell, "violation", "value as offenders", "row_count")

@@ -1,6 +1,7 @@
 -- Each day's mean and spread of a feature against the training data.
 with bodies as (
-    select distinct request_id, endpoint_name, ts, json_extract(try_cast(request_body as json), '$.features') as features
+    select distinct request_id, endpoint_name, ts,
+           json_extract(try_cast(request_body as json), '$.features') as features
     from endpoint_requests
     where content_type = 'application/json'
 ), request_values as (
@@ -21,7 +22,9 @@ with bodies as (
     from request_values
     group by all
 ), baseline as (
-    select feature, count(value) as m, avg(value) as baseline_mean, var_samp(value) as w from training_values group by all
+    select feature, count(value) as m, avg(value) as baseline_mean, var_samp(value) as w
+    from training_values
+    group by all
 )
 select endpoint_name, request_date, feature, n, current_mean, baseline_mean,
        (current_mean - baseline_mean) / nullif(sqrt(v / n + w / m), 0) as z, sqrt(v / nullif(w, 0)) as std_ratio,

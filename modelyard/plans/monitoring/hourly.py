@@ -19,13 +19,13 @@ from modelyard.session import materialise, work_folder
 from modelyard.sources.tables import read_table
 from modelyard.stores.hourly import HourlyReports, within_hour
 
-__all__ = ["hourly_constraint_monitor", "newest_monitor_runs", "hourly_drift_monitor"]
+__all__ = ["hourly_constraint_monitor", "newest_monitor_runs", "monitor_run_history", "hourly_drift_monitor"]
 
 ENDPOINT_HOUR = ("endpoint_name", "hour_start")
 
-VIOLATIONS_SCHEMA = """endpoint_name string, hour_start timestamp_ntz, feature string, violation string,
-                       offenders bigint, requests bigint"""
-RUNS_SCHEMA = "endpoint_name string, hour_start timestamp_ntz, requests bigint, has_violations boolean, status string"
+_VIOLATIONS = """endpoint_name string, hour_start timestamp_ntz, feature string, violation string,
+                 offenders bigint, requests bigint"""
+_RUNS = "endpoint_name string, hour_start timestamp_ntz, requests bigint, has_violations boolean, status string"
 
 
 def _hourly_values(spark: SparkSession, data_dir: str, hour: datetime | None) -> DataFrame:
@@ -84,12 +84,24 @@ def _runs(statistics: DataFrame, violations: DataFrame) -> DataFrame:
     return runs.withColumn("status", F.expr("if(has_violations, 'CompletedWithViolations', 'Completed')"))
 
 
+def stored_violations(spark: SparkSession, monitor_folder: str) -> DataFrame:
+    """Read every hour's current violations from the ``output`` folder of the constraint monitor."""
+    return HourlyReports(spark, monitor_folder).read("violations", _VIOLATIONS)
+
+
 def newest_monitor_runs(spark: SparkSession, monitor_folder: str, newest: int = 10) -> DataFrame:
     """List each endpoint's ``newest`` runs from the ``output`` folder of the constraint monitor."""
-    runs = HourlyReports(spark, monitor_folder).read("runs", RUNS_SCHEMA)
+    runs = HourlyReports(spark, monitor_folder).read("runs", _RUNS)
     return top_per_key(runs, ["endpoint_name"], [F.desc("hour_start")], newest, rank="recency")
 
 
+def monitor_run_history(spark: SparkSession, data_dir: str, output: str | None = None, newest: int = 10) -> DataFrame:
+    """Bring the constraint monitor up to date, and list each endpoint's ``newest`` runs with their status."""
+    folder = work_folder(spark, "constraint-monitor", output)
+    hourly_constraint_monitor(spark, data_dir, folder)
+    return newest_monitor_runs(spark, folder, newest)
+
+
 def hourly_drift_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None, hour: datetime | None = None
 ) -> DataFrame:

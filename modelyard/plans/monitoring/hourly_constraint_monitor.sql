@@ -1,6 +1,7 @@
 -- The hours in which a feature was too often missing or outside the training range.
 with bodies as (
-    select distinct request_id, endpoint_name, ts, json_extract(try_cast(request_body as json), '$.features') as features
+    select distinct request_id, endpoint_name, ts,
+           json_extract(try_cast(request_body as json), '$.features') as features
     from endpoint_requests
     where content_type = 'application/json'
 ), request_values as (

@@ -1,6 +1,7 @@
 -- The Kolmogorov-Smirnov test of each hour's values against the training values.
 with bodies as (
-    select distinct request_id, endpoint_name, ts, json_extract(try_cast(request_body as json), '$.features') as features
+    select distinct request_id, endpoint_name, ts,
+           json_extract(try_cast(request_body as json), '$.features') as features
     from endpoint_requests
     where content_type = 'application/json'
 ), request_values as (
@@ -38,7 +39,8 @@ with bodies as (
 ), tails as (
     select *, ks * sqrt(n * m / (n + m)) as scaled from gaps
 ), sums as (
-    select *, 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * scaled * scaled) for k in range(1, 101)]) as tail from tails
+    select *, 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * scaled * scaled) for k in range(1, 101)]) as tail
+    from tails
 )
 select * exclude (scaled, tail), case when scaled < 0.2 then 1 when tail < 1e-12 then 0 else tail end as p_value,
        ks > 0.2 or p_value < 0.05 as drifted

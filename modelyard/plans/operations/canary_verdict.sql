@@ -6,7 +6,8 @@ with requests as (
 ), variants as (
     select endpoint_name, variant_name, count(request_id) as n, quantile_cont(latency_ms, 0.99) as p99,
            avg((status_code between 500 and 599)::int) as error_rate,
-           count(*) filter (status_code between 200 and 299) as successes, avg(cpu_pct) as cpu, avg(memory_pct) as memory
+           count(*) filter (status_code between 200 and 299) as successes,
+           avg(cpu_pct) as cpu, avg(memory_pct) as memory
     from (from requests union all by name from samples)
     group by all
     having n > 0

@@ -6,16 +6,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.datasets.traffic import IS_SUCCESS, VARIANT, distinct_samples
+from modelyard.datasets.traffic import IS_SUCCESS, VARIANT, distinct_requests, distinct_samples
 from modelyard.functions.columns import named
 from modelyard.functions.numeric import band_lookup
-from modelyard.functions.temporal import HOUR, MINUTE, is_peak_hour, period_start, seconds_between
+from modelyard.functions.temporal import HOUR, MINUTE, as_instant, is_peak_hour, period_start, seconds_between
 from modelyard.operators.alarms import in_alarm, outside_cooldown
-from modelyard.operators.ordering import top_per_key
+from modelyard.operators.ordering import running_sum, scan, top_per_key
 from modelyard.operators.quantiles import summarise
+from modelyard.operators.reshape import stack_rows
+from modelyard.session import materialise
 from modelyard.sources.tables import read_table
 
-__all__ = ["instance_load", "step_scaling_actions", "load_test_phases", "instance_recommendation"]
+__all__ = [
+    "instance_load",
+    "step_scaling_actions",
+    "capacity_plan",
+    "serverless_concurrency",
+    "load_test_phases",
+    "instance_recommendation",
+]
 
 # Calls per instance and minute: what scaling aims at, and above what the step policy acts.
 TARGET_LOAD = 70
@@ -25,6 +34,11 @@ STEP_MINUTES = 2
 STEP_BANDS = {1: (0, 50), 2: (50, math.inf)}
 STEP_COOLDOWN = timedelta(seconds=120)
 
+# The fewest and the most instances that the schedule allows, and the requests that a serverless endpoint takes at once.
+PEAK_INSTANCES = (3, 4)
+OFF_PEAK_INSTANCES = (1, 2)
+MAX_CONCURRENCY = 5
+
 # Utilisation in percent below which an instance type is too large, and above which it is too small.
 IDLE_PCT = 20
 BUSY_PCT = 80
@@ -68,6 +82,51 @@ def step_scaling_actions(
     return outside_cooldown(wishes, VARIANT, "action_at", F.lit(cooldown.total_seconds()))
 
 
+def capacity_plan(spark: SparkSession, data_dir: str, target_load: float = TARGET_LOAD) -> DataFrame:
+    """Say how many instances each variant needed per hour to hold the target load, and how many the schedule allows.
+
+    ``short_minutes`` counts the minutes in which even the most instances allowed would have been too few.
+    """
+    samples = distinct_samples(spark, data_dir, *VARIANT, "invocation_count").dropna(subset=["invocation_count"])
+    minutes = samples.groupBy(*VARIANT, period_start("ts", MINUTE).alias("minute_start"))
+    calls = F.sum("invocation_count")
+    demand = minutes.agg(*named(calls=calls, needed=F.ceil(calls / target_load)))
+    fewest, most = (
+        F.when(is_peak_hour("minute_start"), by_day).otherwise(by_night)
+        for by_day, by_night in zip(PEAK_INSTANCES, OFF_PEAK_INSTANCES)
+    )
+    schedule = named(hour_start=period_start("minute_start", HOUR), min_instances=fewest, max_instances=most)
+    measures = named(
+        peak_calls="max(calls)",
+        needed_instances="max(needed)",
+        planned_instances="least(greatest(max(needed), min_instances), max_instances)",
+        short_minutes="count_if(needed > max_instances)",
+    )
+    hours = demand.select("*", *schedule).groupBy(*VARIANT, "hour_start", "min_instances", "max_instances")
+    return hours.agg(*measures)
+
+
+def serverless_concurrency(spark: SparkSession, data_dir: str, max_concurrency: int = MAX_CONCURRENCY) -> DataFrame:
+    """Give the most requests that each serverless endpoint had in flight per hour, against its limit.
+
+    A request is in flight for its latency and overhead, and at least a microsecond. ``over_limit`` counts those
+    that arrived while the limit was already reached.
+    """
+    requests = distinct_requests(spark, data_dir, *VARIANT, "ts", "latency_ms", "overhead_ms")
+    micros = F.expr("greatest(floor(1000 * (coalesce(latency_ms, 0) + coalesce(overhead_ms, 0)) + 0.5D), 1)")
+    start = F.unix_micros(as_instant("ts"))
+    arrival_and_end = stack_rows([(start, F.lit(1)), (F.try_add(start, micros), F.lit(-1))], "at", "change")
+    changes = requests.where("variant_name = 'serverless'").select("endpoint_name", "request_id", "ts", arrival_and_end)
+    # At the same instant, ends come before arrivals.
+    order = ["at", "change", "request_id"]
+    counted = scan(materialise(changes.dropna()), ["endpoint_name"], order, in_flight=running_sum("change"))
+    measures = named(
+        requests="count(*)", peak_concurrency="max(in_flight)", over_limit=f"count_if(in_flight > {max_concurrency})"
+    )
+    hours = counted.where("change = 1").groupBy("endpoint_name", period_start("ts", HOUR).alias("hour_start"))
+    return hours.agg(*measures)
+
+
 def load_test_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise latency, failures and throughput in each phase of each load test."""
     phase = F.coalesce(band_lookup(seconds_between("started_at", "sent_at"), LOAD_PHASES), F.lit("outside"))

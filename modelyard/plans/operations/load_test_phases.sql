@@ -9,7 +9,8 @@ with probes as (
 select test_id, instance_type, phase, count(*) as probes, count(*) filter (not is_success) as failures,
        quantile_cont(latency_ms, 0.5) filter (is_success) as latency_p50,
        quantile_cont(latency_ms, 0.99) filter (is_success) as latency_p99,
-       count(*) filter (is_success) / case phase when 'ramp_up' then 600 when 'sustain' then 1200 when 'spike' then 300 end
+       count(*) filter (is_success)
+           / case phase when 'ramp_up' then 600 when 'sustain' then 1200 when 'spike' then 300 end
            as successes_per_second
 from probes
 group by test_id, instance_type, phase

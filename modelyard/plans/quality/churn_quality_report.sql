@@ -13,7 +13,8 @@ with typed as (
     window peers as (partition by extract_date, column_name)
 ), gaps as (
     select extract_date,
-           unnest(['customer_id', 'gender', 'churn', 'age', 'tenure', 'monthly_charges', 'total_charges']) as column_name,
+           unnest(['customer_id', 'gender', 'churn', 'age', 'tenure', 'monthly_charges', 'total_charges'])
+               as column_name,
            unnest([customer_id is null, gender is null, churn is null, age is null, tenure is null,
                    monthly_charges is null, total_charges is null]) as is_missing
     from subscribers

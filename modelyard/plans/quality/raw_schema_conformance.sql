@@ -2,7 +2,8 @@
 with cells as (
     select unnest(['price', 'bathrooms', 'bedrooms', 'sqft_living', 'sqft_lot', 'yr_built', 'yr_renovated', 'zipcode'])
                as column_name,
-           unnest(['decimal', 'decimal', 'integer', 'integer', 'integer', 'integer', 'integer', 'zip']) as expected_type,
+           unnest(['decimal', 'decimal', 'integer', 'integer', 'integer', 'integer', 'integer', 'zip'])
+               as expected_type,
            unnest([price, bathrooms, bedrooms, sqft_living, sqft_lot, yr_built, yr_renovated, zipcode]) as value
     from home_sales
 ), judged as (

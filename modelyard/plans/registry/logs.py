@@ -8,7 +8,7 @@ from modelyard.functions.parsing import plain_decimal
 from modelyard.operators.reshape import melt
 from modelyard.sources.tables import read_table
 
-__all__ = ["training_log_metrics", "best_tuning_trial"]
+__all__ = ["training_log_metrics", "best_tuning_trial", "training_run_summary"]
 
 # How each metric appears in a log line. With (?d), a dot stops only at a line feed.
 METRIC_PATTERNS = {
@@ -20,6 +20,8 @@ METRIC_PATTERNS = {
 # How a line names its epoch, or failing that its boosting step.
 STEP_PATTERNS = (r"Epoch +([0-9]{1,9})/", r"\[([0-9]{1,9})\]")
 
+OVERFITTING_MARGIN = 0.01
+
 
 def _captured(pattern: str) -> Column:
     return F.regexp_extract("message", pattern, 1)
@@ -43,11 +45,37 @@ def best_tuning_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each hyperparameter search's best completed trial, by the validation RMSE that it logged last."""
     reported = logged_metrics(read_table(spark, data_dir, "training_logs"), "validation_rmse")
     objectives = reported.groupBy("job_id").agg(*named(rmse="max_by(metric_value, struct(ts, log_id))"))
-    trials = read_table(spark, data_dir, "training_jobs").dropna(subset=["tuning_id"]).join(objectives, "job_id", "left")
+    trials = read_table(spark, data_dir, "training_jobs").dropna(subset=["tuning_id"])
     result = "if(job_status = 'Completed' and rmse is not null, struct(rmse, job_id, params), null)"
-    searches = trials.groupBy("tuning_id").agg(
-        *named(trials="count(*)", scored_trials=f"count({result})", best=f"min({result})")
-    )
+    measures = named(trials="count(*)", scored_trials=f"count({result})", best=f"min({result})")
+    searches = trials.join(objectives, "job_id", "left").groupBy("tuning_id").agg(*measures)
     settings = [f"best.params.{name}" for name in ("max_depth", "eta", "num_round", "subsample")]
     best = named(best_job_id="best.job_id", best_rmse="best.rmse")
     return searches.select("tuning_id", "trials", "scored_trials", *best, *settings)
+
+
+def training_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each training job's last and best validation results, and say whether it should have stopped earlier.
+
+    The validation error is the loss of a network or the RMSE of boosted trees. A job has ``overfitted`` if that
+    error ended more than ``OVERFITTING_MARGIN`` above its lowest point.
+    """
+    error = "if(metric in ('val_loss', 'validation_rmse'), metric_value, null)"
+    accuracy = "if(metric = 'val_accuracy', metric_value, null)"
+
+    def last(value: str) -> str:
+        return f"max_by({value}, nvl2({value}, struct(ts, log_id, metric), null))"
+
+    measures = named(
+        last_step="max(step_no)",
+        final_train_loss=last("if(metric = 'train_loss', metric_value, null)"),
+        final_error=last(error),
+        best_error=f"min({error})",
+        best_step=f"min_by(step_no, nvl2({error}, struct(metric_value, ts, log_id), null))",
+        final_accuracy=last(accuracy),
+        best_accuracy=f"max({accuracy})",
+    )
+    runs = logged_metrics(read_table(spark, data_dir, "training_logs"), *METRIC_PATTERNS).groupBy("job_id")
+    jobs = read_table(spark, data_dir, "training_jobs").select("job_id", "job_name", "job_status")
+    overfitted = F.col("final_error") > (1 + OVERFITTING_MARGIN) * F.col("best_error")
+    return jobs.join(runs.agg(*measures), "job_id", "left").withColumn("overfitted", overfitted)

@@ -5,7 +5,8 @@ with by_split as (
 ), by_metric as (
     select *, unnest(['rmse', 'mae', 'r2']) as metric from by_split
 ), measured as (
-    select *, try_cast(json_extract(document, '$.metrics.' || split || '.' || metric)::varchar as double) as metric_value
+    select *,
+           try_cast(json_extract(document, '$.metrics.' || split || '.' || metric)::varchar as double) as metric_value
     from by_metric
 )
 select package_id, split, metric, model_group, metric_value, lag(package_id) over history as previous_package_id,

@@ -12,4 +12,5 @@ select model_group, job_id, coalesce(uri, 'store://models/default/model.bin') as
        string_split(artifact_uri, '/')[-1] as artifact_name,
        1 + (select count(*) from model_packages p where p.model_group = g.model_group) as model_version,
        'PendingManualApproval' as approval_status
-from (select distinct model_group from training_jobs where model_group is not null) g left join chosen using (model_group)
+from (select distinct model_group from training_jobs where model_group is not null) g
+left join chosen using (model_group)

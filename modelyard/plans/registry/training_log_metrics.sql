@@ -1,7 +1,8 @@
 -- The metric values in the log lines, with their epoch or step.
 with captures as (
     select *, unnest(['train_loss', 'val_loss', 'val_accuracy', 'validation_rmse']) as metric,
-           unnest([regexp_extract(message, 'Train Loss: ([0-9.]+)', 1), regexp_extract(message, 'Val Loss: ([0-9.]+)', 1),
+           unnest([regexp_extract(message, 'Train Loss: ([0-9.]+)', 1),
+                   regexp_extract(message, 'Val Loss: ([0-9.]+)', 1),
                    regexp_extract(message, 'Val Acc: ([0-9.]+)', 1),
                    regexp_extract(message, 'validation.*rmse: ([0-9.]+)', 1)]) as captured
     from (select distinct * from training_logs)

@@ -13,6 +13,7 @@ from modelyard.datasets.sales import PRICE_FEATURES, usable_sales
 from modelyard.datasets.traffic import IS_JSON, feature_columns, request_features
 from modelyard.functions.columns import named
 from modelyard.functions.parsing import PLAIN_DECIMAL, csv_numbers
+from modelyard.functions.text import unescaped_path
 from modelyard.models.boosting import BoostedTrees, TreeSettings, TreeTrainer
 from modelyard.models.scorer import Scorer, run_scorer
 from modelyard.operators.cleaning import once_each
@@ -72,18 +73,20 @@ def house_price_batch_scoring(
     """Land the waiting lines as files and price them with a saved model, which is trained first if none is given."""
     folder, lines = work_folder(spark, "price-scoring", output), read_table(spark, data_dir, "batch_lines")
 
-    def train() -> str:
+    def saved_model() -> str:
+        if model_folder:
+            return model_folder
         trainer = TreeTrainer(usable_sales(spark, data_dir), "price", PRICE_FEATURES)
         trainer.fit(QUICK_PRICE_MODEL).save(f"{folder}/model")
         return f"{folder}/model"
 
-    model, _ = concurrently(spark, [lambda: model_folder or train(), lambda: land_batch_lines(lines, f"{folder}/input")])
+    model, _ = concurrently(spark, [saved_model, lambda: land_batch_lines(lines, f"{folder}/input")])
     scored = score_price_files(spark, model, f"{folder}/input", f"{folder}/predictions", join_source)
 
     # The files carry no ids, so a line is known by its number in its file.
     answered = scan(scored.drop("line"), ["src_file"], LINE_ORDER, line_no=row_number())
     asked = scan(lines.drop("payload"), ["src_file"], ["line_id"], line_no=row_number())
-    priced = asked.join(answered, ["src_file", "line_no"])
+    priced = asked.join(answered.withColumn("src_file", unescaped_path("src_file")), ["src_file", "line_no"])
     columns = ["line_id", "src_file", "is_valid", *PRICE_FEATURES, "predicted_price"]
     return priced.select(*columns).withColumnsRenamed({"sqft_living": "square_feet", "yr_built": "year_built"})
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import named
+from modelyard.functions.text import HIDDEN_PATH, escaped_path
 from modelyard.operators.ordering import row_number, scan
 from modelyard.session import materialise, work_folder
 from modelyard.sources import files
@@ -25,9 +26,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINE_ORDER = ("split_start", "position")
 
-# A path that starts at the root, has an empty part, climbs out of its folder or would be hidden from Spark.
-_UNUSABLE_PATH = r"(?:\A|/)(?:[._/]|\z)"
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` below a folder, empty ones too, with its ``src_file``.
@@ -64,16 +62,16 @@ def write_lines(rows: DataFrame, line: Column, folder: str, order: Sequence[str]
 
     name = F.col("src_file")
     refusal = F.raise_error(F.concat(F.lit("not a visible path inside the folder: "), name))
-    checked = F.when(name.rlike(_UNUSABLE_PATH), refusal).otherwise(name).alias("src_file")
+    checked = F.when(name.rlike(HIDDEN_PATH), refusal).otherwise(name).alias("src_file")
     join = partial(_join_pieces, _uri(spark, pieces), _uri(spark, folder), header)
     writers = rows.select(name).distinct().select(checked, file_key).repartition(spark.sparkContext.defaultParallelism)
     writers.mapInArrow(join, writers.schema).write.format("noop").mode("append").save()
 
 
 def write_csv_files(df: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Write a table as one header CSV file per ``src_file``."""
+    """Write a table as one header CSV file per ``src_file``, under its ``escaped_path``."""
     line = F.to_csv(F.struct(*df.columns), {**CSV_DIALECT, **MICROSECONDS})
-    write_lines(df, line, folder, order, header=",".join(df.columns))
+    write_lines(df.withColumn("src_file", escaped_path("src_file")), line, folder, order, header=",".join(df.columns))
 
 
 def has_line_breaks(df: DataFrame) -> bool:

@@ -11,7 +11,9 @@ from modelyard.functions import draws
 type Generator = Callable[[int, str], Column]
 
 
-def generate(spark: SparkSession, rows: int, columns: Mapping[str, Generator], seed: int = draws.DEFAULT_SEED) -> DataFrame:
+def generate(
+    spark: SparkSession, rows: int, columns: Mapping[str, Generator], seed: int = draws.DEFAULT_SEED
+) -> DataFrame:
     """A table of ``row_id`` and the given columns that is the same on a cluster of any size."""
     table = spark.range(rows).toDF("row_id")
     for name, generator in columns.items():

@@ -72,7 +72,8 @@ class Registry:
     def set_status(self, change: str, decisions: DataFrame) -> None:
         """Give each listed ``model_group`` and ``model_version`` a new ``approval_status`` with its ``reason``."""
         stamped = decisions.withColumn("changed_at", moment(datetime.now(UTC)))
-        self._journal.run_once(change, lambda attempt: self._write(attempt, empty_table(self.spark, _VERSIONS), stamped))
+        no_versions = empty_table(self.spark, _VERSIONS)
+        self._journal.run_once(change, lambda attempt: self._write(attempt, no_versions, stamped))
 
     def versions(self) -> DataFrame:
         """Every version with its lineage and metrics."""

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from modelyard.session import materialise
 from modelyard.sources.keyed import KeyedTable
 
 
@@ -38,9 +37,9 @@ class LiveTable:
             return side.select(*self.keys, F.struct(*self.columns).alias(name))
 
         both = whole(rows, "new").join(whole(self.read(scope), "old"), self.keys, "full").where("not new <=> old")
-        changes = both.selectExpr("coalesce(new, old) as row", "new is null as _withdrawn")
-        self._table.upsert(materialise(changes.select("row.*", "_withdrawn", F.lit(batch).cast("long").alias("_batch"))))
+        changes = both.selectExpr("coalesce(new, old) as row", "new is null as is_gone").select("row.*", "is_gone")
+        self._table.upsert(_stamped(changes, batch, withdrawn=F.col("is_gone")))
 
 
-def _stamped(rows: DataFrame, batch: int) -> DataFrame:
-    return rows.withColumns({"_withdrawn": F.lit(False), "_batch": F.lit(batch).cast("long")})
+def _stamped(rows: DataFrame, batch: int, withdrawn: Column | bool = False) -> DataFrame:
+    return rows.withColumns({"_withdrawn": F.lit(withdrawn), "_batch": F.lit(batch).cast("long")})

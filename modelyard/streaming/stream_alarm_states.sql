@@ -9,7 +9,9 @@ with requests as (
     group by all
 ), periods as (
     select endpoint_name, variant_name, changed_at, max(p99_ms) as p99_ms
-    from (from measured union all select endpoint_name, variant_name, changed_at + interval 5 minutes, null from measured)
+    from (from measured
+          union all
+          select endpoint_name, variant_name, changed_at + interval 5 minutes, null from measured)
     group by all
 ), states as (
     select *, if(p99_ms > 500 and lag(p99_ms) over (partition by endpoint_name, variant_name order by changed_at) > 500,

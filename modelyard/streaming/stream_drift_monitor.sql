@@ -1,6 +1,7 @@
 -- Each hour's mean and missing values of a feature against the training data.
 with bodies as (
-    select distinct request_id, endpoint_name, ts, json_extract(try_cast(request_body as json), '$.features') as features
+    select distinct request_id, endpoint_name, ts,
+           json_extract(try_cast(request_body as json), '$.features') as features
     from endpoint_requests
     where content_type = 'application/json'
 ), request_values as (

@@ -76,7 +76,8 @@ def test_synthetic_rows_need_two_minority_rows(spark, deliver):
     assert {(row.label, row.base_row_id + row.neighbour_row_id) for row in made} == {(0, 1)}
 
 
-def test_approximate_search_finds_most_true_neighbours(spark, rough_dir):
+def test_approximate_search_finds_most_true_neighbours(spark, rough_dir, tiny_tasks):
+    spark.conf.set(ROWS_PER_TASK, "1000")
     vectors = frame(rough_dir, "embeddings").dropna(subset="embedding").set_index("vec_id")
     units = np.stack(vectors.embedding).astype(float)
     units /= np.linalg.norm(units, axis=1, keepdims=True)

@@ -14,7 +14,6 @@ from modelyard.plans.registry.versions import model_registration, promotion_gate
 from modelyard.sources import files
 from modelyard.stores.baseline import Baseline
 from modelyard.stores.feature_group import FeatureGroup, RecordKeys
-from modelyard.stores.hourly import HourlyReports
 from modelyard.stores.registry import Registry
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import document, lines_below
@@ -74,8 +73,7 @@ def test_running_an_hour_again_replaces_its_results(spark, deliver, tmp_path, ou
         return {**call, "content_type": "application/json", "request_body": body}
 
     def stored():
-        violations = HourlyReports(spark, output).read("violations", hourly.VIOLATIONS_SCHEMA)
-        return violations.select("hour_start", "violation")
+        return hourly.stored_violations(spark, output).select("hour_start", "violation")
 
     training = [{"row_id": age, "age": age, "gender": gender} for age, gender in [(20, "b"), (60, "")]]
     data_dir = deliver(subscribers=training, endpoint_requests=[request(0, at(1), None), request(1, at(2), 61)])
