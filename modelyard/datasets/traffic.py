@@ -92,5 +92,7 @@ def is_correct() -> Column:
 
 def judged_predictions(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """Each served prediction once, with ``is_correct`` by its latest truth."""
-    predictions = served_predictions(read_table(spark, data_dir, "endpoint_requests"), "request_id", *keep).distinct()
+    logged = served_predictions(read_table(spark, data_dir, "endpoint_requests"), "request_id", *keep)
+    # Dropping the copies by key leaves the rows partitioned for the join.
+    predictions = logged.dropDuplicates(["request_id"])
     return predictions.join(latest_truths(spark, data_dir), "request_id", "left").withColumn("is_correct", is_correct())

@@ -12,6 +12,9 @@ FIVE_MINUTES = timedelta(minutes=5)
 HOUR = timedelta(hours=1)
 EPOCH = datetime(1970, 1, 1)
 
+# The CSV and JSON option under which a time keeps its microseconds.
+MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def in_utc(value: datetime) -> datetime:
     """A time without a zone. One that has a zone is first converted to UTC."""

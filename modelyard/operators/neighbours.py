@@ -117,7 +117,8 @@ def _cells_for_recall(probes: DataFrame, placed: DataFrame, centres: Centres, k:
 
 def _without_piles(stored: DataFrame, k: int) -> tuple[DataFrame, int, int]:
     """Of equal points only the ``k`` lowest ids can be returned. Gives those, their count and their dimensions."""
-    kept = materialise(top_per_key(stored.select("id", "point"), ["point"], ["id"], k).drop("rank"))
+    # The hash spares the sort from comparing whole points.
+    kept = materialise(top_per_key(stored, [F.xxhash64("point"), "point"], ["id"], k).select("id", "point"))
     count, dimensions = kept.agg(F.count("*"), F.max(F.size("point"))).first()
     return kept, count, dimensions or 1
 

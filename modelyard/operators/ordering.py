@@ -5,6 +5,7 @@ group is small. Otherwise it cuts the sort order into slices, runs the window in
 each slice by a one-row summary of the others. The result is the same either way.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,11 +16,12 @@ from pyspark.sql.types import ArrayType
 from modelyard.functions.columns import ColumnLike, as_column
 from modelyard.functions.draws import DEFAULT_SEED, uniform
 from modelyard.functions.numeric import flag
+from modelyard.functions.temporal import MICROSECONDS
 from modelyard.session import rows_per_task
-from modelyard.sources.formats import MICROSECONDS
 
 # Bounds the cut points in a plan, and the slice summaries that are broadcast (two per cut at most).
 MAX_CUTS = 32_768
+SMALLEST_TASK_ROWS = 8_000
 
 _SLICE = "_slice"
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -192,3 +194,11 @@ def top_per_key(
     """
     ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= k)
+
+
+def in_fixed_layout(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """Partition and sort ``rows`` rows by their key alone, so that a seed samples the same ones on any cluster.
+
+    Iterative algorithms pay for every task in every pass, so tasks grow in size as fast as in number.
+    """
+    return df.repartition(math.ceil(math.sqrt(rows / SMALLEST_TASK_ROWS)), *key).sortWithinPartitions(*key)

@@ -14,11 +14,11 @@ from modelyard.functions.text import empty_as_null, unescaped_path
 from modelyard.session import concurrently, materialise, work_folder
 from modelyard.sources import files
 from modelyard.sources.formats import csv_read_options, read_csv, read_folder, relative_file, write_folder
-from modelyard.sources.journal import Attempt, Journal
 from modelyard.sources.lines import has_line_breaks, write_csv_files
 from modelyard.sources.tables import SCHEMAS, read_table
+from modelyard.stores.journal import Attempt, Journal
 
-__all__ = ["convert_sales", "convert_new_sales", "home_sales_etl", "home_sales_etl_incremental"]
+__all__ = ["convert_sales", "convert_new_sales", "committed_sales", "home_sales_etl", "home_sales_etl_incremental"]
 
 log = logging.getLogger(__name__)
 
@@ -138,7 +138,7 @@ def convert_new_sales(
 
 
 def committed_sales(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The sales that the runs of ``convert_new_sales`` have committed."""
+    """Read the sales that the runs of ``convert_new_sales`` have committed."""
     return Journal(spark, output_folder).read("sales", SALES_SCHEMA).drop("attempt")
 
 

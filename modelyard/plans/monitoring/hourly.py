@@ -19,7 +19,13 @@ from modelyard.session import materialise, work_folder
 from modelyard.sources.tables import read_table
 from modelyard.stores.hourly import HourlyReports, within_hour
 
-__all__ = ["hourly_constraint_monitor", "newest_monitor_runs", "monitor_run_history", "hourly_drift_monitor"]
+__all__ = [
+    "hourly_constraint_monitor",
+    "stored_violations",
+    "newest_monitor_runs",
+    "monitor_run_history",
+    "hourly_drift_monitor",
+]
 
 ENDPOINT_HOUR = ("endpoint_name", "hour_start")
 

@@ -19,9 +19,9 @@ from modelyard.operators.splitting import stratified_split
 from modelyard.session import concurrently, materialise, work_folder
 from modelyard.sources import files
 from modelyard.sources.formats import read_folder, through_parquet, write_folder
-from modelyard.sources.journal import Attempt, Journal
 from modelyard.sources.literals import small_table
 from modelyard.sources.tables import read_table
+from modelyard.stores.journal import Attempt, Journal
 from modelyard.stores.registry import APPROVED, Registry
 
 __all__ = ["train_gate_register"]

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from modelyard.functions.temporal import MICROSECONDS
 from modelyard.sources import files
 
 FORMATS = ("csv", "parquet", "json", "orc")
 
-MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 # RFC 4180: quotes are doubled and white space belongs to the value.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 

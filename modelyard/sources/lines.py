@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import named
+from modelyard.functions.temporal import MICROSECONDS
 from modelyard.functions.text import HIDDEN_PATH, escaped_path
 from modelyard.operators.ordering import row_number, scan
 from modelyard.session import materialise, work_folder
 from modelyard.sources import files
-from modelyard.sources.formats import CSV_DIALECT, MICROSECONDS, relative_file
+from modelyard.sources.formats import CSV_DIALECT, relative_file
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

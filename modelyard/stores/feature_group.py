@@ -15,8 +15,8 @@ from modelyard.operators.reshape import normalise_names
 from modelyard.session import concurrently, materialise
 from modelyard.sources import files
 from modelyard.sources.formats import write_folder
-from modelyard.sources.journal import Attempt, Journal
-from modelyard.sources.keyed import KeyedTable
+from modelyard.stores.journal import Attempt, Journal
+from modelyard.stores.keyed import KeyedTable
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from modelyard.functions.temporal import HOUR, hour_label, in_utc, moment
 from modelyard.session import concurrently
 from modelyard.sources.formats import as_schema, write_folder
-from modelyard.sources.journal import Attempt, Journal
+from modelyard.stores.journal import Attempt, Journal
 
 _ALL_HOURS = "all-hours"
 

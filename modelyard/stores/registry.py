@@ -10,8 +10,8 @@ from modelyard.functions.temporal import moment
 from modelyard.operators.ordering import latest_per_key, row_number, scan
 from modelyard.session import concurrently
 from modelyard.sources.formats import as_schema, read_folder, write_folder
-from modelyard.sources.journal import Attempt, Journal
 from modelyard.sources.literals import empty_table
+from modelyard.stores.journal import Attempt, Journal
 
 PENDING, APPROVED, REJECTED = "PendingManualApproval", "Approved", "Rejected"
 

@@ -12,14 +12,12 @@ from modelyard.operators.ordering import latest_per_key
 from modelyard.plans.monitoring.baselines import is_captured
 from modelyard.session import work_folder
 from modelyard.sources.formats import read_folder
-from modelyard.sources.keyed import KeyedTable
+from modelyard.stores.keyed import KeyedTable
 from modelyard.streaming.running import EVENT_TIME, StreamOptions
 
 __all__ = ["capture_stream_sink", "stream_outcome_join"]
 
 MAX_REPORT_DELAY = timedelta(hours=24)
-# The rows of one variant and hour are shared among this part of all cores.
-WRITERS_PER_CORE = 1 / 4
 
 
 def capture_stream_sink(
@@ -27,16 +25,20 @@ def capture_stream_sink(
     data_dir: str,
     output: str | None = None,
     percentage: float = 100,
+    writers_per_folder: int | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Store each request's input and output once, in folders by variant and by the hour of the call."""
+    """Store each request's input and output once, in folders by variant and by the hour of the call.
+
+    One folder may get much of a batch, so by default a quarter of all cores share the writing of each.
+    """
     folder = work_folder(spark, "capture", output)
     columns = ["ts", "endpoint_name", "variant_name", "content_type", "request_body", "response_body"]
     sampled = options.read(spark, data_dir, "endpoint_requests").where(is_captured(percentage))
     requests = options.once_each(sampled.select("request_id", *columns), "request_id")
     captured = requests.select("request_id", period_start("ts", HOUR).alias("capture_hour"), *columns)
 
-    writers = math.ceil(spark.sparkContext.defaultParallelism * WRITERS_PER_CORE)
+    writers = writers_per_folder or math.ceil(spark.sparkContext.defaultParallelism / 4)
     dealt = captured.repartition("variant_name", "capture_hour", F.pmod(F.xxhash64("request_id"), F.lit(writers)))
     writer = dealt.writeStream.format("parquet").partitionBy("variant_name", "capture_hour")
     options.run(spark, folder, {"capture": writer.option("path", f"{folder}/capture")})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from modelyard.sources.keyed import KeyedTable
+from modelyard.stores.keyed import KeyedTable
 
 
 class LiveTable:
@@ -18,9 +18,9 @@ class LiveTable:
         self.columns = like.columns
         self._table = KeyedTable(like.sparkSession, folder, _stamped(like, 0).schema, keys, ["_batch"])
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``scope``, a table of some key columns."""
-        return self._table.read(scope).where("not _withdrawn").select(*self.columns)
+    def read(self) -> DataFrame:
+        """The current rows. A filter on their keys reaches the file scan."""
+        return self._table.read().where("not _withdrawn").select(*self.columns)
 
     def follow(self, updates: DataFrame) -> DataStreamWriter:
         """A query that stores every revised row of a streaming aggregation."""
@@ -30,13 +30,13 @@ class LiveTable:
         """Insert rows, or replace those with their keys."""
         self._table.upsert(_stamped(rows, batch))
 
-    def replace(self, rows: DataFrame, scope: DataFrame, batch: int) -> None:
-        """Make ``rows`` the only ones within ``scope``. Only the differences from the stored rows are written."""
+    def replace(self, rows: DataFrame, scope: Column, batch: int) -> None:
+        """Within ``scope``, a condition on the keys, make the table equal to ``rows`` by writing what differs."""
 
         def whole(side: DataFrame, name: str) -> DataFrame:
-            return side.select(*self.keys, F.struct(*self.columns).alias(name))
+            return side.where(scope).select(*self.keys, F.struct(*self.columns).alias(name))
 
-        both = whole(rows, "new").join(whole(self.read(scope), "old"), self.keys, "full").where("not new <=> old")
+        both = whole(rows, "new").join(whole(self.read(), "old"), self.keys, "full").where("not new <=> old")
         changes = both.selectExpr("coalesce(new, old) as row", "new is null as is_gone").select("row.*", "is_gone")
         self._table.upsert(_stamped(changes, batch, withdrawn=F.col("is_gone")))
 

@@ -1,10 +1,12 @@
 """Alarm states and scaling signals.
 
 Both depend on the order of a variant's periods, so one late row can change or withdraw signals after it. Each job
-therefore keeps a table of per-period statistics, and derives the signals of the variants that a batch touched
-from that table again.
+therefore keeps a table of per-period statistics, and derives the signals again from the earliest period that a
+batch has touched.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ __all__ = ["stream_alarm_states", "stream_scaling_cooldown"]
 ALARM_P99_MS = 500
 ALARM_PERIODS = 2
 
-# The seconds that must pass after any signal before one of each direction.
-COOLDOWN_SECONDS = {"scale_out": 60, "scale_in": 300}
+# The time that must pass after any signal before one of each direction.
+COOLDOWNS = {"scale_out": timedelta(seconds=60), "scale_in": timedelta(seconds=300)}
 
 PERIOD = (*VARIANT, "period_start")
 _PERIOD_SCHEMA = "endpoint_name string, variant_name string, period_start timestamp_ntz"
@@ -38,15 +40,23 @@ def latency_alarm_changes(percentiles: DataFrame) -> DataFrame:
     return state_changes(percentiles, VARIANT, FIVE_MINUTES, "p99_ms", ALARM_P99_MS, ALARM_PERIODS)
 
 
-def scaling_signals(loads: DataFrame) -> DataFrame:
-    """Each variant's signals outside their cooldown, given its ``instance_load`` per minute."""
-    is_high = F.col("instance_load") > TARGET_LOAD
+def scaling_wishes(loads: DataFrame) -> DataFrame:
+    """The signal that each minute's ``instance_load`` asks for, if any."""
     signal = named(
-        signal_at=F.col("period_start") + F.lit(MINUTE), direction=F.when(is_high, "scale_out").otherwise("scale_in")
+        signal_at=F.col("period_start") + F.lit(MINUTE),
+        direction=F.when(F.col("instance_load") > TARGET_LOAD, "scale_out").otherwise("scale_in"),
     )
-    wishes = loads.where(F.col("instance_load") != TARGET_LOAD).select(*VARIANT, *signal, "instance_load")
-    cooldown = F.when(is_high, COOLDOWN_SECONDS["scale_out"]).otherwise(COOLDOWN_SECONDS["scale_in"])
-    return outside_cooldown(wishes, VARIANT, "signal_at", cooldown)
+    return loads.where(F.col("instance_load") != TARGET_LOAD).select(*VARIANT, *signal, "instance_load")
+
+
+def emitted_signals(wishes: DataFrame) -> DataFrame:
+    """The wishes that come after the cooldown for their direction."""
+    seconds = [F.when(F.col("direction") == name, length.total_seconds()) for name, length in COOLDOWNS.items()]
+    return outside_cooldown(wishes, VARIANT, "signal_at", F.coalesce(*seconds))
+
+
+def _earliest_period(periods: DataFrame) -> datetime | None:
+    return periods.agg(F.min("period_start")).first()[0]
 
 
 def stream_alarm_states(
@@ -67,15 +77,15 @@ def stream_alarm_states(
 
     def revise(batch: DataFrame, number: int) -> None:
         touched = materialise(batch.select("day", *PERIOD).distinct())
-        if (since := touched.agg(F.min("period_start")).first()[0]) is None:
+        if (since := _earliest_period(touched)) is None:
             return
         append_folder(batch, f"{folder}/latencies", partition_by=["day"])
         stored = read_folder(spark, f"{folder}/latencies", latencies.schema)
         recent = stored.where((F.col("day") >= since.date()) & (F.col("period_start") >= moment(since)))
         affected = recent.join(touched, touched.columns, "left_semi")
         percentiles.update(summarise(affected, PERIOD, {"latency_ms": {"p99_ms": 0.99}}, distinct=True), number)
-        variants = touched.select(*VARIANT).distinct()
-        changes.replace(latency_alarm_changes(materialise(percentiles.read(variants))), variants, number)
+        deciding = percentiles.read().where(F.col("period_start") >= moment(since - ALARM_PERIODS * FIVE_MINUTES))
+        changes.replace(latency_alarm_changes(deciding), F.col("changed_at") > moment(since), number)
 
     options.run(spark, folder, {"changes": latencies.writeStream.foreachBatch(revise)})
     return changes.read()
@@ -89,14 +99,17 @@ def stream_scaling_cooldown(
     samples = options.once_each(logged.select("instance_id", "ts", *VARIANT, "invocation_count"), "instance_id")
     minutes = aggregate_periods(samples, VARIANT, MINUTE, *named(instance_load="avg(invocation_count)"))
     loads = LiveTable(f"{folder}/loads", minutes, PERIOD)
-    layout = scaling_signals(empty_table(spark, minutes.schema))
-    signals = LiveTable(f"{folder}/signals", layout, [*VARIANT, "signal_at"])
+    signals = LiveTable(f"{folder}/signals", scaling_wishes(minutes), [*VARIANT, "signal_at"])
 
     def revise(batch: DataFrame, number: int) -> None:
         revised = materialise(batch)
+        if (since := _earliest_period(revised)) is None:
+            return
         loads.update(revised, number)
-        variants = revised.select(*VARIANT).distinct()
-        signals.replace(scaling_signals(loads.read(variants)), variants, number)
+        is_open = F.col("signal_at") > moment(since)
+        cooling = signals.read().where(~is_open & (F.col("signal_at") > moment(since - max(COOLDOWNS.values()))))
+        wishes = scaling_wishes(loads.read().where(F.col("period_start") >= moment(since)))
+        signals.replace(emitted_signals(cooling.unionByName(wishes)), is_open, number)
 
     options.run(spark, folder, {"signals": minutes.writeStream.outputMode("update").foreachBatch(revise)})
     return signals.read()

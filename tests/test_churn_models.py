@@ -115,13 +115,18 @@ def test_a_scorer_is_loaded_once_per_worker_and_fails_record_by_record(table):
 def test_drift_leads_to_promotion_only_where_the_challenger_wins(spark, deliver, output):
     # Made-up traffic in which customers leave exactly if their tenure is short.
     chance, start, requests, outcomes = random.Random(3), datetime(2024, 3, 7), [], []
-    endpoints = {"steady": (300, 0, 0.5), "outdated": (900, 30, 0.5), "excellent": (900, 30, 0.999), "quiet": (40, 30, 0.5)}
+    endpoints = {
+        "steady": (300, 0, 0.5),
+        "outdated": (900, 30, 0.5),
+        "excellent": (900, 30, 0.999),
+        "quiet": (40, 30, 0.5),
+    }
     for name, (count, older_by, confidence) in endpoints.items():
         for _ in range(count):
             tenure, request_id = chance.randrange(72), len(requests)
             body = {"features": [chance.randrange(20, 60) + older_by, tenure, 50, 100, 3]}
             answer = {"churn_probability": confidence if tenure < 30 else 1 - confidence}
-            call = {"request_id": request_id, "ts": start + timedelta(hours=24 * chance.random()), "endpoint_name": name}
+            call = {"request_id": request_id, "ts": start + timedelta(days=chance.random()), "endpoint_name": name}
             content = {"request_body": json.dumps(body), "response_body": json.dumps(answer)}
             requests.append({**call, **content, "content_type": "application/json", "status_code": 200})
             outcomes.append({"request_id": request_id, "reported_at": start, "churned": int(tenure < 30)})
@@ -132,7 +137,8 @@ def test_drift_leads_to_promotion_only_where_the_challenger_wins(spark, deliver,
         endpoint_requests=requests, request_outcomes=outcomes, subscribers=subscribers, model_packages=packages
     )
 
-    expected = [("steady", "keep", None), ("outdated", "promote", 2), ("excellent", "roll_back", 1), ("quiet", "wait", None)]
+    expected = [("steady", "keep", None), ("quiet", "wait", None)]
+    expected += [("outdated", "promote", 2), ("excellent", "roll_back", 1)]
     for _ in range(2):
         decided = drift_triggered_retraining(spark, data_dir, output, settings=NetworkSettings(epochs=2))
         assert_same_rows(decided.select("endpoint_name", "decision", "model_version"), expected)

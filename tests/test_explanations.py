@@ -9,6 +9,7 @@ import pytest
 from modelyard.datasets.housing import HOUSE_VALUE, HOUSING_NUMBERS, PREDICTORS
 from modelyard.models.attribution import least_squares_attributions, rank_features, shapley_values
 from modelyard.plans.evaluation import explanations
+from tests.comparing import assert_same_rows
 from tests.measures import auc
 from tests.tables import document, frame
 
@@ -30,14 +31,15 @@ def test_linear_attributions_equal_least_squares(spark, rough_dir, attributions)
 
 
 def test_collinear_and_constant_features_still_fit_exactly(table):
-    rows = table("id int, a double, twice double, same double, y double", *[(a, a, 2 * a, 0.1, 3 * a + 1) for a in range(5)])
+    values = [(a, a, 2 * a, 0.1, 3 * a + 1) for a in range(5)]
+    rows = table("id int, a double, twice double, same double, y double", *values)
     explained = least_squares_attributions(rows, "id", "y", ["a", "twice", "same"]).collect()
     assert all(row.prediction == pytest.approx(3 * row.id + 1) for row in explained)
     assert {row.attribution for row in explained if row.feature == "same"} == {0.0}
 
 
 def test_weak_features_are_ranked_last_and_left_out(spark, rough_dir, attributions, output):
-    ranking = explanations.feature_importance_ranking(spark, rough_dir, output).toPandas().sort_values("importance_rank")
+    ranking = explanations.feature_importance_ranking(spark, rough_dir, output).sort("importance_rank").toPandas()
     mean_abs = attributions.abs().mean().sort_values(ascending=False)
     share = mean_abs / mean_abs.sum()
 
@@ -51,7 +53,7 @@ def test_weak_features_are_ranked_last_and_left_out(spark, rough_dir, attributio
 
 def test_shares_are_undefined_if_no_feature_matters(table):
     ranked = rank_features(table("feature string, attribution double", ("b", 0), ("a", 0)), 0.02).collect()
-    assert [tuple(row) for row in ranked] == [(name, 0, 0, rank, *[None] * 4) for rank, name in enumerate("ab", start=1)]
+    assert_same_rows(ranked, [("a", 0.0, 0.0, 1, *[None] * 4), ("b", 0.0, 0.0, 2, *[None] * 4)])
 
 
 def test_shapley_values_equal_the_average_over_all_orders():
@@ -91,7 +93,8 @@ def test_cluster_centres_are_the_means_of_their_members(spark, rough_dir):
         assert clusters.cluster_no.tolist() == list(range(1, k + 1)) and clusters.members.is_monotonic_decreasing
         for index, cluster in enumerate(clusters.itertuples()):
             members = distances.argmin(axis=1) == index
-            assert (cluster.members, cluster.squared_error) == pytest.approx((members.sum(), distances[members, index].sum()))
+            assert cluster.members == members.sum()
+            assert cluster.squared_error == pytest.approx(distances[members, index].sum())
             assert np.linalg.norm(points[members].mean(axis=0) - centres[index]) <= 0.02
     errors = result.groupby("k").squared_error.sum()
     assert errors[5] < 0.6 * errors[1]

@@ -38,7 +38,7 @@ def test_csv_numbers_need_exactly_their_count(mapped):
 
 def test_json_field_takes_only_well_formed_objects(mapped):
     cases = {' {"a": {"b": 1}, "v": [1, null, 2e1]} ': [1.0, None, 20.0], '{"v": []}': []}
-    wrong_types = ['{"v": ["1"]}', '{"v": [1, "NaN"]}', '{"v": [1, ""]}', '{"v": [true]}', '{"v": [[1]]}', '{"v": "[1]"}']
+    wrong_types = [f'{{"v": {value}}}' for value in ('["1"]', '[1, "NaN"]', '[1, ""]', "[true]", "[[1]]", '"[1]"')]
     malformed = ['{"v": [1]', '{"v": [1]} x', '{"v": [1]}}', "{'v': [1]}", '{"v": [NaN]}', '{"v": [1], "w": nope}', ""]
     cases |= dict.fromkeys([*wrong_types, *malformed, '[{"v": [1]}]', '{"V": [1]}', '{"v": [1], "w": [', None])
     assert mapped("string", parsing.json_field("x", "v", "array<double>"), cases) == cases
@@ -46,7 +46,8 @@ def test_json_field_takes_only_well_formed_objects(mapped):
 
 def test_json_number_is_null_unless_it_is_a_number(mapped):
     cases = {'{"a": {"b": 0.85}, "c": "x"}': 0.85, '{"a": {"b": 3}}': 3.0}
-    cases |= dict.fromkeys(['{"a": {"b": "1"}}', '{"a": {"b": true}}', '{"a": {"b": 1}, "c": {"d": NaN}}', '{"a": 1}', None])
+    cases |= dict.fromkeys(['{"a": {"b": "1"}}', '{"a": {"b": true}}', '{"a": 1}', None])
+    cases['{"a": {"b": 1}, "c": {"d": NaN}}'] = None
     assert mapped("string", parsing.json_number(parsing.json_document("x"), "a.b"), cases) == cases
 
 
@@ -75,6 +76,12 @@ def test_path_parts(mapped):
     assert mapped("string", F.array(text.parent_folder("x"), text.base_name("x")), cases) == cases
 
 
+def test_only_unsafe_paths_are_escaped_and_all_come_back(mapped):
+    cases = {"a b/c+d%20.csv": "a b/c+d%20.csv", "../x": "~..%2Fx~", "_a*": "~_a%2A~", "a.gz": "~a.gz~", "~": "~%7E~"}
+    assert mapped("string", text.escaped_path("x"), cases) == cases
+    assert list(mapped("string", text.unescaped_path("x"), cases.values()).values()) == list(cases)
+
+
 def test_tail_probabilities_match_published_tables(mapped):
     cases = {0.1: 1.0, 0.5**0.5: 0.699374, 1.3581: 0.05, 9.0: 0.0}
     assert mapped("double", statistics.kolmogorov_p_value("x"), cases) == pytest.approx(cases, abs=1e-6)

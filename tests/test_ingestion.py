@@ -5,6 +5,7 @@ import re
 import time
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,8 @@ from tests.comparing import assert_same_rows
 from tests.tables import document, lines_below, records
 
 SALES_HEADER = (
-    "row_id,src_file,block_id,sold_at,price,bedrooms,bathrooms,sqft_living,sqft_lot,yr_built,yr_renovated,zipcode,garage"
+    "row_id,src_file,block_id,sold_at,"
+    "price,bedrooms,bathrooms,sqft_living,sqft_lot,yr_built,yr_renovated,zipcode,garage"
 )
 
 
@@ -74,6 +76,12 @@ def test_a_failed_conversion_commits_nothing(spark, tmp_path, output, caplog):
     assert "nightly failed" in caplog.text
 
 
+def test_a_conversion_that_keeps_nothing_still_counts(spark, tmp_path, output):
+    write_delivery(tmp_path / "raw/bad.csv", {1: "n/a", 2: "-1"})
+    report = sales_etl.convert_sales(spark, "nightly", str(tmp_path / "raw"), output)
+    assert (report["rows_read"], report["rows_dropped"], report["kept_pct"]) == (2, 2, 0)
+
+
 def test_incremental_conversion_survives_a_stop_and_never_doubles(spark, tmp_path, output, monkeypatch):
     def run():
         return sales_etl.convert_new_sales(spark, str(tmp_path / "raw"), output)
@@ -100,7 +108,7 @@ def test_incremental_conversion_survives_a_stop_and_never_doubles(spark, tmp_pat
 
 
 def test_each_housing_write_lands_unchanged_in_one_channel(spark, rough_dir, output):
-    writes = {tuple(row[name] for name in ("write_id", *HOUSING_FEATURES)) for row in records(rough_dir, "housing_blocks")}
+    writes = set(map(itemgetter("write_id", *HOUSING_FEATURES), records(rough_dir, "housing_blocks")))
     result = housing_ingest_channels(spark, rough_dir, output)
 
     assert_same_rows(result.drop("channel"), [(*write[:-1], write[-1] or None) for write in writes])

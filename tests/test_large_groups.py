@@ -85,7 +85,7 @@ def test_the_cut_is_exact_for_huge_and_repeated_numbers(table, share, rank):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_equals_a_plain_join(lopsided, table, how):
-    lookup = table("key string, extra int", ("hot", -1), (None, -2), *[(f"rare {number}", number) for number in range(60)])
+    lookup = table("key string, extra int", ("hot", -1), (None, -2), *[(f"rare {n}", n) for n in range(60)])
     assert_same_rows(lookup_join(lopsided, lookup, ["key"], how), lopsided.join(lookup, "key", how))
 
 

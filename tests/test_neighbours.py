@@ -42,7 +42,8 @@ def test_knn_imputation_lists_the_five_nearest_donors(spark, rough_dir):
 
 def test_knn_imputation_with_no_or_few_donors(spark, deliver):
     def record(write_id, rooms, bedrooms):
-        return {"write_id": write_id, "total_rooms": rooms, "households": 1, "population": 1, "total_bedrooms": bedrooms}
+        size = {"total_rooms": rooms, "households": 1, "population": 1}
+        return {"write_id": write_id, "total_bedrooms": bedrooms, **size}
 
     assert_same_rows(knn_imputation(spark, deliver(housing_blocks=[record(1, 5, None)])), [(1, [], None)])
     data_dir = deliver(housing_blocks=[record(2, 9, 4), record(3, 6, 1), record(4, None, 7)])
@@ -97,4 +98,5 @@ def test_unusable_vectors_take_no_part(spark, deliver):
     rows = [{"vec_id": 10 + number, "embedding": vector, "label": 1} for number, vector in enumerate(unusable)]
     rows += [{"vec_id": 2, "embedding": good, "label": 1}, {"vec_id": 1, "embedding": good, "label": 2}]
     rows += [{"vec_id": 3, "embedding": [-1.0] * 64, "label": 2}]
-    assert_same_rows(similarity_topk(spark, deliver(embeddings=rows)), [(1, 1, 1, 1.0), (1, 2, 2, 1.0), (1, 3, 3, -1.0)])
+    hits = similarity_topk(spark, deliver(embeddings=rows))
+    assert_same_rows(hits, [(1, 1, 1, 1.0), (1, 2, 2, 1.0), (1, 3, 3, -1.0)])

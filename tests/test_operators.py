@@ -73,7 +73,8 @@ def test_ks_test(table):
 
 
 def test_chi_square_needs_both_periods_and_two_categories(table):
-    rows = table("old boolean, same string, late string, never string", (True, "a", None, None), (False, "a", "b", None))
+    schema = "old boolean, same string, late string, never string"
+    rows = table(schema, (True, "a", None, None), (False, "a", "b", None))
     found = drift.chi_square_test(rows, ["same", "late", "never"], F.col("old"))
     untested = (None, None, None, False)
     assert_same_rows(found, [("same", 1, 1, *untested), ("late", 0, 1, *untested), ("never", 0, 0, *untested)])
@@ -108,10 +109,11 @@ def test_a_constant_column_has_one_full_bin_and_no_outliers(table):
 
 
 def test_encoding_drops_the_first_category_and_tells_case_apart(table):
-    rows = table("x string, yes string, none string", ("b", "Yes", None), ("B", "No", None), ("A", "No", None), [None] * 3)
+    schema = "x string, yes string, none string"
+    rows = table(schema, ("b", "Yes", None), ("B", "No", None), ("A", "No", None), [None] * 3)
     features = encoding.encode_features(rows.columns, encoding.find_categories(rows, rows.columns))
     assert list(features) == ["x_B", "x_b", "yes"]
-    assert [tuple(row) for row in rows.select(*features.values()).collect()] == [(0, 1, 1), (1, 0, 0), (0, 0, 0), (0, 0, None)]
+    assert rows.select(*features.values()).collect() == [(0, 1, 1), (1, 0, 0), (0, 0, 0), (0, 0, None)]
     with pytest.raises(ValueError, match="is x an identifier"):
         encoding.find_categories(rows, ["x"], limit=2)
 

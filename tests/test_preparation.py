@@ -48,7 +48,8 @@ def test_preparation_equals_pandas_and_splits_within_each_label(spark, medium_di
 
     report, test_rows = document(f"{output}/report.json"), rows[rows.split == "test"]
     channel = np.array([line.split(",") for line in lines_below(f"{output}/channels/test")], dtype=float)
-    assert np.allclose(channel.sum(axis=0), [test_rows.label.sum(), *wide.loc[test_rows.row_id, list(report["features"])].sum()])
+    in_channel_order = wide.loc[test_rows.row_id, list(report["features"])]
+    assert np.allclose(channel.sum(axis=0), [test_rows.label.sum(), *in_channel_order.sum()])
     assert report["repeats_removed"] > 0 and not any(report["nulls_after"].values())
 
 
@@ -73,8 +74,8 @@ def test_rebalancing_makes_the_classes_exactly_equal(spark, deliver, output, pos
     sizes = [size for size in (positives, negatives) if size]
 
     assert copies.over_copies.min() == 1 and copies.under_copies.max() == 1
-    for name, column, size in [("oversampled", "over_copies", max(sizes)), ("undersampled", "under_copies", min(sizes))]:
-        assert copies.groupby("label")[column].sum().tolist() == [size] * len(sizes)
+    for name, column, target in [("oversampled", "over_copies", max), ("undersampled", "under_copies", min)]:
+        assert copies.groupby("label")[column].sum().tolist() == [target(sizes)] * len(sizes)
         written = pd.read_parquet(f"{output}/{name}")
         assert sorted(written.row_id) == sorted(copies.row_id.repeat(copies[column]))
 

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from modelyard import session
-from modelyard.sources import files, formats, keyed, lines, synthetic
-from modelyard.sources.journal import Journal
+from modelyard.sources import files, formats, lines, synthetic
+from modelyard.stores import keyed
+from modelyard.stores.journal import Journal
 from tests.comparing import assert_same_rows
 
 # Made up for the test: text that file formats tend to mangle.

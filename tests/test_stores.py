@@ -93,14 +93,18 @@ def test_running_an_hour_again_replaces_its_results(spark, deliver, tmp_path, ou
     runs = hourly.newest_monitor_runs(spark, output).select("recency", "requests", "status")
     assert_same_rows(runs, [(1, 1, "CompletedWithViolations"), (2, 20, "Completed")])
 
-    hourly.hourly_constraint_monitor(spark, data_dir, output, baseline, post_process=lambda df: df.where("feature != 'age'"))
+    def mute_age(violations):
+        return violations.where("feature != 'age'")
+
+    hourly.hourly_constraint_monitor(spark, data_dir, output, baseline, post_process=mute_age)
     assert stored().isEmpty()
 
 
 def test_each_extract_gets_a_report_of_what_to_fix(spark, deliver, output):
     good = {"gender": "Male", "churn": "No", "tenure": 1, "monthly_charges": 1.0, "total_charges": "1"}
     rows = [{"row_id": age, "customer_id": str(age), "age": age, **good} for age in (30, 31, 32, 33, 150)]
-    churn_quality_report(spark, deliver(subscribers=[{**row, "extract_date": date(2024, 1, 1)} for row in rows]), output)
+    data_dir = deliver(subscribers=[{**row, "extract_date": date(2024, 1, 1)} for row in rows])
+    churn_quality_report(spark, data_dir, output)
 
     [report] = map(json.loads, lines_below(Path(output, "extracts/extract_date=2024-01-01")))
     assert (report["score"], report["tier"], report["shape"]) == (80, "acceptable", {"rows": 5, "columns": 21})

@@ -96,8 +96,9 @@ def test_a_late_request_joins_two_spells(spark, deliver, output):
     early = [call(1, NOON, "serverless", None), call(2, after(seconds=600), "serverless", 30.0)]
     assert metrics.stream_idle_sessions(spark, deliver(endpoint_requests=early), output).count() == 2
     late = [call(3, after(seconds=300), "serverless", 10.0), call(4, after(seconds=900.000001), "serverless", 70.0)]
-    spells = metrics.stream_idle_sessions(spark, deliver(endpoint_requests=late), output).drop("endpoint_name", "last_ts")
-    assert_same_rows(spells, [(NOON, 3, None, 20.0), (after(seconds=900.000001), 1, 70.0, None)])
+    spells = metrics.stream_idle_sessions(spark, deliver(endpoint_requests=late), output)
+    expected = [(NOON, 3, None, 20.0), (after(seconds=900.000001), 1, 70.0, None)]
+    assert_same_rows(spells.drop("endpoint_name", "last_ts"), expected)
 
 
 def test_late_requests_correct_the_stored_alarm_states(spark, deliver, output):
@@ -111,12 +112,29 @@ def test_late_requests_correct_the_stored_alarm_states(spark, deliver, output):
     assert_same_rows(corrected, [(after(minutes=15), "ALARM", 900.0), (after(minutes=20), "OK", None)])
 
 
+def test_an_alarm_that_goes_on_is_not_raised_again(spark, deliver, output):
+    for minutes in ((0, 5, 10, 15), (20,)):
+        slow = [call(minute, after(minutes=minute), "green", 600.0) for minute in minutes]
+        changes = signals.stream_alarm_states(spark, deliver(endpoint_requests=slow), output)
+    expected = [(after(minutes=10), "ALARM"), (after(minutes=30), "OK")]
+    assert_same_rows(changes.select("changed_at", "new_state"), expected)
+
+
+def test_a_cooldown_reaches_into_the_next_batch(spark, deliver, output):
+    idle = {"instance_id": 1, "endpoint_name": "a", "variant_name": "blue", "invocation_count": 10}
+    for minutes in (range(7), range(7, 12)):
+        data_dir = deliver(instance_metrics=[{**idle, "ts": after(minutes=minute)} for minute in minutes])
+        emitted = signals.stream_scaling_cooldown(spark, data_dir, output)
+    assert_same_rows(emitted.select("signal_at"), [[after(minutes=minute)] for minute in (1, 6, 11)])
+
+
 def test_with_a_horizon_rows_that_lag_too_far_are_dropped(spark, deliver, output):
     def run(*requests):
         options = StreamOptions(horizon=timedelta(hours=1))
         minutes = metrics.stream_endpoint_metrics(spark, deliver(endpoint_requests=list(requests)), output, options)
         return minutes.select("minute_start", "invocations")
 
-    run(call(1, NOON, "blue", 1.0), call(2, after(hours=5), "blue", 1.0))
-    counted = run(call(2, after(hours=5), "blue", 1.0), call(3, NOON, "blue", 1.0), call(4, after(hours=4.5), "blue", 1.0))
+    newest = call(2, after(hours=5), "blue", 1.0)
+    run(call(1, NOON, "blue", 1.0), newest)
+    counted = run(newest, call(3, NOON, "blue", 1.0), call(4, after(hours=4.5), "blue", 1.0))
     assert_same_rows(counted, [(NOON, 1), (after(hours=4.5), 1), (after(hours=5), 1)])

@@ -93,7 +93,7 @@ def test_the_search_closes_in_on_the_minimum_four_trials_at_a_time(spark):
     assert best_of(trials).objective < min(0.1, best_of(trials[:4]).objective)
 
 
-def test_tuning_keeps_its_best_model_and_can_go_on_from_an_earlier_search(spark, medium_dir, sales, tmp_path, monkeypatch):
+def test_tuning_keeps_its_best_model_and_allows_a_warm_start(spark, medium_dir, sales, tmp_path, monkeypatch):
     monkeypatch.setitem(prices.SEARCH_SPACE, "num_round", Range(3, 8, costly=True))
     trials = prices.house_price_tuning(spark, medium_dir, str(tmp_path / "first"), trials=5).toPandas()
     train, validation = sales[: len(sales) * 4 // 5], sales[len(sales) * 4 // 5 :]
