@@ -90,8 +90,9 @@ def approximate_nearest_others(points: DataFrame, k: int, recall: float = 0.9, s
     """
     points = materialise(points)
     stored, count, dimensions = _without_piles(points, k + 1)
-    # Finding a cell and searching it cost the same when there are as many cells as points in each.
-    if (cells := min(_cell_count(stored, count, dimensions, MIN_SAMPLE_PER_CELL), math.isqrt(count))) <= 1:
+    # Every visit shuffles a long vector, so cells grow in size as well as in number.
+    cells = min(_cell_count(stored, count, dimensions, MIN_SAMPLE_PER_CELL), 16 + math.isqrt(count) // 16)
+    if cells == 1:
         return _best_others(_nearest_of_few(points, stored, k + 1), k)
 
     sample_size = min(count, 256 * cells, MAX_BROADCAST_NUMBERS // dimensions)

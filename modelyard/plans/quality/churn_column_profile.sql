@@ -1,6 +1,7 @@
 -- Nulls and distinct values of every column, and a summary of those stored as numbers.
 with texts as (
-    from (select columns(* exclude (row_id))::varchar from subscribers)
+    from (select columns(* exclude (row_id))::varchar
+          from (select * replace (monthly_charges + 0.0 as monthly_charges) from subscribers))
     unpivot include nulls (value for column_name in (columns(*)))
 ), counts as (
     select column_name, count(*) as row_count, count(*) - count(value) as null_count, count(value) as valid_count,

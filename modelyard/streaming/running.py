@@ -31,8 +31,8 @@ class StreamOptions:
     """How a streaming job runs.
 
     With an ``interval`` it looks for new files that often and never ends. Without a ``horizon`` a row counts
-    however late it comes, so the state grows with the stream. With one, rows that lag the newest by more than
-    that are dropped and their state is freed.
+    however late it comes, so the state grows with the stream. With one, a job that keeps state drops the rows
+    that lag the newest by more than that, and frees their state.
     """
 
     files_per_batch: int = 10_000
