@@ -1,7 +1,7 @@
 """Checking a table against its expected schema and against rules for its values."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,22 +41,23 @@ TEXT_TYPES: dict[str, Callable[[Column], Column]] = {
 
 @dataclass(frozen=True)
 class Rules:
-    """What a table's values should be. Both ends of a range are allowed, and categories compare exactly."""
+    """What a table's values should be. Both ends of a range or length are allowed, and categories compare exactly."""
 
     key: str
     ranges: Mapping[str, tuple[float, float]]
     categories: Mapping[str, Sequence[str]]
+    lengths: Mapping[str, tuple[int, int]] = field(default_factory=dict)
     max_null_pct: float = 20
 
     @property
     def columns(self) -> list[str]:
         """Every column that a rule speaks of."""
-        return [self.key, *self.categories, *self.ranges]
+        return list(dict.fromkeys([self.key, *self.categories, *self.ranges, *self.lengths]))
 
 
 def schema_differences(df: DataFrame, expected: StructType) -> dict:
     """The ``missing``, ``extra`` and ``mistyped`` columns of a table."""
-    wanted, actual = {field.name: field.dataType.simpleString() for field in expected}, dict(df.dtypes)
+    wanted, actual = {column.name: column.dataType.simpleString() for column in expected}, dict(df.dtypes)
     return {
         "missing": [name for name in wanted if name not in actual],
         "extra": [name for name in actual if name not in wanted],
@@ -121,6 +122,7 @@ def _cell_findings(df: DataFrame, rules: Rules, by: str) -> DataFrame:
         *[("type", name, F.isnotnull(name) & numbers[name].isNull()) for name in text_columns(df) if name in numbers],
         *[("range", name, ~numbers[name].between(*ends)) for name, ends in rules.ranges.items()],
         *[("category", name, ~F.col(name).isin(*allowed)) for name, allowed in rules.categories.items()],
+        *[("length", name, ~F.length(name).between(*ends)) for name, ends in rules.lengths.items()],
     ]
     measures = [(rule, name, F.count_if(offends), 0) for rule, name, offends in offences]
     for name in rules.columns:

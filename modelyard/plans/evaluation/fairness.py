@@ -64,14 +64,22 @@ def measure_label_bias(
 def churn_bias_report(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: BiasSettings = BiasSettings()
 ) -> DataFrame:
-    """Measure the bias in the subscribers' churn labels, overall and within contract types."""
+    """Measure the bias in the subscribers' churn labels, overall and within contract types.
+
+    A model learns whatever gap its labels have, so this runs before training. There is one row per metric of
+    ``label_bias``; ``unfair`` marks the distances that exceed the fairness limit.
+    """
     folder = work_folder(spark, "bias", output)
     write_folder(read_table(spark, data_dir, "subscribers"), f"{folder}/raw", "csv")
     return measure_label_bias(spark, f"{folder}/raw", folder, multiline=True, settings=settings)
 
 
 def bias_drift(spark: SparkSession, data_dir: str, settings: BiasSettings = BiasSettings()) -> DataFrame:
-    """Track the gap in churn labels from extract to extract, against the first extract that has one."""
+    """Track the gap in churn labels from extract to extract, against the first extract that has one.
+
+    Data that was fair at the first training need not stay so. ``dpl`` is the reference group's churn rate minus
+    that of the others, and is null for an extract that lacks either.
+    """
     gaps = materialise(with_rates(settings.counts(read_table(spark, data_dir, "subscribers"), "extract_date")))
     first_gap = gaps.dropna(subset=["dpl"]).select(F.min_by("dpl", "extract_date")).scalar()
     return gaps.select("extract_date", "reference_n", "compared_n", "dpl", first_gap.alias("baseline_dpl")).select(
@@ -80,7 +88,11 @@ def bias_drift(spark: SparkSession, data_dir: str, settings: BiasSettings = Bias
 
 
 def disparate_impact(spark: SparkSession, data_dir: str, facet: str = "gender", reference: str = "Female") -> DataFrame:
-    """Compare how often each classifier predicts churn for the reference group and for everyone else."""
+    """Compare how often each classifier predicts churn for the reference group and for everyone else.
+
+    An ``impact_ratio`` far from 1 means that acting on the model treats the groups differently, whether or not it
+    is accurate. A customer's group is that of their newest subscriber row.
+    """
     subscribers = read_table(spark, data_dir, "subscribers").select("customer_id", "extract_date", "row_id", facet)
     customers = latest_per_key(subscribers, ["customer_id"], ["extract_date", "row_id"])
     # Counting first leaves one row per model of even the most often scored customer for the join.

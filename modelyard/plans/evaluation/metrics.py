@@ -26,24 +26,39 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_evaluation(
     spark: SparkSession, data_dir: str, threshold: float = evaluation.DECISION_THRESHOLD
 ) -> DataFrame:
-    """Give each classifier's confusion matrix, rates, exact AUC, log loss and fitness tier."""
+    """Give each classifier's confusion matrix, rates, exact AUC, log loss and fitness tier.
+
+    Accuracy alone flatters a model on unbalanced labels; AUC and log loss do not depend on the threshold. Rows
+    whose label is not 0 or 1, or whose score is no probability, are left out.
+    """
     scores = _labelled_scores(spark, data_dir)
     return evaluation.classification_metrics(scores, ["model_name"], "y_true", "y_pred", threshold)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each classifier's exact ROC curve, and mark the threshold that is best by Youden's J."""
+    """Give each classifier's exact ROC curve, and mark the threshold that is best by Youden's J.
+
+    The curve shows every trade between caught churners and false alarms that a model offers. It has one point per
+    distinct score; a model whose test set has only one class has no best point.
+    """
     return evaluation.roc_points(_labelled_scores(spark, data_dir), ["model_name"], "y_true", "y_pred")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, percentages: Sequence[int] = (30, 50, 70)) -> DataFrame:
-    """Show how each classifier trades precision for recall at some decision thresholds."""
+    """Show how each classifier trades precision for recall at some decision thresholds.
+
+    A low threshold suits a cheap retention offer and a high one a costly offer. A rate without any cases is 0.
+    """
     scores = _labelled_scores(spark, data_dir)
     return evaluation.metrics_at_thresholds(scores, ["model_name"], "y_true", "y_pred", percentages)
 
 
 def regression_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give each price model's errors, and write them as JSON lines with paths such as ``metrics.rmse``."""
+    """Give each price model's errors, and write them as JSON lines with paths such as ``metrics.rmse``.
+
+    RMSE stresses large misses and MAE the typical one. A true price of 0 makes ``mape`` huge, so ``mape_nonzero``
+    leaves such rows out.
+    """
     predictions = read_table(spark, data_dir, "holdout_scores").where("task = 'regression'")
     metrics = materialise(evaluation.regression_metrics(predictions, ["model_name"], "y_true", "y_pred"))
     report = metrics.select("model_name", F.struct(*columns_except(metrics, "model_name")).alias("metrics"))

@@ -22,7 +22,11 @@ SCALED_FEATURES = ("age", "tenure", "monthly_charges", "num_services")
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive ratio, product and logarithm features from the housing columns."""
+    """Derive ratio, product and logarithm features from the housing columns.
+
+    Totals mostly measure a block's size, while their ratios describe its homes. A ratio without a usable
+    denominator is 0, so no value is ever NaN or infinite.
+    """
     inputs = ["total_rooms", "total_bedrooms", "households", "population", "median_income", "housing_median_age"]
     derived = named(
         **household_ratios(),
@@ -33,7 +37,11 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_label_encoding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Number the zip codes from 0 in sorted order, store that mapping, and give each sale its number."""
+    """Number the zip codes from 0 in sorted order, store that mapping, and give each sale its number.
+
+    There are too many zip codes to give each a feature of its own. The stored mapping lets scoring use the same
+    numbers and turn them back into text. A null zip code gets no number.
+    """
     sales = read_table(spark, data_dir, "home_sales").select("row_id", "zipcode")
     mapping = through_parquet(label_mapping(sales, "zipcode"), f"{work_folder(spark, 'zip-codes', output)}/mapping")
     class_count = mapping.selectExpr("coalesce(max(class_count), 0)").scalar()
@@ -44,7 +52,11 @@ def zip_label_encoding(spark: SparkSession, data_dir: str, output: str | None =
 def scaler_fit_apply(
     spark: SparkSession, data_dir: str, output: str | None = None, validation_share: float = 0.2
 ) -> DataFrame:
-    """Learn standard and min-max scaling on the training rows only, store it, and apply it to all rows."""
+    """Learn standard and min-max scaling on the training rows only, store it, and apply it to all rows.
+
+    A scaler that had seen the validation rows, here the first by ``row_id``, would leak them into training. There
+    is one row per subscriber row and feature; held-out values are not clipped to the learned range.
+    """
     folder, subscribers = work_folder(spark, "scaler", output), read_table(spark, data_dir, "subscribers")
     rows = ordered_split(subscribers, "row_id", validation_share, first="validation", rest="train")
     train = rows.where("split = 'train'")

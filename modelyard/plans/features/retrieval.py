@@ -16,7 +16,11 @@ def _usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Find exactly the ``k`` vectors that are most similar to the mean vector of each label."""
+    """Find exactly the ``k`` vectors that are most similar to the mean vector of each label.
+
+    These are the most typical items to retrieve for a label. Every usable vector is a candidate, whatever its own
+    label, and ties go to the lowest ``vec_id``.
+    """
     vectors = _usable_vectors(spark, data_dir)
     means = mean_vectors(vectors.dropna(subset=["label"]), "label", "embedding", DIMENSIONS)
     queries = unit_points(means.where(has_direction("embedding", DIMENSIONS)), "label", "embedding")
@@ -27,6 +31,10 @@ def similarity_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 def similarity_topk_approx(
     spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.9, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Find about ``recall`` of every vector's ``k`` most similar others, without comparing all pairs."""
+    """Find about ``recall`` of every vector's ``k`` most similar others, without comparing all pairs.
+
+    This gives each item its related items. A search may miss a neighbour, but each ``cosine`` returned is exact and
+    no vector is left short. The more clustered the vectors are, the fewer of them are compared.
+    """
     hits = most_similar_others(unit_points(_usable_vectors(spark, data_dir), "vec_id", "embedding"), k, recall, seed)
     return hits.selectExpr("id as vec_id", "rank as hit_rank", "neighbour_id", "cosine")

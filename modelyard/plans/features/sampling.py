@@ -17,7 +17,11 @@ __all__ = ["class_weights", "stratified_kfold", "class_rebalancing", "smote_over
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each labelled subscriber a weight that balances the two classes."""
+    """Give each labelled subscriber a weight that balances the two classes.
+
+    Without it, a classifier does well by always predicting the larger class. ``positive_scale`` is the same
+    correction as one number, for learners that weigh only the positives.
+    """
     labelled = with_label(read_table(spark, data_dir, "subscribers")).select("row_id", "label")
     return with_class_weights(labelled, "label")
 
@@ -25,7 +29,11 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_kfold(
     spark: SparkSession, data_dir: str, output: str | None = None, folds: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Deal the labelled subscribers into folds with the same churn rate."""
+    """Deal the labelled subscribers into folds with the same churn rate.
+
+    With a rare label, plain random folds would differ in difficulty. Within each label the folds differ by one row
+    at most, and ``report.json`` shows their sizes and rates.
+    """
     labelled = with_label(read_table(spark, data_dir, "subscribers")).select("row_id", "label")
     dealt = materialise(stratified_folds(labelled, "row_id", "label", folds, seed))
     report = f"{work_folder(spark, 'folds', output)}/report.json"
@@ -36,7 +44,11 @@ def stratified_kfold(
 def class_rebalancing(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write an oversampled and an undersampled table of subscribers; returns each row's copies in both."""
+    """Write an oversampled and an undersampled table of subscribers; returns each row's copies in both.
+
+    These are for learners that take no weights. Oversampling repeats minority rows as evenly as possible, and
+    undersampling keeps a random part of the majority; either way the classes end up exactly equal.
+    """
     folder, labelled = work_folder(spark, "rebalanced", output), with_label(read_table(spark, data_dir, "subscribers"))
     counted = materialise(with_balancing_copies(labelled, "row_id", "label", seed))
 
@@ -48,7 +60,11 @@ def class_rebalancing(
 
 
 def smote_oversampling(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Create minority-class customers between near neighbours until both classes are equal in size."""
+    """Create minority-class customers between near neighbours until both classes are equal in size.
+
+    Unlike plain copies, they give a model nothing to learn by heart. Only the synthetic rows are returned, each
+    with the two real rows that it lies between.
+    """
     features = ["age", "tenure", "monthly_charges"]
     complete = with_label(read_table(spark, data_dir, "subscribers")).dropna(subset=features)
     return smote(complete, "row_id", "label", features, k, seed)

@@ -73,7 +73,11 @@ def feature_store_ingest(
 
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the current features of every block that has a sale, and say which blocks the store lacks."""
+    """Fetch the current features of every block that has a sale, and say which blocks the store lacks.
+
+    This is the bulk form of the read that serving does for one key. The newest record is taken whole, with its
+    nulls; a block without one has ``found`` false.
+    """
     keys = read_table(spark, data_dir, "home_sales").select("block_id").dropna().distinct()
     current = HOUSING_KEYS.newest(read_table(spark, data_dir, "housing_blocks").select("block_id", *SERVED_COLUMNS))
     found = F.isnotnull("event_time").alias("found")
@@ -81,7 +85,11 @@ def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join every sale to its block's features as they stood at the time of sale, so no later value leaks in."""
+    """Join every sale to its block's features as they stood at the time of sale, so no later value leaks in.
+
+    A model trained on today's features for last year's sales would look better than it can be in production. Every
+    sale is returned once; one from before its block's first record has null features.
+    """
     price = plain_decimal("price").alias("sale_price")
     sales = read_table(spark, data_dir, "home_sales").select("row_id", "block_id", "sold_at", price)
     history = read_table(spark, data_dir, "housing_blocks").select("block_id", *SERVED_COLUMNS)

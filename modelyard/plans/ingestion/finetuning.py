@@ -57,7 +57,11 @@ def finetune_dataset_export(
     validation_share: float = 0.2,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Export prompt and completion pairs as JSON lines. A conversation goes whole to training or to validation."""
+    """Export prompt and completion pairs as JSON lines. A conversation goes whole to training or to validation.
+
+    Keeping a conversation on one side stops the model from being validated on context that it has trained on. The
+    files hold only ``prompt`` and ``completion``; the result also says from which turn each pair comes.
+    """
     if not 0 <= validation_share < 0.5:
         raise ValueError(f"the validation share must be below one half, not {validation_share}")
     folder = work_folder(spark, "finetuning", output)

@@ -39,7 +39,11 @@ def land_batch_lines(lines: DataFrame, folder: str) -> None:
 def housing_ingest_channels(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Land the housing data as CSV and split it 70/15/15 into channels; returns the rows of the channel files."""
+    """Land the housing data as CSV and split it 70/15/15 into channels; returns the rows of the channel files.
+
+    Training programs expect one headerless folder per channel. A write that was logged twice counts once, so that
+    it does not weigh double in training.
+    """
     folder = work_folder(spark, "housing-channels", output)
     landed = through_csv(read_table(spark, data_dir, "housing_blocks"), f"{folder}/raw")
     write_folder(file_sizes(spark, f"{folder}/raw"), f"{folder}/raw_listing", "json")
@@ -56,7 +60,11 @@ def housing_ingest_channels(
 
 
 def raw_file_inventory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the sales and the scoring lines under their file names, and list the files found with size and records."""
+    """Land the sales and the scoring lines under their file names, and list the files found with size and records.
+
+    The listing shows whether a delivery arrived whole before anything is converted. Repeated and empty lines count
+    as records; headers, marker files and checksum files do not.
+    """
     raw = f"{work_folder(spark, 'raw-data', output)}/raw"
 
     def sales_files() -> DataFrame:
@@ -78,7 +86,11 @@ def raw_file_inventory(spark: SparkSession, data_dir: str, output: str | None =
 def format_conversion(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str = "housing_blocks"
 ) -> DataFrame:
-    """Write a table as CSV, Parquet, JSON lines and ORC, and return the rows read back from each."""
+    """Write a table as CSV, Parquet, JSON lines and ORC, and return the rows read back from each.
+
+    Each row comes back once per ``file_format`` with the same types and values, and null stays apart from empty
+    text. ``report.json`` has each format's rows and bytes, to choose one by.
+    """
     folder, source = work_folder(spark, "formats", output), read_table(spark, data_dir, table)
 
     def convert(file_format: str) -> tuple[DataFrame, dict]:

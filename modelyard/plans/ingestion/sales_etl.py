@@ -143,7 +143,11 @@ def committed_sales(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def home_sales_etl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the sales table as CSV in monthly folders, convert it, and return the Parquet rows."""
+    """Land the sales table as CSV in monthly folders, convert it, and return the Parquet rows.
+
+    A sale is kept if it has 1 to 10 bedrooms and a positive price and living area. The output is partitioned by
+    price and size category, so a query on one part of the market reads only that part.
+    """
     folder, sales = work_folder(spark, "sales-etl", output), read_table(spark, data_dir, "home_sales")
     write_folder(sales.withColumn("month", month_label("sold_at")), f"{folder}/raw", "csv", partition_by=["month"])
     convert_sales(spark, "home_sales_etl", f"{folder}/raw", f"{folder}/sales", has_line_breaks(sales))
@@ -151,7 +155,11 @@ def home_sales_etl(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def home_sales_etl_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the files of the sales table that are new, convert only those, and account for every file's rows."""
+    """Land the files of the sales table that are new, convert only those, and account for every file's rows.
+
+    Given the same ``output``, a later run converts only the deliveries since the last one. A low ``kept_pct`` shows
+    which file brought bad data.
+    """
     folder, sales = work_folder(spark, "sales-etl", output), read_table(spark, data_dir, "home_sales")
     write_csv_files(sales, f"{folder}/raw", ["row_id"])
     accounts = convert_new_sales(spark, f"{folder}/raw", f"{folder}/converted", has_line_breaks(sales))

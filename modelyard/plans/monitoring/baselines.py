@@ -21,7 +21,11 @@ MAX_MISSING_PCT = 5
 
 
 def monitoring_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the statistics and constraints of the churn features. The monitors take ``output`` as their baseline."""
+    """Store the statistics and constraints of the churn features. The monitors take ``output`` as their baseline.
+
+    There is one row per feature. Numeric features have moments, exact quartiles and their range; categorical ones
+    have the ``domain`` of values seen in training.
+    """
     folder = work_folder(spark, "baseline", output)
     features = read_table(spark, data_dir, "subscribers").select(*CHURN_FEATURES, *CHURN_CATEGORIES)
     landed = through_csv(features, f"{folder}/data")
@@ -46,7 +50,11 @@ def request_constraints(spark: SparkSession, data_dir: str, folder: str) -> Data
 
 
 def baseline_histograms(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Give an equal-width histogram with cumulative shares for each churn feature."""
+    """Give an equal-width histogram with cumulative shares for each churn feature.
+
+    They show the shape that live data should have. The bins span each feature's training range, and empty ones are
+    listed too.
+    """
     return histograms(read_table(spark, data_dir, "subscribers"), CHURN_FEATURES, bins)
 
 
@@ -60,6 +68,10 @@ def is_captured(percentage: float, seed: int = DEFAULT_SEED) -> Column:
 def capture_sampling(
     spark: SparkSession, data_dir: str, percentages: Sequence[int] = (10, 50), seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Say of each request whether it is captured at each sampling percentage."""
+    """Say of each request whether it is captured at each sampling percentage.
+
+    Capturing everything is costly on a busy endpoint. The choice depends only on ``request_id`` and the seed, so
+    repeated deliveries agree and a smaller sample lies within a larger one.
+    """
     samples = {f"in_{percentage}_pct": is_captured(percentage, seed) for percentage in percentages}
     return distinct_requests(spark, data_dir, "endpoint_name").withColumns(samples)

@@ -34,7 +34,11 @@ ENDPOINT_DAY = ("endpoint_name", "request_date")
 
 
 def feature_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect daily shifts in the mean and spread of each endpoint's features against the training data."""
+    """Detect daily shifts in the mean and spread of each endpoint's features against the training data.
+
+    A model is only known to work on inputs like those it learned from. ``mean_drift`` is a two-sample z-test at the
+    5% level, and ``variance_drift`` means that the deviation has at least doubled.
+    """
     readable = readable_requests(read_table(spark, data_dir, "endpoint_requests"), "request_id", "endpoint_name", "ts")
     requests = once_each(readable, ["request_id"], "endpoint_name", *named(request_date="date(ts)"), *CHURN_FEATURES)
     baseline = melt_numbers(read_table(spark, data_dir, "subscribers"), CHURN_FEATURES)
@@ -42,19 +46,31 @@ def feature_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chi_square_drift(spark: SparkSession, data_dir: str, current_from: date = CURRENT_FROM) -> DataFrame:
-    """Test whether the mix of each categorical subscriber feature has changed since the baseline extracts."""
+    """Test whether the mix of each categorical subscriber feature has changed since the baseline extracts.
+
+    There is one row per feature, and ``category_diff`` shows which categories are behind a finding. A feature with
+    one category, or without values in a period, cannot be tested and has not ``drifted``.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return chi_square_test(subscribers, CHURN_CATEGORIES, F.col("extract_date") < current_from)
 
 
 def category_diff(spark: SparkSession, data_dir: str, current_from: date = CURRENT_FROM) -> DataFrame:
-    """Find the subscriber categories that are new or have vanished since the baseline extracts."""
+    """Find the subscriber categories that are new or have vanished since the baseline extracts.
+
+    An encoder has no feature for a category that is ``current_only``, so the model silently treats it as another.
+    There is one row per feature and category, with its share in both periods.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     return category_changes(subscribers, CHURN_CATEGORIES, F.col("extract_date") < current_from)
 
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each endpoint's mean prediction, confidence and error rate by day, against its first day."""
+    """Track each endpoint's mean prediction, confidence and error rate by day, against its first day.
+
+    The first two are known at once and warn early. The error rate covers only the ``labelled`` predictions, judged
+    by their latest reported outcome.
+    """
     predictions = judged_predictions(spark, data_dir, "endpoint_name", "ts")
     measures = named(
         predictions="count(*)",
@@ -75,7 +91,11 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate each variant's served predictions day by day, as far as their ground truth has arrived."""
+    """Evaluate each variant's served predictions day by day, as far as their ground truth has arrived.
+
+    The measures are those of the evaluation before release, so a model's quality in production can be compared with
+    what its test set promised.
+    """
     labelled = judged_predictions(spark, data_dir, *VARIANT, "ts").where("churned is not null")
     scores = materialise(labelled.select(*VARIANT, *named(request_date="date(ts)"), "churned", "churn_probability"))
     # Endpoints answer Yes only strictly above the threshold.

@@ -102,7 +102,11 @@ def newest_monitor_runs(spark: SparkSession, monitor_folder: str, newest: int =
 
 
 def monitor_run_history(spark: SparkSession, data_dir: str, output: str | None = None, newest: int = 10) -> DataFrame:
-    """Bring the constraint monitor up to date, and list each endpoint's ``newest`` runs with their status."""
+    """Bring the constraint monitor up to date, and list each endpoint's ``newest`` runs with their status.
+
+    This is the overview for whoever is on call: a run is one endpoint's hour with readable requests, and
+    ``recency`` 1 is the latest.
+    """
     folder = work_folder(spark, "constraint-monitor", output)
     hourly_constraint_monitor(spark, data_dir, folder)
     return newest_monitor_runs(spark, folder, newest)
@@ -111,7 +115,11 @@ def monitor_run_history(spark: SparkSession, data_dir: str, output: str | None =
 def hourly_drift_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None, hour: datetime | None = None
 ) -> DataFrame:
-    """Test each endpoint's features of an hour against the training data by Kolmogorov-Smirnov, and store ``drift``."""
+    """Test each endpoint's features of an hour against the training data by Kolmogorov-Smirnov, and store ``drift``.
+
+    The test sees any change of shape, also one that leaves the mean in place. A feature has ``drifted`` if the gap
+    between the distributions is large or significant.
+    """
     baseline = melt_numbers(read_table(spark, data_dir, "subscribers"), CHURN_FEATURES)
     tests = materialise(ks_test(_hourly_values(spark, data_dir, hour), baseline, ENDPOINT_HOUR))
     HourlyReports(spark, work_folder(spark, "drift-monitor", output)).publish(hour, {"drift": tests})

@@ -35,7 +35,11 @@ SILENT_PERIODS = 3
 
 
 def endpoint_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each endpoint's episodes of high latency, server errors, CPU and memory."""
+    """Find each endpoint's episodes of high latency, server errors, CPU and memory.
+
+    An episode is a whole run of breaching periods, so a long incident is one row rather than many alerts.
+    ``fired_at`` is when the run became long enough, and a period without data ends it.
+    """
     traffic = summarise_periods(
         read_table(spark, data_dir, "endpoint_requests"),
         FIVE_MINUTES,
@@ -57,7 +61,11 @@ def endpoint_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_traffic_alarm(spark: SparkSession, data_dir: str, silent_periods: int = SILENT_PERIODS) -> DataFrame:
-    """Find the spells in which an endpoint received no request for 15 minutes or more."""
+    """Find the spells in which an endpoint received no request for 15 minutes or more.
+
+    An endpoint that callers cannot reach reports no errors, so only its silence gives it away. A spell that lasts
+    to the end of the data is ``ongoing``.
+    """
     period = period_start("ts", FIVE_MINUTES).alias("period_start")
     active = read_table(spark, data_dir, "endpoint_requests").select("endpoint_name", period).distinct()
     return silent_spells(active, ["endpoint_name"], FIVE_MINUTES, silent_periods)

@@ -48,7 +48,11 @@ LOAD_PHASES = {"ramp_up": (0, 600), "sustain": (600, 1800), "spike": (1800, 2100
 
 
 def instance_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each variant's hourly load and utilisation per instance, with peak hours and advice on sizing."""
+    """Give each variant's hourly load and utilisation per instance, with peak hours and advice on sizing.
+
+    ``sizing`` says ``upgrade`` if CPU or memory is busy and ``downsize`` if both are idle. ``over_target`` marks
+    the hours that needed more instances rather than larger ones.
+    """
     samples = distinct_samples(spark, data_dir, *VARIANT, "invocation_count", "cpu_pct", "memory_pct")
     measures = named(
         instances="count(distinct instance_id)",
@@ -69,7 +73,11 @@ def instance_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def step_scaling_actions(
     spark: SparkSession, data_dir: str, threshold: float = STEP_THRESHOLD, cooldown: timedelta = STEP_COOLDOWN
 ) -> DataFrame:
-    """Derive the scale-out actions that the step policy and its cooldown call for."""
+    """Derive the scale-out actions that the step policy and its cooldown call for.
+
+    Applied to recorded load, it shows how often a policy would act before it is switched on. Two overloaded minutes
+    in a row add one instance, or two if the load is far too high.
+    """
     samples = distinct_samples(spark, data_dir, *VARIANT, "invocation_count")
     minutes = samples.groupBy(*VARIANT, period_start("ts", MINUTE).alias("period_start"))
     overloaded = minutes.agg(*named(instance_load="avg(invocation_count)")).where(F.col("instance_load") > threshold)
@@ -128,7 +136,11 @@ def serverless_concurrency(spark: SparkSession, data_dir: str, max_concurrency:
 
 
 def load_test_phases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise latency, failures and throughput in each phase of each load test."""
+    """Summarise latency, failures and throughput in each phase of each load test.
+
+    An instance type that holds up under steady load may still fail in the spike. Latency and throughput count
+    successful probes only; probes sent before or after the test are ``outside``.
+    """
     phase = F.coalesce(band_lookup(seconds_between("started_at", "sent_at"), LOAD_PHASES), F.lit("outside"))
     probes = read_table(spark, data_dir, "load_probes").withColumns(
         {"phase": phase, "latency_ms": F.expr(f"if({IS_SUCCESS}, latency_ms, null)")}
@@ -144,7 +156,11 @@ def load_test_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 def instance_recommendation(
     spark: SparkSession, data_dir: str, max_p99_seconds: float = 0.05, min_per_minute: int = 10, listed: int = 5
 ) -> DataFrame:
-    """List each load test's cheapest instance types, and pick the first that is fast enough."""
+    """List each load test's cheapest instance types, and pick the first that is fast enough.
+
+    The price per hour misleads, since a larger instance serves more calls. Types are therefore ranked by their cost
+    per thousand calls at the busiest minute that they handled. A test may have no pick.
+    """
     option = ["test_id", "instance_type"]
     probes = read_table(spark, data_dir, "load_probes").where(IS_SUCCESS)
     latency = summarise(probes, option, {"latency_ms": {"p99_ms": 0.99}}, *named(cost="max(hourly_cost)"))

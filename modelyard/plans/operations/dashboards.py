@@ -41,7 +41,11 @@ def utilisation(spark: SparkSession, data_dir: str, length: timedelta) -> DataFr
 
 
 def endpoint_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each endpoint's volume, errors, latency, overhead and utilisation per minute."""
+    """Give each endpoint's volume, errors, latency, overhead and utilisation per minute.
+
+    Seen side by side, they tell a slow model from an overloaded instance. Variants are pooled, percentiles are
+    exact, and a minute is listed if it has a request or a sample.
+    """
     counts = {
         "invocations": "count(*)",
         "requests_per_second": "count(*) / 60",
@@ -73,7 +77,11 @@ def endpoint_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each endpoint's five-minute latency, graded against the service-level lines and numbered newest first."""
+    """Give each endpoint's five-minute latency, graded against the service-level lines and numbered newest first.
+
+    The grade goes by the exact 99th percentile, because the mean hides the slow requests that callers notice.
+    Requests without a latency are left out.
+    """
     measured = read_table(spark, data_dir, "endpoint_requests").where("latency_ms is not null")
     measures = named(requests="count(*)", avg_ms="avg(latency_ms)", slow_requests=f"count_if(latency_ms > {TARGET_MS})")
     periods = summarise_periods(measured, FIVE_MINUTES, {"latency_ms": {"p99_ms": 0.99}}, *measures)
@@ -89,7 +97,11 @@ def latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate latency percentiles and distinct callers per endpoint and overall, from sketches of fixed size."""
+    """Estimate latency percentiles and distinct callers per endpoint and overall, from sketches of fixed size.
+
+    This is for request logs that are too large to sort. The counts of requests are exact, and each percentile is a
+    latency that really occurred.
+    """
     requests = distinct_requests(spark, data_dir, "endpoint_name", "latency_ms", "customer_id")
     measures = named(
         requests="count(*)",
@@ -109,7 +121,11 @@ def approx_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the endpoints' client and server errors, and count the five-minute periods with too many of them."""
+    """Rank the endpoints' client and server errors, and count the five-minute periods with too many of them.
+
+    Client errors point to a caller and server errors to the endpoint. ``bad_periods`` tells a few storms from a
+    steady trickle, and ``top_status`` names the most frequent code.
+    """
     period = period_start("ts", FIVE_MINUTES).alias("period_start")
     error_code = F.expr(f"if({IS_CLIENT_ERROR} or {IS_SERVER_ERROR}, status_code, null)").alias("error_code")
     requests = distinct_requests(spark, data_dir, "endpoint_name", period, error_code)
@@ -138,7 +154,11 @@ def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_start_latency(spark: SparkSession, data_dir: str, idle_gap: timedelta = IDLE_GAP) -> DataFrame:
-    """Measure how much slower each serverless endpoint answers its first request after an idle spell."""
+    """Measure how much slower each serverless endpoint answers its first request after an idle spell.
+
+    The ``slowdown``, cold over warm mean latency, and the number of cold requests show whether an endpoint should
+    be kept warm.
+    """
     requests = distinct_requests(spark, data_dir, "endpoint_name", "variant_name", "ts", "latency_ms")
     periods = requests.where("variant_name = 'serverless'").groupBy("endpoint_name", period_start("ts", idle_gap))
     fragments = periods.agg(*fragment_measures("ts", "request_id", "latency_ms"))

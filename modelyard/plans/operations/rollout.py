@@ -44,7 +44,11 @@ def _side_by_side(variants: DataFrame) -> DataFrame:
 
 
 def variant_assignment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Assign each caller stably to blue or green, for the canary stage and for the ramp-up."""
+    """Assign each caller stably to blue or green, for the canary stage and for the ramp-up.
+
+    A caller who changed variants between calls would blur their comparison. The lot depends only on ``customer_id``
+    and the seed, and whoever is green in the canary stays green.
+    """
     callers = distinct_requests(spark, data_dir, "customer_id").dropna().groupBy("customer_id")
     lot = uniform(seed, "variant", "customer_id")
     stages = named(canary_variant=weighted_choice(lot, CANARY_WEIGHTS), ramp_variant=weighted_choice(lot, RAMP_WEIGHTS))
@@ -52,7 +56,11 @@ def variant_assignment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 
 def canary_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each green canary with its blue variant: ``promote``, ``rollback``, or ``hold`` for lack of data."""
+    """Compare each green canary with its blue variant: ``promote``, ``rollback``, or ``hold`` for lack of data.
+
+    A new model should take all traffic only if it meets every one of ``CANARY_CHECKS``. ``throughput_ratio``
+    compares the variants' successes after allowing for their traffic weights.
+    """
     logged = read_table(spark, data_dir, "endpoint_requests").where("variant_name in ('blue', 'green')")
     requests = logged.select("request_id", *VARIANT, "status_code", "latency_ms")
     counts = named(requests="count(*)", successes=f"count_if({IS_SUCCESS})", errors=f"count_if({IS_SERVER_ERROR})")
@@ -78,7 +86,11 @@ def canary_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_outcome_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether each endpoint's green variant predicts churn more accurately than its blue one."""
+    """Test whether each endpoint's green variant predicts churn more accurately than its blue one.
+
+    The canary verdict asks whether a variant is healthy; this asks whether it is better. Only predictions with
+    ground truth count, and there is a ``winner`` only if the difference is significant.
+    """
     judged = judged_predictions(spark, data_dir, *VARIANT).where("variant_name in ('blue', 'green')")
     counts = named(n="count(*)", correct="count_if(is_correct)")
     variants = _side_by_side(judged.where("churned is not null").groupBy(*VARIANT).agg(*counts))

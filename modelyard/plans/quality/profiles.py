@@ -15,7 +15,11 @@ __all__ = ["churn_column_profile", "label_distribution", "numeric_outliers"]
 
 
 def churn_column_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Profile each subscriber column's nulls, distinct values and numbers, and report the table's shape."""
+    """Profile each subscriber column's nulls, distinct values and numbers, and report the table's shape.
+
+    This is the first look before choosing imputations and rules. Counts and quartiles are exact, blank text is not
+    null, and only columns stored as numbers get a numeric summary.
+    """
     subscribers = read_as_delivered(spark, data_dir, "subscribers")
     (rows, nulls), first_rows = concurrently(
         spark, [lambda: null_counts(subscribers), preview(subscribers, ["row_id"]).collect]
@@ -34,7 +38,11 @@ def churn_column_profile(spark: SparkSession, data_dir: str, output: str | None
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the churn classes overall and within each gender, with their shares and the imbalance."""
+    """Count the churn classes overall and within each gender, with their shares and the imbalance.
+
+    Every spelling is a class of its own, so dirty labels show up. ``imbalance_ratio``, the rarest class over the
+    most frequent, says whether training needs weights or resampling.
+    """
     counts = read_table(spark, data_dir, "subscribers").dropna(subset=["churn"]).groupBy("gender", "churn").count()
     scopes = stack_rows([(F.lit("all"), F.lit("*")), (F.lit("gender"), F.col("gender"))], "scope", "gender")
     scoped = counts.select(scopes, "churn", "count").dropna(subset=["gender"])
@@ -43,5 +51,9 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the housing values that lie beyond the quartile fences or three deviations from the mean."""
+    """List the housing values that lie beyond the quartile fences or three deviations from the mean.
+
+    There is one row per write, column and ``method``. The two methods complement each other: a few extreme values
+    widen the deviation and hide the rest, but do not move the quartiles.
+    """
     return outliers(materialise(housing_writes(spark, data_dir, *HOUSING_NUMBERS)), "write_id", HOUSING_NUMBERS)

@@ -31,7 +31,12 @@ BLANKED_SHARES = {"monthly_charges": 0.06, "tenure": 0.04}
 
 
 def customer_deduplication(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each customer's newest row, and tell exact repeats from conflicting versions."""
+    """Keep each customer's newest row, and tell exact repeats from conflicting versions.
+
+    A customer who occurs several times would weigh more in training and could leak into the test set. ``copies``
+    counts a customer's rows and ``versions`` the different ones. Ids compare exactly, and rows without one are
+    dropped.
+    """
     folder, subscribers = work_folder(spark, "customers", output), read_table(spark, data_dir, "subscribers")
     identified = subscribers.dropna(subset=["customer_id"])
     current = cleaning.current_rows(identified, "customer_id", ["extract_date"], "row_id")
@@ -48,13 +53,21 @@ def customer_deduplication(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def missing_value_injection(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Blank known values at random, to try out an imputation on them."""
+    """Blank known values at random, to try out an imputation on them.
+
+    Comparing the filled values with the originals measures the imputation's error. ``blanked`` names the one column
+    that a row lost, if any.
+    """
     blanked = imputation.blank_at_random(read_table(spark, data_dir, "subscribers"), "row_id", BLANKED_SHARES, seed)
     return blanked.select("row_id", "blanked", "tenure", "monthly_charges")
 
 
 def median_mode_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill missing housing features with the column's median, or for text its most frequent value."""
+    """Fill missing housing features with the column's median, or for text its most frequent value.
+
+    Unlike the mean, the median is not pulled away by absurd values. There is one row per write, and ``filled``
+    counts its cells that got a value.
+    """
     numbers, texts = ["housing_median_age", "total_bedrooms", "population", "median_income"], ["ocean_proximity"]
     writes = materialise(housing_writes(spark, data_dir, *numbers, *texts))
     medians, modes = concurrently(
@@ -72,7 +85,11 @@ def median_mode_imputation(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def feature_history_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill gaps in each block's history from its earlier records, and leading gaps from later ones."""
+    """Fill gaps in each block's history from its earlier records, and leading gaps from later ones.
+
+    Blocks change slowly, so their own history is a better guess than any average. Backward fills use the future;
+    ``backward_filled`` lets a training set leave those rows out.
+    """
     columns = ["total_bedrooms", "median_income", "ocean_proximity"]
     records = HOUSING_KEYS.accepted(read_table(spark, data_dir, "housing_blocks"))
     writes = cleaning.once_each(records, ["write_id"], "block_id", "event_time", *columns)
@@ -80,7 +97,11 @@ def feature_history_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_imputation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Fill missing bedroom totals with the mean of the ``k`` records that are most alike in size."""
+    """Fill missing bedroom totals with the mean of the ``k`` records that are most alike in size.
+
+    Bedrooms follow rooms, households and population closely, which one median for all blocks would ignore. Only the
+    records with a gap are returned, each with its exact nearest donors in ``neighbour_ids``.
+    """
     size = ["total_rooms", "households", "population"]
     writes = materialise(housing_writes(spark, data_dir, "total_bedrooms", *size))
     return imputation.fill_from_neighbours(writes, "write_id", "total_bedrooms", size, k)
@@ -89,7 +110,11 @@ def knn_imputation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def drop_sparse_data(
     spark: SparkSession, data_dir: str, output: str | None = None, max_null_pct: float = CHURN_RULES.max_null_pct
 ) -> DataFrame:
-    """Drop the subscriber columns that are too often missing, and then the rows that still have gaps."""
+    """Drop the subscriber columns that are too often missing, and then the rows that still have gaps.
+
+    Columns go first, because one sparse column would otherwise cost a large share of the rows. The surviving rows
+    are written in full and returned by id.
+    """
     folder, subscribers = work_folder(spark, "complete-rows", output), read_table(spark, data_dir, "subscribers")
     complete = through_parquet(cleaning.drop_sparse(subscribers, max_null_pct), f"{folder}/subscribers")
     dropped = sorted(set(subscribers.columns) - set(complete.columns))
@@ -110,13 +135,21 @@ def range_remedy(spark: SparkSession, data_dir: str, remedy: str = "clip") -> Da
 
 
 def text_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise white space and case in ids and categories, so that spelling variants fall together."""
+    """Standardise white space and case in ids and categories, so that spelling variants fall together.
+
+    Otherwise every variant becomes a customer or a feature of its own. Ids become upper case and categories lower
+    case, blank text becomes null, and ``changed`` counts a row's altered values.
+    """
     categories = ["gender", "payment_method", "churn"]
     texts = read_table(spark, data_dir, "subscribers").select("row_id", "customer_id", *categories)
     return cleaning.standardise_text(texts, upper=["customer_id"], lower=categories)
 
 
 def pii_masking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mask e-mail addresses, keys, card numbers and phone numbers in free text, and count each kind."""
+    """Mask e-mail addresses, keys, card numbers and phone numbers in free text, and count each kind.
+
+    A model can repeat what it has seen, so text is masked before it is used for training. Everything outside a
+    match stays as it is.
+    """
     documents = spread(read_table(spark, data_dir, "documents")).withColumnRenamed("text", "masked_text")
     return cleaning.mask_personal_data(documents, "masked_text")

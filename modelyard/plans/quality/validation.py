@@ -28,7 +28,11 @@ EXPECTED_SALES_COLUMNS = {
 
 
 def raw_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the sales delivery with its expected columns, value types and text lengths."""
+    """Compare the sales delivery with its expected columns, value types and text lengths.
+
+    The conversion silently turns bad numbers into nulls. This report shows beforehand how many each column has, and
+    which columns are ``missing`` or ``extra``.
+    """
     return text_conformance(read_as_delivered(spark, data_dir, "home_sales"), EXPECTED_SALES_COLUMNS)
 
 
@@ -55,5 +59,9 @@ def churn_quality_report(spark: SparkSession, data_dir: str, output: str | None
 
 
 def offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every subscriber value that breaks a range or category rule."""
+    """List every subscriber value that breaks a range or category rule.
+
+    The quality report only counts such values; this list lets someone correct them. Many ``occurrences`` of one
+    value point to a placeholder or a systematic fault rather than a typing error.
+    """
     return list_offences(read_table(spark, data_dir, "subscribers"), CHURN_RULES, "row_id")

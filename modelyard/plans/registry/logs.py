@@ -37,12 +37,20 @@ def logged_metrics(logs: DataFrame, *metrics: str) -> DataFrame:
 
 
 def training_log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw training logs into a table of loss, accuracy and RMSE values."""
+    """Turn raw training logs into a table of loss, accuracy and RMSE values.
+
+    Training programs report only through their logs. There is one row per line and metric, with the epoch or
+    boosting step if the line names one; chatter and values such as ``nan`` give no row.
+    """
     return logged_metrics(read_table(spark, data_dir, "training_logs"), *METRIC_PATTERNS).distinct()
 
 
 def best_tuning_trial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each hyperparameter search's best completed trial, by the validation RMSE that it logged last."""
+    """Find each hyperparameter search's best completed trial, by the validation RMSE that it logged last.
+
+    The last value counts rather than the lowest, because it belongs to the model that was saved. A search without a
+    scored trial is still listed, with nulls.
+    """
     reported = logged_metrics(read_table(spark, data_dir, "training_logs"), "validation_rmse")
     objectives = reported.groupBy("job_id").agg(*named(rmse="max_by(metric_value, struct(ts, log_id))"))
     trials = read_table(spark, data_dir, "training_jobs").dropna(subset=["tuning_id"])

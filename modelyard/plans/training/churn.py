@@ -39,8 +39,8 @@ def train_churn_model(
         train = materialise(train)
         validation = materialise(read_label_first(spark, validation_folder, "label", CHURN_FEATURES))
     else:
-        numbered = materialise(with_file_order(train, "place"))
-        rows = ordered_split(numbered, "place", FALLBACK_HOLDOUT_SHARE, first="validation", rest="train")
+        numbered = materialise(with_file_order(train))
+        rows = ordered_split(numbered, "row_no", FALLBACK_HOLDOUT_SHARE, first="validation", rest="train")
         train, validation = rows.where("split = 'train'"), rows.where("split = 'validation'")
 
     network, history = train_network(train.dropna(), "label", CHURN_FEATURES, settings, validation.dropna())
@@ -62,7 +62,11 @@ def churn_model(spark: SparkSession, data_dir: str, model_folder: str | None = N
 def churn_network_training(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: NetworkSettings = NetworkSettings()
 ) -> DataFrame:
-    """Train and save the churn network; returns every usable subscriber with the saved model's prediction."""
+    """Train and save the churn network; returns every usable subscriber with the saved model's prediction.
+
+    The first 80% of the rows by ``row_id`` train and the later ones validate, as the model will be used on later
+    customers. The scaler is saved with the weights so that scoring applies the very same one.
+    """
     folder = work_folder(spark, "churn-training", output)
     rows = ordered_split(materialise(usable_subscribers(spark, data_dir)), "row_id", TRAIN_SHARE)
     write_channels(rows, f"{folder}/channels", ["train", "validation"], ["label", *CHURN_FEATURES])
@@ -73,7 +77,11 @@ def churn_network_training(
 
 
 def churn_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Predict each subscriber by a class-weighted model of the other folds, and give each fold's AUC."""
+    """Predict each subscriber by a class-weighted model of the other folds, and give each fold's AUC.
+
+    Every row gets an honest prediction, and the spread of ``fold_auc`` shows how much a single validation split
+    could mislead.
+    """
     # A linear model would follow absurd values anywhere. The limits are fixed, so they leak nothing between folds.
     plausible = {name: clip(name, low, high) for name, (low, high) in CHURN_RULES.ranges.items()}
     rows = usable_subscribers(spark, data_dir).withColumns(plausible)

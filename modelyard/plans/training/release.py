@@ -21,7 +21,7 @@ from modelyard.sources import files
 from modelyard.sources.formats import read_folder, through_parquet, write_folder
 from modelyard.sources.literals import small_table
 from modelyard.sources.tables import read_table
-from modelyard.stores.journal import Attempt, Journal
+from modelyard.stores.journal import Journal
 from modelyard.stores.registry import APPROVED, Registry
 
 __all__ = ["train_gate_register"]
@@ -31,6 +31,10 @@ VALUE_UNIT = 100_000
 # So many of the most frequent locations get a feature of their own.
 LOCATIONS = 5
 
+METRICS = ("rmse", "mae", "r2")
+# What the registry calls each split.
+REGISTRY_SPLITS = {"train": "training", "validation": "validation", "test": "test"}
+
 _PREDICTIONS = "block_id bigint, actual double, split string, predicted double"
 
 
@@ -73,16 +77,18 @@ def train(spark: SparkSession, prepared: dict, settings: ReleaseSettings, folder
     training, validation = blocks.where("split = 'train'"), blocks.where("split = 'validation'")
     trainer = TreeTrainer(training, "actual", prepared["features"], None if validation.isEmpty() else validation)
     trainer.fit(TreeSettings(settings.num_round, settings.max_depth, settings.eta, colsample=1.0)).save(folder)
-    return {"folder": folder}
+    return {"name": files.unique_name(), "folder": folder}
 
 
 def evaluate(spark: SparkSession, prepared: dict, model: dict, folder: str) -> dict:
-    """Predict every block, and write the errors on the test folder as a JSON report."""
+    """Predict every block, and write a JSON report with the test errors as ``metrics``, beside all ``splits``."""
     blocks = read_folder(spark, prepared["folder"], prepared["schema"])
     scored = BoostedTrees.load(model["folder"]).predict(blocks, "predicted")
     scored = through_parquet(scored.select("block_id", "actual", "split", "predicted"), f"{folder}/predictions")
-    metrics = regression_metrics(scored.where("split = 'test'"), [], "actual", "predicted").select("rmse", "mae", "r2")
-    files.write_report(spark, f"{folder}/metrics.json", metrics=metrics.first().asDict())
+    errors = regression_metrics(scored, ["split"], "actual", "predicted").collect()
+    splits = {REGISTRY_SPLITS[row["split"]]: {name: row[name] for name in METRICS} for row in errors}
+    test = splits.get("test", dict.fromkeys(METRICS))
+    files.write_report(spark, f"{folder}/metrics.json", metrics=test, splits=splits)
     return {"predictions": f"{folder}/predictions", "report": f"{folder}/metrics.json"}
 
 
@@ -92,12 +98,12 @@ def gate(spark: SparkSession, evaluation: dict, max_rmse: float) -> dict:
     return {"rmse": rmse, "passed": rmse is not None and rmse < max_rmse}
 
 
-def register(registry: Registry, model: dict, metrics: dict, settings: ReleaseSettings) -> dict:
+def register(registry: Registry, model: dict, evaluation: dict, settings: ReleaseSettings) -> dict:
     """Add the model as its group's next version. The same model is never added twice."""
-    row = [settings.model_group, model["folder"], json.dumps({"metrics": {"test": metrics}}), settings.approval_status]
+    metrics = {"metrics": files.read_json(registry.spark, evaluation["report"], "splits")}
+    row = [settings.model_group, model["folder"], json.dumps(metrics), settings.approval_status]
     schema = "model_group string, artifact_uri string, metrics_json string, approval_status string"
-    change = f"release-{model['folder'].rpartition('=')[2]}"
-    added = registry.register(change, small_table(registry.spark, [row], schema))
+    added = registry.register(f"release-{model['name']}", small_table(registry.spark, [row], schema))
     return added.select("model_group", "model_version", "approval_status").first().asDict()
 
 
@@ -116,20 +122,18 @@ def train_gate_register(
     journal, registry = Journal(spark, folder), Registry(spark, registry_folder or f"{folder}/registry")
 
     def step(name: str, work: Callable[[str], dict]) -> dict:
-        def run(attempt: Attempt) -> dict:
-            return work(attempt.path(name))
-
-        return journal.outputs(journal.run_once(name, run))
+        """The outputs of a step, whose work gets a folder to write to."""
+        return journal.outputs(journal.run_once(name, lambda attempt: work(attempt.path(name))))
 
     if step("parameters", lambda _: asdict(settings)) != asdict(settings):
         raise ValueError(f"{folder} holds a run with other settings")
     prepared = step("preprocess", lambda target: preprocess(read_table(spark, data_dir, "housing_blocks"), target))
     model = step("train", lambda target: train(spark, prepared, settings, target))
     evaluation = step("evaluate", lambda target: evaluate(spark, prepared, model, target))
-    metrics = files.read_json(spark, evaluation["report"], "metrics")
     if passed := step("gate", lambda _: gate(spark, evaluation, settings.max_rmse))["passed"]:
-        step("register", lambda _: register(registry, model, metrics, settings))
+        step("register", lambda _: register(registry, model, evaluation, settings))
 
+    metrics = files.read_json(spark, evaluation["report"], "metrics")
     results = {f"test_{name}": F.lit(value).cast("double") for name, value in metrics.items()}
     predictions = read_folder(spark, evaluation["predictions"], _PREDICTIONS)
     return predictions.select("*", *named(**results, registered=F.lit(passed)))

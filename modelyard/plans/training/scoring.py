@@ -22,7 +22,7 @@ from modelyard.plans.ingestion.landing import land_batch_lines
 from modelyard.plans.training.churn import churn_model
 from modelyard.session import concurrently, materialise, spread, work_folder
 from modelyard.sources import files
-from modelyard.sources.lines import LINE_ORDER, read_lines, write_lines
+from modelyard.sources.lines import read_lines, write_lines
 from modelyard.sources.tables import read_table
 
 __all__ = ["score_price_files", "house_price_batch_scoring", "churn_request_scoring", "custom_scorer"]
@@ -52,12 +52,12 @@ def score_price_files(
         raise FileExistsError(f"{output_folder} already holds predictions")
     lines = read_lines(spark, input_folder).withColumn("numbers", csv_numbers("line", len(PRICE_FEATURES)))
     features = [F.col("numbers")[index].alias(name) for index, name in enumerate(PRICE_FEATURES)]
-    parsed = lines.select("src_file", *LINE_ORDER, "line", F.isnotnull("numbers").alias("is_valid"), *features)
+    parsed = lines.select("src_file", "line_no", "line", F.isnotnull("numbers").alias("is_valid"), *features)
     scored = materialise(BoostedTrees.load(model_folder).predict(parsed, "predicted_price"))
 
     answer = F.coalesce(F.col("predicted_price").cast("string"), F.lit(""))
     line = F.concat_ws(",", "line", answer) if join_source else answer
-    write_lines(scored.withColumn("src_file", F.expr("concat(src_file, '.out')")), line, output_folder, LINE_ORDER)
+    write_lines(scored.withColumn("src_file", F.expr("concat(src_file, '.out')")), line, output_folder, ["line_no"])
     counts = scored.agg(*named(lines="count(*)", invalid_lines="count_if(not is_valid)")).first()
     files.write_report(spark, report, **counts.asDict())
     return scored
@@ -70,7 +70,11 @@ def house_price_batch_scoring(
     model_folder: str | None = None,
     join_source: bool = False,
 ) -> DataFrame:
-    """Land the waiting lines as files and price them with a saved model, which is trained first if none is given."""
+    """Land the waiting lines as files and price them with a saved model, which is trained first if none is given.
+
+    Bulk scoring needs no running endpoint. Every line is returned; one that is not five numbers has ``is_valid``
+    false and does not stop the others.
+    """
     folder, lines = work_folder(spark, "price-scoring", output), read_table(spark, data_dir, "batch_lines")
 
     def saved_model() -> str:
@@ -84,15 +88,18 @@ def house_price_batch_scoring(
     scored = score_price_files(spark, model, f"{folder}/input", f"{folder}/predictions", join_source)
 
     # The files carry no ids, so a line is known by its number in its file.
-    answered = scan(scored.drop("line"), ["src_file"], LINE_ORDER, line_no=row_number())
     asked = scan(lines.drop("payload"), ["src_file"], ["line_id"], line_no=row_number())
-    priced = asked.join(answered.withColumn("src_file", unescaped_path("src_file")), ["src_file", "line_no"])
+    priced = asked.join(scored.withColumn("src_file", unescaped_path("src_file")), ["src_file", "line_no"])
     columns = ["line_id", "src_file", "is_valid", *PRICE_FEATURES, "predicted_price"]
     return priced.select(*columns).withColumnsRenamed({"sqft_living": "square_feet", "yr_built": "year_built"})
 
 
 def churn_request_scoring(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
-    """Answer captured JSON requests with the saved churn model. One that cannot be scored names its ``problem``."""
+    """Answer captured JSON requests with the saved churn model. One that cannot be scored names its ``problem``.
+
+    Replaying real traffic shows what a model would have answered before it is deployed. The problem is
+    ``unsupported_type`` for anything but JSON, and ``bad_body`` unless all five features are numbers.
+    """
     network = churn_model(spark, data_dir, model_folder)
     bodies = read_table(spark, data_dir, "endpoint_requests").select(
         "request_id", *named(is_json=IS_JSON, request_body=f"if({IS_JSON}, request_body, null)")
@@ -127,7 +134,11 @@ RULE_OF_THUMB = Scorer(
 
 
 def custom_scorer(spark: SparkSession, data_dir: str, scorer: Scorer = RULE_OF_THUMB) -> DataFrame:
-    """Price the waiting lines with a user's own scoring code. A record on which it raises is marked ``failed``."""
+    """Price the waiting lines with a user's own scoring code. A record on which it raises is marked ``failed``.
+
+    This serves models that Spark ML cannot load. The default ``Scorer`` is a linear rule of thumb and doubles as an
+    example of how to write one.
+    """
     scored = run_scorer(read_table(spark, data_dir, "batch_lines"), "payload", scorer)
     outcome = named(failed="error is not null", prediction="try_cast(response as double)")
     return scored.select("line_id", "payload", *outcome)

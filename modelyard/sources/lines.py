@@ -25,25 +25,24 @@ from modelyard.sources.formats import CSV_DIALECT, relative_file
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINE_ORDER = ("split_start", "position")
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` below a folder, empty ones too, with its ``src_file``.
-
-    Sorting a file's lines by the columns in ``LINE_ORDER`` restores their order, however the file was split.
-    """
+    """Every ``line`` below a folder, empty ones too, with its ``src_file`` and its ``line_no`` in that, from 1."""
     lines = spark.read.text(folder, recursiveFileLookup=True)
-    return lines.select(relative_file(spark, folder).alias("src_file"), *_line_order(), F.col("value").alias("line"))
+    placed = materialise(lines.select(*named(src_file=relative_file(spark, folder), line="value"), *_place_in_file()))
+    numbered = scan(placed, ["src_file"], ["split_start", "position"], line_no=row_number())
+    return numbered.select("src_file", "line_no", "line")
 
 
-def with_file_order(rows: DataFrame, number: str) -> DataFrame:
-    """Number rows that were just read from text files, from 1: by file name, and within a file by line."""
-    placed = materialise(rows.select("*", F.col("_metadata.file_path").alias("file_path"), *_line_order()))
-    return scan(placed, [], ["file_path", *LINE_ORDER], **{number: row_number()}).select(*rows.columns, number)
+def with_file_order(rows: DataFrame) -> DataFrame:
+    """Give rows that were just read from text files their ``row_no``, from 1: by file name, and then by line."""
+    placed = materialise(rows.select("*", *named(file_path="_metadata.file_path"), *_place_in_file()))
+    numbered = scan(placed, [], ["file_path", "split_start", "position"], row_no=row_number())
+    return numbered.select(*rows.columns, "row_no")
 
 
-def _line_order() -> list[Column]:
+def _place_in_file() -> list[Column]:
+    """Two columns that restore the order of a file's lines, however it was split between tasks."""
     return named(split_start="_metadata.file_block_start", position=F.monotonically_increasing_id())
 
 

@@ -30,7 +30,8 @@ def capture_stream_sink(
 ) -> DataFrame:
     """Store each request's input and output once, in folders by variant and by the hour of the call.
 
-    One folder may get much of a batch, so by default a quarter of all cores share the writing of each.
+    Monitoring and retraining can then read just the hours that they need. One folder may get much of a batch, so
+    by default a quarter of all cores share the writing of each.
     """
     folder = work_folder(spark, "capture", output)
     columns = ["ts", "endpoint_name", "variant_name", "content_type", "request_body", "response_body"]
@@ -55,7 +56,8 @@ def stream_outcome_join(
 ) -> DataFrame:
     """Label each streamed prediction with the first outcome reported within a day of it.
 
-    A prediction is stored at once. Each match is offered to the table as it is found, and the earliest stays.
+    The result shows the models' live accuracy. A prediction is stored at once, without waiting for its outcome.
+    Each match is offered to the table as it is found, and the earliest stays.
     """
     folder = work_folder(spark, "labelled-predictions", output)
     requests = options.read(spark, data_dir, "endpoint_requests")

@@ -40,7 +40,11 @@ def _requests(spark: SparkSession, data_dir: str, options: StreamOptions, *colum
 def stream_endpoint_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Maintain each variant's requests, errors and latency per minute."""
+    """Maintain each variant's requests, errors and latency per minute.
+
+    This feeds the live dashboard. Everything is exact except ``latency_p99``, which comes from a sketch so that a
+    busy minute's state stays small.
+    """
     folder = work_folder(spark, "live-metrics", output)
     measures = named(
         invocations="count(*)",
@@ -60,7 +64,11 @@ def stream_endpoint_metrics(
 def stream_sliding_error_rate(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Maintain each endpoint's server error rate over ten minutes, starting every five."""
+    """Maintain each endpoint's server error rate over ten minutes, starting every five.
+
+    Overlapping windows catch a burst of errors that a fixed boundary would cut in two. A window is ``breaching`` if
+    more than 5% of its requests failed.
+    """
     folder, length = work_folder(spark, "live-error-rates", output), 2 * FIVE_MINUTES
     requests = _requests(spark, data_dir, options, "status_code")
     counts = named(requests="count(*)", errors=f"count_if({IS_SERVER_ERROR})")
@@ -107,7 +115,11 @@ def stream_late_requests(
     max_delay: timedelta = MAX_LOG_DELAY,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Set the requests that were logged too late aside in ``late``, and count both kinds per endpoint and hour."""
+    """Set the requests that were logged too late aside in ``late``, and count both kinds per endpoint and hour.
+
+    Their share shows how far live metrics can be trusted. Lateness goes by ``logged_at`` minus ``ts`` rather than
+    by arrival, so a replay classifies every request as before.
+    """
     folder, delay = work_folder(spark, "late-requests", output), seconds_between("ts", "logged_at")
     is_late = delay > max_delay.total_seconds()
     measures = named(
@@ -135,7 +147,11 @@ def stream_drift_monitor(
     baseline_folder: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Compare each endpoint's features, hour by hour, with a fixed baseline, and flag shifted or missing ones."""
+    """Compare each endpoint's features, hour by hour, with a fixed baseline, and flag shifted or missing ones.
+
+    This warns while the hour is still running. ``z`` is the distance of the hour's mean from the baseline's in
+    standard errors.
+    """
     folder = work_folder(spark, "live-drift", output)
     constraints = request_constraints(spark, data_dir, baseline_folder or f"{folder}/baseline")
     logged = options.read(spark, data_dir, "endpoint_requests")

@@ -86,14 +86,15 @@ def test_quality_findings_and_score(table):
     genders = ["Male", "Female", None, None, "Female", "Male", "Unknown", "Female"]
     rows = [(i, "march", f"C{i % 7}", *values) for i, values in enumerate(zip(ages, charges, genders))]
     customers = table("row int, delivery string, id string, age int, charges string, gender string", *rows)
-    rules = quality.Rules("id", {"age": (18, 100), "charges": (0, 1000)}, {"gender": ("Male", "Female")})
+    ranges = {"age": (18, 100), "charges": (0, 1000)}
+    rules = quality.Rules("id", ranges, {"gender": ("Male", "Female")}, lengths={"id": (2, 2), "gender": (4, 6)})
     found = quality.check_rules(customers, rules, "delivery", "row").where("measure > 0")
-    issues = [("missing", "gender", 25.0), ("category", "gender", 1.0)]
+    issues = [("missing", "gender", 25.0), ("category", "gender", 1.0), ("length", "gender", 1.0)]
     issues += [(rule, "charges", 1.0) for rule in ("type", "range", "outlier")]
     harmless = [("missing", "age", 12.5), ("duplicate", "id", 1.0)]
     assert_same_rows(
         found.select("rule", "column_name", "measure", "is_issue", "score", "tier"),
-        [(*finding, finding in issues, 50, "poor") for finding in issues + harmless],
+        [(*finding, finding in issues, 40, "poor") for finding in issues + harmless],
     )
 
 

@@ -41,7 +41,7 @@ def test_lines_keep_their_order_across_tasks(spark, output):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
         lines.write_lines(rows, F.col("id").cast("string"), output, ["id"])
-        read = lines.read_lines(spark, output).orderBy("src_file", *lines.LINE_ORDER).collect()
+        read = lines.read_lines(spark, output).orderBy("src_file", "line_no").collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
