@@ -10,9 +10,9 @@ from modelyard.datasets.churn import CHURN_CATEGORIES, CHURN_FEATURES
 from modelyard.datasets.traffic import VARIANT, judged_predictions, readable_requests
 from modelyard.functions.columns import named
 from modelyard.operators.cleaning import once_each
-from modelyard.operators.drift import category_changes, chi_square_test, mean_shift
+from modelyard.operators.drift import category_changes, chi_square_test, constraint_violations, mean_shift
 from modelyard.operators.evaluation import DECISION_THRESHOLD, classification_metrics
-from modelyard.operators.reshape import melt, melt_numbers, union_all
+from modelyard.operators.reshape import melt, melt_numbers
 from modelyard.plans.monitoring.baselines import MAX_MISSING_PCT
 from modelyard.session import materialise, work_folder
 from modelyard.sources.tables import read_table
@@ -115,29 +115,7 @@ def extract_constraint_violations(
     baseline = Baseline(spark, work_folder(spark, "baseline", baseline_folder))
     if not baseline.has_constraints():
         baseline.save_constraints(subscribers.where(~is_current), CHURN_FEATURES, CHURN_CATEGORIES)
-    constraints, current = baseline.constraints(), subscribers.where(is_current)
-
-    cell = ["extract_date", "feature"]
-    # One row per feature.
-    limits = F.broadcast(constraints.drop("domain"))
-    numbers = melt_numbers(current, CHURN_FEATURES, ["extract_date"]).join(limits, "feature")
-    outside = "value not between min_value and max_value as is_out_of_range"
-    numbers = numbers.selectExpr(*cell, "1L as count", "value is null as is_gap", outside)
-    # Counting first leaves one row per extract of even the most frequent category for the join.
-    domains = constraints.selectExpr("feature", "explode(domain) as value", "true as is_known")
-    texts = melt(current, CHURN_CATEGORIES, ["extract_date"]).groupBy(*cell, "value").count()
-    texts = texts.join(domains, ["feature", "value"], "left").selectExpr(
-        *cell, "count", "value is null as is_gap", "value is not null and is_known is null as is_unseen"
-    )
-
-    totals = named(
-        row_count="sum(count)",
-        gaps="sum(if(is_gap, count, 0))",
-        out_of_range="sum(if(is_out_of_range, count, 0))",
-        unseen_category="sum(if(is_unseen, count, 0))",
-    )
-    checked = union_all(numbers, texts).groupBy(*cell).agg(*totals).join(limits, "feature")
-    missing = F.expr(f"if(100 * (completeness - 1 + gaps / row_count) > {MAX_MISSING_PCT}, gaps, 0)")
-    offenders = {"missing": missing, "out_of_range": "out_of_range", "unseen_category": "unseen_category"}
-    violations = melt(checked, offenders, [*cell, "row_count"], "violation").where("value > 0")
-    return violations.selectExpr(*cell, "violation", "value as offenders", "row_count")
+    current = subscribers.where(is_current)
+    numbers = melt_numbers(current, CHURN_FEATURES, ["extract_date"])
+    texts = melt(current, CHURN_CATEGORIES, ["extract_date"])
+    return constraint_violations(numbers, texts, baseline.constraints(), ["extract_date"], MAX_MISSING_PCT)

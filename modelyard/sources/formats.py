@@ -1,6 +1,6 @@
 """CSV, JSON lines, ORC and Parquet folders, with options under which every value survives."""
 
-import uuid
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ FORMATS = ("csv", "parquet", "json", "orc")
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # A bare empty field is always null. With a null marker that no file holds, "" stays empty text.
-_UNUSED_MARKER = uuid.uuid4().hex
+_UNUSED_MARKER = secrets.token_hex()
 
 
 def as_schema(schema: StructType | str) -> StructType:
@@ -66,6 +66,8 @@ def append_folder(
     """Add rows to a folder. Partitions are rebalanced first: small ones get one file, hot ones many writers."""
     options = {"csv": {**CSV_DIALECT, **MICROSECONDS, "header": header}, "json": MICROSECONDS}.get(file_format, {})
     writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+    # Under the attempt number of a killed write, Hadoop would publish that write's finished tasks along with ours.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     writer.options(**options).format(file_format).mode("append").save(folder)
 
 

@@ -13,7 +13,7 @@ from modelyard.plans.monitoring.baselines import is_captured
 from modelyard.session import work_folder
 from modelyard.sources.formats import read_folder
 from modelyard.stores.keyed import KeyedTable
-from modelyard.streaming.running import EVENT_TIME, StreamOptions
+from modelyard.streaming.running import EVENT_TIME, StreamOptions, thin_copies
 
 __all__ = ["capture_stream_sink", "stream_outcome_join"]
 
@@ -63,7 +63,8 @@ def stream_outcome_join(
     requests = options.read(spark, data_dir, "endpoint_requests")
     predictions = served_predictions(requests, "request_id", "endpoint_name", "ts")
     valid = options.read(spark, data_dir, "request_outcomes").where("churned in (0, 1)")
-    outcomes = options.timed(valid.withColumnRenamed("request_id", "about"), "reported_at", "_report_time")
+    reports = thin_copies(valid, valid.columns).withColumnRenamed("request_id", "about")
+    outcomes = options.timed(reports, "reported_at", "_report_time")
 
     delay = F.col("reported_at") - F.col("ts")
     is_match = (F.col("about") == F.col("request_id")) & delay.between(F.lit(timedelta(0)), F.lit(max_delay))

@@ -1,11 +1,14 @@
 """Reading tables as streams, counting replayed rows once, and running the queries."""
 
+import sys
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from modelyard.functions.temporal import as_instant, duration, from_instant
 from modelyard.sources.tables import stream_table
 
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EVENT_TIME = "_event_time"
 
 # State lives in RocksDB, off the executors' heaps, and a batch uploads only what it changed.
@@ -50,7 +56,7 @@ class StreamOptions:
 
     def once_each(self, stream: DataFrame, identity: str) -> DataFrame:
         """``timed``, without the rows whose identity and time have been seen, in this batch or an earlier one."""
-        return self.timed(stream).dropDuplicates([identity, EVENT_TIME])
+        return self.timed(thin_copies(stream, [identity, "ts"])).dropDuplicates([identity, EVENT_TIME])
 
     def run(self, spark: SparkSession, folder: str, writers: Mapping[str, DataStreamWriter]) -> None:
         """Run the queries side by side until all have ended or one fails. Each keeps its progress in the folder."""
@@ -77,6 +83,19 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def thin_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie close together in one task, before any shuffle.
+
+    Unlike an aggregation, a stream's de-duplication or join would send every copy of a row to the same task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(identity).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def aggregate_periods(
     timed: DataFrame, keys: Sequence[str], length: timedelta, *aggregates: Column, every: timedelta | None = None
 ) -> DataFrame:

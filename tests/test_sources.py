@@ -29,6 +29,12 @@ def test_every_value_survives_every_format(spark, table, output, file_format):
         formats.write_folder(original, output, file_format)
 
 
+def test_what_a_killed_write_left_behind_is_never_published(spark, table, output):
+    formats.write_folder(table("x int", [1]), f"{output}/_temporary/0/task_202403071200_0001_m_000000")
+    formats.write_folder(table("x int", [2]), output)
+    assert_same_rows(formats.read_folder(spark, output, "x int"), [[2]])
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("a,b\n1,x\n")
     assert formats.read_csv(spark, str(tmp_path), infer_types=True).dtypes == [("a", "int"), ("b", "string")]

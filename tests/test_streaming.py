@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from modelyard.streaming import capture, features, metrics, signals
-from modelyard.streaming.running import StreamOptions
+from modelyard.streaming.running import StreamOptions, thin_copies
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import frame, records, write_table
 
@@ -37,6 +37,14 @@ def call(request_id: int, ts: datetime, variant: str, latency: float | None) ->
     return {"request_id": request_id, "ts": ts, "logged_at": ts, **where, "status_code": 200, "latency_ms": latency}
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """Every partition opens a state store of its own, and two are enough to shuffle between."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="module")
 def restarted(spark, small_dir, tmp_path_factory):
     """Each job's output folder and result after two runs on overlapping, shuffled parts of the small tables.
@@ -92,6 +100,12 @@ def test_the_capture_lies_in_folders_by_variant_and_hour(restarted):
     assert list(Path(restarted[capture.capture_stream_sink][0], "capture").glob("variant_name=blue/capture_hour=*/*"))
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) as id")
+    thinned = thin_copies(flood, ["id"]).selectExpr("count_if(id = -1)", "count_if(id != -1)")
+    assert_same_rows(thinned, [(3, 6000)])
+
+
 def test_a_late_request_joins_two_spells(spark, deliver, output):
     early = [call(1, NOON, "serverless", None), call(2, after(seconds=600), "serverless", 30.0)]
     assert metrics.stream_idle_sessions(spark, deliver(endpoint_requests=early), output).count() == 2
