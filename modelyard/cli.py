@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--result", help="write the returned table to this folder as Parquet")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter in _parameters(job):
             if _is_settings(parameter):
                 for field in dataclasses.fields(parameter.default):
@@ -70,7 +71,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("modelyard").setLevel(logging.INFO)
-    result = options.job(build_session(options.job.__name__), **job_arguments(options))
+    spark = build_session(options.job.__name__, dict(setting.split("=", 1) for setting in options.conf))
+    result = options.job(spark, **job_arguments(options))
     if not isinstance(result, DataFrame):
         print(json.dumps(result, indent=2, default=str))
     elif options.result:
@@ -99,5 +101,6 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
         reading = {"type": _READERS[kind]}
     else:
         return
-    presence = {"required": True} if default is inspect.Parameter.empty else {"default": default}
+    is_required = default is inspect.Parameter.empty
+    presence = {"required": True} if is_required else {"default": default, "help": "default: %(default)s"}
     command.add_argument(f"--{name.replace('_', '-')}", **reading, **presence)

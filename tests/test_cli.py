@@ -37,7 +37,7 @@ def test_a_missing_folder_is_refused(capsys):
 
 
 def test_a_job_runs_and_stores_its_result(spark, small_dir, output, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     cli.main(["threshold_sweep", "--data-dir", small_dir, "--percentages", "20", "80", "--result", output])
     assert set(pd.read_parquet(output).threshold_pct) == {20, 80}
 
