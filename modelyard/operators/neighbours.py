@@ -25,6 +25,7 @@ from modelyard.functions.geometry import Boxes, Centres, closest
 from modelyard.functions.matrices import as_matrix
 from modelyard.operators.ordering import top_per_key
 from modelyard.session import materialise, rows_per_task
+from modelyard.sources.literals import empty_table
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,8 +33,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The sample that defines the cells, and queries that are sent to every task, hold at most 32 MB of numbers.
 MAX_BROADCAST_NUMBERS = 4_000_000
 MAX_BROADCAST_QUERIES = 2_000
+
+# Small tables get at least this many cells too, as far as a sample of every fourth point can define them.
+MIN_CELLS = 16
 MIN_SAMPLE_PER_CELL = 16
-CALIBRATION_QUERIES = 500
+ROWS_PER_SAMPLE = 4
+MAX_PROBES = 500
 
 # The stored points in a cell, and the points of one side in a block, as shares of ``rows_per_task``.
 CELL_SHARE = 0.02
@@ -55,11 +60,12 @@ def nearest(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     cells whose border lies within that distance.
     """
     stored, count, dimensions = _without_piles(stored, k)
+    if not count:
+        return _best(empty_table(stored.sparkSession, _HITS), k)
     per_cell = max(k, MIN_SAMPLE_PER_CELL)
-    if not (halvings := _cell_count(stored, count, dimensions, per_cell).bit_length() - 1):
-        return _nearest_of_few(queries, stored, k)
-
+    halvings = _cell_count(stored, count, dimensions, per_cell).bit_length() - 1
     boxes = Boxes(_points(_draw(stored, count, per_cell << halvings, "cells").toArrow()), halvings)
+
     placed, at_home = _visits(stored, boxes.home), _visits(queries, boxes.home)
     near = materialise(_best(_search(at_home, placed, k), k))
     reach = near.where(F.col("rank") == k).select("id", F.col("squared_distance").alias("reach"))
@@ -78,7 +84,12 @@ def nearest_to_few(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     if few.num_rows > MAX_BROADCAST_QUERIES or few.nbytes > 8 * MAX_BROADCAST_NUMBERS:
         return nearest(queries, stored, k)
     shared = stored.sparkSession.sparkContext.broadcast(few)
-    return _best(_per_batch(stored, lambda batch: _hits(shared.value, batch, k)), k)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _hits(shared.value, batch, k).to_batches()
+
+    return _best(stored.select("id", "point").mapInArrow(search, _HITS), k)
 
 
 def approximate_nearest_others(points: DataFrame, k: int, recall: float = 0.9, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -91,14 +102,14 @@ def approximate_nearest_others(points: DataFrame, k: int, recall: float = 0.9, s
     points = materialise(points)
     stored, count, dimensions = _without_piles(points, k + 1)
     # Every visit shuffles a long vector, so cells grow in size as well as in number.
-    cells = min(_cell_count(stored, count, dimensions, MIN_SAMPLE_PER_CELL), 16 + math.isqrt(count) // 16)
+    cells = min(_cell_count(stored, count, dimensions, MIN_SAMPLE_PER_CELL), MIN_CELLS + math.isqrt(count) // 16)
     if cells == 1:
-        return _best_others(_nearest_of_few(points, stored, k + 1), k)
+        return nearest_others(points, k, points)
 
-    sample_size = min(count, 256 * cells, MAX_BROADCAST_NUMBERS // dimensions)
+    sample_size = min(count // ROWS_PER_SAMPLE, 256 * cells, MAX_BROADCAST_NUMBERS // dimensions)
     centres = Centres(_points(_draw(stored, count, sample_size, "cells", seed).toArrow()), cells)
     placed = _visits(stored, centres.nearest)
-    probes = materialise(_draw(stored, count, CALIBRATION_QUERIES, "calibration", seed))
+    probes = materialise(_draw(stored, count, min(count // ROWS_PER_SAMPLE, MAX_PROBES), "calibration", seed))
     visits = _visits(points, partial(centres.nearest, count=_cells_for_recall(probes, placed, centres, k, recall)))
     hits = materialise(_best_others(_search(visits, placed, k + 1), k))
 
@@ -125,8 +136,9 @@ def _without_piles(stored: DataFrame, k: int) -> tuple[DataFrame, int, int]:
 
 
 def _cell_count(stored: DataFrame, count: int, dimensions: int, sample_per_cell: int) -> int:
-    cell_rows = max(CELL_SHARE * rows_per_task(stored.sparkSession), sample_per_cell)
-    return max(min(int(count / cell_rows), MAX_BROADCAST_NUMBERS // (dimensions * sample_per_cell)), 1)
+    wanted = max(int(count / (CELL_SHARE * rows_per_task(stored.sparkSession))), MIN_CELLS)
+    largest_sample = min(count // ROWS_PER_SAMPLE, MAX_BROADCAST_NUMBERS // dimensions)
+    return max(min(wanted, largest_sample // sample_per_cell), 1)
 
 
 def _draw(points: DataFrame, count: int, wanted: int, purpose: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -174,20 +186,6 @@ def _search(visits: DataFrame, placed: DataFrame, k: int) -> DataFrame:
     return dealt.repartition(tasks, "cell", "block").groupBy("cell", "block").applyInArrow(search_block, _HITS)
 
 
-def _nearest_of_few(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    """For stored points that were counted and found too few to fill two cells."""
-    shared = stored.sparkSession.sparkContext.broadcast(stored.toArrow())
-    return materialise(_best(_per_batch(queries, lambda batch: _hits(batch, shared.value, k)), k))
-
-
-def _per_batch(points: DataFrame, search: Callable[[pa.RecordBatch], pa.Table]) -> DataFrame:
-    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from search(batch).to_batches()
-
-    return points.select("id", "point").mapInArrow(search_all, _HITS)
-
-
 def _hits(queries: pa.Table | pa.RecordBatch, stored: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
     rows, ids, distances = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     if queries.num_rows and stored.num_rows:

@@ -77,8 +77,7 @@ def test_synthetic_rows_need_two_minority_rows(spark, deliver):
     assert {(row.label, row.base_row_id + row.neighbour_row_id) for row in made} == {(0, 1)}
 
 
-def test_approximate_search_finds_most_true_neighbours(spark, rough_dir, tiny_tasks):
-    spark.conf.set(ROWS_PER_TASK, "1000")
+def test_approximate_search_finds_most_true_neighbours(spark, rough_dir):
     vectors = frame(rough_dir, "embeddings").dropna(subset="embedding").set_index("vec_id")
     units = np.stack(vectors.embedding).astype(float)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
@@ -92,6 +91,18 @@ def test_approximate_search_finds_most_true_neighbours(spark, rough_dir, tiny_ta
     assert np.mean(hits.cosine >= np.sort(cosines, axis=1)[asked, -5] - 1e-9) >= 0.85
 
 
+def test_approximate_search_leaves_no_point_short_even_in_a_pile_or_a_tiny_cluster(spark, table):
+    chance = np.random.default_rng(2)
+    pairs = np.repeat(100 * chance.normal(size=(8, 8)), 2, axis=0) + chance.normal(size=(16, 8))
+    matrix = np.vstack([np.ones((200, 8)), chance.normal(size=(400, 8)), pairs])
+    points = table("id bigint, point array<double>", *enumerate(matrix.tolist()))
+    hits = neighbours.approximate_nearest_others(points, 5, recall=0.1).toPandas()
+
+    assert hits.groupby("id").neighbour_id.nunique().tolist() == [5] * len(matrix) and len(hits) == 5 * len(matrix)
+    assert (hits.id != hits.neighbour_id).all()
+    assert sorted(hits.neighbour_id[hits.id == 150]) == [0, 1, 2, 3, 4]
+
+
 def test_unusable_vectors_take_no_part(spark, deliver):
     good, rest = [1.0] * 64, [1.0] * 63
     unusable = [None, [], rest, [0.0] * 64, *[[odd, *rest] for odd in (None, np.nan, np.inf, -np.inf)]]

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -105,11 +106,15 @@ def test_keyed_table_keeps_the_winners_through_compaction(spark, table, output,
     assert_same_rows(before, [(1, 5, "first"), (2, 1, "old")])
 
 
-def test_scratch_data_goes_to_the_shared_folder(spark, table):
-    folder = session.shared_folder(spark)
-    assert folder == (spark.conf.get(session.CHECKPOINT_DIR, None) or folder).rstrip("/")
-    assert session.work_folder(spark, "job").startswith(f"{folder}/job-")
-    assert session.work_folder(spark, "job", "chosen/") == "chosen"
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster_session(settings):
+        return Mock(conf=settings, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+
+    named = cluster_session({session.CHECKPOINT_DIR: "hdfs:///scratch/"})
+    assert session.work_folder(named, "job").startswith("hdfs:///scratch/job-")
+    assert session.work_folder(named, "job", "chosen/") == "chosen"
+    with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR):
+        session.work_folder(cluster_session({}), "job")
 
 
 def test_practice_tables_follow_their_laws(spark):
