@@ -1,6 +1,8 @@
 """Strict readers for numbers in text, CSV payloads and JSON. What does not conform becomes null."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,25 +41,19 @@ def csv_numbers(line: ColumnLike, count: int) -> Column:
     return F.when(line.rlike(shape), F.split(line, ",").try_cast("array<double>"))
 
 
-def json_field(text: ColumnLike, name: str, kind: str) -> Column:
-    """One field of a JSON object. It is null if the text is malformed or the field is not of this SQL type."""
-    parsed = F.from_json(_enveloped(text), f"array<struct<body: struct<`{name}`: {kind}>>>", _STRICT_JSON)
-    return F.get(parsed, 0)["body"][name]
+def json_field(text: ColumnLike, path: str, kind: str = "double") -> Column:
+    """The value at a dotted path in a JSON object; null if the text is malformed or the value is not of this type."""
+    *outer, name = path.split(".")
+    field = reduce(lambda inner, key: f"`{key}`: struct<{inner}>", reversed(outer), f"`{name}`: {kind}")
+    # Spark's parser ignores rubbish after the first value. The text is just one value if this marker comes next.
+    marked = F.concat(F.lit("["), as_column(text), F.lit(',{"_is_end":true}]'))
+    parsed = F.from_json(marked, f"array<struct<{field}, _is_end: boolean>>", _STRICT_JSON)
 
+    def value(both: Column) -> Column:
+        return F.when(F.get(both, 1)["_is_end"], reduce(getitem, [*outer, name], F.get(both, 0)))
 
-def json_document(text: ColumnLike) -> Column:
-    """Parse JSON text once, to read several nested values by ``json_number``; malformed text gives null."""
-    return F.try_parse_json(_enveloped(text))
-
-
-def json_number(document: ColumnLike, path: str) -> Column:
-    """The JSON number at a dotted path. Quoted numbers and booleans give null."""
-    return F.to_json(F.try_variant_get(document, f"$[0].body.{path}", "variant")).try_cast("double")
-
-
-def _enveloped(text: ColumnLike) -> Column:
-    """Spark's parsers stop after the first value. In an envelope, trailing rubbish becomes an error."""
-    return F.concat(F.lit('[{"body":'), as_column(text), F.lit("}]"))
+    # As a function's argument, the text is parsed once although it is used twice.
+    return F.transform(F.array(parsed), value)[0]
 
 
 def only_if(value: Column, accepted: Callable[[Column], Column]) -> Column:

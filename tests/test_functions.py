@@ -44,11 +44,11 @@ def test_json_field_takes_only_well_formed_objects(mapped):
     assert mapped("string", parsing.json_field("x", "v", "array<double>"), cases) == cases
 
 
-def test_json_number_is_null_unless_it_is_a_number(mapped):
+def test_a_nested_field_is_null_unless_it_is_a_number(mapped):
     cases = {'{"a": {"b": 0.85}, "c": "x"}': 0.85, '{"a": {"b": 3}}': 3.0}
     cases |= dict.fromkeys(['{"a": {"b": "1"}}', '{"a": {"b": true}}', '{"a": 1}', None])
     cases['{"a": {"b": 1}, "c": {"d": NaN}}'] = None
-    assert mapped("string", parsing.json_number(parsing.json_document("x"), "a.b"), cases) == cases
+    assert mapped("string", parsing.json_field("x", "a.b"), cases) == cases
 
 
 def test_bins_are_closed_on_the_right(mapped):
