@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from importlib import import_module
 from pkgutil import walk_packages
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,8 @@ from modelyard import plans, streaming
 from modelyard.session import build_session
 from modelyard.sources.formats import write_folder
 
+JOB_PACKAGES = (plans, streaming)
+
 _READERS = {
     str: str,
     int: int,
@@ -28,18 +30,18 @@ _READERS = {
 }
 
 
-def jobs() -> dict[str, Callable]:
-    """The functions that the job modules list in ``__all__``, by name."""
-    found = [each for root in (plans, streaming) for each in walk_packages(root.__path__, f"{root.__name__}.")]
+def jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable]:
+    """The functions that the packages' modules list in ``__all__``, by name."""
+    found = [each for root in packages for each in walk_packages(root.__path__, f"{root.__name__}.")]
     modules = [import_module(each.name) for each in found]
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """The parser for all jobs. A settings object becomes one option per field; lengths of time are in seconds."""
     parser = argparse.ArgumentParser(prog="python -m modelyard", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(packages).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -66,9 +68,9 @@ def job_arguments(options: argparse.Namespace) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
     """Run a job, and store or show what it returns."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(packages).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("modelyard").setLevel(logging.INFO)
     spark = build_session(options.job.__name__, dict(setting.split("=", 1) for setting in options.conf))

@@ -17,27 +17,58 @@ MAX_BROADCAST_TASKS = 10
 MAX_SALTED_KEYS = 10_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is small enough to be sent to every executor."""
+    count, size = table.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return count <= MAX_BROADCAST_TASKS * rows_per_task(table.sparkSession) and (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store one side of a join whose keys are never hot, and mark it for broadcast if it measures small."""
+    table = materialise(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Attach a table that has one row per key, as a ``left`` or ``inner`` join.
 
-    The lookup is measured and broadcast if it is small. If not, each hot key's rows are spread over as many
-    tasks as they need, and only those keys' lookup rows are repeated.
+    The lookup is measured and broadcast if it is small. If not, the join is salted.
     """
-    keys, limit = list(keys), rows_per_task(rows.sparkSession)
     lookup = materialise(lookup)
-    count, size = lookup.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
-    if count <= MAX_BROADCAST_TASKS * limit and (size or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
-    needs = rows.groupBy(F.struct(*keys).alias("_key")).agg(F.ceil(F.count("*") / limit).alias("_tasks"))
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sizes: str | None = None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Join by a shuffle that spreads each hot key's rows over as many tasks as they need.
+
+    Only those keys' lookup rows are repeated. To find them, the rows are counted by key, unless the lookup has these
+    counts in a column called ``sizes``. A ``source`` with the same keys that is cheaper to read is counted instead.
+    """
+    limit, key = rows_per_task(rows.sparkSession), F.struct(*keys)
+    if sizes is None:
+        counts = (rows if source is None else source).groupBy(key).count()
+    else:
+        counts = lookup.select(key, sizes)
+    needs = counts.toDF("_key", "_rows").select("_key", F.ceil(F.col("_rows") / limit).alias("_tasks"))
     hot = F.broadcast(materialise(needs.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_SALTED_KEYS)))
+    if hot.isEmpty():
+        return rows.join(lookup, list(keys), how)
 
     def with_tasks(side: DataFrame) -> DataFrame:
-        return side.join(hot, F.struct(*keys) == F.col("_key"), "left").drop("_key").fillna({"_tasks": 1})
+        return side.join(hot, key == F.col("_key"), "left").drop("_key").fillna({"_tasks": 1})
 
-    salted = with_tasks(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_tasks")).drop("_tasks")
-    repeated = with_tasks(lookup).withColumn("_salt", F.expr("explode(sequence(0L, _tasks - 1))")).drop("_tasks")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = with_tasks(rows).withColumn("_salt", F.expr("if(_tasks > 1, pmod(xxhash64(*), _tasks), 0)"))
+    repeated = with_tasks(lookup).withColumn("_salt", F.expr("explode(sequence(0L, _tasks - 1))"))
+    return salted.drop("_tasks").join(repeated.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
 
 
 def as_of_join(events: DataFrame, history: DataFrame, key: str, at: str, valid_from: str, tie_break: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from functools import reduce
 from operator import getitem
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,12 @@ def qualified(spark: SparkSession, path: str) -> tuple[str, str, str]:
     return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path in the form that Arrow's file systems take."""
+    scheme, authority, absolute = qualified(spark, path)
+    return f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(absolute)}"
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in a folder, except those that start with a dot."""
     system, location = _locate(spark, folder)

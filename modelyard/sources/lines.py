@@ -6,7 +6,6 @@ import sys
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -63,7 +62,7 @@ def write_lines(rows: DataFrame, line: Column, folder: str, order: Sequence[str]
     name = F.col("src_file")
     refusal = F.raise_error(F.concat(F.lit("not a visible path inside the folder: "), name))
     checked = F.when(name.rlike(HIDDEN_PATH), refusal).otherwise(name).alias("src_file")
-    join = partial(_join_pieces, _uri(spark, pieces), _uri(spark, folder), header)
+    join = partial(_join_pieces, files.arrow_uri(spark, pieces), files.arrow_uri(spark, folder), header)
     writers = rows.select(name).distinct().select(checked, file_key).repartition(spark.sparkContext.defaultParallelism)
     writers.mapInArrow(join, writers.schema).write.format("noop").mode("append").save()
 
@@ -80,12 +79,6 @@ def has_line_breaks(df: DataFrame) -> bool:
     return not df.where(F.concat_ws("", *texts).rlike(r"[\r\n]")).isEmpty()
 
 
-def _uri(spark: SparkSession, path: str) -> str:
-    """A path in the form that Arrow's file systems take."""
-    scheme, authority, absolute = files.qualified(spark, path)
-    return f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(absolute)}"
-
-
 def _join_pieces(
     pieces_uri: str, folder_uri: str, header: str | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
