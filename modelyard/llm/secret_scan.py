@@ -164,7 +164,6 @@ def _shape_features() -> dict[str, Column]:
         "case_transitions": rate(kinds, "(?=aA|Aa)"),
         "digit_transitions": rate(kinds, "(?=[aA]0|0[aA])"),
         "repeat_transitions": rate("candidate", r"(.)(?=\1)"),
-        "distinct_characters": F.size(F.array_distinct(F.split("candidate", ""))),
     }
 
 
