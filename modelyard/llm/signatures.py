@@ -38,6 +38,8 @@ MAX_ARITY = 3
 _HASH_BITS = 56
 # What one group of each class holds before it covers anything.
 _IDLE_PER_GROUP = sum(range(MAX_ARITY))
+# Below this similarity, groups would have to be so large that their combinations cost more than they save.
+_LEAST_PERCENT_TO_COMBINE = 50
 _LEVELS_PER_DOUBLING = 8
 _STRIPE_CELLS = 2**16
 _STRIPE = "stripe bigint, cells binary, counts binary"
@@ -148,7 +150,7 @@ def _least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
 def _group_bits(sizes: np.ndarray, percent: int) -> np.ndarray:
     """The bit length of a set's number of groups per class; 0 for a set that is too small for combinations."""
     overlaps = _least_overlap(sizes, percent)
-    affordable = np.maximum(overlaps - VOTES, 0) // _IDLE_PER_GROUP
+    affordable = np.maximum(overlaps - VOTES, 0) // _IDLE_PER_GROUP * (percent >= _LEAST_PERCENT_TO_COMBINE)
     return np.frexp(np.minimum(sizes - overlaps + VOTES, affordable))[1].astype(np.int64)
 
 
@@ -193,7 +195,7 @@ def _once_each(texts: int, owners: np.ndarray, signatures: np.ndarray, limits: n
     order = np.argsort(identities)
     firsts = np.flatnonzero(run_starts(identities[order]))
     limits[order[firsts]] = np.maximum.reduceat(limits[order], firsts)
-    kept = np.sort(order[firsts])
+    kept = order[firsts][np.argsort(owners[order[firsts]])]
     counts = np.bincount(owners[kept], minlength=texts)
     return {
         "signatures": as_lists(signatures[kept].view(np.int64), counts),
