@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from modelyard.llm.arrays import GOLDEN, bounds_of, owners_of, scramble
 
 SLICE_BYTES = 2**20
+PACKED_BYTES = 15
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
@@ -60,13 +61,11 @@ class Words:
 
     def hash_pieces(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Hash any stretches of the words, eight bytes at a time."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        hashes = scramble(lengths.astype(np.uint64) * GOLDEN + (eights[starts] & _LOW_BYTES.take(lengths, mode="clip")))
+        hashes = scramble(lengths.astype(np.uint64) * GOLDEN + self._eight_bytes(starts, lengths))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
-            piece = eights[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
-            hashes[longer] = scramble(hashes[longer] + piece)
+            hashes[longer] = scramble(hashes[longer] + self._eight_bytes(starts[longer] + done, left))
             longer = longer[left > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[starts[word] : starts[word] + lengths[word]])
@@ -79,6 +78,18 @@ class Words:
         encoded = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers).dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
+    def packed(self) -> np.ndarray:
+        """Two integers per word, which hold its length and, if that is at most ``PACKED_BYTES``, all of its bytes."""
+        packed, longer = np.empty((len(self.starts), 2), np.uint64), np.flatnonzero(self.lengths > 8)
+        packed[:, 0], packed[:, 1] = self._eight_bytes(self.starts, self.lengths), np.minimum(self.lengths, 255)
+        packed[longer, 1] |= self._eight_bytes(self.starts[longer] + 8, self.lengths[longer] - 8) << 8
+        return packed
+
+    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The first eight bytes of each stretch as an integer, filled up with zeros."""
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        return eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
+
 
 def utf8(text: str) -> Column:
     """A text column's bytes; null counts as empty."""

@@ -9,7 +9,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +20,22 @@ from tokenizers import Tokenizer
 
 from modelyard.functions.columns import named
 from modelyard.llm import pfor
-from modelyard.llm.arrays import bounds_of, ranges, run_starts
+from modelyard.llm.arrays import bounds_of, run_starts
 from modelyard.llm.storage import new_folder, open_file, publishing
-from modelyard.llm.texts import Words, arrow_schema, byte_class, in_slices, utf8
+from modelyard.llm.texts import arrow_schema, in_slices, utf8
+from modelyard.llm.word_encoder import WordEncoder, encode_texts, splits_at_words
 from modelyard.operators.ordering import running_sum, scan
 from modelyard.session import materialise
 from modelyard.sources import files
 from modelyard.sources.formats import read_folder, through_parquet
 
 MAGIC = b"PFORTOK1"
-MAX_REMEMBERED_WORDS = 500_000
 
 _FOOTER = "<qq8s"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _SHARD = "shard int, file string, n_documents bigint, n_tokens bigint, size_bytes bigint"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-_SLICE_BYTES = 2**21
 _IDS_PER_READ = 2**18
-_WORDS_PER_CALL = 256
-_LETTERS, _SENTENCE_MARKS = byte_class(rb"[A-Za-z]"), byte_class(rb"[.,:;!?]")
-_PROBE = b" It's  one\ttext,\r\n\x0b\x0cwith: 12 gaps . And marks; why? So! Done."
 
 
 @dataclass(frozen=True)
@@ -68,7 +64,7 @@ def write_token_shards(
     publishes the same file again.
     """
     spark, tokenizer = docs.sparkSession, Tokenizer.from_file(tokenizer_file)
-    if settings.by_word and not _splits_at_words(tokenizer):
+    if settings.by_word and not splits_at_words(tokenizer):
         raise ValueError(f"{tokenizer_file} gives meaning to white space, so it cannot encode word by word")
     # A Python worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
@@ -114,51 +110,17 @@ class ShardReader:
         return pfor.decode(coded, offsets[:-1] - offsets[0])[start % pfor.BLOCK :][: end - start]
 
 
-def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    return np.array_equal(_encode_texts(tokenizer, [_PROBE])[0], _encode_words(tokenizer, {}, [_PROBE])[0])
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, and how many each has."""
-    encodings = (tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-    encoded = [np.array(encoding.ids, np.uint32) for encoding in encodings]
-    return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-
-
-def _encode_words(tokenizer: Tokenizer, known: dict[bytes, bytes], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_encode_texts``, but the tokenizer sees only the words that are not ``known`` yet."""
-    words = Words(texts)
-    words.detach_last_bytes(_SENTENCE_MARKS, after=_LETTERS)
-    numbers, vocabulary = words.numbered()
-    vocabulary = vocabulary.to_numpy(zero_copy_only=False).tolist()
-    codes = list(map(known.get, vocabulary))
-    for places in batched([place for place, code in enumerate(codes) if code is None], _WORDS_PER_CALL):
-        new_words = [vocabulary[place].decode(errors="replace") for place in places]
-        encoding = tokenizer.encode(" ".join(new_words), add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32).tobytes()
-        word_starts = bounds_of([len(word) + 1 for word in new_words])
-        bounds = (4 * np.searchsorted([start for start, _ in encoding.offsets], word_starts)).tolist()
-        for place, start, end in zip(places, bounds, bounds[1:]):
-            codes[place] = ids[start:end]
-        if len(known) < MAX_REMEMBERED_WORDS:
-            known.update((vocabulary[place], codes[place]) for place in places)
-
-    sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-    lengths = sizes[numbers]
-    ids = np.frombuffer(b"".join(codes), np.uint32)[ranges(bounds_of(sizes)[numbers], lengths)]
-    return ids, np.diff(bounds_of(lengths)[words.bounds])
-
-
 def _write_shard(
     folder: str, shared: Broadcast, settings: ShardSettings, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    tokenizer, known = shared.value
+    tokenizer, kept = shared.value
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = settings.plain_specials
-    encode = partial(_encode_words, tokenizer, known) if settings.by_word else partial(_encode_texts, tokenizer)
+    if not kept:
+        kept["encode"] = WordEncoder(tokenizer).encode if settings.by_word else partial(encode_texts, tokenizer)
     shard = TaskContext.get().partitionId()
     name, doc_ids, counts, block_sizes = f"shard-{shard:06d}.pfor", [], [], []
 
@@ -172,8 +134,8 @@ def _write_shard(
         unwritten = np.empty(0, np.uint32)
         for batch in chain([first], batches):
             doc_ids.extend(batch["doc_id"].to_pylist())
-            for texts in in_slices(batch["text"], _SLICE_BYTES):
-                ids, lengths = encode(texts)
+            for texts in in_slices(batch["text"]):
+                ids, lengths = kept["encode"](texts)
                 ids = np.concatenate([unwritten, np.insert(ids, lengths.cumsum(), settings.end_id)])
                 whole, unwritten = np.split(ids, [len(ids) - len(ids) % pfor.BLOCK])
                 write_blocks(whole)
