@@ -3,18 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.models.logistic import Logistic
 from modelyard.operators.resampling import class_sizes
 from modelyard.session import concurrently
 
-# A slight ridge keeps the weights finite when the classes can be told apart perfectly.
-RIDGE = 1e-4
-TOLERANCE = 1e-4
-
 
 def out_of_fold_probability(df: DataFrame, label: str, features: Sequence[str], folds: int) -> Column:
     """For rows of ``df``: the probability of label 1 by a model that never saw the row's ``fold``.
@@ -22,18 +17,12 @@ def out_of_fold_probability(df: DataFrame, label: str, features: Sequence[str],
     Each fit reads ``df`` again, so it should be stored. Scoring all folds then takes one pass.
     """
     fits = [partial(_fit_balanced, df.where(F.col("fold") != fold), label, features) for fold in range(folds)]
-    logit = F.array(*concurrently(df.sparkSession, fits, folds))[F.col("fold")]
-    return 1 / (1 + F.exp(-logit))
+    return F.array(*[model.probability() for model in concurrently(df.sparkSession, fits, folds)])[F.col("fold")]
 
 
-def _fit_balanced(train: DataFrame, label: str, features: Sequence[str]) -> Column:
-    """The log odds of a model for which both labels weigh the same. Spark scales the features as it fits."""
+def _fit_balanced(train: DataFrame, label: str, features: Sequence[str]) -> Logistic:
+    """A model for which both labels weigh the same."""
     negatives, positives = class_sizes(train, label)
     if not (negatives and positives):
-        return F.lit(0.0)
-    weighted = train.withColumn("_weight", F.when(F.col(label) == 1, negatives / positives).otherwise(1.0))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="_features").transform(weighted)
-    model = LogisticRegression(
-        featuresCol="_features", labelCol=label, weightCol="_weight", regParam=RIDGE, tol=TOLERANCE
-    ).fit(vectors)
-    return model.intercept + sum(F.col(name) * weight for name, weight in zip(features, model.coefficients.tolist()))
+        return Logistic(0.0, {})
+    return Logistic.fit(train, label, features, F.when(F.col(label) == 1, negatives / positives).otherwise(1.0))

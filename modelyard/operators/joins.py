@@ -30,7 +30,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach a table that has one row per key, as a ``left`` or ``inner`` join.
+    """Attach a table that has one row per key, or a few, as a ``left`` or ``inner`` join.
 
     The lookup is measured and broadcast if it is small. If not, the join is salted.
     """

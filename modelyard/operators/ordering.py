@@ -21,7 +21,9 @@ from modelyard.session import rows_per_task
 
 # Bounds the cut points in a plan, and the slice summaries that are broadcast (two per cut at most).
 MAX_CUTS = 32_768
-SMALLEST_TASK_ROWS = 8_000
+# An iterative algorithm gets a task for every so many rows, and equal rows are dealt out in bundles of this size.
+TRAINING_TASK_ROWS = 50_000
+COPIES_PER_BUNDLE = 1_000
 
 _SLICE = "_slice"
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -196,9 +198,19 @@ def top_per_key(
     return ranked.where(F.col(rank) <= k)
 
 
-def in_fixed_layout(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
-    """Partition and sort ``rows`` rows by their key alone, so that a seed samples the same ones on any cluster.
+def training_tasks(rows: int) -> int:
+    """How many tasks share ``rows`` rows in every pass of an iterative algorithm."""
+    return max(math.ceil(rows / TRAINING_TASK_ROWS), 2)
 
-    Iterative algorithms pay for every task in every pass, so tasks grow in size as fast as in number.
+
+def in_fixed_layout(df: DataFrame, tasks: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Deal and order the rows by a hash of the seed and their values, so that training is the same on any cluster.
+
+    Equal rows are numbered first, which spreads even a row that makes up much of the table over all tasks.
     """
-    return df.repartition(math.ceil(math.sqrt(rows / SMALLEST_TASK_ROWS)), *key).sortWithinPartitions(*key)
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    bundles = counted.withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_BUNDLE}))"))
+    dealt = bundles.repartition(tasks, uniform(seed, "task", *df.columns, "_first"))
+    copies = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_BUNDLE - 1}, _copies)))")
+    place = uniform(seed, "place", *df.columns, "_copy")
+    return dealt.withColumn("_copy", copies).sortWithinPartitions(place).select(*df.columns)

@@ -72,14 +72,18 @@ def feature_store_ingest(
     return group.online().join(versions, "block_id").select(*identity, "write_id", "versions", *HOUSING_FEATURES)
 
 
-def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_lookup(spark: SparkSession, data_dir: str, feature_group: str | None = None) -> DataFrame:
     """Fetch the current features of every block that has a sale, and say which blocks the store lacks.
 
     This is the bulk form of the read that serving does for one key. The newest record is taken whole, with its
-    nulls; a block without one has ``found`` false.
+    nulls; a block without one has ``found`` false. The records come from the online table of the
+    ``feature_group`` in the given folder, or else from the housing table.
     """
     keys = read_table(spark, data_dir, "home_sales").select("block_id").dropna().distinct()
-    current = HOUSING_KEYS.newest(read_table(spark, data_dir, "housing_blocks").select("block_id", *SERVED_COLUMNS))
+    if feature_group:
+        current = FeatureGroup(spark, feature_group).online(keys)
+    else:
+        current = HOUSING_KEYS.newest(read_table(spark, data_dir, "housing_blocks").select("block_id", *SERVED_COLUMNS))
     found = F.isnotnull("event_time").alias("found")
     return keys.join(current, "block_id", "left").select("block_id", found, *SERVED_COLUMNS)
 

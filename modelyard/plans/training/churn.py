@@ -36,7 +36,6 @@ def train_churn_model(
     """
     train = read_label_first(spark, train_folder, "label", CHURN_FEATURES)
     if validation_folder:
-        train = materialise(train)
         validation = materialise(read_label_first(spark, validation_folder, "label", CHURN_FEATURES))
     else:
         numbered = materialise(with_file_order(train))

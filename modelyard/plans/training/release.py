@@ -7,16 +7,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.datasets.housing import HOUSE_VALUE, HOUSING_KEYS, PREDICTORS, household_ratios
+from modelyard.datasets.housing import HOUSE_VALUE, HOUSING_KEYS
 from modelyard.functions.columns import named
-from modelyard.functions.numeric import flag
-from modelyard.functions.text import tidy_spaces
 from modelyard.models.boosting import BoostedTrees, TreeSettings, TreeTrainer
-from modelyard.operators import imputation
-from modelyard.operators.encoding import frequent_values
+from modelyard.models.house_value import BlockFeatures
 from modelyard.operators.evaluation import regression_metrics
 from modelyard.operators.splitting import stratified_split
-from modelyard.session import concurrently, materialise, work_folder
+from modelyard.session import materialise, work_folder
 from modelyard.sources import files
 from modelyard.sources.formats import read_folder, through_parquet, write_folder
 from modelyard.sources.literals import small_table
@@ -28,8 +25,6 @@ __all__ = ["train_gate_register"]
 
 # The model predicts, and the gate measures, in units of this many dollars.
 VALUE_UNIT = 100_000
-# So many of the most frequent locations get a feature of their own.
-LOCATIONS = 5
 
 METRICS = ("rmse", "mae", "r2")
 # What the registry calls each split.
@@ -40,7 +35,7 @@ _PREDICTIONS = "block_id bigint, actual double, split string, predicted double"
 
 @dataclass(frozen=True)
 class ReleaseSettings:
-    """The most trees to grow, their depth and learning rate, the gate's limit, and how a passing model is filed."""
+    """The trees to grow, their depth and learning rate, the gate's limit, and how a passing model is filed."""
 
     num_round: int = 100
     max_depth: int = 5
@@ -54,28 +49,20 @@ def preprocess(records: DataFrame, folder: str) -> dict:
     """Split the blocks' newest records by location, and write them with features that are learned on train alone."""
     blocks = HOUSING_KEYS.newest(records).dropna(subset=[HOUSE_VALUE])
     blocks = materialise(blocks.withColumn("actual", F.col(HOUSE_VALUE) / VALUE_UNIT))
-    blocks = stratified_split(blocks, "block_id", "ocean_proximity")
-    blocks = materialise(blocks.withColumn("location", F.upper(tidy_spaces("ocean_proximity"))))
-
-    train = blocks.where("split = 'train'")
-    medians, locations = concurrently(
-        records.sparkSession,
-        [lambda: imputation.medians(train, PREDICTORS), lambda: frequent_values(train, "location", LOCATIONS)],
-    )
-    fill_values = {name: median or 0.0 for name, median in medians.items()} | dict(zip(["location"], locations))
-    derived = household_ratios() | {f"location_{i}": flag(F.col("location") == at) for i, at in enumerate(locations)}
-    features = [*PREDICTORS, *derived]
-    table = imputation.fill(blocks, fill_values).withColumns(derived).select("block_id", "actual", *features, "split")
-    write_folder(table, folder, partition_by=["split"])
-    learned = {"features": features, "fill_values": fill_values, "locations": locations}
-    return {"folder": folder, "schema": table.schema.simpleString(), **learned}
+    blocks = materialise(stratified_split(blocks, "block_id", "ocean_proximity"))
+
+    features = BlockFeatures(records.sparkSession, f"{folder}/learned")
+    features.learn(blocks.where("split = 'train'"))
+    table = features.apply(blocks).select("block_id", "actual", *features.names, "split")
+    write_folder(table, f"{folder}/blocks", partition_by=["split"])
+    learned = {"features": features.names, "learned": features.folder}
+    return {"folder": f"{folder}/blocks", "schema": table.schema.simpleString(), **learned}
 
 
 def train(spark: SparkSession, prepared: dict, settings: ReleaseSettings, folder: str) -> dict:
-    """Grow trees on the train folder until they stop helping on the validation folder, and save them."""
+    """Grow the trees on the train folder alone, and save them."""
     blocks = read_folder(spark, prepared["folder"], prepared["schema"])
-    training, validation = blocks.where("split = 'train'"), blocks.where("split = 'validation'")
-    trainer = TreeTrainer(training, "actual", prepared["features"], None if validation.isEmpty() else validation)
+    trainer = TreeTrainer(blocks.where("split = 'train'"), "actual", prepared["features"])
     trainer.fit(TreeSettings(settings.num_round, settings.max_depth, settings.eta, colsample=1.0)).save(folder)
     return {"name": files.unique_name(), "folder": folder}
 

@@ -30,9 +30,6 @@ __all__ = ["score_price_files", "house_price_batch_scoring", "churn_request_scor
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# For the price model that is trained when scoring is given none.
-QUICK_PRICE_MODEL = TreeSettings(num_round=15, max_depth=4, eta=0.5)
-
 # The rule-of-thumb price: a base, and an amount per square foot, bedroom, bathroom, year built and garage space.
 BASE_PRICE = 300_000.0
 PRICE_WEIGHTS = (50.0, 25_000.0, 30_000.0, 0.0, 0.0)
@@ -69,6 +66,7 @@ def house_price_batch_scoring(
     output: str | None = None,
     model_folder: str | None = None,
     join_source: bool = False,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Land the waiting lines as files and price them with a saved model, which is trained first if none is given.
 
@@ -81,7 +79,7 @@ def house_price_batch_scoring(
         if model_folder:
             return model_folder
         trainer = TreeTrainer(usable_sales(spark, data_dir), "price", PRICE_FEATURES)
-        trainer.fit(QUICK_PRICE_MODEL).save(f"{folder}/model")
+        trainer.fit(settings).save(f"{folder}/model")
         return f"{folder}/model"
 
     model, _ = concurrently(spark, [saved_model, lambda: land_batch_lines(lines, f"{folder}/input")])

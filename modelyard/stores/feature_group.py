@@ -4,12 +4,12 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType
 
 from modelyard.functions.columns import named
-from modelyard.functions.temporal import moment, month_label
+from modelyard.functions.temporal import month_label
 from modelyard.operators.ordering import latest_per_key
 from modelyard.operators.reshape import normalise_names
 from modelyard.session import concurrently, materialise
@@ -80,9 +80,10 @@ class FeatureGroup:
         attempt = self._offline.run_once(delivery, partial(self._store, normalise_names(records)))
         return self._offline.outputs(attempt)
 
-    def history(self) -> DataFrame:
-        """Every accepted write, once."""
-        return self._offline.read("history", self.schema).drop("attempt")
+    def history(self, months: Column | None = None) -> DataFrame:
+        """Every accepted write, once. With a condition on ``event_month``, only those months' folders are read."""
+        stored = self._offline.read("history", StructType([*self.schema]).add("event_month", "string"))
+        return (stored if months is None else stored.where(months)).drop("event_month", "attempt")
 
     def rejected(self) -> DataFrame:
         """The writes that lacked a key or a time."""
@@ -97,12 +98,12 @@ class FeatureGroup:
         event_time = F.col(self.keys.event_time)
         is_rejected = F.isnull(self.keys.record_id) | event_time.isNull()
         counts = named(received=F.count("*"), rejected=F.count_if(is_rejected))
-        received, rejected, first, last = writes.agg(*counts, F.min(event_time), F.max(event_time)).first()
+        received, rejected, months = writes.agg(*counts, F.collect_set(month_label(event_time))).first()
 
         new = self.keys.accepted(writes)
-        if first is not None:
+        if self._offline.finished():
             # A copy has the time of its original, so the rest of the history need not be read.
-            known = self.history().where(event_time.between(moment(first), moment(last)))
+            known = self.history(F.col("event_month").isin(months))
             new = materialise(new.join(known, self.keys.write_id, "left_anti"))
         by_month = new.withColumn("event_month", month_label(event_time))
         actions = [

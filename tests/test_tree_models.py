@@ -7,12 +7,17 @@ from threading import Lock
 from time import sleep
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from modelyard.datasets.sales import PRICE_FEATURES
 from modelyard.models.boosting import BoostedTrees, TreeSettings, TreeTrainer
 from modelyard.models.tuning import Range, best_of, search
+from modelyard.operators.ordering import in_fixed_layout, training_tasks
 from modelyard.plans.training import prices, release, retraining
 from modelyard.plans.training.scoring import house_price_batch_scoring
+from modelyard.plans.training.store_scoring import feature_store_scoring
+from modelyard.sources.tables import read_table
 from modelyard.stores.registry import Registry
 from tests.comparing import assert_same_rows
 from tests.measures import rmse
@@ -64,16 +69,17 @@ def test_batch_scoring_answers_every_line_in_order(spark, trained, deliver, outp
     payloads = ["900,2,1,1950,0", None, "area,beds,baths,built,garage", " 4500 ,5,3.5,2010,2", "", "900.0,2,1,1950,0"]
     lines = [{"line_id": -number, "src_file": "day 1/a.csv", "payload": text} for number, text in enumerate(payloads)]
     lines.append({"line_id": 9, "src_file": "b.csv", "payload": "900,2,1,1950,0\n"})
+    lines.append({"line_id": 8, "src_file": "c.csv", "payload": "\ufeff900,2,1,1950,0"})
     model = str(trained[0] / "first/model")
     result = house_price_batch_scoring(spark, deliver(batch_lines=lines), output, model, join_source=True)
     found = {row.line_id: row for row in result.collect()}
 
-    assert {line_id for line_id, row in found.items() if row.is_valid} == {0, -3, -5} and len(found) == 7
+    assert {line_id for line_id, row in found.items() if row.is_valid} == {0, -3, -5} and len(found) == 8
     assert found[-3][3:8] == (4500, 5, 3.5, 2010, 2) and found[9][3:] == (None,) * 6
     assert found[0].predicted_price == found[-5].predicted_price < found[-3].predicted_price
     answers = [f"{payloads[-line_id] or ''},{found[line_id].predicted_price or ''}" for line_id in range(-5, 1)]
     assert Path(output, "predictions/day 1/a.csv.out").read_text().splitlines() == answers
-    assert document(f"{output}/predictions/_report.json")["invalid_lines"] == 4
+    assert document(f"{output}/predictions/_report.json")["invalid_lines"] == 5
 
 
 def test_the_search_closes_in_on_the_minimum_four_trials_at_a_time(spark):
@@ -94,7 +100,7 @@ def test_the_search_closes_in_on_the_minimum_four_trials_at_a_time(spark):
 
 
 def test_tuning_keeps_its_best_model_and_allows_a_warm_start(spark, medium_dir, sales, tmp_path, monkeypatch):
-    monkeypatch.setitem(prices.SEARCH_SPACE, "num_round", Range(3, 8, costly=True))
+    monkeypatch.setitem(prices.SEARCH_SPACE, "num_round", Range(3, 8))
     trials = prices.house_price_tuning(spark, medium_dir, str(tmp_path / "first"), trials=5).toPandas()
     train, validation = sales[: len(sales) * 4 // 5], sales[len(sales) * 4 // 5 :]
 
@@ -159,3 +165,64 @@ def test_the_gate_holds_back_a_poor_model(spark, small_dir, output):
     strict = release.ReleaseSettings(num_round=1, max_rmse=0.01)
     assert not release.train_gate_register(spark, small_dir, output, settings=strict).first().registered
     assert Registry(spark, f"{output}/registry").versions().isEmpty()
+
+
+def test_a_rare_flag_is_learned(spark):
+    train = spark.range(2_000).selectExpr("double(id) as noise", "double(id % 200 = 7) as flag", "1000 * flag as y")
+    scored = TreeTrainer(train, "y", ["noise", "flag"]).fit(TreeSettings(num_round=2)).predict(train, "predicted")
+    assert_same_rows(scored.select("flag", F.round("predicted")).distinct(), [(0.0, 0.0), (1.0, 1000.0)])
+
+
+def test_tasks_grow_with_the_rows_and_share_even_one_repeated_row(spark):
+    assert training_tasks(10**10) == 1_000 * training_tasks(10**7)
+    laid_out = in_fixed_layout(spark.range(90_001).selectExpr("if(id % 3 = 0, id, -1) as x"), 4)
+    sizes = [size for _, size in laid_out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_001 and max(sizes) < 35_000
+
+
+def test_every_trial_grows_its_own_trees(spark, small_dir, monkeypatch):
+    fits, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: fits.append(self.explainParams()) or fit(self, rows))
+    for name, values in {"num_round": Range(1, 2), "max_depth": Range(1, 2)}.items():
+        monkeypatch.setitem(prices.SEARCH_SPACE, name, values)
+    assert prices.house_price_tuning(spark, small_dir).count() == len(fits) == len(set(fits)) == 20
+
+
+@pytest.mark.parametrize(("name", "least"), [("max_depth", 10), ("num_round", 280)])
+def test_the_search_reaches_the_top_of_the_dear_ranges(spark, name, least):
+    assert best_of(search(spark, lambda settings: -settings[name], prices.SEARCH_SPACE, 20)).settings[name] >= least
+
+
+def test_every_location_counts_and_validation_labels_do_not(spark, deliver, tmp_path):
+    places = [place for place in range(7) for _ in range(40 - 4 * place)]
+    block = {"event_time": datetime(2023, 5, 1), "households": 1}
+    blocks = [
+        {"write_id": n, "block_id": n, "ocean_proximity": f"p{place}", "median_house_value": 1e5 * place, **block}
+        for n, place in enumerate(places)
+    ]
+    records, settings = read_table(spark, deliver(housing_blocks=blocks), "housing_blocks"), release.ReleaseSettings(3)
+
+    def predictions(rows, name):
+        rows.write.parquet(str(tmp_path / name / "housing_blocks.parquet"))
+        return release.train_gate_register(spark, str(tmp_path / name), settings=settings)
+
+    first = predictions(records, "first")
+    assert first.where("abs(predicted - actual) > 0.01").isEmpty()
+    held_out = F.col("block_id").isin([row.block_id for row in first.where("split = 'validation'").collect()])
+    changed = records.withColumn("median_house_value", F.when(held_out, 9e9).otherwise(F.col("median_house_value")))
+    assert_same_rows(*[result.select("block_id", "predicted") for result in (first, predictions(changed, "second"))])
+
+
+def test_keys_are_answered_from_the_online_table(spark, rough_dir, output):
+    answers = feature_store_scoring(spark, rough_dir, output, settings=FEW_TREES).toPandas()
+    history = frame(rough_dir, "housing_blocks").dropna(subset=["block_id", "event_time"])
+    newest = history.sort_values(["event_time", "write_id"]).groupby("block_id").write_id.last()
+    assert sorted(answers.row_id) == sorted(frame(rough_dir, "home_sales").row_id)
+    assert answers.write_id.fillna(-1).tolist() == answers.block_id.map(newest).fillna(-1).tolist()
+    assert (answers.found == answers.predicted_value.notna()).all()
+    valued = answers.dropna().drop_duplicates("block_id")
+    assert rmse(valued.median_house_value, valued.predicted_value) < 0.7 * valued.median_house_value.std()
+    assert spark.read.parquet(f"{output}/missing_keys").count() == answers[~answers.found].block_id.nunique()
+
+    untrained = feature_store_scoring(spark, rough_dir, feature_group=f"{output}/features", until=datetime(2000, 1, 1))
+    assert tuple(untrained.agg(F.count_if("found"), F.count("predicted_value")).first()) == (answers.found.sum(), 0)
