@@ -43,6 +43,9 @@ SCHEMAS = {
     "load_probes": """
         probe_id bigint, test_id bigint, instance_type string, hourly_cost double, started_at timestamp_ntz,
         sent_at timestamp_ntz, latency_ms double, status_code int""",
+    "endpoint_deployments": """
+        deployment_id bigint, endpoint_name string, variant_name string, deployed_at timestamp_ntz,
+        model_group string, model_version int""",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import named
 from modelyard.functions.temporal import moment
+from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordering import latest_per_key, row_number, scan
-from modelyard.session import concurrently
+from modelyard.operators.reshape import union_all
+from modelyard.session import concurrently, materialise
 from modelyard.sources.formats import as_schema, read_folder, write_folder
 from modelyard.sources.literals import empty_table
 from modelyard.stores.journal import Attempt, Journal
@@ -33,47 +35,63 @@ def status_log(changes: str = "status_changes") -> Column:
     return F.sort_array(F.filter(entries, lambda e: e["changed_at"].isNotNull() & e["approval_status"].isNotNull()))
 
 
+def own_id(*identity: str) -> Column:
+    """An id for a row that the library adds itself. It is negative, and so apart from the ids that are delivered."""
+    return -1 - F.shiftrightunsigned(F.xxhash64(*identity), 1)
+
+
 class Registry:
-    """Two tables that only grow. Each change has a name, and making it again under that name does nothing."""
+    """Two tables that only grow. Any of the jobs may use the same folder, one at a time and in any order."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = folder
         self._journal = Journal(spark, folder)
 
-    def start_from(self, packages: DataFrame) -> None:
-        """Take over the ``model_packages`` table, numbering each group's packages by time. This comes first."""
-
-        def take_over(attempt: Attempt) -> None:
-            if self._journal.finished():
-                raise ValueError(f"the registry in {self._journal.folder} has versions of its own already")
-            numbered = scan(packages, ["model_group"], ["created_at", "package_id"], model_version=row_number())
-            self._write(attempt, numbered, numbered.select(*VERSION, F.inline(status_log())))
+    def import_packages(self, packages: DataFrame) -> None:
+        """Take over what is new in the ``model_packages`` table: packages, and later entries of their status logs.
 
-        self._journal.run_once("import", take_over)
+        New packages become their group's next versions, in the order of their creation.
+        """
+        known = self.versions().select("package_id", *VERSION)
+        unseen = packages.join(known, "package_id", "left_anti")
+        placed = scan(unseen, ["model_group"], ["created_at", "package_id"], packages, place=row_number())
+        added = materialise(self._after_newest(placed, F.col("place")))
+
+        logs = packages.select("package_id", "status_changes").join(known, "package_id")
+        entries = union_all(logs, added).select(*VERSION, F.inline(status_log()))
+        last = self.delivered_statuses().select(*VERSION, F.struct("changed_at", "position").alias("last"))
+        later = entries.join(last, list(VERSION), "left").where("last is null or struct(changed_at, position) > last")
+        later = materialise(later)
+        if not (added.isEmpty() and later.isEmpty()):
+            self._journal.run("import", lambda attempt: self._write(attempt, added, later))
 
     def register(self, change: str, models: DataFrame) -> DataFrame:
         """Add one model per group as its next version, and return the versions that this change added.
 
         ``models`` has ``model_group``, ``artifact_uri`` and ``approval_status``, and may have ``job_id``,
-        ``metrics_json`` and ``reason``. A group that is new starts at version 1.
+        ``metrics_json`` and ``reason``. A group that is new starts at version 1. A change that has been made under
+        the same name is not made again.
         """
 
         def add(attempt: Attempt) -> None:
-            newest = self.versions().groupBy("model_group").agg(*named(newest="max(model_version)"))
             now = moment(datetime.now(UTC))
-            stamps = named(model_version="coalesce(newest, 0) + 1", created_at=now, changed_at=now)
-            numbered = models.join(newest, "model_group", "left").select("*", *stamps)
+            stamps = named(package_id=own_id(*VERSION), created_at=now, changed_at=now)
+            numbered = self._after_newest(models, F.lit(1)).select("*", *stamps)
             self._write(attempt, numbered, numbered)
 
         attempt = self._journal.run_once(change, add)
         statuses = read_folder(self.spark, attempt.path("statuses"), _STATUSES).select(*VERSION, "approval_status")
         return read_folder(self.spark, attempt.path("versions"), _VERSIONS).join(statuses, list(VERSION))
 
-    def set_status(self, change: str, decisions: DataFrame) -> None:
-        """Give each listed ``model_group`` and ``model_version`` a new ``approval_status`` with its ``reason``."""
-        stamped = decisions.withColumn("changed_at", moment(datetime.now(UTC)))
-        no_versions = empty_table(self.spark, _VERSIONS)
-        self._journal.run_once(change, lambda attempt: self._write(attempt, no_versions, stamped))
+    def set_status(self, change: str, decisions: DataFrame) -> int:
+        """Give each listed version its ``approval_status`` and ``reason``, and count those that did not have them."""
+        held = self.current().select(*VERSION, F.struct("approval_status", "reason").alias("held"))
+        differing = materialise(decisions.join(held, list(VERSION)).where("held != struct(approval_status, reason)"))
+        if count := differing.count():
+            stamped = differing.withColumn("changed_at", moment(datetime.now(UTC)))
+            self._journal.run(change, lambda attempt: self._write(attempt, empty_table(self.spark, _VERSIONS), stamped))
+        return count
 
     def versions(self) -> DataFrame:
         """Every version with its lineage and metrics."""
@@ -89,6 +107,15 @@ class Registry:
         statuses = latest.select(*VERSION, "approval_status", "reason")
         return self.versions().join(statuses, list(VERSION), "left").fillna({"approval_status": PENDING})
 
+    def delivered_statuses(self) -> DataFrame:
+        """For each imported version that has one, the last entry of the status log that came with it."""
+        return latest_per_key(self.audit_trail().where("position is not null"), VERSION, ["changed_at", "position"])
+
+    def _after_newest(self, models: DataFrame, place: Column) -> DataFrame:
+        newest = self.versions().groupBy("model_group").agg(*named(newest="max(model_version)"))
+        joined = lookup_join(models, newest, ["model_group"])
+        return joined.withColumn("model_version", F.coalesce("newest", F.lit(0)) + place)
+
     def _write(self, attempt: Attempt, versions: DataFrame, statuses: DataFrame) -> None:
         writes = [
             lambda: write_folder(versions.to(as_schema(_VERSIONS)), attempt.path("versions")),

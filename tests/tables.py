@@ -26,6 +26,7 @@ ROUGHNESS = {
     "training_logs": ("log_id", True, "job_id", "message"),
     "model_packages": ("package_id", False, "model_group", "job_id metrics_json status_changes"),
     "load_probes": ("probe_id", False, "test_id", "hourly_cost latency_ms status_code"),
+    "endpoint_deployments": ("deployment_id", False, "endpoint_name", "model_group model_version"),
     "conversations": ("conv_id, turn", True, "conv_id", "turn role text"),
     "documents": ("doc_id", False, "text", "lang"),
     "embeddings": ("vec_id", False, "label", "embedding"),

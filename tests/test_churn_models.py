@@ -10,12 +10,15 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from modelyard.models.network import Layers, NetworkSettings
+from modelyard.datasets.churn import CHURN_FEATURES, usable_subscribers
+from modelyard.models.network import Layers, NetworkSettings, train_network
 from modelyard.models.scorer import Scorer, run_scorer
 from modelyard.models.validation import out_of_fold_probability
 from modelyard.plans.registry.logs import METRIC_PATTERNS
 from modelyard.plans.training.churn import churn_cross_validation, churn_network_training, train_churn_model
+from modelyard.plans.training.mitigation import bias_mitigation_training
 from modelyard.plans.training.retraining import drift_triggered_retraining
 from modelyard.plans.training.scoring import churn_request_scoring
 from modelyard.stores.registry import Registry
@@ -133,15 +136,52 @@ def test_drift_leads_to_promotion_only_where_the_challenger_wins(spark, deliver,
     fixed = {"monthly_charges": 50.0, "total_charges": "100", "num_services": 3}
     subscribers = [{"age": age, "tenure": tenure, **fixed} for age in range(20, 60) for tenure in range(72)]
     packages = [{"package_id": 1, "model_group": "outdated", "created_at": start}]
+    packages += [{"package_id": 2, "model_group": "champions", "created_at": start}]
+    deployed = {"endpoint_name": "excellent", "deployed_at": start, "model_group": "champions", "model_version": 1}
     data_dir = deliver(
-        endpoint_requests=requests, request_outcomes=outcomes, subscribers=subscribers, model_packages=packages
+        endpoint_requests=[*requests, {"request_id": -1, "ts": start, "endpoint_name": "prices"}],
+        request_outcomes=[],
+        subscribers=subscribers,
+        model_packages=packages,
+        endpoint_deployments=[deployed],
     )
 
-    expected = [("steady", "keep", None), ("quiet", "wait", None)]
-    expected += [("outdated", "promote", 2), ("excellent", "roll_back", 1)]
-    for _ in range(2):
-        decided = drift_triggered_retraining(spark, data_dir, output, settings=NetworkSettings(epochs=2))
-        assert_same_rows(decided.select("endpoint_name", "decision", "model_version"), expected)
-    versions = Registry(spark, f"{output}/registry").current().select("model_group", "model_version", "approval_status")
-    statuses = [("outdated", 1, "PendingManualApproval"), ("outdated", 2, "Approved"), ("excellent", 1, "Rejected")]
-    assert_same_rows(versions, statuses)
+    def decided():
+        found = drift_triggered_retraining(spark, data_dir, output, settings=NetworkSettings(epochs=3))
+        return found.select("endpoint_name", "decision", "model_version", "serving_version")
+
+    untested = [("steady", "keep", None, None), ("quiet", "wait", None, None), ("prices", "no_data", None, None)]
+    assert_same_rows(decided(), [*untested, ("outdated", "wait", None, None), ("excellent", "wait", None, 1)])
+    misdated = {**requests[0], "request_id": -2, "ts": datetime(2030, 1, 1)}
+    for arrivals in ({"request_outcomes": outcomes}, {"endpoint_requests": [misdated]}):
+        deliver(**arrivals)
+        assert_same_rows(decided(), [*untested, ("outdated", "promote", 2, 2), ("excellent", "roll_back", 2, 1)])
+    added = Registry(spark, f"{output}/registry").current().where("model_version > 1")
+    statuses = [("outdated", 2, "Approved"), ("champions", 2, "Rejected")]
+    assert_same_rows(added.select("model_group", "model_version", "approval_status"), statuses)
+
+
+def test_the_network_is_the_same_for_any_cores_partitions_and_row_order(spark, medium_dir, monkeypatch):
+    def weights(rows, cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return train_network(rows, "label", CHURN_FEATURES, NetworkSettings(epochs=2))[0].layers.weights
+
+    rows = usable_subscribers(spark, medium_dir)
+    assert np.allclose(weights(rows, 2), weights(rows.repartition(8, "tenure"), 8), atol=1e-9)
+
+
+def test_reweighing_closes_the_gap_between_the_groups(spark, medium_dir, output):
+    result = bias_mitigation_training(spark, medium_dir, output).toPandas()
+    train, validation = result[result.split == "train"], result[result.split == "validation"]
+    assert len(train) == len(result) * 4 // 5 and validation.weight.isna().all()
+    for _, group in train.groupby("is_female"):
+        assert np.average(group.label, weights=group.weight) == pytest.approx(train.label.mean())
+        assert group.weight.mean() == pytest.approx(1)
+
+    gaps = train.groupby("is_female")[["label", "plain_probability", "fair_probability"]].mean().diff().abs().max()
+    assert gaps.label > 0.05 and gaps.fair_probability < 0.75 * gaps.plain_probability
+    report = {(entry["model"], entry["split"]): entry for entry in document(f"{output}/report.json")["models"]}
+    assert report["fair", "train"]["gap"] == pytest.approx(gaps.fair_probability)
+    for model in ("plain", "fair"):
+        measured = auc(validation.label, validation[f"{model}_probability"])
+        assert measured >= 0.72 and report[model, "validation"]["auc"] == pytest.approx(measured)
