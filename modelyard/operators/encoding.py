@@ -1,51 +1,97 @@
 """Turning text into numbers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import named
+from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordering import group_size, row_number, scan
-from modelyard.operators.reshape import melt
-from modelyard.session import materialise
+from modelyard.operators.reshape import melt, numeric_columns, stack_rows, text_columns, union_all
+from modelyard.operators.scaling import Scaler
+from modelyard.session import concurrently, materialise
+from modelyard.sources.formats import read_folder, through_parquet, write_folder
+from modelyard.sources.literals import small_table
 
-# Each category becomes a column, so a table with more than this needs ``label_mapping`` instead.
-MAX_CATEGORIES = 5_000
+# Features sort by the place of their column, and then by their category.
+FEATURE_ORDER = ("column_no", "category")
 
+_CATEGORIES = "column_name string, category string, count bigint"
+_FEATURES = "column_no int, category string, column_name string, feature string, mean double, deviation double"
 
-def find_categories(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """The sorted non-null values of each text column."""
-    found = melt(df, columns).where("value is not null").distinct().limit(limit + 1).collect()
-    categories = {name: sorted(value for feature, value in found if feature == name) for name in columns}
-    if len(found) > limit:
-        widest = max(columns, key=lambda name: len(categories[name]))
-        raise ValueError(f"more than {limit} categories to encode; is {widest} an identifier?")
-    return categories
 
+class Encoding:
+    """How columns become standardised numeric features, stored as tables so that categories can be many.
 
-def frequent_values(df: DataFrame, column: str, count: int) -> list[str]:
-    """A column's ``count`` most frequent non-null values, most frequent first; ties go to the smallest."""
-    counts = df.dropna(subset=[column]).groupBy(column).count()
-    return [value for value, _ in counts.orderBy(F.desc("count"), column).take(count)]
+    A number is one feature, and so is text that is only ever Yes or No, as 1 or 0. Other text gets one 0/1 feature,
+    ``<column>_<value>``, per category but the first, which the others imply.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
-def encode_features(columns: Sequence[str], categories: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """The numeric features that stand for the columns, by name.
+    def learn(self, df: DataFrame) -> None:
+        """Store the categories of all columns, and each feature's mean and population deviation, if there are rows."""
+        numbers, texts = numeric_columns(df), melt(df, text_columns(df), name="column_name").dropna()
+        counts = texts.groupBy("column_name", F.col("value").alias("category")).count()
+        passes = [
+            lambda: Scaler.fit_and_count(df, numbers),
+            lambda: through_parquet(counts, f"{self.folder}/categories"),
+        ]
+        (scaler, rows), categories = concurrently(self.spark, passes)
 
-    Numbers stay as they are, and text that is only ever Yes or No becomes 1 or 0. Other text gets one 0/1
-    feature, ``<column>_<value>``, per category but the first, which the others imply. Feature names may differ in
-    case alone, so they are not fit to be column names.
-    """
-    features = {}
-    for name in columns:
-        column, values = F.col(name), categories.get(name)
-        if values is None:
-            features[name] = column
-        elif values and set(values) <= {"Yes", "No"}:
-            features[name] = column == "Yes"
-        else:
-            features |= {f"{name}_{value}": column.eqNullSafe(value) for value in values[1:]}
-    return {name: feature.cast("double") for name, feature in features.items()}
+        # One row per column.
+        columns = categories.groupBy("column_name").agg(
+            *named(first="min(category)", is_flag="every(category in ('Yes', 'No'))"),
+            *named(yes="sum(if(category = 'Yes', count, 0))"),
+        )
+        flags = columns.where("is_flag").select("*", *named(category="'Yes'", feature="column_name", count="yes"))
+        dummies = categories.join(F.broadcast(columns), "column_name").where("not is_flag and category != first")
+        indicators = union_all(flags, dummies.withColumn("feature", F.concat_ws("_", "column_name", "category")))
+        # The moments of a 0/1 feature follow from how often it is 1.
+        share = F.try_divide("count", F.lit(rows))
+        indicators = indicators.withColumns({"mean": share, "deviation": F.sqrt(share * (1 - share))})
+
+        spreads = [(None, None, name, name, each.mean, each.deviation) for name, each in scaler.spreads.items()]
+        measured = small_table(self.spark, spreads if rows else [], _FEATURES)
+        column_no = F.array_position(F.lit(df.columns), F.col("column_name")).cast("int")
+        features = union_all(measured, indicators).withColumn("column_no", column_no).select(*measured.columns)
+        write_folder(features, f"{self.folder}/features")
+
+    def features(self) -> DataFrame:
+        """Every ``feature`` with its column, category, mean and deviation; ``FEATURE_ORDER`` sorts them."""
+        return read_folder(self.spark, f"{self.folder}/features", _FEATURES)
+
+    def apply(self, df: DataFrame, keep: Sequence[str], new_rows: bool = True) -> DataFrame:
+        """One row per input row and feature, with the ``keep`` columns, ``scaled_value`` and ``FEATURE_ORDER``.
+
+        Null text gives 0 in all its column's features, and so does a category that was not learned, which is also
+        marked ``unseen``. The rows that were learned from are no ``new_rows`` and need not be searched for those.
+        """
+        texts, no_number, no_text = text_columns(df), F.lit(None).cast("double"), F.lit(None).cast("string")
+        cells = [
+            (F.lit(name), *((no_number, F.col(name)) if name in texts else (F.col(name).cast("double"), no_text)))
+            for name in df.drop(*keep).columns
+        ]
+        values = df.select(*keep, stack_rows(cells, "column_name", "number", "text")).withColumn("count", F.lit(1))
+        if new_rows:
+            seen = read_folder(self.spark, f"{self.folder}/categories", _CATEGORIES)
+            seen = seen.withColumnRenamed("category", "text")
+            values = lookup_join(values.drop("count"), seen, ["column_name", "text"])
+        value = "if(category is null, number, double(count is not null and text <=> category))"
+        return lookup_join(values, self.features(), ["column_name"], "inner").select(
+            *[*keep, *FEATURE_ORDER, "feature"],
+            *named(scaled_value=f"({value} - mean) / if(deviation = 0, 1, deviation)"),
+            *named(unseen="text is not null and count is null"),
+        )
+
+
+def as_csv_lines(encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Gather what ``Encoding.apply`` gave for each input row into one ``line`` of comma-separated values."""
+    in_order = F.sort_array(F.collect_list(F.struct(*FEATURE_ORDER, "scaled_value")))["scaled_value"]
+    return encoded.groupBy(*keep).agg(F.array_join(in_order.cast("array<string>"), ",", "").alias("line"))
 
 
 def label_mapping(df: DataFrame, column: str) -> DataFrame:

@@ -1,29 +1,29 @@
 """From subscriber extracts to the numeric channels that a churn model trains on."""
 
 import logging
-from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.datasets.churn import with_label, with_numeric_total
+from modelyard.functions import statistics
 from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED
 from modelyard.functions.numeric import flag, log1p_or_zero, ratio_or_zero, right_closed_bins
 from modelyard.operators import imputation
 from modelyard.operators.cleaning import drop_repeats
-from modelyard.operators.encoding import encode_features, find_categories
+from modelyard.operators.encoding import Encoding, as_csv_lines
 from modelyard.operators.profiling import null_counts
-from modelyard.operators.reshape import melt, numeric_columns, text_columns
-from modelyard.operators.scaling import Scaler
+from modelyard.operators.reshape import numeric_columns, text_columns
 from modelyard.operators.splitting import SPLIT_SHARES, split_audit, stratified_split
 from modelyard.session import concurrently, materialise, work_folder
 from modelyard.sources import files
-from modelyard.sources.channels import write_channels
-from modelyard.sources.formats import read_csv, through_csv
+from modelyard.sources.formats import read_csv, through_csv, write_folder
 from modelyard.sources.tables import SCHEMAS, read_table
 
-__all__ = ["prepare_churn_files", "churn_preparation"]
+__all__ = ["prepare_churn_files", "churn_preparation", "prepare_new_churn_files", "churn_preparation_apply"]
 
 log = logging.getLogger(__name__)
 
@@ -32,30 +32,26 @@ TENURE_EDGES = (0, 12, 24, 48, 72)
 TENURE_GROUPS = ("0-12m", "13-24m", "25-48m", "49-72m", "72m+")
 NEW_CUSTOMER_MONTHS = 6
 
+# Extracts from this day on are new to the preparation that ``churn_preparation_apply`` learns.
+FIRST_NEW_EXTRACT = date(2024, 1, 1)
+
 SCALING_TOLERANCE = 1e-6
 _NOT_FEATURES = ("row_id", "customer_id", "label")
 
 
-@dataclass(frozen=True)
-class Prepared:
-    """``rows`` has ``row_id``, ``label`` and ``split``; ``columns`` says which of its columns holds each feature."""
-
-    rows: DataFrame
-    columns: dict[str, str]
-    report: dict
-
-
 def clean_extracts(extracts: DataFrame) -> tuple[DataFrame, dict]:
     """The labelled rows, with gaps filled by mean or mode and without repeats, and an account of both."""
     spark = extracts.sparkSession
     labelled = materialise(with_numeric_total(with_label(extracts)).drop("extract_date", "churn"))
     features = labelled.drop(*_NOT_FEATURES)
+    gaps = F.struct(*[F.count_if(F.isnull(name)).alias(name) for name in features.columns])
+    averages = F.struct(*[statistics.mean(name).alias(name) for name in numeric_columns(features)])
     passes = [
-        lambda: null_counts(features),
-        lambda: imputation.means(features, numeric_columns(features)),
+        features.agg(F.count("*"), gaps, averages).first,
         lambda: imputation.modes(features, text_columns(features)),
     ]
-    (rows_before, nulls_before), means, modes = concurrently(spark, passes)
+    (rows_before, nulls_before, means), modes = concurrently(spark, passes)
+    nulls_before, means = nulls_before.asDict(), means.asDict()
     cleaned = materialise(drop_repeats(imputation.fill(labelled, means | modes), "row_id"))
     rows_after, nulls_after = null_counts(cleaned.drop(*_NOT_FEATURES))
     account = {"fill_values": means | modes, "nulls_before": nulls_before, "nulls_after": nulls_after}
@@ -73,44 +69,57 @@ def with_derived_features(subscribers: DataFrame) -> DataFrame:
     return subscribers.select("*", *derived)
 
 
-def prepare_extracts(extracts: DataFrame, folder: str, seed: int = DEFAULT_SEED) -> Prepared:
-    """Clean, derive, encode, scale and split, and write the channels, ``scaler.json`` and ``report.json``.
+def learn_preparation(extracts: DataFrame, folder: str) -> tuple[DataFrame, dict]:
+    """Save the fill values, categories, features and scaling of some extracts; returns their rows and an account."""
+    spark = extracts.sparkSession
+    cleaned, account = clean_extracts(extracts)
+    derived = with_derived_features(cleaned).drop("customer_id")
+    Encoding(spark, folder).learn(derived.drop(*_NOT_FEATURES))
+    files.write_json(spark, f"{folder}/fill_values.json", account["fill_values"])
+    return derived, account
+
 
-    Scaling is learned from all rows, so the channels share one scale.
+def prepare_extracts(extracts: DataFrame, folder: str, seed: int = DEFAULT_SEED) -> tuple[DataFrame, dict]:
+    """Clean, derive, encode, scale and split, and write the ``channels``, the ``preparation`` and ``report.json``.
+
+    Scaling is learned from all rows, so the channels share one scale. Returns every row's features, and the report.
     """
-    spark = extracts.sparkSession
-    cleaned, report = clean_extracts(extracts)
-    derived = with_derived_features(cleaned)
-    inputs = derived.drop(*_NOT_FEATURES)
-    features = encode_features(inputs.columns, find_categories(inputs, text_columns(inputs)))
-    columns = {name: f"feature_{index}" for index, name in enumerate(features)}
-
-    split = stratified_split(derived, "row_id", "label", seed=seed)
-    values = [features[name].alias(column) for name, column in columns.items()]
-    encoded = materialise(split.select("row_id", "label", "split", *values).hint("rebalance"))
-    scaler = Scaler.fit(encoded, list(columns.values()))
-    scaled = encoded.withColumns({column: scaler.standardised(column) for column in columns.values()})
-
-    steps = [
-        lambda: _check_scaling(scaled, columns),
-        lambda: split_audit(scaled, "split", "label"),
-        lambda: write_channels(scaled, f"{folder}/channels", SPLIT_SHARES, ["label", *columns.values()]),
-    ]
-    report["features"], report["splits"], _ = concurrently(spark, steps)
-    scaler.save(spark, f"{folder}/scaler.json")
+    spark, keep = extracts.sparkSession, ["row_id", "label", "split"]
+    derived, report = learn_preparation(extracts, f"{folder}/preparation")
+    rows = materialise(stratified_split(derived, "row_id", "label", seed=seed))
+    # Dealt by id while they are still wide, the rows need no shuffle to gather their many features again.
+    values = Encoding(spark, f"{folder}/preparation").apply(rows.repartition("row_id"), keep, new_rows=False)
+    lines = as_csv_lines(values, keep)
+
+    def write_channel(split: str) -> None:
+        labelled = lines.where(F.col("split") == split).select(F.concat_ws(",", "label", "line"))
+        write_folder(labelled, f"{folder}/channels/{split}", "text")
+
+    checks = [lambda: _check_scaling(values), lambda: split_audit(rows, "split", "label")]
+    writes = [partial(write_channel, split) for split in SPLIT_SHARES]
+    *_, report["scaling"], report["splits"] = concurrently(spark, [*writes, *checks], limit=5)
     files.write_report(spark, f"{folder}/report.json", **report)
-    return Prepared(scaled, columns, report)
+    return values, report
 
 
-def _check_scaling(scaled: DataFrame, columns: dict[str, str]) -> dict[str, dict]:
-    """Each feature's mean and deviation, in channel order. Warns unless they are 0 and 1, or 0 for a constant."""
-    spreads = Scaler.fit(scaled, list(columns.values())).spreads
-    found = {name: {"mean": spreads[key].mean, "deviation": spreads[key].deviation} for name, key in columns.items()}
-    for name, moments in found.items():
-        mean, deviation = moments["mean"] or 0, moments["deviation"] or 1
-        if max(abs(mean), abs(deviation - 1)) > SCALING_TOLERANCE:
-            log.warning("%s is not standardised: %s", name, moments)
-    return found
+def prepare_new_extracts(extracts: DataFrame, preparation_folder: str, output_folder: str) -> DataFrame:
+    """Give rows the features of a saved preparation, and write them as headerless CSV in the training order."""
+    spark = extracts.sparkSession
+    inputs = with_numeric_total(extracts).drop("extract_date", "churn", "customer_id")
+    filled = imputation.fill(inputs, files.read_json(spark, f"{preparation_folder}/fill_values.json"))
+    values = Encoding(spark, preparation_folder).apply(with_derived_features(filled).repartition("row_id"), ["row_id"])
+    write_folder(as_csv_lines(values, ["row_id"]).select("line"), output_folder, "text")
+    return values.select("row_id", "feature", "scaled_value", "unseen")
+
+
+def _check_scaling(values: DataFrame) -> dict:
+    """How far any feature's mean is from 0, and its deviation from 1 unless it is constant. Warns if it is far."""
+    moments = named(mean="avg(scaled_value)", deviation=statistics.deviation("scaled_value"))
+    errors = named(mean_error="max(abs(mean))", deviation_error="max(abs(nullif(deviation, 0) - 1))")
+    found = values.groupBy("feature").agg(*moments).agg(*named(features="count(*)"), *errors).first()
+    if max(found.mean_error or 0, found.deviation_error or 0) > SCALING_TOLERANCE:
+        log.warning("some features are not standardised: %s", found)
+    return found.asDict()
 
 
 def prepare_churn_files(
@@ -118,7 +127,7 @@ def prepare_churn_files(
 ) -> dict:
     """Prepare the extracts in a folder of header CSV files, and return the report."""
     extracts = read_csv(spark, input_folder, SCHEMAS["subscribers"], multiline=multiline)
-    return prepare_extracts(extracts, output_folder, seed).report
+    return prepare_extracts(extracts, output_folder, seed)[1]
 
 
 def churn_preparation(
@@ -130,6 +139,27 @@ def churn_preparation(
     numbers of similar size. The 70/15/15 split is made within each label, so all channels have the same churn rate.
     """
     folder = work_folder(spark, "churn-preparation", output)
-    prepared = prepare_extracts(through_csv(read_table(spark, data_dir, "subscribers"), f"{folder}/raw"), folder, seed)
-    values = melt(prepared.rows, prepared.columns, ["row_id", "label", "split"])
-    return values.selectExpr("row_id", "feature", "label", "value as scaled_value", "split")
+    values, _ = prepare_extracts(through_csv(read_table(spark, data_dir, "subscribers"), f"{folder}/raw"), folder, seed)
+    return values.select("row_id", "feature", "label", "scaled_value", "split")
+
+
+def prepare_new_churn_files(
+    spark: SparkSession, preparation_folder: str, input_folder: str, output_folder: str, multiline: bool = False
+) -> DataFrame:
+    """Turn new header CSV extracts into the features that a model was trained on, from its saved preparation alone."""
+    extracts = read_csv(spark, input_folder, SCHEMAS["subscribers"], multiline=multiline)
+    return prepare_new_extracts(extracts, preparation_folder, output_folder)
+
+
+def churn_preparation_apply(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_new_extract: date = FIRST_NEW_EXTRACT
+) -> DataFrame:
+    """Learn the preparation on the earlier extracts, and apply it to every row of the later ones.
+
+    New rows change nothing that was learned. A category that training never had gives 0 in all of its column's
+    features, and these are marked ``unseen``.
+    """
+    folder, subscribers = work_folder(spark, "churn-preparation", output), read_table(spark, data_dir, "subscribers")
+    is_new = F.col("extract_date") >= first_new_extract
+    learn_preparation(subscribers.where(~is_new), f"{folder}/preparation")
+    return prepare_new_extracts(subscribers.where(is_new), f"{folder}/preparation", f"{folder}/new_rows")

@@ -1,11 +1,14 @@
 """Preparing, splitting and sampling rows. Random choices are checked by the properties that they promise."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from modelyard.operators.encoding import FEATURE_ORDER
 from modelyard.operators.splitting import ordered_split
-from modelyard.plans.features.preparation import churn_preparation
+from modelyard.plans.features.preparation import churn_preparation, churn_preparation_apply, prepare_new_churn_files
 from modelyard.plans.features.sampling import class_rebalancing, class_weights, stratified_kfold
 from modelyard.plans.monitoring.baselines import capture_sampling
 from modelyard.plans.operations.dashboards import approx_latency_profile
@@ -48,9 +51,35 @@ def test_preparation_equals_pandas_and_splits_within_each_label(spark, medium_di
 
     report, test_rows = document(f"{output}/report.json"), rows[rows.split == "test"]
     channel = np.array([line.split(",") for line in lines_below(f"{output}/channels/test")], dtype=float)
-    in_channel_order = wide.loc[test_rows.row_id, list(report["features"])]
+    features = pd.read_parquet(f"{output}/preparation/features").sort_values(list(FEATURE_ORDER))
+    in_channel_order = wide.loc[test_rows.row_id, features.feature]
     assert np.allclose(channel.sum(axis=0), [test_rows.label.sum(), *in_channel_order.sum()])
     assert report["repeats_removed"] > 0 and not any(report["nulls_after"].values())
+    standardised = {"features": len(features), "mean_error": 0, "deviation_error": 0}
+    assert report["scaling"] == pytest.approx(standardised, abs=1e-9)
+
+    again = prepare_new_churn_files(spark, f"{output}/preparation", f"{output}/raw", f"{output}/again", multiline=True)
+    again = again.toPandas().pivot(index="row_id", columns="feature", values="scaled_value")
+    pd.testing.assert_frame_equal(again.loc[wide.index], wide)
+
+
+def test_new_rows_get_the_learned_features_of_six_thousand_categories(spark, deliver, output):
+    old = {"extract_date": date(2023, 1, 1), "churn": "No", "partner": "No", "tenure": 5}
+    subscribers = [{"row_id": n, "contract": f"c{n:04d}", "age": 20 + n % 2 * 20, **old} for n in range(6_000)]
+    new = [{"row_id": -1, "contract": "c5999", "age": 60}, {"row_id": -2, "contract": "other", "partner": "Yes"}]
+    subscribers += [{**row, "extract_date": date(2024, 1, 1)} for row in new]
+    values = churn_preparation_apply(spark, deliver(subscribers=subscribers), output).toPandas()
+    known, strange = (values[values.row_id == row_id].set_index("feature") for row_id in (-1, -2))
+
+    above_average = known.scaled_value[known.scaled_value > 0]
+    assert above_average.to_dict() == pytest.approx({"age": 3, "contract_c5999": 5999**0.5})
+    assert not known.unseen.any() and strange.unseen.sum() == 6_000 and strange.scaled_value.max() == 0
+    assert [line.count(",") + 1 for line in lines_below(f"{output}/new_rows")] == [len(known)] * 2
+
+
+def test_nothing_is_prepared_without_labelled_rows_to_learn_from(spark, deliver):
+    subscribers = [{"row_id": year, "extract_date": date(year, 1, 1), "age": 30} for year in (2023, 2024)]
+    assert churn_preparation_apply(spark, deliver(subscribers=subscribers)).isEmpty()
 
 
 def test_folds_are_even_and_depend_on_the_seed_alone(spark, medium_dir, deliver):
