@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.datasets.traffic import is_correct, served_predictions
+from modelyard.functions.columns import named
 from modelyard.functions.temporal import HOUR, period_start
+from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordering import latest_per_key
+from modelyard.operators.reshape import union_all
 from modelyard.plans.monitoring.baselines import is_captured
-from modelyard.session import work_folder
-from modelyard.sources.formats import read_folder
+from modelyard.session import materialise, work_folder
+from modelyard.sources.formats import append_folder, read_folder
 from modelyard.stores.keyed import KeyedTable
-from modelyard.streaming.running import EVENT_TIME, StreamOptions, thin_copies
+from modelyard.streaming.running import StreamOptions
 
 __all__ = ["capture_stream_sink", "stream_outcome_join"]
 
-MAX_REPORT_DELAY = timedelta(hours=24)
+DAY = timedelta(days=1)
 
 
 def capture_stream_sink(
@@ -51,32 +54,41 @@ def stream_outcome_join(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    max_delay: timedelta = MAX_REPORT_DELAY,
+    max_delay: timedelta = DAY,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Label each streamed prediction with the first outcome reported within a day of it.
 
     The result shows the models' live accuracy. A prediction is stored at once, without waiting for its outcome.
     Each match is offered to the table as it is found, and the earliest stays.
+
+    A stream-to-stream join would hold all reports about one request under one state key, in one task. Both sides are
+    stored by day instead, and each batch joins the requests that it touched by a join that spreads hot keys. There
+    is no state to bound, so every row counts however late it is.
     """
     folder = work_folder(spark, "labelled-predictions", output)
     requests = options.read(spark, data_dir, "endpoint_requests")
     predictions = served_predictions(requests, "request_id", "endpoint_name", "ts")
-    valid = options.read(spark, data_dir, "request_outcomes").where("churned in (0, 1)")
-    reports = thin_copies(valid, valid.columns).withColumnRenamed("request_id", "about")
-    outcomes = options.timed(reports, "reported_at", "_report_time")
-
-    delay = F.col("reported_at") - F.col("ts")
-    is_match = (F.col("about") == F.col("request_id")) & delay.between(F.lit(timedelta(0)), F.lit(max_delay))
-    # Tells Spark when it may forget a row. A zoned day can be an hour short, so this bound is the looser one.
-    in_reach = F.col("_report_time").between(F.col(EVENT_TIME), F.col(EVENT_TIME) + F.lit(max_delay + HOUR))
-    matches = options.once_each(predictions, "request_id").join(outcomes, is_match & in_reach)
-    offers = matches.select(*predictions.columns, "reported_at", "churned", is_correct().alias("is_correct"))
-    offers = offers.unionByName(predictions, allowMissingColumns=True)
+    outcomes = options.read(spark, data_dir, "request_outcomes").where("churned in (0, 1)")
+    both = union_all(predictions, outcomes)
+    arrivals = both.select("*", *named(is_outcome="ts is null", day="date(coalesce(ts, reported_at))"))
 
     # The shortest delay wins and then a 1; no match at all sorts lowest.
-    merit = [F.col("ts") - F.col("reported_at"), "churned"]
-    table = KeyedTable(spark, f"{folder}/predictions", offers.schema, ["request_id"], merit)
-    writer = offers.writeStream.foreachBatch(lambda batch, _: table.upsert(latest_per_key(batch, table.keys, merit)))
-    options.run(spark, folder, {"predictions": writer})
+    delay, labelled = F.col("reported_at") - F.col("ts"), both.withColumn("is_correct", is_correct())
+    table = KeyedTable(spark, f"{folder}/predictions", labelled.schema, ["request_id"], [-delay, "churned"])
+    reach = [timedelta(days=days) for days in range(-math.ceil(max_delay / DAY), math.ceil(max_delay / DAY) + 1)]
+
+    def match(batch: DataFrame, number: int) -> None:
+        rows = materialise(batch.distinct())
+        append_folder(rows, f"{folder}/arrivals", partition_by=["day"])
+        if number > 0:
+            days = {day + offset for (day,) in rows.select("day").distinct().collect() for offset in reach}
+            stored = read_folder(spark, f"{folder}/arrivals", arrivals.schema).where(F.col("day").isin(days))
+            rows = materialise(lookup_join(stored, rows.select("request_id").distinct(), ["request_id"], "inner"))
+        asked = rows.where("not is_outcome").select(*predictions.columns).distinct()
+        paired = lookup_join(rows.where("is_outcome").select(*outcomes.columns), asked, ["request_id"], "inner")
+        offers = union_all(asked, paired.where(delay.between(F.lit(timedelta(0)), F.lit(max_delay))))
+        table.upsert(latest_per_key(offers, table.keys, table.order).withColumn("is_correct", is_correct()))
+
+    options.run(spark, folder, {"predictions": arrivals.writeStream.foreachBatch(match)})
     return table.read()

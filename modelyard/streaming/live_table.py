@@ -1,6 +1,6 @@
 """A stored table that a stream revises batch by batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,11 @@ class LiveTable:
         """Insert rows, or replace those with their keys."""
         self._table.upsert(_stamped(rows, batch))
 
-    def replace(self, rows: DataFrame, scope: Column, batch: int) -> None:
-        """Within ``scope``, a condition on the keys, make the table equal to ``rows`` by writing what differs."""
+    def replace(self, rows: DataFrame, scope: Callable[[DataFrame], DataFrame], batch: int) -> None:
+        """Within ``scope``, a filter on the keys, make the table equal to ``rows`` by writing what differs."""
 
         def whole(side: DataFrame, name: str) -> DataFrame:
-            return side.where(scope).select(*self.keys, F.struct(*self.columns).alias(name))
+            return scope(side).select(*self.keys, F.struct(*self.columns).alias(name))
 
         both = whole(rows, "new").join(whole(self.read(), "old"), self.keys, "full").where("not new <=> old")
         changes = both.selectExpr("coalesce(new, old) as row", "new is null as is_gone").select("row.*", "is_gone")

@@ -9,7 +9,7 @@ from modelyard.datasets.churn import CHURN_FEATURES
 from modelyard.datasets.traffic import IDLE_GAP, IS_CLIENT_ERROR, IS_SERVER_ERROR, VARIANT, readable_requests
 from modelyard.functions.columns import named
 from modelyard.functions.statistics import SIGNIFICANT_Z
-from modelyard.functions.temporal import FIVE_MINUTES, HOUR, MINUTE, seconds_between
+from modelyard.functions.temporal import FIVE_MINUTES, HOUR, MINUTE, period_start, seconds_between
 from modelyard.operators.reshape import melt
 from modelyard.operators.sessions import fragment_measures, join_fragments
 from modelyard.plans.monitoring.baselines import MAX_MISSING_PCT, request_constraints
@@ -31,10 +31,9 @@ MAX_LOG_DELAY = timedelta(seconds=600)
 RANK_ACCURACY = 1_000
 
 
-def _requests(spark: SparkSession, data_dir: str, options: StreamOptions, *columns: str) -> DataFrame:
+def _requests(logged: DataFrame, options: StreamOptions, *columns: str, clock: str = "ts") -> DataFrame:
     """The timed stream of distinct requests, with their endpoint and these columns."""
-    requests = options.read(spark, data_dir, "endpoint_requests")
-    return options.once_each(requests.select("request_id", "ts", "endpoint_name", *columns), "request_id")
+    return options.once_each(logged.select("request_id", "ts", "endpoint_name", *columns), "request_id", clock)
 
 
 def stream_endpoint_metrics(
@@ -45,7 +44,7 @@ def stream_endpoint_metrics(
     This feeds the live dashboard. Everything is exact except ``latency_p99``, which comes from a sketch so that a
     busy minute's state stays small.
     """
-    folder = work_folder(spark, "live-metrics", output)
+    folder, logged = work_folder(spark, "live-metrics", output), options.read(spark, data_dir, "endpoint_requests")
     measures = named(
         invocations="count(*)",
         errors_4xx=f"count_if({IS_CLIENT_ERROR})",
@@ -54,10 +53,10 @@ def stream_endpoint_metrics(
         latency_max="max(latency_ms)",
         latency_p99=F.percentile_approx("latency_ms", 0.99, RANK_ACCURACY),
     )
-    requests = _requests(spark, data_dir, options, "variant_name", "status_code", "latency_ms")
+    requests = _requests(logged, options, "variant_name", "status_code", "latency_ms")
     minutes = aggregate_periods(requests, VARIANT, MINUTE, *measures).withColumnRenamed("period_start", "minute_start")
     table = LiveTable(f"{folder}/metrics", minutes, [*VARIANT, "minute_start"])
-    options.run(spark, folder, {"metrics": table.follow(minutes)})
+    options.run(spark, folder, {"metrics": table.follow(minutes)}, logged)
     return table.read()
 
 
@@ -70,7 +69,8 @@ def stream_sliding_error_rate(
     more than 5% of its requests failed.
     """
     folder, length = work_folder(spark, "live-error-rates", output), 2 * FIVE_MINUTES
-    requests = _requests(spark, data_dir, options, "status_code")
+    logged = options.read(spark, data_dir, "endpoint_requests")
+    requests = _requests(logged, options, "status_code")
     counts = named(requests="count(*)", errors=f"count_if({IS_SERVER_ERROR})")
     windows = aggregate_periods(requests, ["endpoint_name"], length, *counts, every=FIVE_MINUTES).select(
         "endpoint_name",
@@ -80,7 +80,7 @@ def stream_sliding_error_rate(
         *named(error_rate="errors / requests", breaching=f"100 * errors > {MAX_ERROR_PCT} * requests"),
     )
     table = LiveTable(f"{folder}/error_rates", windows, ["endpoint_name", "window_start"])
-    options.run(spark, folder, {"error_rates": table.follow(windows)})
+    options.run(spark, folder, {"error_rates": table.follow(windows)}, logged)
     return table.read()
 
 
@@ -101,7 +101,7 @@ def stream_idle_sessions(
     measures = fragment_measures("ts", "request_id", "latency_ms")
     fragments = aggregate_periods(options.once_each(serverless, "request_id"), ["endpoint_name"], idle_gap, *measures)
     table = LiveTable(f"{folder}/fragments", fragments, ["endpoint_name", "period_start"])
-    options.run(spark, folder, {"fragments": table.follow(fragments)})
+    options.run(spark, folder, {"fragments": table.follow(fragments)}, logged)
 
     latencies = named(cold_latency_ms="cold_latency", warm_avg_ms="try_divide(warm_latency_sum, warm_measured)")
     spells = join_fragments(table.read(), ["endpoint_name"], idle_gap)
@@ -118,26 +118,36 @@ def stream_late_requests(
     """Set the requests that were logged too late aside in ``late``, and count both kinds per endpoint and hour.
 
     Their share shows how far live metrics can be trusted. Lateness goes by ``logged_at`` minus ``ts`` rather than
-    by arrival, so a replay classifies every request as before.
+    by arrival, so a replay classifies every request as before. A horizon applies to ``logged_at`` here, so it bounds
+    the state without hiding the very requests that are to be counted.
     """
     folder, delay = work_folder(spark, "late-requests", output), seconds_between("ts", "logged_at")
     is_late = delay > max_delay.total_seconds()
+    on_time_ms = F.when(~is_late, F.col("latency_ms"))
     measures = named(
         on_time=F.count_if(~is_late),
         late=F.count_if(is_late),
-        late_share=F.count_if(is_late) / F.count("*"),
-        max_delay_seconds=F.max(delay),
-        on_time_avg_ms=F.avg(F.when(~is_late, F.col("latency_ms"))),
+        max_delay=F.max(delay),
+        total_ms=F.sum(on_time_ms),
+        measured=F.count(on_time_ms),
     )
-    requests = _requests(spark, data_dir, options, "logged_at", "latency_ms")
-    hours = aggregate_periods(requests, ["endpoint_name"], HOUR, *measures)
-    hours = hours.withColumnRenamed("period_start", "hour_start")
-    table = LiveTable(f"{folder}/counts", hours, ["endpoint_name", "hour_start"])
+    logged, hour = options.read(spark, data_dir, "endpoint_requests"), ["endpoint_name", "hour_start"]
+    requests = _requests(logged, options, "logged_at", "latency_ms", clock="logged_at")
+    # An hour of calls has one part for each hour in which some of them were logged.
+    parts = aggregate_periods(requests.withColumn("hour_start", period_start("ts", HOUR)), hour, HOUR, *measures)
+    table = LiveTable(f"{folder}/counts", parts, [*hour, "period_start"])
 
-    late = options.once_each(options.read(spark, data_dir, "endpoint_requests").where(is_late), "request_id")
+    late = options.once_each(logged.where(is_late), "request_id", clock="logged_at")
     set_aside = late.drop(EVENT_TIME).writeStream.format("parquet").option("path", f"{folder}/late")
-    options.run(spark, folder, {"counts": table.follow(hours), "late": set_aside})
-    return table.read()
+    options.run(spark, folder, {"counts": table.follow(parts), "late": set_aside}, logged, clock="logged_at")
+    totals = named(
+        on_time="sum(on_time)",
+        late="sum(late)",
+        late_share="sum(late) / sum(on_time + late)",
+        max_delay_seconds="max(max_delay)",
+        on_time_avg_ms="try_divide(sum(total_ms), sum(measured))",
+    )
+    return table.read().groupBy(*hour).agg(*totals)
 
 
 def stream_drift_monitor(
@@ -174,5 +184,5 @@ def stream_drift_monitor(
         )
     )
     table = LiveTable(f"{folder}/drift", hours, ["endpoint_name", "hour_start", "feature"])
-    options.run(spark, folder, {"drift": table.follow(hours)})
+    options.run(spark, folder, {"drift": table.follow(hours)}, logged)
     return table.read()

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,12 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from modelyard.functions.temporal import as_instant, duration, from_instant
-from modelyard.sources.tables import stream_table
+from modelyard.sources.formats import through_parquet
+from modelyard.sources.tables import SCHEMAS, stream_table
+from modelyard.stores.journal import Attempt, Journal
+
+__all__ = ["rows_beyond_horizon"]
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EVENT_TIME = "_event_time"
+BEYOND_HORIZON = "beyond_horizon"
 
 # State lives in RocksDB, off the executors' heaps, and a batch uploads only what it changed.
 STATE_SETTINGS = {
@@ -29,6 +35,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -37,49 +44,87 @@ class StreamOptions:
     """How a streaming job runs.
 
     With an ``interval`` it looks for new files that often and never ends. Without a ``horizon`` a row counts
-    however late it comes, so the state grows with the stream. With one, a job that keeps state drops the rows
-    that lag the newest by more than that, and frees their state.
+    however late it comes, so the state grows with the stream. With one, a job that keeps state leaves out the rows
+    that lag earlier batches by more than that, and frees their state. Those rows are stored and counted in
+    ``beyond_horizon``.
+
+    ``state_partitions`` is fixed for good when a stream first starts, so size it for the stream's future. It
+    defaults to the session's shuffle partitions.
     """
 
     files_per_batch: int = 10_000
     interval: timedelta | None = None
     horizon: timedelta | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """A table as a stream."""
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
-    def timed(self, stream: DataFrame, ts: str = "ts", name: str = EVENT_TIME) -> DataFrame:
-        """Add the column that Spark takes as event time, with the horizon as its watermark."""
-        timed = stream.withColumn(name, as_instant(ts))
-        return timed.withWatermark(name, duration(self.horizon)) if self.horizon else timed
-
-    def once_each(self, stream: DataFrame, identity: str) -> DataFrame:
-        """``timed``, without the rows whose identity and time have been seen, in this batch or an earlier one."""
-        return self.timed(thin_copies(stream, [identity, "ts"])).dropDuplicates([identity, EVENT_TIME])
-
-    def run(self, spark: SparkSession, folder: str, writers: Mapping[str, DataStreamWriter]) -> None:
-        """Run the queries side by side until all have ended or one fails. Each keeps its progress in the folder."""
+    def once_each(self, stream: DataFrame, identity: str, clock: str = "ts") -> DataFrame:
+        """Drop the rows whose identity and time have been seen, and add that time as the stream's event time."""
+        timed = thin_copies(stream, [identity, clock]).withColumn(EVENT_TIME, as_instant(clock))
+        timed = timed.withWatermark(EVENT_TIME, duration(self.horizon)) if self.horizon else timed
+        return timed.dropDuplicates([identity, EVENT_TIME])
+
+    def run(
+        self,
+        spark: SparkSession,
+        folder: str,
+        writers: Mapping[str, DataStreamWriter],
+        source: DataFrame | None = None,
+        clock: str = "ts",
+    ) -> None:
+        """Run the queries side by side until all have ended or one fails. Each keeps its progress in the folder.
+
+        Queries that keep state name their ``source``, so that its rows beyond the horizon can be set aside.
+        """
+        if self.horizon and source is not None:
+            set_aside = partial(_set_aside, Journal(spark, f"{folder}/{BEYOND_HORIZON}"), clock, self.horizon)
+            writers = {**writers, BEYOND_HORIZON: source.writeStream.foreachBatch(set_aside)}
         trigger = {"processingTime": duration(self.interval)} if self.interval else {"availableNow": True}
         with ExitStack() as running:
             queries = []
             for name, writer in writers.items():
-                with _state_defaults(spark):
+                with _state_settings(spark, self.state_partitions):
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress/{name}"))
                 running.callback(queries[-1].stop)
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
 
+def rows_beyond_horizon(spark: SparkSession, stream_folder: str, table: str = "endpoint_requests") -> DataFrame:
+    """Read the rows of a table that reached a stream too late for its horizon, from the stream's ``output`` folder."""
+    return Journal(spark, f"{stream_folder}/{BEYOND_HORIZON}").read("rows", SCHEMAS[table]).drop("attempt")
+
+
+def _set_aside(journal: Journal, clock: str, horizon: timedelta, batch: DataFrame, number: int) -> None:
+    """Store the rows that lag the newest of all earlier batches by the horizon, as Spark's watermark does."""
+    millis = F.unix_millis(as_instant(clock))
+
+    def store(attempt: Attempt) -> dict:
+        earlier = journal.finished()
+        newest = F.lit(journal.outputs(earlier[-1])["newest_millis"] if earlier else None).cast("bigint")
+        is_late = millis <= newest - horizon // timedelta(milliseconds=1)
+        late = through_parquet(batch.where(is_late), attempt.path("rows"))
+        return {"rows": late.count(), "newest_millis": batch.agg(F.greatest(F.max(millis), newest)).first()[0]}
+
+    journal.run_once(f"batch-{number}", store)
+
+
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Fill in the settings that the deployment has left open, just while a starting query copies them."""
-    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = dict(STATE_SETTINGS)
+    # A cluster may be at its smallest when a stream starts, so only a local session goes by its cores.
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        defaults[_PARTITIONS] = spark.sparkContext.defaultParallelism
     with _STARTING, ExitStack() as changes:
-        for key, value in wanted.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
-                changes.callback(spark.conf.unset, key)
+        wanted = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        for key, value in (wanted | {_PARTITIONS: partitions} if partitions else wanted).items():
+            before = spark.conf.get(key, None)
+            changes.callback(partial(spark.conf.set, key, before) if before else partial(spark.conf.unset, key))
+            spark.conf.set(key, value)
         yield
 
 

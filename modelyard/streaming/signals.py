@@ -1,11 +1,12 @@
 """Alarm states and scaling signals.
 
 Both depend on the order of a variant's periods, so one late row can change or withdraw signals after it. Each job
-therefore keeps a table of per-period statistics, and derives the signals again from the earliest period that a
-batch has touched.
+therefore keeps a table of per-period statistics, and derives a variant's signals again from the earliest of its
+periods that a batch has touched.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from modelyard.datasets.traffic import VARIANT
 from modelyard.functions.columns import named
 from modelyard.functions.temporal import FIVE_MINUTES, MINUTE, moment, period_start
 from modelyard.operators.alarms import outside_cooldown, state_changes
+from modelyard.operators.joins import broadcast_if_small
 from modelyard.operators.quantiles import summarise
 from modelyard.plans.operations.capacity import TARGET_LOAD
 from modelyard.session import materialise, work_folder
@@ -55,8 +57,23 @@ def emitted_signals(wishes: DataFrame) -> DataFrame:
     return outside_cooldown(wishes, VARIANT, "signal_at", F.coalesce(*seconds))
 
 
-def _earliest_period(periods: DataFrame) -> datetime | None:
-    return periods.agg(F.min("period_start")).first()[0]
+class Revision:
+    """The variants that a batch has touched, each with the earliest of its touched periods."""
+
+    def __init__(self, periods: DataFrame):
+        # The tables that this is joined to have one row per variant and period, so no variant is hot in them.
+        self._starts = broadcast_if_small(periods.groupBy(*VARIANT).agg(F.min("period_start").alias("since")))
+        self.earliest = self._starts.agg(F.min("since")).first()[0]
+
+    def since(self, rows: DataFrame, time: str, lead: timedelta = timedelta(0)) -> DataFrame:
+        """The touched variants' rows from ``lead`` before their own start on, with that start as ``since``."""
+        # The filter by the earliest start of all is the one that reaches the file scan.
+        recent = rows.where(F.col(time) >= moment(self.earliest - lead)).join(self._starts, list(VARIANT))
+        return recent.where(F.col(time) >= F.col("since") - F.lit(lead))
+
+    def after(self, time: str) -> Callable[[DataFrame], DataFrame]:
+        """A filter for the rows that come after their variant's start."""
+        return lambda rows: self.since(rows, time).where(F.col(time) > F.col("since"))
 
 
 def stream_alarm_states(
@@ -77,15 +94,16 @@ def stream_alarm_states(
 
     def revise(batch: DataFrame, number: int) -> None:
         touched = materialise(batch.select("day", *PERIOD).distinct())
-        if (since := _earliest_period(touched)) is None:
+        if (revision := Revision(touched)).earliest is None:
             return
         append_folder(batch, f"{folder}/latencies", partition_by=["day"])
         stored = read_folder(spark, f"{folder}/latencies", latencies.schema)
-        recent = stored.where((F.col("day") >= since.date()) & (F.col("period_start") >= moment(since)))
+        days = [day for (day,) in touched.select("day").distinct().collect()]
+        recent = stored.where(F.col("day").isin(days) & (F.col("period_start") >= moment(revision.earliest)))
         affected = recent.join(touched, touched.columns, "left_semi")
         percentiles.update(summarise(affected, PERIOD, {"latency_ms": {"p99_ms": 0.99}}, distinct=True), number)
-        deciding = percentiles.read().where(F.col("period_start") >= moment(since - ALARM_PERIODS * FIVE_MINUTES))
-        changes.replace(latency_alarm_changes(deciding), F.col("changed_at") > moment(since), number)
+        deciding = revision.since(percentiles.read(), "period_start", ALARM_PERIODS * FIVE_MINUTES).drop("since")
+        changes.replace(latency_alarm_changes(deciding), revision.after("changed_at"), number)
 
     options.run(spark, folder, {"changes": latencies.writeStream.foreachBatch(revise)})
     return changes.read()
@@ -103,13 +121,12 @@ def stream_scaling_cooldown(
 
     def revise(batch: DataFrame, number: int) -> None:
         revised = materialise(batch)
-        if (since := _earliest_period(revised)) is None:
+        if (revision := Revision(revised)).earliest is None:
             return
         loads.update(revised, number)
-        is_open = F.col("signal_at") > moment(since)
-        cooling = signals.read().where(~is_open & (F.col("signal_at") > moment(since - max(COOLDOWNS.values()))))
-        wishes = scaling_wishes(loads.read().where(F.col("period_start") >= moment(since)))
-        signals.replace(emitted_signals(cooling.unionByName(wishes)), is_open, number)
+        cooling = revision.since(signals.read(), "signal_at", max(COOLDOWNS.values())).where("signal_at <= since")
+        wishes = scaling_wishes(revision.since(loads.read(), "period_start")).unionByName(cooling.drop("since"))
+        signals.replace(emitted_signals(wishes), revision.after("signal_at"), number)
 
-    options.run(spark, folder, {"signals": minutes.writeStream.outputMode("update").foreachBatch(revise)})
+    options.run(spark, folder, {"signals": minutes.writeStream.outputMode("update").foreachBatch(revise)}, logged)
     return signals.read()

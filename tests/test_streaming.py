@@ -7,9 +7,12 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from modelyard.operators.joins import lookup_join
+from modelyard.session import ROWS_PER_TASK
 from modelyard.streaming import capture, features, metrics, signals
-from modelyard.streaming.running import StreamOptions, thin_copies
+from modelyard.streaming.running import StreamOptions, rows_beyond_horizon, thin_copies
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.tables import frame, records, write_table
 
@@ -142,7 +145,7 @@ def test_a_cooldown_reaches_into_the_next_batch(spark, deliver, output):
     assert_same_rows(emitted.select("signal_at"), [[after(minutes=minute)] for minute in (1, 6, 11)])
 
 
-def test_with_a_horizon_rows_that_lag_too_far_are_dropped(spark, deliver, output):
+def test_with_a_horizon_rows_that_lag_too_far_are_set_aside(spark, deliver, output):
     def run(*requests):
         options = StreamOptions(horizon=timedelta(hours=1))
         minutes = metrics.stream_endpoint_metrics(spark, deliver(endpoint_requests=list(requests)), output, options)
@@ -152,3 +155,43 @@ def test_with_a_horizon_rows_that_lag_too_far_are_dropped(spark, deliver, output
     run(call(1, NOON, "blue", 1.0), newest)
     counted = run(newest, call(3, NOON, "blue", 1.0), call(4, after(hours=4.5), "blue", 1.0))
     assert_same_rows(counted, [(NOON, 1), (after(hours=4.5), 1), (after(hours=5), 1)])
+    assert_same_rows(rows_beyond_horizon(spark, output).select("request_id"), [[3]])
+
+
+def test_a_horizon_does_not_hide_the_late_requests_from_their_count(spark, deliver, output):
+    options = StreamOptions(horizon=timedelta(hours=1), state_partitions=3)
+    very_late = {**call(2, NOON, "blue", 1.0), "logged_at": after(hours=9)}
+    for requests in ([call(1, after(hours=9), "blue", 1.0)], [very_late]):
+        counts = metrics.stream_late_requests(spark, deliver(endpoint_requests=requests), output, options=options)
+    assert_same_rows(counts.select("hour_start", "on_time", "late"), [(NOON, 0, 1), (after(hours=9), 1, 0)])
+    assert len(list(Path(output).glob("progress/late/state/0/[0-9]*"))) == 3
+
+
+def test_a_late_row_reopens_only_its_own_variant(table):
+    schema = "endpoint_name string, variant_name string, period_start timestamp_ntz"
+    stored = table(schema, *[(name, "blue", after(hours=hour)) for name in "abc" for hour in (0, 1)])
+    revision = signals.Revision(table(schema, ("a", "blue", NOON), ("b", "blue", after(hours=1))))
+    assert_same_rows(revision.since(stored, "period_start").groupBy("endpoint_name").count(), [("a", 2), ("b", 1)])
+
+
+def test_the_reports_about_one_request_are_joined_in_many_tasks(spark, deliver, output, monkeypatch):
+    def watched(*arguments):
+        joined = lookup_join(*arguments)
+        tasks.append(joined.where("request_id = 0").select(F.spark_partition_id()).distinct().count())
+        return joined
+
+    answered = [{**call(n, NOON, "blue", 1.0), "response_body": '{"churn_probability": 0.9}'} for n in range(60)]
+    reports = [(0, after(seconds=n - 1), n % 2) for n in range(200)] + [(0, NOON, 0), (1, after(hours=24), 0)]
+    reports += [(2, after(hours=24, seconds=1), 1), (3, NOON, -1), (99, NOON, 1)]
+    outcomes = [dict(zip(("request_id", "reported_at", "churned"), report)) for report in reports]
+    session, tasks = spark.newSession(), []
+    session.conf.set(ROWS_PER_TASK, 4)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(capture, "lookup_join", watched)
+    data_dir = deliver(endpoint_requests=answered, request_outcomes=outcomes)
+    joined = capture.stream_outcome_join(session, data_dir, output)
+
+    assert joined.count() == 60 and min(tasks) > 4
+    matched = joined.dropna().select("request_id", "reported_at", "is_correct")
+    assert_same_rows(matched, [(0, NOON, True), (1, after(hours=24), False)])
