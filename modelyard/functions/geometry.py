@@ -1,5 +1,6 @@
 """The arithmetic that a task of a neighbour search does on one batch of points, each a row of a matrix."""
 
+import copy
 import sys
 from collections.abc import Iterator
 
@@ -30,7 +31,7 @@ class Boxes:
 
     def home(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's row number and the box that it lies in."""
-        return self._within(points, np.zeros(len(points)))
+        return self.in_reach(points, np.zeros(len(points)))
 
     def others_in_reach(self, points: np.ndarray, home: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a row number and another box that may hold a point within that row's squared ``reach``.
@@ -38,11 +39,19 @@ class Boxes:
         Where the reach is unknown (NaN), the distance that takes in the home box's sample stands in for it.
         """
         to_sample = np.square(self.samples[home] - points[:, None]).sum(axis=2).max(axis=1)
-        rows, boxes = self._within(points, np.sqrt(np.fmin(reach, to_sample)) * (1 + ROUNDING))
+        rows, boxes = self.in_reach(points, np.fmin(reach, to_sample))
         is_other = boxes != home[rows]
         return rows[is_other], boxes[is_other]
 
-    def _within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def borders(self) -> "Boxes":
+        """The same boxes without their sample, which only ``others_in_reach`` needs."""
+        bare = copy.copy(self)
+        bare.samples = None
+        return bare
+
+    def in_reach(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row number and each box that may hold a point within that row's squared ``reach``."""
+        radius = np.sqrt(reach) * (1 + ROUNDING)
         rows, boxes = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         for axes, cuts in self.levels:
             offset = points[rows, axes[boxes]] - cuts[boxes]

@@ -23,7 +23,9 @@ from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED, uniform
 from modelyard.functions.geometry import Boxes, Centres, closest
 from modelyard.functions.matrices import as_matrix
-from modelyard.operators.ordering import top_per_key
+from modelyard.operators.joins import lookup_join
+from modelyard.operators.ordering import row_number, scan, top_per_key
+from modelyard.operators.reshape import union_all
 from modelyard.session import materialise, rows_per_task
 from modelyard.sources.literals import empty_table
 
@@ -37,12 +39,15 @@ MAX_BROADCAST_QUERIES = 2_000
 # Small tables get at least this many cells too, as far as a sample of every fourth point can define them.
 MIN_CELLS = 16
 MIN_SAMPLE_PER_CELL = 16
+MIN_SAMPLE_PER_CENTRE = 4
 ROWS_PER_SAMPLE = 4
 MAX_PROBES = 500
 
 # The stored points in a cell, and the points of one side in a block, as shares of ``rows_per_task``.
 CELL_SHARE = 0.02
 BLOCK_SHARE = 0.1
+# Cells that would hold this many times their share are cut again.
+CROWDING = 4
 
 _VISITS = "id bigint, point array<double>, cell bigint"
 _HITS = "id bigint, neighbour_id bigint, squared_distance double"
@@ -57,7 +62,8 @@ def nearest(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     """The exact ``k`` nearest stored points of every query. Efficient in few dimensions.
 
     A query first searches its own cell. That bounds how far its neighbours can be, and it then visits only the
-    cells whose border lies within that distance.
+    cells whose border lies within that distance. Where one bounded sample cannot define enough cells, executors cut
+    each of them again by a sample of its own.
     """
     stored, count, dimensions = _without_piles(stored, k)
     if not count:
@@ -67,9 +73,15 @@ def nearest(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     boxes = Boxes(_points(_draw(stored, count, per_cell << halvings, "cells").toArrow()), halvings)
 
     placed, at_home = _visits(stored, boxes.home), _visits(queries, boxes.home)
-    near = materialise(_best(_search(at_home, placed, k), k))
+    finer = _finer_boxes(placed, count >> halvings, dimensions, per_cell)
+    placed, first = _refine(placed, finer), _refine(at_home, finer)
+    near = materialise(_best(_search(first, placed, k), k))
+
     reach = near.where(F.col("rank") == k).select("id", F.col("squared_distance").alias("reach"))
     elsewhere = _visits(at_home.join(reach, "id", "left"), boxes.others_in_reach, "cell", "reach")
+    if finer is not None:
+        in_reach = _refine(elsewhere.union(at_home).join(reach, "id", "left").fillna({"reach": math.inf}), finer)
+        elsewhere = materialise(in_reach.join(first, ["id", "cell"], "left_anti"))
     return materialise(_best(near.drop("rank").unionByName(_search(elsewhere, placed, k)), k))
 
 
@@ -79,17 +91,25 @@ def nearest_others(points: DataFrame, k: int, asked: DataFrame) -> DataFrame:
 
 
 def nearest_to_few(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    """Like ``nearest``, but without shuffling the stored points if the queries are few enough to broadcast."""
-    few = queries.select("id", "point").limit(MAX_BROADCAST_QUERIES + 1).toArrow()
-    if few.num_rows > MAX_BROADCAST_QUERIES or few.nbytes > 8 * MAX_BROADCAST_NUMBERS:
-        return nearest(queries, stored, k)
-    shared = stored.sparkSession.sparkContext.broadcast(few)
+    """Like ``nearest``, for many dimensions: blocks of queries are broadcast, and no stored point is shuffled."""
+    queries = materialise(queries.select("id", "point"))
+    count, dimensions = queries.agg(F.count("*"), F.max(F.size("point"))).first()
+    per_block = min(MAX_BROADCAST_QUERIES, math.ceil(MAX_BROADCAST_NUMBERS / (dimensions or 1)))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _hits(shared.value, batch, k).to_batches()
+    def search(block: DataFrame) -> DataFrame:
+        shared = stored.sparkSession.sparkContext.broadcast(block.select("id", "point").toArrow())
+
+        def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _hits(shared.value, batch, k).to_batches()
+
+        return _best(stored.select("id", "point").mapInArrow(search_batches, _HITS), k)
 
-    return _best(stored.select("id", "point").mapInArrow(search, _HITS), k)
+    if count <= per_block:
+        return search(queries)
+    numbered = materialise(scan(queries, [], ["id"], place=row_number()))
+    blocks = [F.col("place").between(start + 1, start + per_block) for start in range(0, count, per_block)]
+    return union_all(*[materialise(search(numbered.where(block))) for block in blocks])
 
 
 def approximate_nearest_others(points: DataFrame, k: int, recall: float = 0.9, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -101,12 +121,13 @@ def approximate_nearest_others(points: DataFrame, k: int, recall: float = 0.9, s
     """
     points = materialise(points)
     stored, count, dimensions = _without_piles(points, k + 1)
-    # Every visit shuffles a long vector, so cells grow in size as well as in number.
-    cells = min(_cell_count(stored, count, dimensions, MIN_SAMPLE_PER_CELL), MIN_CELLS + math.isqrt(count) // 16)
-    if cells == 1:
+    largest_sample = min(count // ROWS_PER_SAMPLE, MAX_BROADCAST_NUMBERS // dimensions)
+    # Choosing among the centres and searching a cell then cost about the same.
+    cells = min(math.isqrt(count), largest_sample // MIN_SAMPLE_PER_CENTRE)
+    if cells <= 1:
         return nearest_others(points, k, points)
 
-    sample_size = min(count // ROWS_PER_SAMPLE, 256 * cells, MAX_BROADCAST_NUMBERS // dimensions)
+    sample_size = min(largest_sample, 256 * cells)
     centres = Centres(_points(_draw(stored, count, sample_size, "cells", seed).toArrow()), cells)
     placed = _visits(stored, centres.nearest)
     probes = materialise(_draw(stored, count, min(count // ROWS_PER_SAMPLE, MAX_PROBES), "calibration", seed))
@@ -141,6 +162,45 @@ def _cell_count(stored: DataFrame, count: int, dimensions: int, sample_per_cell:
     return max(min(wanted, largest_sample // sample_per_cell), 1)
 
 
+def _finer_boxes(placed: DataFrame, per_box: int, dimensions: int, per_cell: int) -> DataFrame | None:
+    """If one sample could not define enough cells: for every ``cell``, the ``boxes`` that a task cuts it into."""
+    halvings = _cell_count(placed, per_box, dimensions, per_cell).bit_length() - 1
+    if not halvings or per_box <= CROWDING * CELL_SHARE * rows_per_task(placed.sparkSession):
+        return None
+
+    def cut(sample: pa.Table) -> pa.Table:
+        depth = min(halvings, max(len(sample) // per_cell, 1).bit_length() - 1)
+        boxes = Boxes(_points(sample.sort_by("id"))[: len(sample) >> depth << depth], depth).borders()
+        return pa.table({"cell": sample["cell"][:1], "boxes": [cloudpickle.dumps(boxes)]})
+
+    sized = lookup_join(placed, placed.groupBy("cell").count(), ["cell"])
+    sample = sized.where(uniform(DEFAULT_SEED, "finer cells", "id") * F.col("count") < per_cell << halvings)
+    return materialise(sample.groupBy("cell").applyInArrow(cut, "cell bigint, boxes binary"))
+
+
+def _refine(visits: DataFrame, finer: DataFrame | None) -> DataFrame:
+    """Send each visit on to the finer cells within its squared ``reach``, or without one to that which it lies in."""
+    if finer is None:
+        return visits
+
+    def descend(rows: pa.Table, cuts: pa.Table) -> pa.Table:
+        chosen, parts = np.arange(len(rows)), 0
+        if len(rows) and len(cuts):
+            boxes = cloudpickle.loads(cuts["boxes"][0].as_py())
+            chosen, parts = boxes.in_reach(_points(rows), rows["reach"].to_numpy())
+        cells = rows["cell"].to_numpy()[chosen] << 32 | parts
+        return rows.select(["id", "point"]).take(chosen).append_column("cell", pa.array(cells))
+
+    limit = rows_per_task(visits.sparkSession)
+    # One row per first-level cell.
+    shares = F.broadcast(materialise(visits.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias("shares"))))
+    visits = visits if "reach" in visits.columns else visits.withColumn("reach", F.lit(0.0))
+    dealt = visits.join(shares, "cell").withColumn("share", F.expr("pmod(xxhash64(id), shares)"))
+    copies = finer.join(shares, "cell").withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+    together = dealt.groupBy("cell", "share").cogroup(copies.groupBy("cell", "share"))
+    return materialise(together.applyInArrow(descend, _VISITS))
+
+
 def _draw(points: DataFrame, count: int, wanted: int, purpose: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """``wanted`` of the ``count`` points in random order. The filter keeps the sort small."""
     draw = uniform(seed, purpose, "id")

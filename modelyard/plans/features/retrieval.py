@@ -29,7 +29,7 @@ def similarity_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 def similarity_topk_approx(
-    spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.9, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.85, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Find about ``recall`` of every vector's ``k`` most similar others, without comparing all pairs.
 

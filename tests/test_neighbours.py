@@ -16,7 +16,13 @@ def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.square(queries[:, None, :] - points[None, :, :]).sum(axis=2)
 
 
-def test_search_is_exact_with_ties_piles_of_copies_and_far_points(spark, table, tiny_tasks):
+@pytest.mark.parametrize("sample_numbers", [neighbours.MAX_BROADCAST_NUMBERS, 200])
+@pytest.mark.parametrize("search", [neighbours.nearest, neighbours.nearest_to_few])
+def test_search_is_exact_with_ties_piles_of_copies_and_far_points(
+    spark, table, tiny_tasks, monkeypatch, search, sample_numbers
+):
+    """With little room for samples and broadcasts, cells are cut again on the executors and queries go in blocks."""
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_NUMBERS", sample_numbers)
     spark.conf.set(ROWS_PER_TASK, "200")
     chance = np.random.default_rng(5)
     stored = np.vstack([chance.integers(0, 12, (500, 3)), np.full((250, 3), 4), [[2e9, 0, 0], [-2e9, 5, 5]]])
@@ -25,7 +31,7 @@ def test_search_is_exact_with_ties_piles_of_copies_and_far_points(spark, table,
     def points(matrix):
         return table("id bigint, point array<double>", *enumerate(matrix.tolist()))
 
-    found = neighbours.nearest(points(queries), points(stored), 5).select("id", "rank", "neighbour_id")
+    found = search(points(queries), points(stored), 5).select("id", "rank", "neighbour_id")
     best = np.argsort(squared_distances(queries, stored), axis=1, kind="stable")[:, :5].tolist()
     assert_same_rows(found, [(query, *hit) for query, hits in enumerate(best) for hit in enumerate(hits, start=1)])
 
@@ -77,18 +83,19 @@ def test_synthetic_rows_need_two_minority_rows(spark, deliver):
     assert {(row.label, row.base_row_id + row.neighbour_row_id) for row in made} == {(0, 1)}
 
 
-def test_approximate_search_finds_most_true_neighbours(spark, rough_dir):
+@pytest.mark.parametrize(("options", "least_recall"), [({"recall": 0.9}, 0.85), ({}, 0.8)])
+def test_approximate_search_finds_most_true_neighbours(spark, rough_dir, options, least_recall):
     vectors = frame(rough_dir, "embeddings").dropna(subset="embedding").set_index("vec_id")
     units = np.stack(vectors.embedding).astype(float)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(len(units))
-    hits = similarity_topk_approx(spark, rough_dir).toPandas().sort_values(["vec_id", "hit_rank"])
+    hits = similarity_topk_approx(spark, rough_dir, **options).toPandas().sort_values(["vec_id", "hit_rank"])
 
     assert hits.hit_rank.tolist() == [1, 2, 3, 4, 5] * len(vectors)
     asked, found = vectors.index.get_indexer(hits.vec_id), vectors.index.get_indexer(hits.neighbour_id)
     assert np.allclose(hits.cosine, cosines[asked, found], atol=1e-12)
     assert (np.diff(hits.cosine.values.reshape(-1, 5)) <= 0).all()
-    assert np.mean(hits.cosine >= np.sort(cosines, axis=1)[asked, -5] - 1e-9) >= 0.85
+    assert np.mean(hits.cosine >= np.sort(cosines, axis=1)[asked, -5] - 1e-9) >= least_recall
 
 
 def test_approximate_search_leaves_no_point_short_even_in_a_pile_or_a_tiny_cluster(spark, table):
@@ -111,3 +118,18 @@ def test_unusable_vectors_take_no_part(spark, deliver):
     rows += [{"vec_id": 3, "embedding": [-1.0] * 64, "label": 2}]
     hits = similarity_topk(spark, deliver(embeddings=rows))
     assert_same_rows(hits, [(1, 1, 1, 1.0), (1, 2, 2, 1.0), (1, 3, 3, -1.0)])
+
+
+def test_the_compared_share_of_clustered_vectors_falls_as_they_grow(spark, monkeypatch):
+    def counted(visits, placed, k):
+        sizes = [dict(side.groupBy("cell").count().collect()) for side in (visits, placed)]
+        shares.append(sum(n * sizes[1].get(cell, 0) for cell, n in sizes[0].items()) / placed.count() ** 2)
+        return search(visits, placed, k)
+
+    chance, shares, search = np.random.default_rng(3), [], neighbours._search
+    monkeypatch.setattr(neighbours, "_search", counted)
+    for count in (500, 8_000):
+        matrix = np.repeat(chance.normal(size=(count // 50, 16)), 50, axis=0) + 0.1 * chance.normal(size=(count, 16))
+        points = spark.createDataFrame(enumerate(matrix.tolist()), "id bigint, point array<double>")
+        neighbours.approximate_nearest_others(points, 5)
+    assert shares[1] < shares[0] / 3 and shares[1] < 0.03
