@@ -37,12 +37,6 @@ def drop_repeats(df: DataFrame, row_id: str) -> DataFrame:
     return df.groupBy(*columns_except(df, row_id)).agg(F.min(row_id).alias(row_id)).select(*df.columns)
 
 
-def surplus_rows(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the ``surplus``: rows beyond the first among those that are equal in ``columns``."""
-    copies = df.groupBy(*dict.fromkeys([*by, *columns])).agg(F.count("*").alias("_copies"))
-    return copies.groupBy(*by).agg(F.expr("coalesce(sum(_copies - 1), 0)").alias("surplus"))
-
-
 def current_rows(df: DataFrame, key: str, recency: Sequence[str], row_id: str) -> DataFrame:
     """Each key's newest row (ties: highest ``row_id``), with its number of ``copies`` and distinct ``versions``."""
     versions = df.groupBy(*columns_except(df, row_id)).agg(F.max(row_id).alias(row_id), F.count("*").alias("_copies"))

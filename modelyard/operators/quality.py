@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from modelyard.functions.columns import named
 from modelyard.functions.numeric import label_below
 from modelyard.functions.parsing import plain_decimal, plain_integer
-from modelyard.operators.cleaning import surplus_rows
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordering import group_size, scan
 from modelyard.operators.profiling import quartile_bounds
@@ -18,6 +17,7 @@ from modelyard.operators.quantiles import QUARTILES, summarise
 from modelyard.operators.reshape import (
     as_numbers,
     columns_except,
+    melt,
     melt_numbers,
     require_columns,
     stack_rows,
@@ -102,12 +102,7 @@ def check_rules(df: DataFrame, rules: Rules, by: str, row_id: str) -> DataFrame:
     findings also carry their quartiles and bounds. Duplicates are measured but cost no points.
     """
     require_columns(df, [by, row_id, *rules.columns])
-    findings = union_all(
-        _cell_findings(df, rules, by),
-        _outlier_findings(df, rules, by),
-        _duplicate_findings(df, rules.key, [rules.key], by),
-        _duplicate_findings(df, "*", columns_except(df, row_id), by),
-    )
+    findings = union_all(_cell_findings(df, rules, by), _duplicate_findings(df, rules.key, by, row_id))
     # One row per rule and column.
     delivery = Window.partitionBy(by)
     score = F.greatest(100 - POINTS_PER_ISSUE * F.count_if("is_issue").over(delivery), F.lit(0)).cast("int")
@@ -127,33 +122,39 @@ def _cell_findings(df: DataFrame, rules: Rules, by: str) -> DataFrame:
     measures = [(rule, name, F.count_if(offends), 0) for rule, name, offends in offences]
     for name in rules.columns:
         measures.append(("missing", name, 100 * F.count_if(F.isnull(name)) / F.count("*"), rules.max_null_pct))
-    findings = [
-        F.struct(*named(rule=F.lit(rule), column_name=F.lit(name), measure=value.cast("double"), is_issue=value > most))
-        for rule, name, value, most in measures
-    ]
-    checked = df.groupBy(by).agg(*named(row_count="count(*)", findings=F.array(*findings)))
-    return checked.select(by, "row_count", F.inline("findings"))
+    for name, number in numbers.items():
+        fences = F.col("fences")[name]
+        measures.append(("outlier", name, F.count_if(~number.between(fences["lower_bound"], fences["upper_bound"])), 0))
 
+    def finding(rule: str, name: str, value: Column, most: float) -> Column:
+        verdict = named(rule=F.lit(rule), column_name=F.lit(name), measure=value.cast("double"), is_issue=value > most)
+        share = F.try_divide(100 * value, F.count(numbers[name])) if rule == "outlier" else F.lit(None)
+        return F.struct(*verdict, share.cast("double").alias("outlier_pct"))
 
-def _outlier_findings(df: DataFrame, rules: Rules, by: str) -> DataFrame:
-    values, keys = melt_numbers(df, rules.ranges, [by], "column_name"), [by, "column_name"]
-    lower, upper = quartile_bounds()
-    quartiles = summarise(values, keys, {"value": QUARTILES})
-    bounds = quartiles.select(*keys, "q1", "q3", *named(lower_bound=lower, upper_bound=upper))
-    counts = named(outliers="count_if(value < lower_bound or value > upper_bound)", present="count(value)")
-    counted = lookup_join(values, bounds, keys).groupBy(*bounds.columns).agg(*counts)
-    return counted.selectExpr(
-        *bounds.columns,
-        "'outlier' as rule",
-        "double(outliers) as measure",
-        "outliers > 0 as is_issue",
-        "try_divide(100 * outliers, present) as outlier_pct",
-    )
+    quartiles = materialise(_quartile_fences(df, rules, by))
+    counts = named(row_count="count(*)", findings=F.array(*[finding(*measure) for measure in measures]))
+    checked = lookup_join(df, quartiles, [by]).groupBy(by).agg(*counts).join(quartiles, by, "left")
+    listed = checked.select(by, "row_count", "fences", F.inline("findings"))
+    own_fences = F.expr("if(rule = 'outlier', fences[column_name], null)")
+    return listed.withColumn("fences", own_fences).select("*", "fences.*").drop("fences")
 
 
-def _duplicate_findings(df: DataFrame, name: str, columns: Sequence[str], by: str) -> DataFrame:
-    finding = named(rule="'duplicate'", column_name=F.lit(name), measure="double(surplus)", is_issue="false")
-    return surplus_rows(df, columns, [by]).select(by, *finding)
+def _quartile_fences(df: DataFrame, rules: Rules, by: str) -> DataFrame:
+    """Per delivery, a map from each numeric column to its quartiles and the bounds beyond which outliers lie."""
+    lower, upper = quartile_bounds()
+    values = melt_numbers(df, rules.ranges, [by], "column_name")
+    entry = F.struct("column_name", F.struct("q1", "q3", *named(lower_bound=lower, upper_bound=upper)))
+    quartiles = summarise(values, [by, "column_name"], {"value": QUARTILES})
+    return quartiles.groupBy(by).agg(F.map_from_entries(F.collect_list(entry)).alias("fences"))
+
+
+def _duplicate_findings(df: DataFrame, key: str, by: str, row_id: str) -> DataFrame:
+    """Surplus whole rows and surplus keys. The keys are counted among the distinct rows, so one pass serves both."""
+    distinct = df.groupBy(*columns_except(df, row_id)).agg(F.count("*").alias("_copies"))
+    keys = distinct.groupBy(by, key).agg(*named(_copies="sum(_copies)", _versions="count(*)"))
+    surplus = keys.groupBy(by).agg(*named(_keys="sum(_copies - 1)", _rows="sum(_copies - _versions)"))
+    finding = named(rule="'duplicate'", measure="double(value)", is_issue="false")
+    return melt(surplus, {key: "_keys", "*": "_rows"}, [by], "column_name").select(by, "column_name", *finding)
 
 
 def list_offences(df: DataFrame, rules: Rules, row_id: str) -> DataFrame:

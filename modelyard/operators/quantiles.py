@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordering import group_sizes, group_sum, running_sum, scan
 from modelyard.session import materialise, rows_per_task
 
@@ -24,24 +25,33 @@ def summarise(
 ) -> DataFrame:
     """Group by ``keys`` and compute ``aggregates`` and ``percentiles``: ``{column: {result name: level}}``.
 
-    Spark's ``percentile`` holds a whole group in one task's memory, so it is used only if every group is small.
-    Otherwise the values are counted, ranked in slices and picked by rank. With ``distinct``, equal rows count once.
+    Spark's ``percentile`` holds a whole group in one task's memory, so it is used only for the small groups. The values
+    of the others are counted, ranked in slices and picked by rank. With ``distinct``, equal rows count once.
     """
-    if group_sizes(df, keys)[1] <= rows_per_task(df.sparkSession):
+
+    def in_memory(rows: DataFrame) -> DataFrame:
         results = []
         for column, levels in percentiles.items():
             values = F.percentile(column, list(levels.values()))
             results += [values[index].alias(name) for index, name in enumerate(levels)]
         # Copies lie in the same group, so one shuffle serves both aggregations.
-        rows = df.repartition(*keys).distinct() if distinct else df
-        return rows.groupBy(*keys).agg(*aggregates, *results)
+        return (rows.repartition(*keys).distinct() if distinct else rows).groupBy(*keys).agg(*aggregates, *results)
+
+    def by_rank(rows: DataFrame) -> DataFrame:
+        rows = materialise(rows.distinct()) if distinct else rows
+        summary = rows.groupBy(*keys).agg(group, *aggregates)
+        for column, levels in percentiles.items():
+            summary = summary.join(_pick_by_rank(rows, keys, column, levels), "_group", "left")
+        return summary.drop("_group")
 
-    rows = materialise(df.distinct()) if distinct else df
     # Joining on a struct lets null keys match each other.
-    summary = rows.groupBy(*keys).agg(F.struct(*keys).alias("_group"), *aggregates)
-    for column, levels in percentiles.items():
-        summary = summary.join(_pick_by_rank(rows, keys, column, levels), "_group", "left")
-    return summary.drop("_group")
+    limit, group = rows_per_task(df.sparkSession), F.struct(*keys).alias("_group")
+    if group_sizes(df, keys)[1] <= limit:
+        return in_memory(df)
+    sizes = df.groupBy(group).agg(F.count("*").alias("_size"))
+    marked = lookup_join(df.select("*", group), sizes.where(F.col("_size") > limit), ["_group"])
+    small, large = (marked.where(F.isnull("_size") == is_small).select(*df.columns) for is_small in (True, False))
+    return in_memory(small).unionByName(by_rank(large))
 
 
 def _pick_by_rank(df: DataFrame, keys: Sequence[str], column: str, levels: Mapping[str, float]) -> DataFrame:

@@ -70,7 +70,8 @@ def churn_bias_report(
     ``label_bias``; ``unfair`` marks the distances that exceed the fairness limit.
     """
     folder = work_folder(spark, "bias", output)
-    write_folder(read_table(spark, data_dir, "subscribers"), f"{folder}/raw", "csv")
+    needed = dict.fromkeys(["row_id", settings.label, settings.facet, settings.group])
+    write_folder(read_table(spark, data_dir, "subscribers").select(*needed), f"{folder}/raw", "csv")
     return measure_label_bias(spark, f"{folder}/raw", folder, multiline=True, settings=settings)
 
 

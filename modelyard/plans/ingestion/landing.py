@@ -10,13 +10,14 @@ from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED
 from modelyard.functions.text import base_name, empty_as_null, escaped_path, parent_folder, unescaped_path
 from modelyard.operators.cleaning import once_each
-from modelyard.operators.reshape import union_labelled
+from modelyard.operators.reshape import union_all, union_labelled
 from modelyard.operators.splitting import SPLIT_SHARES, random_split
 from modelyard.session import concurrently, materialise, work_folder
 from modelyard.sources import files
 from modelyard.sources.channels import read_channels, write_channels
 from modelyard.sources.formats import (
     FORMATS,
+    by_line_form,
     file_inventory,
     file_sizes,
     read_csv,
@@ -24,7 +25,7 @@ from modelyard.sources.formats import (
     through_csv,
     write_folder,
 )
-from modelyard.sources.lines import has_line_breaks, write_csv_files, write_lines
+from modelyard.sources.lines import write_csv_files, write_lines
 from modelyard.sources.tables import read_table
 
 __all__ = ["housing_ingest_channels", "raw_file_inventory", "format_conversion"]
@@ -32,7 +33,8 @@ __all__ = ["housing_ingest_channels", "raw_file_inventory", "format_conversion"]
 
 def land_batch_lines(lines: DataFrame, folder: str) -> None:
     """Write the ``batch_lines`` table as one headerless file per ``src_file``, with exactly one line per row."""
-    line = F.translate(F.coalesce("payload", F.lit("")), "\r\n", "\N{REPLACEMENT CHARACTER}" * 2)
+    # Readers strip a byte-order mark from a file's first line, which would make that line alone valid.
+    line = F.translate(F.coalesce("payload", F.lit("")), "\r\n\N{BYTE ORDER MARK}", "\N{REPLACEMENT CHARACTER}" * 3)
     write_lines(lines.withColumn("src_file", escaped_path("src_file")), line, folder, ["line_id"])
 
 
@@ -69,8 +71,9 @@ def raw_file_inventory(spark: SparkSession, data_dir: str, output: str | None =
 
     def sales_files() -> DataFrame:
         sales, folder = read_table(spark, data_dir, "home_sales"), f"{raw}/home_sales"
-        write_csv_files(sales, folder, ["row_id"])
-        return file_inventory(read_csv(spark, folder, sales.schema, multiline=has_line_breaks(sales)), folder)
+        multiline_files = write_csv_files(sales, folder, ["row_id"])
+        forms = by_line_form(partial(read_csv, spark, folder, sales.schema, True), folder, multiline_files)
+        return union_all(*[file_inventory(records, folder) for records in forms])
 
     def line_files() -> DataFrame:
         folder = f"{raw}/batch_lines"

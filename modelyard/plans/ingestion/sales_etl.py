@@ -2,6 +2,8 @@
 
 import logging
 import time
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,11 @@ from modelyard.functions.numeric import flag, label_below
 from modelyard.functions.parsing import plain_decimal, whole_part
 from modelyard.functions.temporal import month_label
 from modelyard.functions.text import empty_as_null, unescaped_path
+from modelyard.operators.reshape import union_all
 from modelyard.session import concurrently, materialise, work_folder
 from modelyard.sources import files
-from modelyard.sources.formats import csv_read_options, read_csv, read_folder, relative_file, write_folder
-from modelyard.sources.lines import has_line_breaks, write_csv_files
+from modelyard.sources.formats import by_line_form, csv_read_options, read_csv, read_folder, relative_file, write_folder
+from modelyard.sources.lines import spans_lines, write_csv_files
 from modelyard.sources.tables import SCHEMAS, read_table
 from modelyard.stores.journal import Attempt, Journal
 
@@ -29,6 +32,7 @@ PRICE_LIMITS = {"budget": 300_000, "mid_range": 700_000}
 
 PARTITIONS = ("price_category", "size_category")
 FILES_PER_COMMIT = 10_000
+MAX_FILE_AGE = timedelta(days=730)
 
 SALES_SCHEMA = """
     row_id bigint, sale_price double, num_bedrooms int, num_bathrooms double, sq_ft_living int, sq_ft_lot int,
@@ -60,7 +64,8 @@ def is_plausible() -> Column:
 def enriched_sales(typed: DataFrame, processed_at: int, age_year: int = AGE_YEAR) -> DataFrame:
     """The plausible sales with their derived columns, stamped with the run's epoch second."""
     derived = named(
-        price_per_sqft="round(sale_price / sq_ft_living, 2)",
+        # The first rounding removes the error of the division, so that exactly half a cent is rounded up.
+        price_per_sqft="round(round(sale_price / sq_ft_living, 9), 2)",
         property_age=F.try_subtract(F.lit(age_year), "year_built"),
         size_category=label_below("sq_ft_living", SIZE_LIMITS, "large"),
         price_category=label_below("sale_price", PRICE_LIMITS, "luxury"),
@@ -100,11 +105,17 @@ def convert_new_sales(
     output_folder: str,
     multiline: bool = False,
     files_per_commit: int = FILES_PER_COMMIT,
+    multiline_files: Sequence[str] = (),
+    max_file_age: timedelta = MAX_FILE_AGE,
 ) -> DataFrame:
     """Convert the CSV files that no earlier run has committed, and account for the rows of every file so far.
 
     Spark's file stream remembers which files belong to which batch. A batch that a stop interrupted is repeated
-    with the same files, and counts only once.
+    with the same files, and counts only once. The names of files that are ``max_file_age`` older than the newest are
+    forgotten, and such files are no longer picked up after the first run.
+
+    ``multiline`` keeps every file from being split between tasks. If only some files have values with line breaks,
+    name those as ``multiline_files`` instead.
     """
     journal, processed_at = Journal(spark, output_folder), int(time.time())
 
@@ -122,9 +133,14 @@ def convert_new_sales(
     def commit_once(batch: DataFrame, number: int) -> None:
         journal.run_once(f"batch-{number}", lambda attempt: commit(batch, attempt))
 
-    options = {**csv_read_options(multiline=multiline), "maxFilesPerTrigger": files_per_commit, "maxFileAge": "36500d"}
-    deliveries = spark.readStream.schema(SCHEMAS["home_sales"]).options(**options).csv(input_folder)
-    writer = deliveries.withColumn("src_file", relative_file(spark, input_folder)).writeStream.foreachBatch(commit_once)
+    def arriving(is_named: bool) -> DataFrame:
+        limits = {"maxFilesPerTrigger": files_per_commit, "maxFileAge": f"{int(max_file_age.total_seconds())}s"}
+        reader = spark.readStream.options(**csv_read_options(multiline=multiline or is_named), **limits)
+        return reader.csv(input_folder, SCHEMAS["home_sales"])
+
+    forms = by_line_form(arriving, input_folder, multiline_files)
+    deliveries = union_all(*[rows.withColumn("src_file", relative_file(spark, input_folder)) for rows in forms])
+    writer = deliveries.writeStream.foreachBatch(commit_once)
     writer.trigger(availableNow=True).start(checkpointLocation=f"{output_folder}/progress").awaitTermination()
 
     return journal.read("files", _ACCOUNT_SCHEMA).selectExpr(
@@ -150,7 +166,8 @@ def home_sales_etl(spark: SparkSession, data_dir: str, output: str | None = None
     """
     folder, sales = work_folder(spark, "sales-etl", output), read_table(spark, data_dir, "home_sales")
     write_folder(sales.withColumn("month", month_label("sold_at")), f"{folder}/raw", "csv", partition_by=["month"])
-    convert_sales(spark, "home_sales_etl", f"{folder}/raw", f"{folder}/sales", has_line_breaks(sales))
+    multiline = not sales.where(spans_lines(sales)).isEmpty()
+    convert_sales(spark, "home_sales_etl", f"{folder}/raw", f"{folder}/sales", multiline)
     return read_folder(spark, f"{folder}/sales", SALES_SCHEMA)
 
 
@@ -161,6 +178,6 @@ def home_sales_etl_incremental(spark: SparkSession, data_dir: str, output: str |
     which file brought bad data.
     """
     folder, sales = work_folder(spark, "sales-etl", output), read_table(spark, data_dir, "home_sales")
-    write_csv_files(sales, f"{folder}/raw", ["row_id"])
-    accounts = convert_new_sales(spark, f"{folder}/raw", f"{folder}/converted", has_line_breaks(sales))
+    multiline_files = write_csv_files(sales, f"{folder}/raw", ["row_id"])
+    accounts = convert_new_sales(spark, f"{folder}/raw", f"{folder}/converted", multiline_files=multiline_files)
     return accounts.withColumn("src_file", unescaped_path("src_file"))

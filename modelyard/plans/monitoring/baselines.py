@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.datasets.churn import CHURN_CATEGORIES, CHURN_FEATURES
 from modelyard.datasets.traffic import distinct_requests
@@ -33,11 +34,14 @@ def monitoring_baseline(spark: SparkSession, data_dir: str, output: str | None =
     saves = [
         lambda: baseline.save_constraints(training, CHURN_FEATURES, CHURN_CATEGORIES),
         lambda: baseline.save_statistics(training, CHURN_FEATURES),
+        lambda: baseline.save_distribution(training, CHURN_FEATURES),
     ]
     concurrently(spark, saves)
     both = baseline.constraints().join(baseline.statistics().select("feature", "q1", "q2", "q3"), "feature", "left")
     numbers = ["mean", "std_dev", "min_value", "q1", "q2", "q3", "max_value"]
-    return both.select("feature", "kind", "present", "completeness", *numbers, "domain")
+    domains = baseline.domains().groupBy("feature").agg(F.expr("sort_array(collect_list(value)) as seen"))
+    domain = F.expr("if(kind = 'categorical', coalesce(seen, array()), null) as domain")
+    return both.join(domains, "feature", "left").select("feature", "kind", "present", "completeness", *numbers, domain)
 
 
 def request_constraints(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -46,7 +50,7 @@ def request_constraints(spark: SparkSession, data_dir: str, folder: str) -> Data
     if not baseline.has_constraints():
         baseline.save_constraints(read_table(spark, data_dir, "subscribers"), CHURN_FEATURES)
     constraints = baseline.constraints()
-    return constraints.where(constraints["feature"].isin(*CHURN_FEATURES)).drop("domain")
+    return constraints.where(constraints["feature"].isin(*CHURN_FEATURES))
 
 
 def baseline_histograms(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -118,4 +118,5 @@ def extract_constraint_violations(
     current = subscribers.where(is_current)
     numbers = melt_numbers(current, CHURN_FEATURES, ["extract_date"])
     texts = melt(current, CHURN_CATEGORIES, ["extract_date"])
-    return constraint_violations(numbers, texts, baseline.constraints(), ["extract_date"], MAX_MISSING_PCT)
+    constraints, domains = baseline.constraints(), baseline.domains()
+    return constraint_violations(numbers, texts, constraints, domains, ["extract_date"], MAX_MISSING_PCT)

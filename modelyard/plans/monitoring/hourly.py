@@ -11,12 +11,14 @@ from modelyard.datasets.traffic import readable_requests
 from modelyard.functions.columns import named
 from modelyard.functions.temporal import HOUR, period_start
 from modelyard.operators.cleaning import once_each
-from modelyard.operators.drift import ks_test
+from modelyard.operators.drift import ks_test_against_counts
 from modelyard.operators.ordering import top_per_key
-from modelyard.operators.reshape import melt, melt_numbers
+from modelyard.operators.reshape import melt
 from modelyard.plans.monitoring.baselines import MAX_MISSING_PCT, request_constraints
 from modelyard.session import materialise, work_folder
+from modelyard.sources.literals import small_table
 from modelyard.sources.tables import read_table
+from modelyard.stores.baseline import Baseline
 from modelyard.stores.hourly import HourlyReports, within_hour
 
 __all__ = [
@@ -57,7 +59,17 @@ def hourly_constraint_monitor(
     violations before they are stored, for instance to mute a known one.
     """
     folder = work_folder(spark, "constraint-monitor", output)
-    constraints = request_constraints(spark, data_dir, baseline_folder or f"{folder}/baseline")
+
+    def monitor() -> dict[str, DataFrame]:
+        constraints = request_constraints(spark, data_dir, baseline_folder or f"{folder}/baseline")
+        return _check_constraints(_hourly_values(spark, data_dir, hour), constraints, post_process)
+
+    return HourlyReports(spark, folder).publish(hour, monitor)["violations"]
+
+
+def _check_constraints(
+    values: DataFrame, constraints: DataFrame, post_process: Callable[[DataFrame], DataFrame] | None
+) -> dict[str, DataFrame]:
     # One row per feature.
     ranges = F.broadcast(constraints.selectExpr("feature", "min_value as lowest", "max_value as highest"))
     measures = named(
@@ -69,8 +81,8 @@ def hourly_constraint_monitor(
         min_value="min(value)",
         max_value="max(value)",
     )
-    values = _hourly_values(spark, data_dir, hour).join(ranges, "feature", "left")
-    statistics = materialise(values.groupBy(*ENDPOINT_HOUR, "feature").agg(*measures))
+    limited = values.join(ranges, "feature", "left")
+    statistics = materialise(limited.groupBy(*ENDPOINT_HOUR, "feature").agg(*measures))
 
     too_many_missing = F.expr(f"if(100 * missing > {MAX_MISSING_PCT} * requests, missing, 0)")
     offenders = {"missing": too_many_missing, "out_of_range": "out_of_range"}
@@ -79,9 +91,7 @@ def hourly_constraint_monitor(
     if post_process:
         violations = materialise(post_process(violations))
 
-    reports = {"violations": violations, "statistics": statistics, "runs": _runs(statistics, violations)}
-    HourlyReports(spark, folder).publish(hour, reports)
-    return violations
+    return {"violations": violations, "statistics": statistics, "runs": _runs(statistics, violations)}
 
 
 def _runs(statistics: DataFrame, violations: DataFrame) -> DataFrame:
@@ -96,9 +106,15 @@ def stored_violations(spark: SparkSession, monitor_folder: str) -> DataFrame:
 
 
 def newest_monitor_runs(spark: SparkSession, monitor_folder: str, newest: int = 10) -> DataFrame:
-    """List each endpoint's ``newest`` runs from the ``output`` folder of the constraint monitor."""
-    runs = HourlyReports(spark, monitor_folder).read("runs", _RUNS)
-    return top_per_key(runs, ["endpoint_name"], [F.desc("hour_start")], newest, rank="recency")
+    """List each endpoint's ``newest`` runs from the ``output`` folder of the constraint monitor.
+
+    An hour whose last run failed is listed as ``Failed``, without an endpoint, until a later run covers it. A failed
+    run over all hours has no hour either.
+    """
+    reports = HourlyReports(spark, monitor_folder)
+    failed = small_table(spark, [(None, hour, None, None, "Failed") for hour in reports.failed_hours()], _RUNS)
+    runs = reports.read("runs", _RUNS).union(failed)
+    return top_per_key(runs, ["endpoint_name"], [F.desc_nulls_first("hour_start")], newest, rank="recency")
 
 
 def monitor_run_history(spark: SparkSession, data_dir: str, output: str | None = None, newest: int = 10) -> DataFrame:
@@ -113,14 +129,25 @@ def monitor_run_history(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def hourly_drift_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None, hour: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    hour: datetime | None = None,
+    baseline_folder: str | None = None,
 ) -> DataFrame:
     """Test each endpoint's features of an hour against the training data by Kolmogorov-Smirnov, and store ``drift``.
 
     The test sees any change of shape, also one that leaves the mean in place. A feature has ``drifted`` if the gap
-    between the distributions is large or significant.
+    between the distributions is large or significant. The training data is counted once, into the baseline, and
+    later runs read only that.
     """
-    baseline = melt_numbers(read_table(spark, data_dir, "subscribers"), CHURN_FEATURES)
-    tests = materialise(ks_test(_hourly_values(spark, data_dir, hour), baseline, ENDPOINT_HOUR))
-    HourlyReports(spark, work_folder(spark, "drift-monitor", output)).publish(hour, {"drift": tests})
-    return tests
+    folder = work_folder(spark, "drift-monitor", output)
+    baseline = Baseline(spark, baseline_folder or f"{folder}/baseline")
+
+    def monitor() -> dict[str, DataFrame]:
+        if not baseline.has_distribution():
+            baseline.save_distribution(read_table(spark, data_dir, "subscribers"), CHURN_FEATURES)
+        values = _hourly_values(spark, data_dir, hour)
+        return {"drift": materialise(ks_test_against_counts(values, baseline.distribution(), ENDPOINT_HOUR))}
+
+    return HourlyReports(spark, folder).publish(hour, monitor)["drift"]

@@ -1,7 +1,7 @@
 """CSV, JSON lines, ORC and Parquet folders, with options under which every value survives."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +100,16 @@ def relative_file(spark: SparkSession, folder: str) -> Column:
     return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 
 
+def by_line_form(read: Callable[[bool], DataFrame], folder: str, multiline_files: Sequence[str]) -> list[DataFrame]:
+    """The rows of the files that can be split between tasks, and those of the named ones, which cannot.
+
+    ``read`` reads the whole folder with or without ``multiline``. The filters keep each file from being opened twice.
+    """
+    plain, multiline = read(False), read(True)
+    is_named = relative_file(plain.sparkSession, folder).isin(list(multiline_files))
+    return [plain.where(~is_named), multiline.where(is_named)]
+
+
 def file_inventory(records: DataFrame, folder: str) -> DataFrame:
     """``src_file``, ``size_bytes`` and ``records`` of each file that ``records`` was read from."""
     origin = [

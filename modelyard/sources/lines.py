@@ -67,16 +67,20 @@ def write_lines(rows: DataFrame, line: Column, folder: str, order: Sequence[str]
     writers.mapInArrow(join, writers.schema).write.format("noop").mode("append").save()
 
 
-def write_csv_files(df: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Write a table as one header CSV file per ``src_file``, under its ``escaped_path``."""
+def write_csv_files(df: DataFrame, folder: str, order: Sequence[str]) -> list[str]:
+    """Write a table as one header CSV file per ``src_file``, under its ``escaped_path``.
+
+    Returns the paths of the files in which a value spans lines, a part of the listing that any reader holds anyway.
+    """
     line = F.to_csv(F.struct(*df.columns), {**CSV_DIALECT, **MICROSECONDS})
-    write_lines(df.withColumn("src_file", escaped_path("src_file")), line, folder, order, header=",".join(df.columns))
+    rows = df.withColumn("src_file", escaped_path("src_file"))
+    write_lines(rows, line, folder, order, header=",".join(df.columns))
+    return [name for (name,) in rows.where(spans_lines(rows)).select("src_file").distinct().collect()]
 
 
-def has_line_breaks(df: DataFrame) -> bool:
-    """Whether any text value spans lines, so that the table's CSV form must be read as ``multiline``."""
-    texts = [name for name, kind in df.dtypes if kind == "string"]
-    return not df.where(F.concat_ws("", *texts).rlike(r"[\r\n]")).isEmpty()
+def spans_lines(df: DataFrame) -> Column:
+    """Whether a text value of the row spans lines, so that its CSV form must be read as ``multiline``."""
+    return F.concat_ws("", *[name for name, kind in df.dtypes if kind == "string"]).rlike(r"[\r\n]")
 
 
 def _join_pieces(

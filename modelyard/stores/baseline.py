@@ -3,24 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelyard.functions import statistics
 from modelyard.functions.columns import named
+from modelyard.operators.drift import value_counts
 from modelyard.operators.profiling import feature_list, histograms, numeric_summary
 from modelyard.operators.reshape import melt, melt_numbers, union_labelled
 from modelyard.sources import files
 from modelyard.sources.formats import read_folder, write_folder
 
 _CONSTRAINTS = """feature string, kind string, present bigint, completeness double, mean double, std_dev double,
-                  min_value double, max_value double, domain array<string>"""
+                  min_value double, max_value double"""
 _STATISTICS = """feature string, row_count bigint, present bigint, mean double, std_dev double, min_value double,
                  q1 double, q2 double, q3 double, max_value double,
                  histogram array<struct<bin_no: int, bin_start: double, bin_end: double, n: bigint>>"""
 
 
 class Baseline:
-    """Two JSON files with one line per feature: ``constraints`` to check against and descriptive ``statistics``."""
+    """JSON files with one line per feature, ``constraints`` and ``statistics``, and tables with one row per value.
+
+    Those are the ``domains`` of the categorical features and the ``distribution`` of the numeric ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -30,6 +33,8 @@ class Baseline:
         """Store each feature's completeness, with the range, mean and deviation of numbers and the domain of text."""
         kinds = {"numeric": _numeric_constraints(training, numeric)}
         if categorical:
+            if not self._has("domains"):
+                write_folder(value_counts(melt(training, categorical)), f"{self.folder}/domains")
             kinds["categorical"] = _categorical_constraints(training, categorical)
         self._write(union_labelled(kinds, "kind").fillna({"present": 0}), "constraints")
 
@@ -39,9 +44,25 @@ class Baseline:
         shapes = histograms(training, numeric).groupBy("feature").agg(*bins)
         self._write(numeric_summary(training, numeric, sample=False).join(shapes, "feature", "left"), "statistics")
 
+    def save_distribution(self, training: DataFrame, numeric: Sequence[str]) -> None:
+        """Store how often each numeric feature has each value."""
+        write_folder(value_counts(melt_numbers(training, numeric)), f"{self.folder}/distribution")
+
     def has_constraints(self) -> bool:
         """Whether ``save_constraints`` has finished."""
-        return any(name.startswith("part-") for name in files.names_in(self.spark, f"{self.folder}/constraints"))
+        return self._has("constraints")
+
+    def has_distribution(self) -> bool:
+        """Whether ``save_distribution`` has finished."""
+        return self._has("distribution")
+
+    def domains(self) -> DataFrame:
+        """Each categorical ``feature`` with every ``value`` that it had."""
+        return read_folder(self.spark, f"{self.folder}/domains", "feature string, value string")
+
+    def distribution(self) -> DataFrame:
+        """What ``save_distribution`` stored."""
+        return read_folder(self.spark, f"{self.folder}/distribution", "feature string, value double, count bigint")
 
     def constraints(self) -> DataFrame:
         """What ``save_constraints`` stored."""
@@ -51,6 +72,9 @@ class Baseline:
         """What ``save_statistics`` stored."""
         return read_folder(self.spark, f"{self.folder}/statistics", _STATISTICS, "json")
 
+    def _has(self, part: str) -> bool:
+        return any(name.startswith("part-") for name in files.names_in(self.spark, f"{self.folder}/{part}"))
+
     def _write(self, features: DataFrame, name: str) -> None:
         write_folder(features.repartition(1), f"{self.folder}/{name}", "json")
 
@@ -69,9 +93,6 @@ def _numeric_constraints(training: DataFrame, columns: Sequence[str]) -> DataFra
 
 
 def _categorical_constraints(training: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = melt(training, columns).groupBy("feature", "value").agg(*named(rows="count(*)", filled="count(value)"))
-    measures = named(
-        present="sum(filled)", completeness="sum(filled) / sum(rows)", domain="sort_array(collect_list(value))"
-    )
-    found = feature_list(training, columns).join(counts.groupBy("feature").agg(*measures), "feature", "left")
-    return found.withColumn("domain", F.coalesce("domain", F.array()))
+    measures = named(present="count(value)", completeness="count(value) / count(*)")
+    found = melt(training, columns).groupBy("feature").agg(*measures)
+    return feature_list(training, columns).join(found, "feature", "left")

@@ -1,6 +1,6 @@
 """Monitoring results in JSON folders by hour, where running an hour again replaces its results."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -35,18 +35,31 @@ class HourlyReports:
         self.spark = spark
         self._journal = Journal(spark, folder)
 
-    def publish(self, hour: datetime | None, reports: Mapping[str, DataFrame]) -> None:
-        """Store tables that have an ``hour_start`` as the results for this hour, or for all."""
+    def publish(self, hour: datetime | None, monitor: Callable[[], Mapping[str, DataFrame]]) -> Mapping[str, DataFrame]:
+        """Run a monitor for this hour, or for all, and store and return its tables, which have an ``hour_start``."""
+        reports = {}
 
         def write(name: str, attempt: Attempt) -> None:
             labelled = reports[name].withColumn("hour", hour_label("hour_start"))
             write_folder(labelled, attempt.path(name), "json", partition_by=["hour"])
 
         def write_all(attempt: Attempt) -> dict:
+            reports.update(monitor())
             concurrently(self.spark, [partial(write, name, attempt) for name in reports])
             return {name: attempt.path(name) for name in reports}
 
         self._journal.run(_ALL_HOURS if hour is None else f"{in_utc(hour):%Y-%m-%dT%H}", write_all)
+        return reports
+
+    def failed_hours(self) -> list[datetime | None]:
+        """The hours whose last run failed; ``None`` stands for a run over all hours."""
+        succeeded = {attempt.step: attempt.name for attempt in self._journal.finished()}
+        steps = {
+            attempt.step
+            for attempt in self._journal.failed()
+            if attempt.name > max(succeeded.get(attempt.step, ""), succeeded.get(_ALL_HOURS, ""))
+        }
+        return [None if step == _ALL_HOURS else datetime.fromisoformat(step) for step in sorted(steps)]
 
     def read(self, report: str, schema: StructType | str) -> DataFrame:
         """The current rows of one report."""

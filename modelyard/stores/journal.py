@@ -41,9 +41,11 @@ class Journal:
 
     def finished(self) -> list[Attempt]:
         """The attempts that succeeded, oldest first. This takes one listing and opens no file."""
-        records = files.names_in(self.spark, f"{self.folder}/finished")
-        pairs = [record.removesuffix(".json").split("@") for record in records]
-        return sorted(Attempt(name, unquote(step), self.folder) for step, name in pairs)
+        return self._attempts("finished")
+
+    def failed(self) -> list[Attempt]:
+        """The attempts that raised an error, oldest first."""
+        return self._attempts("failed")
 
     def run(self, step: str, work: Callable[[Attempt], dict | None]) -> Attempt:
         """Do the work and record its status, with either the ``outputs`` that it returns or its error."""
@@ -83,5 +85,10 @@ class Journal:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{output}")
         return reader.load(folders, file_format).select(*schema.names)
 
+    def _attempts(self, status: str) -> list[Attempt]:
+        records = files.names_in(self.spark, f"{self.folder}/{status}")
+        pairs = [record.removesuffix(".json").split("@") for record in records]
+        return sorted(Attempt(name, unquote(step), self.folder) for step, name in pairs)
+
     def _record(self, status: str, attempt: Attempt) -> str:
         return f"{self.folder}/{status}/{quote(attempt.step, safe='')}@{attempt.name}.json"

@@ -5,6 +5,7 @@ import re
 import time
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 
@@ -17,6 +18,8 @@ from modelyard.plans.ingestion import sales_etl
 from modelyard.plans.ingestion.finetuning import check_examples, finetune_dataset_export
 from modelyard.plans.ingestion.landing import housing_ingest_channels, raw_file_inventory
 from modelyard.sources import files
+from modelyard.sources.formats import by_line_form, read_csv
+from modelyard.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 from tests.tables import document, lines_below, records
 
@@ -151,3 +154,23 @@ def test_malformed_examples_are_refused(spark, tmp_path):
     (tmp_path / "examples.jsonl").write_text('{"prompt": "a", "completion": " b"}\n{"prompt": "a"}\n{"pro\n')
     with pytest.raises(ValueError, match="2 lines"):
         check_examples(spark, str(tmp_path))
+
+
+def test_exactly_half_a_cent_is_rounded_up(spark, deliver):
+    sale = {"row_id": 1, "price": "366155.55", "bedrooms": "2", "sqft_living": "1830"}
+    assert sales_etl.home_sales_etl(spark, deliver(home_sales=[sale])).first().price_per_sqft == 200.09
+
+
+def test_a_line_break_makes_only_its_own_file_unsplittable(spark, deliver, output):
+    sale = {"price": "5", "bedrooms": "2", "sqft_living": "9"}
+    zips = [("plain.csv", "1"), ("plain.csv", "2"), ("broken.csv", "3\n4"), ("broken.csv", "5")]
+    data_dir = deliver(home_sales=[{"row_id": n, "src_file": f, "zipcode": z, **sale} for n, (f, z) in enumerate(zips)])
+    accounts = sales_etl.home_sales_etl_incremental(spark, data_dir, output)
+    assert_same_rows(accounts.select("src_file", "rows_kept"), [("plain.csv", 2), ("broken.csv", 2)])
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 16)
+    read = partial(read_csv, splitting, f"{output}/raw", SCHEMAS["home_sales"], True)
+    plain, multiline = (rows.rdd.getNumPartitions() for rows in by_line_form(read, f"{output}/raw", ["broken.csv"]))
+    assert plain > 5 and multiline == 1
+    listed = raw_file_inventory(spark, deliver(batch_lines=[]))
+    assert_same_rows(listed.select("src_file", "records"), [("plain.csv", 2), ("broken.csv", 2)])

@@ -81,17 +81,18 @@ def test_chi_square_needs_both_periods_and_two_categories(table):
 
 
 def test_quality_findings_and_score(table):
-    ages = [25, 45, 35, None, 55, 28, 42, 65]
-    charges = ["65.5", "89", "45", "75.5", "95", "-5", "110", "n/a"]
-    genders = ["Male", "Female", None, None, "Female", "Male", "Unknown", "Female"]
-    rows = [(i, "march", f"C{i % 7}", *values) for i, values in enumerate(zip(ages, charges, genders))]
-    customers = table("row int, delivery string, id string, age int, charges string, gender string", *rows)
-    ranges = {"age": (18, 100), "charges": (0, 1000)}
-    rules = quality.Rules("id", ranges, {"gender": ("Male", "Female")}, lengths={"id": (2, 2), "gender": (4, 6)})
-    found = quality.check_rules(customers, rules, "delivery", "row").where("measure > 0")
-    issues = [("missing", "gender", 25.0), ("category", "gender", 1.0), ("length", "gender", 1.0)]
-    issues += [(rule, "charges", 1.0) for rule in ("type", "range", "outlier")]
-    harmless = [("missing", "age", 12.5), ("duplicate", "id", 1.0)]
+    # Deliberately faulty parcels. The quartiles of the seven readable weights are 2.25 and 3.75.
+    items = [3, 1, 2, 2, 4, None, 1, 3]
+    weights = ["2.5", "heavy", "4", "3", "250", "3.5", "2", "1.5"]
+    services = ["air", None, "road", "road", "pigeon", None, "air", "road"]
+    rows = [(i, "march", f"P{i % 7}", *values) for i, values in enumerate(zip(items, weights, services))]
+    parcels = table("row int, delivery string, id string, items int, weight string, service string", *rows)
+    ranges = {"items": (1, 4), "weight": (0, 30)}
+    rules = quality.Rules("id", ranges, {"service": ("air", "road")}, lengths={"id": (2, 2), "service": (3, 4)})
+    found = quality.check_rules(parcels, rules, "delivery", "row").where("measure > 0")
+    issues = [("missing", "service", 25.0), ("category", "service", 1.0), ("length", "service", 1.0)]
+    issues += [(rule, "weight", 1.0) for rule in ("type", "range", "outlier")]
+    harmless = [("missing", "items", 12.5), ("duplicate", "id", 1.0)]
     assert_same_rows(
         found.select("rule", "column_name", "measure", "is_issue", "score", "tier"),
         [(*finding, finding in issues, 40, "poor") for finding in issues + harmless],
@@ -109,14 +110,16 @@ def test_a_constant_column_has_one_full_bin_and_no_outliers(table):
     assert outliers(constant, "id", ["x"]).isEmpty()
 
 
-def test_encoding_drops_the_first_category_and_tells_case_apart(table):
-    schema = "x string, yes string, none string"
-    rows = table(schema, ("b", "Yes", None), ("B", "No", None), ("A", "No", None), [None] * 3)
-    features = encoding.encode_features(rows.columns, encoding.find_categories(rows, rows.columns))
-    assert list(features) == ["x_B", "x_b", "yes"]
-    assert rows.select(*features.values()).collect() == [(0, 1, 1), (1, 0, 0), (0, 0, 0), (0, 0, None)]
-    with pytest.raises(ValueError, match="is x an identifier"):
-        encoding.find_categories(rows, ["x"], limit=2)
+def test_encoding_drops_the_first_category_and_tells_case_apart(spark, table, output):
+    schema = "id int, x string, yes string, none string"
+    rows = table(schema, (1, "b", "Yes", None), (2, "B", "No", None), (3, "A", "No", None), [4, *[None] * 3])
+    learned = encoding.Encoding(spark, output)
+    learned.learn(rows.drop("id"))
+    in_order = learned.features().orderBy(*encoding.FEATURE_ORDER)
+    assert [row.feature for row in in_order.collect()] == ["x_B", "x_b", "yes"]
+    values = learned.apply(rows, ["id"])
+    assert_same_rows(values.where("scaled_value > 0").select("id", "feature"), [(1, "x_b"), (1, "yes"), (2, "x_B")])
+    assert_same_rows(values.groupBy("scaled_value").count(), [(3**0.5, 3), (-(3**-0.5), 9)])
 
 
 def test_scaler_survives_storage_constants_and_empty_columns(spark, table, output):

@@ -1,6 +1,7 @@
 """What the jobs keep between runs."""
 
 import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -111,3 +112,29 @@ def test_each_extract_gets_a_report_of_what_to_fix(spark, deliver, output):
     assert report["to_fix"] == ["outlier: age", "range: age"]
     [ages] = [each for each in report["findings"] if (each["rule"], each["column_name"]) == ("outlier", "age")]
     assert (ages["q1"], ages["q3"], ages["upper_bound"], ages["outlier_pct"]) == (31, 33, 36, 20)
+
+
+def test_a_delivery_reads_only_the_history_of_its_months(table, output, capsys, monkeypatch):
+    def delivery(*months):
+        return table("write int, id int, at timestamp_ntz", *[(month, 1, datetime(2024, month, 1)) for month in months])
+
+    def explained(self, months):
+        history(self, months).explain()
+        return history(self, months)
+
+    group, history = FeatureGroup.create(output, delivery(), RecordKeys("id", "at", "write")), FeatureGroup.history
+    group.ingest(delivery(1, 2, 3), "first")
+    monkeypatch.setattr(FeatureGroup, "history", explained)
+    assert group.ingest(delivery(1, 4), "second")["added"] == 1
+    assert re.search(r"PartitionFilters: \[event_month#\d+ IN \(2024-0[14],2024-0[14]\)", capsys.readouterr().out)
+
+
+def test_a_failed_monitor_run_is_listed_until_its_hour_succeeds(spark, deliver, output):
+    def broken(violations):
+        raise InterruptedError
+
+    data_dir = deliver(subscribers=[{"row_id": 1, "age": 30}], endpoint_requests=[])
+    with pytest.raises(InterruptedError):
+        hourly.hourly_constraint_monitor(spark, data_dir, output, hour=at(3, 30), post_process=broken)
+    assert_same_rows(hourly.newest_monitor_runs(spark, output).select("hour_start", "status"), [(at(3), "Failed")])
+    assert hourly.monitor_run_history(spark, data_dir, output).isEmpty()
