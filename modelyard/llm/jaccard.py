@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word n-grams.
 
 Documents with equal sets are reduced to one representative. Those that share prefix signatures (see ``signatures``)
-are candidates, and every link is verified on the whole sets.
+are candidates. A small bitmap rules most false ones out, and every link is verified on the whole sets.
 
 Grouping needs far fewer links than there are. It first compares each signature's documents with one pivot, which
 connects a group of near copies of any size in linear work. Only candidates that then still lie in different groups
@@ -9,7 +9,7 @@ are compared: in small buckets as pairs, and in large ones in tiles of bounded s
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is one
 shingle. A null or blank text has none and links with nothing. Rows without an id are ignored, and so are other columns.
-Rows with the same id are one document, whose texts are taken to be the same. An empty table gives empty results.
+Rows with the same id are one document, with the text that sorts last. An empty table gives empty results.
 """
 
 from collections.abc import Iterator
@@ -23,15 +23,14 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import named
 from modelyard.llm.arrays import as_lists
 from modelyard.llm.components import connected_components
-from modelyard.llm.signatures import VOTES, JaccardSettings, order_shingles, shingle_sets, sign_texts
+from modelyard.llm.signatures import VOTES, JaccardSettings, least_difference, order_shingles, shingle_sets, sign_texts
 from modelyard.llm.texts import annotate
 from modelyard.operators.joins import broadcast_if_small, lookup_join, salted_join
-from modelyard.operators.ordering import latest_per_key
 from modelyard.session import materialise
 
 MAX_TILE_DOCUMENTS = 1_024
 
-_SIGNED = "size bigint, fingerprint binary, signatures array<bigint>, limits array<int>"
+_SIGNED = "size bigint, fingerprint binary, parity array<bigint>, signatures array<bigint>, limits array<int>"
 _SHINGLES_PER_PRODUCT = 2_048
 
 
@@ -77,13 +76,14 @@ class _Join:
     """
 
     def __init__(self, docs: DataFrame, settings: JaccardSettings):
-        self.docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
+        self.docs = _one_text_each(docs)
         self.settings = settings
         sign = partial(sign_texts, order_shingles(self.docs, settings), settings)
         signed = materialise(annotate(self.docs, "text", _SIGNED, sign).drop("text"))
+        self.parities = signed.select("doc_id", "size", "parity")
 
-        sets = latest_per_key(signed.select("doc_id", "size", "fingerprint"), ["doc_id"], ["size", "fingerprint"])
-        equal = signed.where("size > 0").groupBy("fingerprint").agg(*named(first="min(doc_id)", rows="count(*)"))
+        sets = signed.select("doc_id", "size", "fingerprint")
+        equal = sets.where("size > 0").groupBy("fingerprint").agg(*named(first="min(doc_id)", rows="count(*)"))
         classes = lookup_join(sets, equal.where("rows > 1"), ["fingerprint"])
         self.classes = materialise(classes.select("doc_id", "size", *named(representative="coalesce(first, doc_id)")))
 
@@ -96,13 +96,12 @@ class _Join:
         self.postings = materialise(viable.select(*postings.columns, "pivot"))
 
     def pivot_pairs(self) -> DataFrame:
-        """Every document paired with the pivots of its buckets."""
+        """Every document paired with those pivots of its buckets that it may be similar to."""
         others = self.postings.where("doc_id != pivot")
-        return self._voted(others.select("size", *named(left="doc_id", right="pivot")))
+        return self._promising(others.select("size", *named(left="doc_id", right="pivot")))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The rows of ``pairs`` whose ``left`` and ``right`` documents are similar."""
-        pairs = materialise(pairs)
         sets = self._sets(pairs.select(F.explode(F.array("left", "right"))))
         return self._similar(pairs, sets)
 
@@ -115,7 +114,7 @@ class _Join:
         mixed = spread.where("lowest < highest").select("signature", "members", "family")
         unsettled = materialise(salted_join(postings, materialise(mixed), ["signature"], "inner", sizes="members"))
         is_small = F.col("members") <= self.settings.small_bucket
-        pairs = materialise(self._voted(_bucket_pairs(unsettled.where(is_small))))
+        pairs = self._promising(_bucket_pairs(unsettled.where(is_small)))
         crowds = materialise(unsettled.where(~is_small).select("family", "doc_id", "size", "component").distinct())
 
         sets = self._sets(pairs.select(F.explode(F.array("left", "right"))).union(crowds.select("doc_id")))
@@ -124,11 +123,17 @@ class _Join:
         in_pairs = self._similar(pairs, sets).select("left_component", "right_component")
         return tiles.applyInArrow(lambda tile: compare(tile), "left bigint, right bigint").union(in_pairs)
 
-    def _voted(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that occur often enough, given one row per shared signature with the ``size`` of either set."""
-        tallies = pairs.groupBy(*pairs.drop("size").columns).agg(*named(votes="count(*)", size="max(size)"))
-        enough = F.expr(f"votes >= {VOTES} or 100 * votes >= {self.settings.percent} * size")
-        return tallies.where(enough).drop("votes", "size")
+    def _promising(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that share enough signatures and whose bitmaps differ little enough.
+
+        ``pairs`` has one row per shared signature, with the ``size`` of either set.
+        """
+        columns, percent = pairs.drop("size").columns, self.settings.percent
+        tallies = pairs.groupBy(*columns).agg(*named(votes="count(*)", size="max(size)"))
+        voted = materialise(tallies.where(f"votes >= {VOTES} or 100 * votes >= {percent} * size").select(*columns))
+        difference, total = least_difference("left_parity", "right_parity"), F.col("left_size") + F.col("right_size")
+        is_close = (100 + percent) * difference <= (100 - percent) * total
+        return materialise(_with_both_sides(voted, self.parities).where(is_close).select(*columns))
 
     def _sets(self, doc_ids: DataFrame) -> DataFrame:
         """The ``shingles`` of just these documents, read again from their texts."""
@@ -137,12 +142,27 @@ class _Join:
         return materialise(shingled.drop("text"))
 
     def _similar(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        both = pairs
-        for side in ("left", "right"):
-            both = salted_join(both, sets.toDF(side, f"{side}_set"), [side], "inner", source=pairs)
-        total, percent = F.size("left_set").cast("bigint") + F.size("right_set"), self.settings.percent
-        overlap = F.size(F.array_intersect("left_set", "right_set")).cast("bigint")
-        return both.where((100 + percent) * overlap >= percent * total).select(*pairs.columns)
+        total, percent = F.size("left_shingles").cast("bigint") + F.size("right_shingles"), self.settings.percent
+        overlap = F.size(F.array_intersect("left_shingles", "right_shingles")).cast("bigint")
+        return _with_both_sides(pairs, sets).where((100 + percent) * overlap >= percent * total).select(*pairs.columns)
+
+
+def _one_text_each(docs: DataFrame) -> DataFrame:
+    """One ``text`` per ``doc_id``. Texts are shuffled for this only if the ids alone show that some repeat."""
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
+    if rows.groupBy("doc_id").count().where("count > 1").count():
+        return materialise(rows.groupBy("doc_id").agg(F.max("text").alias("text")))
+    return rows
+
+
+def _with_both_sides(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Attach the columns of both documents of each pair. Only the right one can be a pivot, and so be hot."""
+    described = documents.drop("doc_id").columns
+    left, right = (
+        documents.select("doc_id", *described).toDF(side, *[f"{side}_{name}" for name in described])
+        for side in ("left", "right")
+    )
+    return salted_join(pairs.join(left, "left"), right, ["right"], "inner", source=pairs)
 
 
 def _buckets(postings: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import (
     GOLDEN,
@@ -116,7 +117,7 @@ def order_shingles(docs: DataFrame, settings: JaccardSettings) -> ShingleOrder:
 
 
 def sign_texts(order: ShingleOrder, settings: JaccardSettings, texts: list[bytes]) -> dict:
-    """Each text's set ``size``, a ``fingerprint`` of the whole set, and its ``signatures``.
+    """Each text's set ``size``, a ``fingerprint`` and a ``parity`` bitmap of the whole set, and its ``signatures``.
 
     ``limits`` gives, per signature, the size of the largest set that can still be similar if this is among the first
     ``VOTES`` signatures that the two share.
@@ -139,7 +140,34 @@ def sign_texts(order: ShingleOrder, settings: JaccardSettings, texts: list[bytes
     owners = signers[prefixes[last]]
     best_overlap = sizes[owners] - np.maximum(covered_before - (VOTES - 1), 0)
     limits = best_overlap * (100 + settings.percent) // settings.percent - sizes[owners]
-    return {"size": sizes, "fingerprint": fingerprints, **_once_each(len(texts), owners, signatures, limits)}
+    summaries = {"size": sizes, "fingerprint": fingerprints, "parity": _parities(shingles, sizes)}
+    return summaries | _once_each(len(texts), owners, signatures, limits)
+
+
+def least_difference(one: str, other: str) -> Column:
+    """From two ``parity`` bitmaps: how many shingles at least are in only one of the sets (Sandes et al., 2020).
+
+    Shared shingles cancel out, so every bit that differs stands for one that is not shared. The longer bitmap is
+    folded onto the length of the shorter.
+    """
+    length = F.least(F.size(one), F.size(other))
+
+    def folded(bitmap: str, place: Column) -> Column:
+        places = F.sequence(place, F.size(bitmap) - 1, length)
+        return F.aggregate(places, F.lit(0).cast("bigint"), lambda bits, at: bits.bitwiseXOR(F.get(bitmap, at)))
+
+    def with_place(total: Column, place: Column) -> Column:
+        return total + F.bit_count(folded(one, place).bitwiseXOR(folded(other, place)))
+
+    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0).cast("bigint"), with_place)
+
+
+def _parities(shingles: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Bitmaps in which every shingle flips one bit. Each is a power of two long, with one to two bits per shingle."""
+    lengths = 1 << np.frexp(sizes // 64)[1].astype(np.int64)
+    starts = 64 * bounds_of(lengths)
+    places = np.repeat(starts[:-1], sizes) + (shingles.view(np.int64) & np.repeat(64 * lengths - 1, sizes))
+    return as_lists(np.packbits(np.bincount(places, minlength=starts[-1]) & 1 == 1).view(np.int64), lengths)
 
 
 def _least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
