@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.llm import secret_scan
+from modelyard.llm.jobs import scan_for_secrets
 from modelyard.llm.secret_scan import SecretFilter, common_words, find_candidates, judge_findings, train_filter
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import SYLLABLES, prose
@@ -80,6 +81,16 @@ def test_a_stored_filter_redacts_secrets_and_leaves_the_rest(spark, documents, m
     assert_same_rows(secret_scan.redact_secrets(docs, judged).select("text"), expected)
 
 
+def test_the_job_reports_secrets_without_showing_them(spark, documents, chance, tmp_path):
+    findings = labelled(documents, examples(chance, 300)).withColumnRenamed("truth", "is_secret")
+    findings.write.parquet(str(tmp_path / "findings"))
+    texts, paths, labels = zip(*examples(chance, 200))
+    documents(texts, source=paths).write.parquet(str(tmp_path / "documents"))
+    report = scan_for_secrets(spark, str(tmp_path / "documents"), str(tmp_path / "findings")).collect()
+    assert sum(row.is_secret == labels[row.doc_id] for row in report) >= 190
+    assert all(len(row.preview) < row.length / 4 for row in report)
+
+
 def test_empty_tables_repeats_and_clashing_columns(documents):
     nothing = find_candidates(documents([]))
     untrained = train_filter(nothing.withColumn("is_secret", F.lit(True)), [])

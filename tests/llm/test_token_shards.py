@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from modelyard.llm import pfor
 from modelyard.llm.token_shards import ShardReader, ShardSettings, read_token_shards, write_token_shards
+from modelyard.llm.word_encoder import WordEncoder, encode_texts
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import prose
 
@@ -52,6 +53,19 @@ def test_the_files_hold_the_tokenizers_ids_in_id_order(spark, documents, odd, ch
     assert_same_rows(read_token_shards(spark, output), zip(sorted(ids), accumulate([0, *lengths]), lengths, packed))
 
 
+def test_a_crowded_cache_never_confuses_words(odd, chance):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    texts = [(text or "").encode() for text in [*odd[:-1], prose(chance, 3_000), "abcdefghijklmnoX abcdefghijklmnoY"]]
+    encoder, (ids, counts) = WordEncoder(tokenizer, slot_bits=6), encode_texts(tokenizer, texts)
+    for text, expected in zip(texts * 2, np.split(ids, counts.cumsum()[:-1]) * 2):
+        assert np.array_equal(encoder.encode([text])[0], expected)
+
+
+def test_special_tokens_can_be_read_as_plain_text(documents, output):
+    plain = ShardSettings(end_id=1, by_word=True, plain_specials=True)
+    assert write_token_shards(documents(["<|endoftext|>"]), output, tokenizer_file(), plain).first().n_tokens > 3
+
+
 def test_any_stretch_of_a_shard_can_be_read_alone(documents, chance, output):
     text = prose(chance, 2_000)
     shard = write_token_shards(documents([text]), output, tokenizer_file(), BY_WORD).first()
