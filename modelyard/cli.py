@@ -39,7 +39,7 @@ def jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable]:
 
 def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """The parser for all jobs. A settings object becomes one option per field; lengths of time are in seconds."""
-    parser = argparse.ArgumentParser(prog="python -m modelyard", description="Run one of the library's Spark jobs.")
+    parser = argparse.ArgumentParser(prog="modelyard", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs(packages).items():
         description = inspect.getdoc(job).replace("``", "")

@@ -45,7 +45,7 @@ def capture_stream_sink(
     writers = writers_per_folder or math.ceil(spark.sparkContext.defaultParallelism / 4)
     dealt = captured.repartition("variant_name", "capture_hour", F.pmod(F.xxhash64("request_id"), F.lit(writers)))
     writer = dealt.writeStream.format("parquet").partitionBy("variant_name", "capture_hour")
-    options.run(spark, folder, {"capture": writer.option("path", f"{folder}/capture")})
+    options.run(spark, folder, {"capture": writer.option("path", f"{folder}/capture")}, sampled)
     # A folder name cannot tell empty text from null, and a variant is never null.
     return read_folder(spark, f"{folder}/capture", captured.schema).fillna({"variant_name": ""})
 
