@@ -87,11 +87,12 @@ class Encoding:
             *named(unseen="text is not null and count is null"),
         )
 
-
-def as_csv_lines(encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Gather what ``Encoding.apply`` gave for each input row into one ``line`` of comma-separated values."""
-    in_order = F.sort_array(F.collect_list(F.struct(*FEATURE_ORDER, "scaled_value")))["scaled_value"]
-    return encoded.groupBy(*keep).agg(F.array_join(in_order.cast("array<string>"), ",", "").alias("line"))
+    def csv_lines(self, df: DataFrame, keep: Sequence[str], new_rows: bool = True) -> DataFrame:
+        """Like ``apply``, with each row's values in one comma-separated ``line``. ``keep`` must tell the rows apart."""
+        # Dealt by key while they are still wide, the rows need no shuffle to gather their many features again.
+        values = self.apply(df.repartition(*keep), keep, new_rows)
+        in_order = F.sort_array(F.collect_list(F.struct(*FEATURE_ORDER, "scaled_value")))["scaled_value"]
+        return values.groupBy(*keep).agg(F.array_join(in_order.cast("array<string>"), ",", "").alias("line"))
 
 
 def label_mapping(df: DataFrame, column: str) -> DataFrame:

@@ -14,7 +14,7 @@ from modelyard.functions.draws import DEFAULT_SEED
 from modelyard.functions.numeric import flag, log1p_or_zero, ratio_or_zero, right_closed_bins
 from modelyard.operators import imputation
 from modelyard.operators.cleaning import drop_repeats
-from modelyard.operators.encoding import Encoding, as_csv_lines
+from modelyard.operators.encoding import Encoding
 from modelyard.operators.profiling import null_counts
 from modelyard.operators.reshape import numeric_columns, text_columns
 from modelyard.operators.splitting import SPLIT_SHARES, split_audit, stratified_split
@@ -86,10 +86,10 @@ def prepare_extracts(extracts: DataFrame, folder: str, seed: int = DEFAULT_SEED)
     """
     spark, keep = extracts.sparkSession, ["row_id", "label", "split"]
     derived, report = learn_preparation(extracts, f"{folder}/preparation")
-    rows = materialise(stratified_split(derived, "row_id", "label", seed=seed))
-    # Dealt by id while they are still wide, the rows need no shuffle to gather their many features again.
-    values = Encoding(spark, f"{folder}/preparation").apply(rows.repartition("row_id"), keep, new_rows=False)
-    lines = as_csv_lines(values, keep)
+    rows = materialise(stratified_split(derived, "row_id", "label", seed=seed).hint("rebalance"))
+    encoding = Encoding(spark, f"{folder}/preparation")
+    forms = [partial(form, rows, keep, new_rows=False) for form in (encoding.apply, encoding.csv_lines)]
+    values, lines = concurrently(spark, forms)
 
     def write_channel(split: str) -> None:
         labelled = lines.where(F.col("split") == split).select(F.concat_ws(",", "label", "line"))
@@ -107,9 +107,9 @@ def prepare_new_extracts(extracts: DataFrame, preparation_folder: str, output_fo
     spark = extracts.sparkSession
     inputs = with_numeric_total(extracts).drop("extract_date", "churn", "customer_id")
     filled = imputation.fill(inputs, files.read_json(spark, f"{preparation_folder}/fill_values.json"))
-    values = Encoding(spark, preparation_folder).apply(with_derived_features(filled).repartition("row_id"), ["row_id"])
-    write_folder(as_csv_lines(values, ["row_id"]).select("line"), output_folder, "text")
-    return values.select("row_id", "feature", "scaled_value", "unseen")
+    rows, encoding = with_derived_features(filled), Encoding(spark, preparation_folder)
+    write_folder(encoding.csv_lines(rows, ["row_id"]).select("line"), output_folder, "text")
+    return encoding.apply(rows, ["row_id"]).select("row_id", "feature", "scaled_value", "unseen")
 
 
 def _check_scaling(values: DataFrame) -> dict:
