@@ -90,7 +90,9 @@ class Encoding:
     def csv_lines(self, df: DataFrame, keep: Sequence[str], new_rows: bool = True) -> DataFrame:
         """Like ``apply``, with each row's values in one comma-separated ``line``. ``keep`` must tell the rows apart."""
         # Dealt by key while they are still wide, the rows need no shuffle to gather their many features again.
-        values = self.apply(df.repartition(*keep), keep, new_rows)
+        # The tasks are fixed, because the work per shuffled byte is far higher than Spark assumes.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        values = self.apply(df.repartition(tasks, *keep), keep, new_rows)
         in_order = F.sort_array(F.collect_list(F.struct(*FEATURE_ORDER, "scaled_value")))["scaled_value"]
         return values.groupBy(*keep).agg(F.array_join(in_order.cast("array<string>"), ",", "").alias("line"))
 
