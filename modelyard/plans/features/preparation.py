@@ -18,7 +18,7 @@ from modelyard.operators.encoding import Encoding
 from modelyard.operators.profiling import null_counts
 from modelyard.operators.reshape import numeric_columns, text_columns
 from modelyard.operators.splitting import SPLIT_SHARES, split_audit, stratified_split
-from modelyard.session import concurrently, materialise, work_folder
+from modelyard.session import concurrently, materialise, spread, work_folder
 from modelyard.sources import files
 from modelyard.sources.formats import read_csv, through_csv, write_folder
 from modelyard.sources.tables import SCHEMAS, read_table
@@ -88,7 +88,7 @@ def prepare_extracts(extracts: DataFrame, folder: str, seed: int = DEFAULT_SEED)
     derived, report = learn_preparation(extracts, f"{folder}/preparation")
     rows = materialise(stratified_split(derived, "row_id", "label", seed=seed).hint("rebalance"))
     encoding = Encoding(spark, f"{folder}/preparation")
-    forms = [partial(form, rows, keep, new_rows=False) for form in (encoding.apply, encoding.csv_lines)]
+    forms = [partial(form, spread(rows), keep, new_rows=False) for form in (encoding.apply, encoding.csv_lines)]
     values, lines = concurrently(spark, forms)
 
     def write_channel(split: str) -> None:
