@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import named
 from modelyard.llm.arrays import as_lists, bounds_of, owners_of, ranges
 from modelyard.llm.fm_index import FmIndex
+from modelyard.llm.rows import Carried
 from modelyard.llm.texts import ALPHANUMERIC, Words, annotate, utf8
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordering import running_sum, scan
@@ -26,6 +27,7 @@ from modelyard.session import materialise
 _SPAN_FIELDS = ("first_word", "end_word", "first_byte", "end_byte")
 _SPAN = f"struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>"
 _FOUND = f"n_words bigint, spans array<{_SPAN}>, item_ids array<string>"
+_RESULTS = ("n_words", "spans", "item_ids", "n_hit", "contaminated")
 
 # Folds sorted spans into a list in which none overlap or touch.
 _MERGED_SPANS = """
@@ -89,23 +91,24 @@ def find_overlap(
     def search(rows: DataFrame, phrases: Phrases) -> DataFrame:
         return annotate(rows, text, _FOUND, partial(search_shard, phrases), settings.shard_bytes)
 
-    blocks = _phrase_blocks(benchmark, settings)
-    found, text_key = search(docs, next(blocks)), F.sha2(utf8(text), 256)
+    blocks, carried = _phrase_blocks(benchmark, settings), Carried(docs.drop(*_RESULTS), text)
+    found, text_key = search(carried.rows, next(blocks)), F.sha2(utf8(text), 256)
     # Every further block takes a pass of its own and leaves only its hits, so that no task holds two blocks.
     hit = named(_text_key=text_key, hit=F.struct("spans", "item_ids"))
     passes = (search(docs.select(text), phrases).where("size(spans) > 0") for phrases in blocks)
     if further := [materialise(hits.select(*hit).distinct()) for hits in passes]:
         by_text = union_all(*further).groupBy("_text_key").agg(F.collect_list("hit").alias("_hits"))
-        found = lookup_join(found.drop("_hits").withColumn("_text_key", text_key), by_text, ["_text_key"])
+        found = lookup_join(found.withColumn("_text_key", text_key), by_text, ["_text_key"])
         for name in ("spans", "item_ids"):
             found = found.withColumn(name, F.coalesce(F.concat(name, F.flatten(f"_hits.{name}")), name))
-        found = found.withColumn("spans", F.expr(_MERGED_SPANS)).drop("_text_key", "_hits")
+        found = found.withColumn("spans", F.expr(_MERGED_SPANS))
 
-    return (
+    judged = (
         found.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
         .withColumn("n_hit", F.expr("aggregate(spans, 0L, (words, span) -> words + span.end_word - span.first_word)"))
         .withColumn("contaminated", F.expr(f"n_hit > 0 and 100 * n_hit >= {settings.percent} * n_words"))
     )
+    return carried.restore(judged, *_RESULTS)
 
 
 def remove_spans(found: DataFrame, text: str = "text") -> DataFrame:

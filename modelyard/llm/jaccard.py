@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import named
 from modelyard.llm.arrays import as_lists
 from modelyard.llm.components import connected_components
+from modelyard.llm.rows import with_ids, without_ids
 from modelyard.llm.signatures import VOTES, JaccardSettings, least_difference, order_shingles, shingle_sets, sign_texts
 from modelyard.llm.texts import annotate
-from modelyard.operators.joins import broadcast_if_small, lookup_join, salted_join
+from modelyard.operators.joins import lookup_join, salted_join
 from modelyard.session import materialise
 
 MAX_TILE_DOCUMENTS = 1_024
@@ -47,7 +48,7 @@ def similarity_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettin
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns and rows."""
     surplus = similarity_groups(docs, settings).where("doc_id != component_id").select("doc_id")
-    return docs.join(broadcast_if_small(surplus.toDF("_surplus")), docs["doc_id"] == F.col("_surplus"), "left_anti")
+    return without_ids(docs, surplus)
 
 
 def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> tuple[DataFrame, DataFrame]:
@@ -87,9 +88,9 @@ class _Join:
         classes = lookup_join(sets, equal.where("rows > 1"), ["fingerprint"])
         self.classes = materialise(classes.select("doc_id", "size", *named(representative="coalesce(first, doc_id)")))
 
-        copies = broadcast_if_small(self.classes.where("doc_id != representative").select("doc_id"))
+        copies = self.classes.where("doc_id != representative").select("doc_id")
         entries = F.inline(F.arrays_zip("signatures", "limits")).alias("signature", "limit")
-        postings = signed.join(copies, "doc_id", "left_anti").select("doc_id", "size", entries)
+        postings = without_ids(signed, copies).select("doc_id", "size", entries)
         buckets = materialise(_buckets(postings))
         shared = salted_join(postings, buckets, ["signature"], "inner", sizes="members")
         viable = shared.where("`limit` >= least_size and size <= highest_limit")
@@ -137,7 +138,7 @@ class _Join:
 
     def _sets(self, doc_ids: DataFrame) -> DataFrame:
         """The ``shingles`` of just these documents, read again from their texts."""
-        wanted = self.docs.join(broadcast_if_small(doc_ids.toDF("doc_id").distinct()), "doc_id", "left_semi")
+        wanted = with_ids(self.docs, doc_ids)
         shingled = annotate(wanted, "text", "shingles array<bigint>", partial(_as_sets, self.settings.words))
         return materialise(shingled.drop("text"))
 

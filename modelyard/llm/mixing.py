@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED, uniform
+from modelyard.llm.rows import Carried
 from modelyard.llm.texts import ALPHANUMERIC, Words, annotate
 from modelyard.operators.joins import lookup_join
 from modelyard.session import materialise, rows_per_task
@@ -63,10 +64,11 @@ def mix_documents(
     is drawn at its cell's rate. An empty table stays empty, and columns with the names of the results are replaced.
     """
     rates = rake(docs, targets, settings, tokens).select(*named(copies="cell", rate="rate"))
-    # The cell borrows the name of a result until the draw replaces it, so it cannot clash with a user's column.
-    rated = lookup_join(docs.withColumn("copies", _cell(targets)).drop("rate"), rates, ["copies"])
+    carried = Carried(docs.drop("rate", "copies"), key, *targets)
+    # The cell borrows the name of a result until the draw replaces it, so it cannot clash with a dimension.
+    rated = lookup_join(carried.rows.withColumn("copies", _cell(targets)), rates, ["copies"])
     drawn = rated.withColumn("copies", F.floor(F.col("rate") + uniform(settings.seed, "mix", key)))
-    return drawn.select(*[F.col(f"`{name}`") for name in docs.drop("rate", "copies").columns], "rate", "copies")
+    return carried.restore(drawn, "rate", "copies")
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

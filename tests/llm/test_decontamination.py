@@ -80,3 +80,9 @@ def test_empty_tables_repeats_and_clashing_columns(documents, table):
     clashing = documents(["a b"] * 2, ids=[None, None]).withColumns({"spans": F.lit(1), "n_hit": F.lit("x")})
     assert_same_rows(find_overlap(clashing, table(BENCHMARK)).select("n_words", "n_hit"), [(2, 0)] * 2)
     assert_same_rows(find_overlap(clashing, table(BENCHMARK, (1, "b"))).select("n_hit"), [[1]] * 2)
+
+
+def test_columns_named_like_those_of_the_work_are_kept(documents, table):
+    docs = documents(["a b c"]).withColumns({name: F.lit(name) for name in ("_hits", "_text_key", "hit")})
+    found = find_overlap(docs, table(BENCHMARK, (1, "a"), (2, "c")), OverlapSettings(block_bytes=1))
+    assert_same_rows(found.select("_hits", "_text_key", "hit", "n_hit"), [("_hits", "_text_key", "hit", 2)])
