@@ -5,6 +5,7 @@ entry per document, then a footer with the number of each. The table ``manifest`
 their place in the whole stream. It is written last, so a folder without it is unfinished.
 """
 
+import math
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from modelyard.llm.storage import new_folder, open_file, publishing
 from modelyard.llm.texts import arrow_schema, in_slices, utf8
 from modelyard.llm.word_encoder import WordEncoder, encode_texts, splits_at_words
 from modelyard.operators.ordering import running_sum, scan
-from modelyard.session import materialise
+from modelyard.session import materialise, rows_per_task
 from modelyard.sources import files
 from modelyard.sources.formats import read_folder, through_parquet
 
@@ -44,7 +45,8 @@ class ShardSettings:
 
     ``by_word`` encodes each distinct word only once, which is many times faster. It suits tokenizers that drop
     white space and part letters from punctuation, and is refused for others. With ``plain_specials``, a special
-    token's string in a text is ordinary text. ``shards`` defaults to the session's shuffle partitions.
+    token's string in a text is ordinary text. ``shards`` defaults to the session's shuffle partitions, and grows
+    beyond them with the number of documents.
     """
 
     end_id: int
@@ -72,7 +74,8 @@ def write_token_shards(
 
     rows = docs.select(*named(doc_id=F.col(key).cast("bigint"), text=utf8(text)))
     order = ["doc_id", F.xxhash64("text")]
-    ranged = rows.repartitionByRange(settings.shards, *order) if settings.shards else rows.repartitionByRange(*order)
+    wanted = settings.shards or _shards_needed(rows)
+    ranged = rows.repartitionByRange(wanted, *order) if wanted else rows.repartitionByRange(*order)
     shards = materialise(ranged.sortWithinPartitions(*order).mapInArrow(write, _SHARD))
     placed = scan(shards, [], ["shard"], end=running_sum("n_tokens"))
     return through_parquet(placed.select(*shards.columns, *named(start="end - n_tokens")), f"{folder}/manifest")
@@ -110,6 +113,13 @@ class ShardReader:
         return pfor.decode(coded, offsets[:-1] - offsets[0])[start % pfor.BLOCK :][: end - start]
 
 
+def _shards_needed(rows: DataFrame) -> int | None:
+    """None if the session's shuffle partitions are enough, which leaves Spark free to merge small ones."""
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / rows_per_task(spark))
+    return needed if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def _write_shard(
     folder: str, shared: Broadcast, settings: ShardSettings, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -76,6 +76,11 @@ def test_any_stretch_of_a_shard_can_be_read_alone(documents, chance, output):
     assert shard.size_bytes == Path(output, shard.file).stat().st_size < 2.2 * len(expected)
 
 
+def test_the_shards_grow_with_the_documents(documents, output, tiny_tasks):
+    manifest = write_token_shards(documents(["a"] * 48), output, tokenizer_file(), ShardSettings(end_id=1))
+    assert_same_rows(manifest.select("n_documents", "start"), [(4, 8 * shard) for shard in range(12)])
+
+
 def test_empty_tables_repeats_and_clashing_columns(spark, documents, tmp_path):
     write_token_shards(documents([]), str(tmp_path / "empty"), tokenizer_file(), BY_WORD)
     assert read_token_shards(spark, str(tmp_path / "empty")).count() == 0
