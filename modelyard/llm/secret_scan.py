@@ -19,14 +19,20 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED, uniform
+from modelyard.llm.rows import Carried
+from modelyard.operators.joins import lookup_join
 from modelyard.session import materialise
 from modelyard.sources import files
 
-# A quoted value after = or :, or a run of at least 16 characters of the hexadecimal and base-64 alphabets.
-CANDIDATE = (
-    r"""(?<=["'])(?<=[=:]["']|[=:] ["'])[^\s"']{8,}+(?=["'])"""
-    r"|(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+={0,2}"
-)
+# The forms that a secret can take. Each starts with a test that rules most places out at once.
+_FORMS = {
+    "quoted value": r"""(?<=["'])(?<=[=:]["']|[=:] ["'])[^\s"']{8,}+(?=["'])""",
+    "password in a URL": r"(?<=:)(?=[^\s/:@]++@)(?<=://[^\s/:@]{0,64}:)[^\s/:@]++",
+    "body of a private key": r"(?<=\n)(?<=PRIVATE KEY-----\r?\n)[A-Za-z0-9+/=\r\n]{15,}[A-Za-z0-9+/=]",
+    "signed web token": r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
+    "hexadecimal or base-64 run": r"[A-Za-z0-9_+/-]{16,}+={0,2}",
+}
+CANDIDATE = f"(?<![A-Za-z0-9_+/-])(?:{'|'.join(_FORMS.values())})"
 CONTEXT_CHARS = 48
 SHORTEST_WORD, LONGEST_WORD = 3, 8
 
@@ -78,8 +84,9 @@ def common_words(docs: DataFrame, size: int = 5_000, text: str = "text") -> list
 def find_candidates(docs: DataFrame, path: str = "source", key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each ``candidate`` in the whole texts, with ``key``, ``path``, ``start`` and the text ``before`` and ``after``.
 
-    ``start`` counts characters from 0. A null or empty text has no candidates, a null path is empty, rows that agree
-    in key, path and text are listed once, and other columns are ignored.
+    ``start`` counts characters from 0, and ``version`` tells the texts of one key apart. A null or empty text has no
+    candidates, a null path is empty, rows that agree in key, path and text are listed once, and other columns are
+    ignored.
     """
     rows = docs.select(*named(key=F.col(key), path=F.coalesce(F.col(path).cast("string"), F.lit("")), text=F.col(text)))
     # Behind a generator, the matches are computed once for both the filter and the result.
@@ -95,7 +102,7 @@ def find_candidates(docs: DataFrame, path: str = "source", key: str = "doc_id",
         *named(passed="length(col.gap) + length(col.candidate)"),
     ).distinct()
     end = F.sum("passed").over(Window.partitionBy("key", "path", "version").orderBy("pos"))
-    return findings.select(F.col("key").alias(key), (end - F.length("candidate")).alias("start"), *_FINDING)
+    return findings.select(F.col("key").alias(key), "version", (end - F.length("candidate")).alias("start"), *_FINDING)
 
 
 def train_filter(
@@ -126,18 +133,24 @@ def train_filter(
 def judge_findings(findings: DataFrame, model: SecretFilter, threshold: float = 0.5) -> DataFrame:
     """Add the forest's ``score`` from 0 to 1, and ``is_secret``. Columns with these names are replaced."""
     votes = F.expr(f"aggregate(array({', '.join(model.trees)}), 0D, (total, vote) -> total + vote)")
-    scored = _with_features(findings, model.dictionary).drop("score", "is_secret")
-    scored = scored.select("*", F.explode(F.array(votes / len(model.trees))).alias("score")).drop("features")
-    return scored.withColumn("is_secret", F.col("score") >= threshold)
+    carried = Carried(findings.drop("score", "is_secret"), *_FINDING)
+    scored = _with_features(carried.rows, model.dictionary)
+    scored = scored.select("*", F.explode(F.array(votes / len(model.trees))).alias("score"))
+    return carried.restore(scored, "score").withColumn("is_secret", F.col("score") >= threshold)
 
 
 def redact_secrets(docs: DataFrame, judged: DataFrame, mark: str = "<SECRET>", key: str = "doc_id") -> DataFrame:
-    """Put the ``mark`` wherever a document's ``text`` has one of the secrets among its ``judged`` findings."""
-    found = judged.where("is_secret").groupBy(F.col(key).alias("_key"))
+    """Put the ``mark`` wherever a document's ``text`` has one of the secrets among its ``judged`` findings.
+
+    Each text meets only its own secrets, however many rows have the same or a null key. Other columns are kept.
+    """
+    found = judged.where("is_secret").groupBy(F.struct(key, "version").alias("_document"))
     longest_first = F.sort_array(F.collect_set(F.struct(F.length("candidate"), "candidate")), asc=False)["candidate"]
-    joined = docs.join(found.agg(longest_first.alias("_secrets")), F.col(key).eqNullSafe(F.col("_key")), "left")
+    carried = Carried(docs, key, "text")
+    rows = carried.rows.withColumn("_document", F.struct(key, F.xxhash64("text").alias("version")))
+    joined = lookup_join(rows, found.agg(longest_first.alias("_secrets")), ["_document"])
     cleaned = F.aggregate("_secrets", "text", lambda text, secret: F.replace(text, secret, F.lit(mark)))
-    return joined.withColumn("text", F.coalesce(cleaned, "text")).drop("_key", "_secrets")
+    return carried.restore(joined.withColumn("text", F.coalesce(cleaned, "text")))
 
 
 def _with_features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
@@ -191,6 +204,8 @@ def _context_features() -> dict[str, Column]:
         "secret_path": F.lower("path").rlike(SECRET_PATHS),
         "harmless_path": F.lower("path").rlike(HARMLESS_PATHS),
         "is_assigned": before.rlike(r"""[=:] *["']?\z"""),
+        "follows_user_name": before.rlike(r"://[^\s/:@]*:\z"),
+        "follows_key_heading": F.col("before").rlike(r"PRIVATE KEY-+\s*\z"),
         "secret_name": name.rlike(SECRET_WORDS),
         "identifier_name": name.rlike(IDENTIFIER_WORDS),
         "secret_neighbours": F.regexp_count(nearby, F.lit(SECRET_WORDS)),

@@ -52,7 +52,18 @@ def test_candidates_have_their_place_and_context(documents, odd):
         (0, 36, "p@ss-w0rd", "\npassword: '", "' and \"not_this\""),
         (6, len(odd[-1]) + 1, run, f"{odd[-1][-47:]} ", ""),
     ]
-    assert_same_rows(find_candidates(documents(texts)).drop("path"), expected)
+    assert_same_rows(find_candidates(documents(texts)).drop("path", "version"), expected)
+
+
+def test_logins_keys_and_web_tokens_are_candidates_as_a_whole(documents):
+    body, token = "\r\n".join(["Ab+/" * 16] * 3_000 + ["Zz=="]), "eyJhbGci.eyJzdWIi.c2ln-_"
+    texts = [
+        "db://me:pa55!@host:5432/name, kv://:pw@host, http://host:80/a@b and mailto:me@host",
+        f"-----BEGIN RSA PRIVATE KEY-----\r\n{body}\r\n-----END RSA PRIVATE KEY-----",
+        f"Bearer {token}.",
+    ]
+    expected = [(0, 8, "pa55!"), (0, 36, "pw"), (1, 33, body), (2, 7, token)]
+    assert_same_rows(find_candidates(documents(texts)).select("doc_id", "start", "candidate"), expected)
 
 
 def test_coverage_counts_the_characters_inside_words(table):
@@ -81,6 +92,16 @@ def test_a_stored_filter_redacts_secrets_and_leaves_the_rest(spark, documents, m
     assert_same_rows(secret_scan.redact_secrets(docs, judged).select("text"), expected)
 
 
+def test_texts_without_an_id_do_not_share_their_secrets(documents, model):
+    value, clashing = "q7Rk2ZpX9vLm4TbN8wYc3HdF6sJg1AeU", {name: F.lit(name) for name in ("features", "_secrets")}
+    docs = documents([f"{name} = {value}" for name in ("token", "token", "commit")], [None] * 3, source=["config"] * 3)
+    judged = judge_findings(find_candidates(docs).withColumns(clashing), model)
+    redacted = secret_scan.redact_secrets(docs.withColumns(clashing), judged)
+    expected = [(text, *clashing) for text in ("token = <SECRET>", "token = <SECRET>", f"commit = {value}")]
+    assert_same_rows(redacted.select("text", *clashing), expected)
+    assert judged.first().features == "features"
+
+
 def test_the_job_reports_secrets_without_showing_them(spark, documents, chance, tmp_path):
     findings = labelled(documents, examples(chance, 300)).withColumnRenamed("truth", "is_secret")
     findings.write.parquet(str(tmp_path / "findings"))
