@@ -1,21 +1,28 @@
 """From raw documents to token shards: filter, de-duplicate, decontaminate, mix and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. Its result is stored
-as Parquet in the shared folder and read again, so a lost executor never sends work back across a stage.
+as Parquet in the shared folder and read again, so a lost executor never sends work back across a stage, and a run
+that was stopped goes on after the last stage that it finished.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard.llm.decontamination import find_overlap, remove_spans
 from modelyard.llm.jaccard import drop_near_duplicates
 from modelyard.llm.jobs import draw_mix, export_tokens
 from modelyard.llm.mixing import repeat_copies
 from modelyard.llm.quality import judge_quality
+from modelyard.llm.rows import Carried
 from modelyard.llm.signatures import JaccardSettings
 from modelyard.session import work_folder
-from modelyard.sources.formats import through_parquet
+from modelyard.sources.formats import read_folder, through_parquet
 from modelyard.sources.tables import read_as_delivered
+from modelyard.stores.journal import Attempt, Journal
 
 # The columns that the stages read. Any others are carried along untouched, whatever they are called.
 READ_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -23,7 +30,8 @@ READ_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows fare alike."""
-    return _unpacked(judge_quality(_packed(docs)).where("kept"), docs)
+    carried = Carried(docs, *READ_COLUMNS)
+    return carried.restore(judge_quality(carried.rows).where("kept"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +39,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words and rows without an id link with nothing and stay. Rows with the same id stay or go together.
     """
-    return _unpacked(drop_near_duplicates(_packed(docs), JaccardSettings(words=5, percent=80)), docs)
+    return drop_near_duplicates(docs, JaccardSettings(words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +47,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     All other rows, with null and empty texts, pass unchanged. Repeated rows fare alike.
     """
-    found = find_overlap(_packed(docs), read_as_delivered(spark, sf_dir, "benchmark"))
+    carried = Carried(docs, *READ_COLUMNS)
+    found = find_overlap(carried.rows, read_as_delivered(spark, sf_dir, "benchmark"))
     n_chars = F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return _unpacked(remove_spans(found.where("not contaminated")).withColumn("n_chars", n_chars), docs)
+    return carried.restore(remove_spans(found.where("not contaminated")).withColumn("n_chars", n_chars))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +58,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source or language is one of its own, and rows with the same id share one draw.
     """
-    return _unpacked(repeat_copies(draw_mix(_packed(docs))), docs)
+    carried = Carried(docs, *READ_COLUMNS)
+    return carried.restore(repeat_copies(draw_mix(carried.rows)))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, shards: str | None = None) -> DataFrame:
     """Write token shards, and return each row's place and checksum in them. A null or empty text is one end id."""
-    return export_tokens(docs)
+    return export_tokens(docs, shards)
 
 
 STAGES = [
@@ -66,19 +76,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the result of the last. No documents give no rows."""
-    folder, docs = work_folder(spark, "corpus"), read_as_delivered(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the result of the last. No documents give no rows.
+
+    ``output`` gets every stage's rows, and in ``finished`` a record of how many there are and where the token
+    ``shards`` lie. Given the same ``output`` again, the run skips the stages that have finished. An ``output`` that
+    was made from another data folder is refused.
+    """
+    journal, docs = Journal(spark, work_folder(spark, "corpus", output)), read_as_delivered(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = through_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        attempt = journal.run_once(name, partial(_store_stage, stage, docs, sf_dir))
+        record = journal.outputs(attempt)
+        if record["data_dir"] != sf_dir:
+            raise ValueError(f"{output} holds a run over {record['data_dir']}, not over {sf_dir}")
+        docs = read_folder(spark, attempt.path(name), StructType.fromJson(record["schema"]))
     return docs
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """Move the columns that no stage reads out of the way of the operators' results."""
-    return docs.toDF(*[name if name in READ_COLUMNS else f"carried_{place}" for place, name in enumerate(docs.columns)])
-
-
-def _unpacked(result: DataFrame, docs: DataFrame) -> DataFrame:
-    """Exactly the columns of ``docs``, under their own names again."""
-    return result.select(*_packed(docs).columns).toDF(*docs.columns)
+def _store_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, attempt: Attempt) -> dict:
+    places = {"shards": attempt.path("shards")} if stage is write_tokens else {}
+    stored = through_parquet(stage(docs.sparkSession, docs, sf_dir, **places), attempt.path(attempt.step))
+    return {"data_dir": sf_dir, "rows": stored.count(), **places, "schema": stored.schema.jsonValue()}

@@ -1,8 +1,10 @@
 """Interpolated Kneser-Ney models of characters (Chen and Goodman, 1998), counted and smoothed in Spark."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
+from typing import Self
 from unicodedata import category
 
 import numpy as np
@@ -59,14 +61,19 @@ class Characters:
             yield rows, numbers, owners[step][: len(hashes)][inside]
 
 
+@dataclass(frozen=True)
 class HashArray:
     """Values by the hash of a string of characters, found by binary search."""
 
-    def __init__(self, strings: np.ndarray, values: np.ndarray):
+    hashes: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, strings: np.ndarray, values: np.ndarray) -> Self:
+        """File each value under its row of characters."""
         hashes, places = np.unique(_row_hashes(strings), return_index=True)
         # The last entry matches nothing, and catches searches that run past the end.
-        self.hashes = np.append(hashes, np.uint64(2**64 - 1))
-        self.values = np.append(values[places], 0).astype(np.float32)
+        return cls(np.append(hashes, np.uint64(2**64 - 1)), np.append(values[places], 0).astype(np.float32))
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         """The value of each hash, or the default."""
@@ -82,6 +89,25 @@ class CharModels:
     languages: list[str]
     levels: list[list[tuple[HashArray, HashArray]]]
 
+    def as_arrays(self) -> dict[str, np.ndarray]:
+        """The models with all their hash arrays laid end to end."""
+        arrays = [array for level in self.levels for pair in level for array in pair]
+        return {
+            "order": np.array(self.order),
+            "languages": np.array(self.languages, str),
+            "bounds": bounds_of([len(array.hashes) for array in arrays]),
+            "hashes": np.concatenate([np.empty(0, np.uint64), *[array.hashes for array in arrays]]),
+            "values": np.concatenate([np.empty(0, np.float32), *[array.values for array in arrays]]),
+        }
+
+    @classmethod
+    def from_arrays(cls, stored: Mapping[str, np.ndarray]) -> Self:
+        """The reverse of ``as_arrays``."""
+        order, languages = int(stored["order"]), stored["languages"].tolist()
+        parts = [slice(*bounds) for bounds in pairwise(stored["bounds"])]
+        pairs = batched([HashArray(stored["hashes"][part], stored["values"][part]) for part in parts], 2)
+        return cls(order, languages, [[next(pairs) for _ in languages] for _ in range(order)])
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each language and each row of characters, the probability of the last given those before it."""
         found = np.full((len(self.languages), len(grams)), 1 / ALPHABET)
@@ -154,7 +180,7 @@ def _limits(grams: DataFrame, max_entries: int) -> list[tuple[str, int, float, i
 def _arrays(table: pa.Table, language: str, length: int) -> tuple[HashArray, HashArray]:
     rows = table.filter((pc.field("lang") == language) & (pc.field("length") == length))
     grams = np.frombuffer("".join(rows["gram"].to_pylist()).encode("utf-32-le"), "<u4").reshape(-1, length)
-    return HashArray(grams, rows["share"].to_numpy()), HashArray(grams[:, :-1], rows["back_off"].to_numpy())
+    return HashArray.of(grams, rows["share"].to_numpy()), HashArray.of(grams[:, :-1], rows["back_off"].to_numpy())
 
 
 def _row_hashes(strings: np.ndarray) -> np.ndarray:

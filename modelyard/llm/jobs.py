@@ -2,9 +2,13 @@
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
 text) and ``pages`` (page_id, url, html). Where SQL can state a job's result, ``<job>.sql`` beside this file does.
+
+A job that learns takes a ``model_file``. If that exists, the job applies it and trains nothing; if not, it stores there
+what it has trained. One model can so judge every later crawl alike.
 """
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ from modelyard.llm import decontamination, jaccard, language, mixing, quality, s
 from modelyard.llm.signatures import JaccardSettings
 from modelyard.llm.token_shards import ShardSettings, read_token_shards, write_token_shards
 from modelyard.session import work_folder
+from modelyard.sources import files
 from modelyard.sources.tables import read_as_delivered
 
 __all__ = [
@@ -62,11 +67,13 @@ def report_secrets(
     docs: DataFrame, labelled_findings: DataFrame, threshold: float = 0.5, model_file: str | None = None
 ) -> DataFrame:
     """One row per candidate, with its place and verdict. Only its first characters are shown, never the secret."""
-    model = secret_scan.train_filter(labelled_findings, secret_scan.common_words(docs))
-    if model_file:
-        model.save(docs.sparkSession, model_file)
+
+    def train() -> secret_scan.SecretFilter:
+        return secret_scan.train_filter(labelled_findings, secret_scan.common_words(docs))
+
+    model = _stored_or_trained(docs.sparkSession, model_file, secret_scan.SecretFilter, train)
     judged = secret_scan.judge_findings(secret_scan.find_candidates(docs), model, threshold)
-    shown = named(length=F.length("candidate"), preview="left(candidate, length(candidate) div 8) || '...'")
+    shown = named(length=F.length("candidate"), preview="left(candidate, least(length(candidate) div 8, 8)) || '...'")
     return judged.select("doc_id", "path", "start", *shown, "score", "is_secret")
 
 
@@ -75,10 +82,15 @@ def toxicity_scores(
     data_dir: str,
     threshold: float = 0.3,
     settings: toxicity.ToxicitySettings = toxicity.ToxicitySettings(),
+    model_file: str | None = None,
 ) -> DataFrame:
     """Score every document's toxicity. A quarter is ``held_out`` of the training, to measure the model on."""
     docs, held_out = read_as_delivered(spark, data_dir, "documents"), _in_fold(2, of=4)
-    model = toxicity.train_toxicity(docs, read_as_delivered(spark, data_dir, "labels").where(~held_out), settings)
+
+    def train() -> toxicity.FactorizationMachine:
+        return toxicity.train_toxicity(docs, read_as_delivered(spark, data_dir, "labels").where(~held_out), settings)
+
+    model = _stored_or_trained(spark, model_file, toxicity.FactorizationMachine, train)
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", *named(held_out=held_out, score="score", predicted=predicted), "pair_log_odds")
@@ -101,11 +113,18 @@ def warc_round_trip(
 
 
 def language_predictions(
-    spark: SparkSession, data_dir: str, settings: language.LanguageSettings = language.LanguageSettings()
+    spark: SparkSession,
+    data_dir: str,
+    settings: language.LanguageSettings = language.LanguageSettings(),
+    model_file: str | None = None,
 ) -> DataFrame:
     """Name every document's likeliest language, and say if it is ``rejected``. A third is ``held_out`` of training."""
     docs, held_out = read_as_delivered(spark, data_dir, "documents"), _in_fold(1, of=3)
-    identifier = language.train_identifier(docs.where(~held_out), settings)
+
+    def train() -> language.LanguageIdentifier:
+        return language.train_identifier(docs.where(~held_out), settings)
+
+    identifier = _stored_or_trained(spark, model_file, language.LanguageIdentifier, train)
     return language.identify_languages(docs.select("doc_id", "text"), identifier).select(
         "doc_id", *named(held_out=held_out, lang_pred="best_language", score="confidence"), "cross_entropy", "rejected"
     )
@@ -182,6 +201,15 @@ def benchmark_overlap(
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
+def _stored_or_trained[M](spark: SparkSession, model_file: str | None, kind: type[M], train: Callable[[], M]) -> M:
+    if model_file and files.exists(spark, model_file):
+        return kind.load(spark, model_file)
+    model = train()
+    if model_file:
+        model.save(spark, model_file)
+    return model
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split by id that any other system can reproduce."""
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -6,15 +6,17 @@ surprising a text of a known language can get. A text beyond that is rejected as
 
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED, uniform
 from modelyard.llm.arrays import as_lists
 from modelyard.llm.char_models import Characters, CharModels, count_grams, estimate_models
+from modelyard.llm.storage import read_arrays, write_arrays
 from modelyard.llm.texts import annotate, utf8
 from modelyard.session import materialise
 
@@ -57,6 +59,18 @@ class LanguageIdentifier:
     usual: np.ndarray | float = 0.0
     tolerance: float = np.inf
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the models and their calibration as one file."""
+        calibration = {"temperature": self.temperature, "usual": self.usual, "tolerance": self.tolerance}
+        write_arrays(spark, path, **self.models.as_arrays(), **calibration)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read an identifier that ``save`` stored."""
+        stored = read_arrays(spark, path)
+        temperature, tolerance = float(stored["temperature"]), float(stored["tolerance"])
+        return cls(CharModels.from_arrays(stored), temperature, stored["usual"], tolerance)
+
 
 def train_identifier(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings(), label: str = "lang", text: str = "text"

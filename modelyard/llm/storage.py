@@ -1,11 +1,14 @@
-"""Binary files that tasks write and read themselves, in formats for which Spark has no writer."""
+"""Binary files in formats for which Spark has no writer: the archives and shards of tasks, and trained models."""
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -37,3 +40,19 @@ def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
     system, path = fs.FileSystem.from_uri(uri)
     return system.open_input_file(path)
+
+
+def write_arrays(spark: SparkSession, path: str, **arrays: ArrayLike) -> None:
+    """Publish named arrays as one NumPy archive. An existing file is never replaced."""
+    if files.exists(spark, path):
+        raise FileExistsError(path)
+    archive = io.BytesIO()
+    np.savez_compressed(archive, **arrays)
+    with publishing(files.arrow_uri(spark, path)) as stream:
+        stream.write(archive.getbuffer())
+
+
+def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """What ``write_arrays`` stored. Nothing is unpickled, so a file from elsewhere cannot run code."""
+    with open_file(files.arrow_uri(spark, path)) as file:
+        return dict(np.load(io.BytesIO(file.read()), allow_pickle=False))

@@ -7,19 +7,21 @@ sum of weights can express.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED, uniform
 from modelyard.llm.arrays import GOLDEN, as_lists, bounds_of, owners_of, ranges, run_starts
 from modelyard.llm.signatures import shingle_sets
+from modelyard.llm.storage import read_arrays, write_arrays
 from modelyard.llm.texts import ALPHANUMERIC, Words, annotate, in_slices, utf8
 from modelyard.operators.reshape import union_all
 from modelyard.session import materialise
@@ -65,6 +67,16 @@ class FactorizationMachine:
     weights: np.ndarray
     vectors: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one file."""
+        write_arrays(spark, path, **asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that ``save`` stored."""
+        stored = read_arrays(spark, path)
+        return cls(**stored | {"bias": float(stored["bias"])})
+
     def score(self, texts: list[bytes]) -> dict:
         """Each text's probability, and the part of its log-odds that comes from pairs of terms."""
         owners, numbers = _known_terms(self.terms, texts)

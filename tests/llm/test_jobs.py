@@ -19,7 +19,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from modelyard import cli, llm
 from modelyard.llm import jobs, quality
+from modelyard.llm.token_shards import read_token_shards
 from modelyard.sources.formats import through_parquet
+from modelyard.stores.journal import Journal
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import DOCUMENTS, edited, prose
 from tests.tables import frame
@@ -44,6 +46,16 @@ def test_languages_are_named_in_held_out_documents(spark, medium_dir):
     assert (unseen.lang_pred == unseen.lang).mean() > 0.97 and unseen.score.between(0, 1).all()
 
 
+@pytest.mark.parametrize(
+    ("job", "trainer"),
+    [(jobs.toxicity_scores, "toxicity.train_toxicity"), (jobs.language_predictions, "language.train_identifier")],
+)
+def test_a_stored_model_gives_the_same_rows_without_training(spark, small_dir, output, monkeypatch, job, trainer):
+    trained = job(spark, small_dir, model_file=output).collect()
+    monkeypatch.delattr(f"modelyard.llm.{trainer}")
+    assert_same_rows(job(spark, small_dir, model_file=output), trained)
+
+
 def test_quality_rules_agree_with_the_labels(spark, large_dir):
     judged = jobs.quality_verdicts(spark, large_dir).where("not base_failed").toPandas()
     judged = judged.merge(frame(large_dir, "labels"))
@@ -76,6 +88,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, odd, chan
     assert_same_rows(results[4].select("doc_id", "ids_crc32"), [(key, zlib.crc32(ids)) for key, ids in encoded.items()])
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, small_dir, medium_dir, output, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(jobs, "read_token_shards", stop)
+        corpus_pipeline.run(spark, small_dir, output)
+    for finished in ("judge_quality", "drop_near_duplicates", "find_overlap", "draw_mix"):
+        monkeypatch.delattr(corpus_pipeline, finished)
+    result = corpus_pipeline.run(spark, small_dir, output)
+
+    journal = Journal(spark, output)
+    records = [journal.outputs(attempt) for attempt in journal.finished()]
+    counts = [record["rows"] for record in records]
+    assert len(counts) == 5 and counts == sorted(counts, reverse=True) and counts[-1] == result.count() > 0
+    stored = read_token_shards(spark, records[-1]["shards"])
+    assert_same_rows(stored.withColumn("ids", F.crc32("ids")), result.collect())
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, medium_dir, output)
+
+
 @pytest.mark.parametrize("rows", [[], [{"doc_id": None}] * 2])
 def test_a_corpus_with_nothing_to_keep_gives_no_rows(spark, tmp_path, rows):
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), tmp_path / "documents.parquet")
