@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark judges lateness by the watermark of one batch earlier, and would count rows that were set aside.
+HORIZON_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
@@ -79,14 +83,16 @@ class StreamOptions:
 
         Queries that keep state name their ``source``, so that its rows beyond the horizon can be set aside.
         """
+        required = {_PARTITIONS: self.state_partitions} if self.state_partitions else {}
         if self.horizon and source is not None:
+            required |= HORIZON_SETTINGS
             set_aside = partial(_set_aside, Journal(spark, f"{folder}/{BEYOND_HORIZON}"), clock, self.horizon)
             writers = {**writers, BEYOND_HORIZON: source.writeStream.foreachBatch(set_aside)}
         trigger = {"processingTime": duration(self.interval)} if self.interval else {"availableNow": True}
         with ExitStack() as running:
             queries = []
             for name, writer in writers.items():
-                with _state_settings(spark, self.state_partitions):
+                with _state_settings(spark, required):
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress/{name}"))
                 running.callback(queries[-1].stop)
             while queries:
@@ -113,15 +119,15 @@ def _set_aside(journal: Journal, clock: str, horizon: timedelta, batch: DataFram
 
 
 @contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Fill in the settings that the deployment has left open, just while a starting query copies them."""
+def _state_settings(spark: SparkSession, required: Mapping[str, str | int]) -> Iterator[None]:
+    """Set the ``required`` settings and those that the deployment left open, while a starting query copies them."""
     defaults = dict(STATE_SETTINGS)
     # A cluster may be at its smallest when a stream starts, so only a local session goes by its cores.
     if spark.sparkContext.master.partition("[")[0] == "local":
         defaults[_PARTITIONS] = spark.sparkContext.defaultParallelism
     with _STARTING, ExitStack() as changes:
         wanted = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        for key, value in (wanted | {_PARTITIONS: partitions} if partitions else wanted).items():
+        for key, value in {**wanted, **required}.items():
             before = spark.conf.get(key, None)
             changes.callback(partial(spark.conf.set, key, before) if before else partial(spark.conf.unset, key))
             spark.conf.set(key, value)
@@ -132,13 +138,16 @@ def thin_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Drop the copies that lie close together in one task, before any shuffle.
 
     Unlike an aggregation, a stream's de-duplication or join would send every copy of a row to the same task.
+    Only the ``identity`` columns travel to Python; the rest of each row stays in the JVM.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(identity).to_pandas().duplicated().to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        places = pa.array(np.arange(len(columns[0])))
+        groups = pa.table([*columns, places], [*identity, "_place"]).group_by(identity, use_threads=False)
+        return pc.is_in(places, groups.aggregate([("_place", "min")])["_place_min"])
 
-    return stream.mapInArrow(thin, stream.schema)
+    return stream.where(is_first.asNondeterministic()(*identity))
 
 
 def aggregate_periods(

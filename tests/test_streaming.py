@@ -4,6 +4,7 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
+from time import sleep
 
 import pandas as pd
 import pytest
@@ -109,6 +110,11 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     assert_same_rows(thinned, [(3, 6000)])
 
 
+def test_thinning_tells_large_ids_apart_beside_nulls(table):
+    rows = table("id bigint, body string", (2**60, "a"), (2**60 + 1, "b"), (None, "c"), (None, "c")).coalesce(1)
+    assert_same_rows(thin_copies(rows, ["id"]).select("body"), [["a"], ["b"], ["c"]])
+
+
 def test_a_late_request_joins_two_spells(spark, deliver, output):
     early = [call(1, NOON, "serverless", None), call(2, after(seconds=600), "serverless", 30.0)]
     assert metrics.stream_idle_sessions(spark, deliver(endpoint_requests=early), output).count() == 2
@@ -158,6 +164,17 @@ def test_with_a_horizon_rows_that_lag_too_far_are_set_aside(spark, deliver, outp
     assert_same_rows(rows_beyond_horizon(spark, output).select("request_id"), [[3]])
 
 
+def test_within_one_run_a_row_is_either_counted_or_set_aside(spark, deliver, output):
+    for number, hours in enumerate((0, 5, 1, 9, 7, 8.5)):
+        data_dir = deliver(endpoint_requests=[call(number, after(hours=hours), "blue", 1.0)])
+        # A stream takes its files in the order of their times.
+        sleep(0.02)
+    options = StreamOptions(files_per_batch=1, horizon=timedelta(hours=1))
+    counted = metrics.stream_endpoint_metrics(spark, data_dir, output, options)
+    assert_same_rows(counted.select("minute_start"), [[after(hours=hours)] for hours in (0, 5, 9, 8.5)])
+    assert_same_rows(rows_beyond_horizon(spark, output).select("request_id"), [[2], [4]])
+
+
 def test_a_horizon_does_not_hide_the_late_requests_from_their_count(spark, deliver, output):
     options = StreamOptions(horizon=timedelta(hours=1), state_partitions=3)
     very_late = {**call(2, NOON, "blue", 1.0), "logged_at": after(hours=9)}
