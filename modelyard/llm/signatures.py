@@ -30,7 +30,7 @@ from modelyard.llm.arrays import (
     sort_each,
     window_hashes,
 )
-from modelyard.llm.texts import Words, in_slices, utf8
+from modelyard.llm.texts import Words, in_slices, in_small_batches, utf8
 
 VOTES = 2
 MAX_ARITY = 3
@@ -109,7 +109,7 @@ def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
 
 def order_shingles(docs: DataFrame, settings: JaccardSettings) -> ShingleOrder:
     """Count the shingles of every ``text`` into the sketch. Each task sends at most one count per cell."""
-    partials = docs.select(utf8("text")).mapInArrow(partial(_count_partition, settings), _STRIPE)
+    partials = in_small_batches(docs).select(utf8("text")).mapInArrow(partial(_count_partition, settings), _STRIPE)
     counts = np.zeros(2**settings.sketch_bits, np.float32)
     for stripe in partials.groupBy("stripe").applyInArrow(_add_stripes, _STRIPE).toArrow().to_pylist():
         _add_stripe(counts[stripe["stripe"] :], stripe)

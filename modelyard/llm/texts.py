@@ -15,6 +15,8 @@ from modelyard.llm.arrays import GOLDEN, bounds_of, owners_of, scramble
 
 SLICE_BYTES = 2**20
 PACKED_BYTES = 15
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
@@ -114,6 +116,18 @@ def in_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list
         yield texts
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Limit the batches in which the session sends rows to Python, unless the deployment has set a limit of its own.
+
+    Texts fill Spark's default of 64 MB, and every task holds several copies of a batch outside the heap. The limit
+    is read when the rows are computed, so it stays on the session.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
+
+
 def annotate(
     docs: DataFrame, text: str, schema: str, measure: Callable[[list[bytes]], Mapping], slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -130,4 +144,4 @@ def annotate(
         return pa.concat_batches(parts).to_struct_array()
 
     # Behind a generator, a filter on the new columns cannot make Spark call the function a second time.
-    return docs.drop(*fields.names).select("*", F.inline(F.array(measured(utf8(text)))))
+    return in_small_batches(docs).drop(*fields.names).select("*", F.inline(F.array(measured(utf8(text)))))

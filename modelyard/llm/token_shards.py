@@ -23,7 +23,7 @@ from modelyard.functions.columns import named
 from modelyard.llm import pfor
 from modelyard.llm.arrays import bounds_of, run_starts
 from modelyard.llm.storage import new_folder, open_file, publishing
-from modelyard.llm.texts import arrow_schema, in_slices, utf8
+from modelyard.llm.texts import arrow_schema, in_slices, in_small_batches, utf8
 from modelyard.llm.word_encoder import WordEncoder, encode_texts, splits_at_words
 from modelyard.operators.ordering import running_sum, scan
 from modelyard.session import materialise, rows_per_task
@@ -72,7 +72,7 @@ def write_token_shards(
     shared = spark.sparkContext.broadcast((tokenizer, {}))
     write = partial(_write_shard, new_folder(spark, folder), shared, settings, arrow_schema(_SHARD))
 
-    rows = docs.select(*named(doc_id=F.col(key).cast("bigint"), text=utf8(text)))
+    rows = in_small_batches(docs).select(*named(doc_id=F.col(key).cast("bigint"), text=utf8(text)))
     order = ["doc_id", F.xxhash64("text")]
     wanted = settings.shards or _shards_needed(rows)
     ranged = rows.repartitionByRange(wanted, *order) if wanted else rows.repartitionByRange(*order)

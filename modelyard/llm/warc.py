@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import named
 from modelyard.llm.storage import BUFFER_BYTES, new_folder, open_file, publishing
-from modelyard.llm.texts import arrow_schema, utf8
+from modelyard.llm.texts import arrow_schema, in_small_batches, utf8
 from modelyard.operators.joins import broadcast_if_small, lookup_join
 from modelyard.session import materialise
 from modelyard.sources import files
@@ -69,7 +69,7 @@ def write_archives(
     revisits = copies.where("page_id < original").select(F.col("page_id").alias("copy"), "content", "original")
     # Only ids and digests have moved so far. The content is compared again because a page may have several rows.
     is_copy = (F.col("page_id") == F.col("copy")) & F.contains("content", F.unhex(F.sha2("payload", 256)))
-    marked = rows.join(broadcast_if_small(revisits.distinct()), is_copy, "left")
+    marked = in_small_batches(rows).join(broadcast_if_small(revisits.distinct()), is_copy, "left")
 
     date = f"{(fetched_at or datetime.now(UTC)):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_archive, new_folder(pages.sparkSession, folder), date, level, arrow_schema(_WRITTEN))

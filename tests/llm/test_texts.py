@@ -5,7 +5,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm.texts import ALPHANUMERIC, Words, annotate
+from modelyard.llm.texts import ALPHANUMERIC, BATCH_BYTES, BATCH_BYTES_SETTING, Words, annotate
 
 PIECES = [b"a", b"B", b"\x00", b"\xc3\xa4", b"abcdefgh", b" ", b"\n", b"."]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES)).map(b"".join))
@@ -33,3 +33,14 @@ def test_a_filter_on_the_result_does_not_repeat_the_work(documents, capsys):
     counted.where("n > 0").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert sorted(counted.select("doc_id", "n").collect()) == [(0, 2), (1, 0)]
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    def largest_batch(session):
+        docs = session.range(150, numPartitions=1).selectExpr("repeat('a', 100000) as text")
+        sizes = annotate(docs, "text", "size bigint", lambda texts: {"size": [len(texts) * 10**5] * len(texts)}, 2**30)
+        return sizes.selectExpr("max(size)").first()[0]
+
+    chosen = spark.newSession()
+    chosen.conf.set(BATCH_BYTES_SETTING, 3 * BATCH_BYTES)
+    assert largest_batch(spark.newSession()) <= BATCH_BYTES + 10**5 < 3 * BATCH_BYTES <= largest_batch(chosen)
