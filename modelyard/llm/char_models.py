@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import named
 from modelyard.llm.arrays import bounds_of, run_starts, window_hashes
-from modelyard.llm.texts import in_slices
+from modelyard.llm.texts import in_slices, in_small_batches
 from modelyard.operators.reshape import union_all
 from modelyard.session import materialise
 from modelyard.sources.literals import small_table
@@ -25,6 +25,7 @@ ALPHABET = 2**16
 
 _SPACE = ord(" ")
 _CHARS_PER_STEP = 2**21
+_GRAMS_HELD = 2**19
 
 
 class Characters:
@@ -132,7 +133,8 @@ class CharModels:
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """From rows of ``lang``, ``part`` and binary ``text``: the ``count`` of each ``gram`` per language and part."""
     schema = "lang string, part boolean, gram string, count bigint"
-    partials = texts.select("lang", "part", "text").mapInArrow(partial(_count_partition, order), schema)
+    rows = in_small_batches(texts).select("lang", "part", "text")
+    partials = rows.mapInArrow(partial(_count_partition, order), schema)
     return partials.groupBy("lang", "part", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -189,15 +191,26 @@ def _row_hashes(strings: np.ndarray) -> np.ndarray:
 
 
 def _count_partition(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language, part in set(zip(batch["lang"].to_pylist(), batch["part"].to_pylist())):
-            chosen = pc.and_(pc.equal(batch["lang"], language), pc.equal(batch["part"], part))
-            tallies = [
-                pa.table({"gram": rows.view(f"<U{order}").ravel(), "count": np.bincount(numbers)})
-                for texts in in_slices(batch["text"].filter(chosen))
-                for rows, numbers, _ in Characters(texts, order).grams()
-            ]
-            if tallies:
-                summed = pa.concat_tables(tallies).group_by("gram", use_threads=False).aggregate([("count", "sum")])
-                labels = [pa.repeat(label, len(summed)) for label in (language, part)]
-                yield from pa.table([*labels, *summed.columns], ["lang", "part", "gram", "count"]).to_batches()
+    """Add up as many tallies as fit a bounded buffer before they leave Python."""
+    held = []
+    for tally in (tally for batch in batches for tally in _tallies(order, batch)):
+        held.append(tally)
+        if sum(map(len, held)) >= _GRAMS_HELD:
+            yield from _summed(held)
+            held = []
+    if held:
+        yield from _summed(held)
+
+
+def _tallies(order: int, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+    for language, part in set(zip(batch["lang"].to_pylist(), batch["part"].to_pylist())):
+        chosen = pc.and_(pc.equal(batch["lang"], language), pc.equal(batch["part"], part))
+        for texts in in_slices(batch["text"].filter(chosen)):
+            for rows, numbers, _ in Characters(texts, order).grams():
+                labels = {"lang": pa.repeat(language, len(rows)), "part": pa.repeat(part, len(rows))}
+                yield pa.table({**labels, "gram": rows.view(f"<U{order}").ravel(), "count": np.bincount(numbers)})
+
+
+def _summed(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
+    groups = pa.concat_tables(tallies).group_by(["lang", "part", "gram"], use_threads=False)
+    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
