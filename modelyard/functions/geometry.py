@@ -2,7 +2,7 @@
 
 import copy
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -82,23 +82,62 @@ class Centres:
         return np.concatenate([(to <= np.take_along_axis(to, cells[rows, None], 1)).sum(axis=1) for rows, to in blocks])
 
 
-def closest(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Each query's ``k`` nearest points as row number, id and squared distance. Ties go to the lowest id."""
+def closest(
+    queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int, reach: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """Each query's ``k`` nearest points as row number, id and squared distance. Ties go to the lowest id.
+
+    Points beyond a query's squared ``reach`` may be left out.
+    """
     k, found = min(k, len(points)), []
     for rows, distances in _distances(queries, points):
         # The k-th smallest of some groups' minima is a bound that is cheap to find and leaves a short list.
         minima = np.minimum.reduceat(distances, np.arange(0, len(points), max(len(points) // (4 * k), 1)), axis=1)
         bound = np.partition(minima, k - 1, axis=1)[:, k - 1]
+        bound = bound if reach is None else np.minimum(bound, reach[rows])
         bound += ROUNDING * (np.square(queries[rows]).sum(axis=1) + np.abs(bound))
         asking, near = np.divmod(np.flatnonzero(distances <= bound[:, None]), len(points))
         # That list is measured again without the matrix product's rounding, so equal points tie exactly.
         exact = np.square(queries[rows[asking]] - points[near]).sum(axis=1)
-        order = np.lexsort((ids[near], exact, asking))
-        kept = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
-        found.append((rows[asking[kept]], ids[near[kept]], exact[kept]))
+        found.append(_shortest(rows[asking], ids[near], exact, k))
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def closest_in_cells(
+    queries: np.ndarray, rows: np.ndarray, cells: np.ndarray, stored: Sequence[tuple], k: int
+) -> tuple[np.ndarray, ...]:
+    """Like ``closest``, over the ``cells`` that are paired with the queries' ``rows``.
+
+    ``stored`` lists a cell's number, points and ids. What a query has found so far is its reach in the next cell.
+    """
+    order = cells.argsort()
+    rows, cells = rows[order], cells[order]
+    best, found = np.full((len(queries), k), np.inf), [(rows[:0], np.empty(0, np.int64), np.empty(0))]
+    for cell, points, ids in stored:
+        visitors = rows[slice(*np.searchsorted(cells, [cell, cell + 1]))]
+        if len(visitors):
+            asking, near, distances = closest(queries[visitors], points, ids, k, best[visitors, -1])
+            new = np.full((len(visitors), k), np.inf)
+            new[asking, _places(asking)] = distances
+            best[visitors] = np.sort(np.hstack([best[visitors], new]), axis=1)[:, :k]
+            found.append((visitors[asking], near, distances))
+    rows, ids, distances = map(np.concatenate, zip(*found))
+    kept = distances <= best[rows, -1]
+    return _shortest(rows[kept], ids[kept], distances[kept], k)
+
+
+def _shortest(rows: np.ndarray, ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best hits of each row, in order."""
+    order = np.lexsort((ids, distances, rows))
+    kept = order[_places(rows[order]) < k]
+    return rows[kept], ids[kept], distances[kept]
+
+
+def _places(rows: np.ndarray) -> np.ndarray:
+    """For sorted row numbers, how many equal ones come before each."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)
+
+
 def _distances(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of some queries at a time, with their squared distances to all points, up to rounding."""
     left = np.column_stack([-2 * queries, np.square(queries).sum(axis=1), np.ones(len(queries))])

@@ -1,7 +1,7 @@
 """Nearest-neighbour joins by Euclidean distance.
 
-Space is cut into cells that hold about equally many stored points. A query is shuffled only to the cells that it
-has to search, and each of those returns no more than its ``k`` best.
+Space is cut into cells that hold about equally many stored points, and the cells are dealt into regions that fit a
+task. A query is shuffled once to each region in which it has cells to search, and gets its ``k`` best from there.
 
 Inputs have an ``id`` (bigint) and a ``point`` (array of doubles). Results have ``id``, ``neighbour_id``,
 ``squared_distance`` and ``rank``; ties go to the lowest ``neighbour_id``.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import named
 from modelyard.functions.draws import DEFAULT_SEED, uniform
-from modelyard.functions.geometry import Boxes, Centres, closest
+from modelyard.functions.geometry import Boxes, Centres, closest, closest_in_cells
 from modelyard.functions.matrices import as_matrix
 from modelyard.operators.joins import lookup_join
 from modelyard.operators.ordering import row_number, scan, top_per_key
@@ -43,13 +43,17 @@ MIN_SAMPLE_PER_CENTRE = 4
 ROWS_PER_SAMPLE = 4
 MAX_PROBES = 500
 
-# The stored points in a cell, and the points of one side in a block, as shares of ``rows_per_task``.
+# The stored points in a cell and in a region, as shares of ``rows_per_task``.
 CELL_SHARE = 0.02
-BLOCK_SHARE = 0.1
+REGION_SHARE = 0.7
 # Cells that would hold this many times their share are cut again.
 CROWDING = 4
+# How many points a task pairs with their cells at a time, and how many it searches for at a time.
+PAIRED_POINTS = 500
+SEARCHING_POINTS = 5_000
 
 _VISITS = "id bigint, point array<double>, cell bigint"
+_TOURS = "id bigint, point array<double>, tour array<bigint>"
 _HITS = "id bigint, neighbour_id bigint, squared_distance double"
 
 
@@ -195,10 +199,10 @@ def _refine(visits: DataFrame, finer: DataFrame | None) -> DataFrame:
     # One row per first-level cell.
     shares = F.broadcast(materialise(visits.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias("shares"))))
     visits = visits if "reach" in visits.columns else visits.withColumn("reach", F.lit(0.0))
-    dealt = visits.join(shares, "cell").withColumn("share", F.expr("pmod(xxhash64(id), shares)"))
+    dealt = visits.drop("tour").join(shares, "cell").withColumn("share", F.expr("pmod(xxhash64(id), shares)"))
     copies = finer.join(shares, "cell").withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
     together = dealt.groupBy("cell", "share").cogroup(copies.groupBy("cell", "share"))
-    return materialise(together.applyInArrow(descend, _VISITS))
+    return materialise(together.applyInArrow(descend, _VISITS)).withColumn("tour", F.array("cell"))
 
 
 def _draw(points: DataFrame, count: int, wanted: int, purpose: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -208,48 +212,95 @@ def _draw(points: DataFrame, count: int, wanted: int, purpose: str, seed: int =
 
 
 def _visits(points: DataFrame, choose: Callable[..., tuple[np.ndarray, np.ndarray]], *inputs: str) -> DataFrame:
-    """One row for each ``cell`` that ``choose`` pairs a point with, given the points and further input columns."""
+    """One row for each ``cell`` that ``choose`` pairs a point with, given the points and further input columns.
+
+    ``tour`` lists all of the point's cells. The point is stored once with that list, however long it is.
+    """
     shared = points.sparkSession.sparkContext.broadcast(cloudpickle.dumps(choose))
 
-    def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def plan_tours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = cloudpickle.loads(shared.value)
-        for batch in batches:
+        for batch in _slices(batches, PAIRED_POINTS):
             rows, cells = pair(_points(batch), *[batch[name].to_numpy(zero_copy_only=False) for name in inputs])
-            yield batch.select(["id", "point"]).take(rows).append_column("cell", pa.array(cells, pa.int64()))
+            ends = np.bincount(rows + 1, minlength=len(batch) + 1).cumsum(dtype=np.int32)
+            tours = pa.ListArray.from_arrays(ends, pa.array(cells[rows.argsort(kind="stable")], pa.int64()))
+            yield batch.select(["id", "point"]).append_column("tour", tours)
 
-    return materialise(points.select("id", "point", *inputs).mapInArrow(repeat, _VISITS))
+    tours = materialise(points.select("id", "point", *inputs).mapInArrow(plan_tours, _TOURS))
+    return tours.withColumn("cell", F.explode("tour"))
 
 
 def _search(visits: DataFrame, placed: DataFrame, k: int) -> DataFrame:
     """Compare the visitors of each cell with the points placed in it.
 
-    A crowded cell becomes a grid of blocks, in which a visitor takes one row and a stored point one column.
+    A crowded region becomes a grid of blocks, in which a visitor takes one row and a stored point one column. A task
+    holds the stored points of one block and lets the visitors pass through.
     """
     spark = visits.sparkSession
-    side = math.ceil(BLOCK_SHARE * rows_per_task(spark))
-    both = visits.withColumn("is_stored", F.lit(False)).unionByName(placed.withColumn("is_stored", F.lit(True)))
-    grid = named(height=f"ceil(count_if(not is_stored) / {side})", width=f"ceil(count_if(is_stored) / {side})")
-    # One row per cell.
-    grids = F.broadcast(both.groupBy("cell").agg(*grid).where("height > 0 and width > 0"))
+    side, cores = rows_per_task(spark), spark.sparkContext.defaultParallelism
+    regions = math.ceil(placed.count() / (REGION_SHARE * side))
+    region = f"pmod(xxhash64(cell), {regions})"
+    # The first visit of a tour stands for all of them.
+    visitors = (
+        visits.where("cell = tour[0]")
+        .selectExpr("id", "point", "tour", f"explode(array_distinct(transform(tour, cell -> {region}))) as region")
+        .selectExpr("id", "point", f"filter(tour, cell -> {region} = region) as tour", "region", "false as is_stored")
+    )
+    both = visitors.union(placed.selectExpr("id", "point", "array(cell)", region, "true"))
+    # Few regions are cut further, so that every core gets a block.
+    height = f"greatest(ceil(count_if(not is_stored) / {side}), least(count_if(not is_stored), {cores // regions}))"
+    grid = named(height=height, width=f"ceil(count_if(is_stored) / {side})")
+    # One row per region.
+    grids = F.broadcast(both.groupBy("region").agg(*grid).where("height > 0 and width > 0"))
     dealt = (
-        both.join(grids, "cell")
+        both.join(grids, "region")
         .withColumn("own", F.expr("pmod(xxhash64(id), if(is_stored, width, height))"))
         .withColumn("other", F.expr("explode(sequence(0L, if(is_stored, height, width) - 1))"))
-        .selectExpr(*both.columns, "if(is_stored, other * width + own, own * width + other) as block")
+        .withColumn("place", F.expr("if(is_stored, other * width + own, own * width + other)"))
+        .selectExpr("id", "point", "tour", "is_stored", f"place * {regions} + region as block")
     )
     # A fixed number of tasks, because the work per shuffled byte is far higher than Spark assumes.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    in_turn = dealt.repartitionById(tasks, F.expr(f"int(block % {tasks})"))
+    in_order = in_turn.sortWithinPartitions("block", F.desc("is_stored"), F.expr("if(is_stored, tour[0], 0)"))
+    return in_order.mapInArrow(partial(_search_blocks, k), _HITS)
+
+
+def _search_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hits of rows that come block by block: first the stored points by cell, and then the visitors."""
+    block, stored = None, []
+    for batch in _slices(batches, SEARCHING_POINTS):
+        for number, rows in _runs(batch, batch["block"]):
+            if number != block:
+                block, stored = number, []
+            placed, visitors = rows[: rows["is_stored"].true_count], rows[rows["is_stored"].true_count :]
+            for cell, members in _runs(placed, placed["tour"].flatten()):
+                stored.append((cell, _points(members), members["id"].to_numpy()))
+            if len(visitors):
+                asking = np.arange(len(visitors)).repeat(pc.list_value_length(visitors["tour"]).to_numpy())
+                cells = visitors["tour"].flatten().to_numpy()
+                hits = closest_in_cells(_points(visitors), asking, cells, stored, k)
+                yield from _as_hits(visitors, *hits).to_batches()
 
-    def search_block(block: pa.Table) -> pa.Table:
-        return _hits(block.filter(pc.invert(block["is_stored"])), block.filter(block["is_stored"]), k)
 
-    return dealt.repartition(tasks, "cell", "block").groupBy("cell", "block").applyInArrow(search_block, _HITS)
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
+
+
+def _runs(rows: pa.RecordBatch, keys: pa.Array) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each of the sorted ``keys`` with its rows."""
+    for key, start, count in zip(*np.unique(keys.to_numpy(), return_index=True, return_counts=True)):
+        yield key, rows.slice(start, count)
 
 
 def _hits(queries: pa.Table | pa.RecordBatch, stored: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
     rows, ids, distances = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     if queries.num_rows and stored.num_rows:
         rows, ids, distances = closest(_points(queries), _points(stored), stored["id"].to_numpy(), k)
+    return _as_hits(queries, rows, ids, distances)
+
+
+def _as_hits(queries: pa.Table | pa.RecordBatch, rows: np.ndarray, ids: np.ndarray, distances: np.ndarray) -> pa.Table:
     return pa.table({"id": queries["id"].to_numpy()[rows], "neighbour_id": ids, "squared_distance": distances})
 
 

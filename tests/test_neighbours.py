@@ -1,8 +1,10 @@
 """Neighbour searches and the jobs built on them, against comparing all pairs in NumPy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from modelyard.functions.matrices import as_lists
 from modelyard.operators import neighbours
 from modelyard.plans.features.retrieval import similarity_topk, similarity_topk_approx
 from modelyard.plans.features.sampling import smote_oversampling
@@ -133,3 +135,26 @@ def test_the_compared_share_of_clustered_vectors_falls_as_they_grow(spark, monke
         points = spark.createDataFrame(enumerate(matrix.tolist()), "id bigint, point array<double>")
         neighbours.approximate_nearest_others(points, 5)
     assert shares[1] < shares[0] / 3 and shares[1] < 0.03
+
+
+def test_a_point_is_not_copied_for_every_cell_that_it_visits(spark, monkeypatch):
+    def counted(rows):
+        stored = materialise(rows)
+        sizes.append(stored.count() if "point" in stored.columns else 0)
+        return stored
+
+    sizes, materialise, matrix = [], neighbours.materialise, np.random.default_rng(4).normal(size=(2_000, 64))
+    monkeypatch.setattr(neighbours, "materialise", counted)
+    points = spark.createDataFrame(pa.table({"id": np.arange(len(matrix)), "point": as_lists(matrix)}))
+    assert neighbours.approximate_nearest_others(points, 5).count() == 5 * len(matrix)
+    assert max(sizes) == len(matrix)
+
+
+def test_approximate_hits_do_not_depend_on_how_cells_are_dealt_to_tasks(spark, tiny_tasks):
+    def hits(task_rows):
+        spark.conf.set(ROWS_PER_TASK, str(task_rows))
+        return neighbours.approximate_nearest_others(points, 5).collect()
+
+    matrix = np.random.default_rng(6).integers(0, 3, (1_000, 12)).astype(float)
+    points = spark.createDataFrame(pa.table({"id": np.arange(len(matrix)), "point": as_lists(matrix)}))
+    assert_same_rows(hits(100), hits(100_000))
