@@ -11,6 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from modelyard.datasets.sales import PRICE_FEATURES
+from modelyard.models import boosting, histogram_trees
 from modelyard.models.boosting import BoostedTrees, TreeSettings, TreeTrainer
 from modelyard.models.tuning import Range, best_of, search
 from modelyard.operators.ordering import in_fixed_layout, training_tasks
@@ -173,6 +174,39 @@ def test_a_rare_flag_is_learned(spark):
     assert_same_rows(scored.select("flag", F.round("predicted")).distinct(), [(0.0, 0.0), (1.0, 1000.0)])
 
 
+def curved_rows(spark, count):
+    """Features with many values, few values, a rare value and one value, and a label that none of them explains."""
+    features = ["double(id) as many", "double(id % 7) as few", "double(id % 200 = 7) as rare", "1D as one"]
+    label = f"100 * sin(6 * many / {count}) * few + 1000 * rare + pmod(hash(id), 10007) / 100 as y"
+    return spark.range(count).selectExpr(*features, label), ["many", "few", "rare", "one"]
+
+
+def test_binned_rows_give_the_trees_of_spark_ml(spark, monkeypatch, output):
+    train, features = curved_rows(spark, 2_560)
+    settings = TreeSettings(5, 4, 0.3, subsample=1.0, colsample=1.0, min_child_weight=4, l2_weight=3.0, l1_weight=2.0)
+    expected = TreeTrainer(train, "y", features).fit(settings).predict(train, "predicted")
+    monkeypatch.setattr(boosting, "MANY_ROWS", 0)
+    monkeypatch.setattr(histogram_trees, "TREES_PER_CHECKPOINT", 2)
+    TreeTrainer(train, "y", features).fit(settings).save(output)
+    assert_same_rows(BoostedTrees.load(output).predict(train, "predicted"), expected)
+
+
+def test_many_rows_are_fitted_in_blocks_and_drawn_one_by_one(spark, monkeypatch, tmp_path):
+    def nodes(trainer, name, settings):
+        trainer.fit(settings).stages.stages[1].save(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name / "data")).select("treeID", "nodeData.*", "nodeData.split.*")
+
+    monkeypatch.setattr(GBTRegressor, "fit", None)
+    train, features = curved_rows(spark, 120_000)
+    trainer, sampled = TreeTrainer(train, "y", features), TreeSettings(8, 1, subsample=0.5, colsample=0.25)
+    assert nodes(trainer, "all", TreeSettings(1, 0, subsample=1.0)).first().rawCount == 120_000
+    first = nodes(trainer, "first", sampled)
+    counts, chosen = zip(*first.where("id = 0").select("rawCount", "featureIndex").collect())
+    assert counts == pytest.approx([60_000] * 8, abs=700) and len(set(counts)) > 6 and len(set(chosen)) > 2
+    second = nodes(TreeTrainer(train.repartition(5), "y", features), "second", sampled)
+    assert_same_rows(*[model.select("treeID", "id", "rawCount", "prediction") for model in (first, second)])
+
+
 def test_tasks_grow_with_the_rows_and_share_even_one_repeated_row(spark):
     assert training_tasks(10**10) == 1_000 * training_tasks(10**7)
     laid_out = in_fixed_layout(spark.range(90_001).selectExpr("if(id % 3 = 0, id, -1) as x"), 4)
