@@ -78,7 +78,7 @@ def house_price_batch_scoring(
     def saved_model() -> str:
         if model_folder:
             return model_folder
-        trainer = TreeTrainer(usable_sales(spark, data_dir), "price", PRICE_FEATURES)
+        trainer = TreeTrainer(materialise(usable_sales(spark, data_dir)), "price", PRICE_FEATURES)
         trainer.fit(settings).save(f"{folder}/model")
         return f"{folder}/model"
 

@@ -260,3 +260,15 @@ def test_keys_are_answered_from_the_online_table(spark, rough_dir, output):
 
     untrained = feature_store_scoring(spark, rough_dir, feature_group=f"{output}/features", until=datetime(2000, 1, 1))
     assert tuple(untrained.agg(F.count_if("found"), F.count("predicted_value")).first()) == (answers.found.sum(), 0)
+
+
+def test_batch_scoring_parses_the_sales_once(spark, medium_dir, monkeypatch):
+    def trainer(train, *columns):
+        scanned.extend(train.inputFiles())
+        return TreeTrainer(train, *columns)
+
+    scanned = []
+    monkeypatch.setattr("modelyard.plans.training.scoring.TreeTrainer", trainer)
+    monkeypatch.setattr(boosting, "MANY_ROWS", 0)
+    scored = house_price_batch_scoring(spark, medium_dir, settings=FEW_TREES).where("is_valid").toPandas()
+    assert not scanned and scored.square_feet.rank().corr(scored.predicted_price.rank()) > 0.8
