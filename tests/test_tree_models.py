@@ -272,3 +272,14 @@ def test_batch_scoring_parses_the_sales_once(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(boosting, "MANY_ROWS", 0)
     scored = house_price_batch_scoring(spark, medium_dir, settings=FEW_TREES).where("is_valid").toPandas()
     assert not scanned and scored.square_feet.rank().corr(scored.predicted_price.rank()) > 0.8
+
+
+def test_trials_on_many_rows_build_each_model_once(spark, medium_dir, sales, output, monkeypatch):
+    monkeypatch.setattr(boosting, "MANY_ROWS", 0)
+    monkeypatch.delattr(boosting, "_shrink_leaves")
+    monkeypatch.setitem(prices.SEARCH_SPACE, "num_round", Range(3, 5))
+    trials = prices.house_price_tuning(spark, medium_dir, output, trials=4).toPandas()
+    later = spark.createDataFrame(sales[len(sales) * 4 // 5 :][["price", *PRICE_FEATURES]])
+    scored = BoostedTrees.load(f"{output}/best/model").predict(later, "predicted").toPandas()
+    assert rmse(scored.price, scored.predicted) == pytest.approx(trials.validation_rmse.min())
+    assert trials.validation_rmse.min() < 0.65 * trials.baseline_rmse[0]
