stream_outcome_join: stop reshuffling every prediction

Symptom: Labelling predictions shuffled 166 MB for 42 MB of input.
Evidence: Predictions that were already distinct were de-duplicated twice more (18 MB each), then shuffled again with their matches (32 MB) for a choice that the stored table makes on reading.
Fix: Reduce only the matches, which the join leaves partitioned by request, and store the predictions beside them. Copies are dropped again, once, only when earlier batches are read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 496 -> 449 s, shuffle 1.72 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1556 -> 1354 s, shuffle 10.40 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 2.09 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 570 -> 738 MB; with hot keys, at 1 GB of input CPU 510 -> 491 s, shuffle 1.69 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.35 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -85,10 +85,14 @@ def stream_outcome_join(
             days = {day + offset for (day,) in rows.select("day").distinct().collect() for offset in reach}
             stored = read_folder(spark, f"{folder}/arrivals", arrivals.schema).where(F.col("day").isin(days))
             rows = materialise(lookup_join(stored, rows.select("request_id").distinct(), ["request_id"], "inner"))
-        asked = rows.where("not is_outcome").select(*predictions.columns).distinct()
+        asked = rows.where("not is_outcome").select(*predictions.columns)
+        # A batch has no copies of its own, but it may repeat the rows of an earlier one.
+        asked = materialise(asked.distinct()) if number > 0 else asked
         paired = lookup_join(rows.where("is_outcome").select(*outcomes.columns), asked, ["request_id"], "inner")
-        offers = union_all(asked, paired.where(delay.between(F.lit(timedelta(0)), F.lit(max_delay))))
-        table.upsert(latest_per_key(offers, table.keys, table.order).withColumn("is_correct", is_correct()))
+        matches = paired.where(delay.between(F.lit(timedelta(0)), F.lit(max_delay)))
+        # The table prefers a match to the bare prediction, so the two need no shuffle to meet here.
+        offers = union_all(asked, latest_per_key(matches, table.keys, table.order))
+        table.upsert(offers.withColumn("is_correct", is_correct()))
 
     options.run(spark, folder, {"predictions": arrivals.writeStream.foreachBatch(match)})
     return table.read()

@@ -1,6 +1,7 @@
 """Streams give the same result however their rows arrive, also when a batch is replayed after a stop."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.joins import lookup_join
 from modelyard.session import ROWS_PER_TASK
+from modelyard.stores.keyed import KeyedTable
 from modelyard.streaming import capture, features, metrics, signals
 from modelyard.streaming.running import StreamOptions, rows_beyond_horizon, thin_copies
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -212,3 +214,39 @@ def test_the_reports_about_one_request_are_joined_in_many_tasks(spark, deliver,
     assert joined.count() == 60 and min(tasks) > 4
     matched = joined.dropna().select("request_id", "reported_at", "is_correct")
     assert_same_rows(matched, [(0, NOON, True), (1, after(hours=24), False)])
+
+
+def answer(request_id: int | None, ts: datetime | None, body: str | None = '{"churn_probability": 0.9}') -> dict:
+    return {**call(request_id, ts, "blue", 1.0), "response_body": body}
+
+
+def outcome(request_id: int | None, reported_at: datetime | None, churned: int | None) -> dict:
+    return {"request_id": request_id, "reported_at": reported_at, "churned": churned}
+
+
+def test_labelling_a_batch_shuffles_only_for_the_join(spark, deliver, output, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, 4)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: rows.explain())
+    data_dir = deliver(endpoint_requests=[answer(n, NOON) for n in range(60)], request_outcomes=[outcome(1, NOON, 1)])
+    capture.stream_outcome_join(session, data_dir, output)
+
+    explained = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", explained) == ["request_id", "request_id"]
+
+
+def test_odd_predictions_keep_one_row_each_over_several_batches(spark, deliver, output):
+    def labels(requests: list[dict], outcomes: list[dict]):
+        data_dir = deliver(endpoint_requests=requests, request_outcomes=outcomes)
+        return capture.stream_outcome_join(spark, data_dir, output).select("request_id", "ts", "reported_at", "churned")
+
+    one, two = after(hours=1), after(hours=2)
+    requests = [answer(1, NOON), answer(1, NOON), answer(2, NOON), answer(2, one), answer(3, NOON), answer(None, NOON)]
+    unusable = [answer(4, None), answer(5, NOON, None)]
+    outcomes = [outcome(1, two, 0), outcome(1, two, 0), outcome(2, two, 1), outcome(3, None, 1), outcome(3, one, None)]
+    outcomes += [outcome(None, one, 1), outcome(4, one, 1), outcome(5, one, 1)]
+    unchanged = [(2, one, two, 1), (3, NOON, None, None), (None, NOON, None, None)]
+    assert_same_rows(labels(requests + unusable, outcomes), [(1, NOON, two, 0), *unchanged])
+    assert_same_rows(labels([], []), [(1, NOON, two, 0), *unchanged])
+    assert_same_rows(labels(requests, [outcome(1, one, 1)]), [(1, NOON, one, 1), *unchanged])
