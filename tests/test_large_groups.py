@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from modelyard.operators import ordering
+from modelyard.operators.drift import ks_test
 from modelyard.operators.joins import as_of_join, lookup_join
 from modelyard.operators.quantiles import last_of_leading, summarise
 from modelyard.operators.resampling import repeat_rows
@@ -76,6 +77,31 @@ def test_percentiles_by_rank_equal_the_built_in_ones(lopsided):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("limit", [1, 50, 1000])
+def test_ks_is_the_same_for_small_and_large_groups(spark, table, limit):
+    def shares(sample):
+        return np.searchsorted(np.sort(sample), numbers, side="right") / len(sample)
+
+    chance, numbers = random.Random(2), [-np.inf, -0.0, 0.0, *np.arange(0.5, 30, 0.5).tolist(), np.nan]
+    samples = {key: chance.choices(numbers, k=size) for key, size in [("hot", 400), (None, 60), ("rare", 7)]}
+    samples |= {"": [0.0, -0.0, np.nan, np.nan], "constant": [2.0] * 70}
+    trained = chance.choices(numbers, k=30)
+    rows = [(key, "x", value) for key, sample in samples.items() for value in sample]
+    rows += [("rare", "x", None), ("blank", "x", None), ("rare", None, 1.0), ("rare", "untrained", 1.0)]
+    current = table("key string, feature string, value double", *rows).repartition(3)
+    baseline = table("feature string, value double", *[("x", value) for value in trained], (None, 1.0), ("y", 1.0))
+
+    spark.conf.set(ROWS_PER_TASK, limit)
+    expected = [(key, "x", len(own), 30, np.abs(shares(own) - shares(trained)).max()) for key, own in samples.items()]
+    assert_same_rows(ks_test(current, baseline, ["key"]).select("key", "feature", "n", "m", "ks"), expected)
+
+
+def test_ks_without_groups_or_without_rows(table):
+    values = table("feature string, value double", *[("x", float(number % 6)) for number in range(9)])
+    assert_same_rows(ks_test(values, values, []), [("x", 9, 9, 0.0, 1.0, False)])
+    assert ks_test(values.limit(0), values, []).isEmpty() and ks_test(values, values.limit(0), []).isEmpty()
+
+
 @pytest.mark.parametrize(("share", "rank"), [(0.003, 0), (0.004, 1), (0.57, 171), (1, 300)])
 def test_the_cut_is_exact_for_huge_and_repeated_numbers(table, share, rank):
     values = [-(2**63), *[2**62 + int(offset) for offset in np.random.default_rng(rank).integers(0, 40, 299)]]

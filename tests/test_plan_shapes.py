@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from modelyard.plans.monitoring.drift import feature_mean_shift
+from modelyard.plans.monitoring.hourly import hourly_drift_monitor
 from modelyard.plans.operations.dashboards import cold_start_latency, latency_trend
 from modelyard.plans.registry.versions import approval_history, registry_versions
 from modelyard.sources.tables import read_table
@@ -21,6 +22,21 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffles(spark, plan, monkeypatch):
+    """Gathers the columns of each shuffle on the way to a job's intermediate results."""
+    frame, found = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def watched(df):
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(df))
+        found.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    return found
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir, plan):
     explained = plan(cold_start_latency(spark, small_dir))
     assert "EqualTo(variant_name,serverless)" in explained and "request_body" not in explained
@@ -46,3 +62,9 @@ def test_the_newest_versions_are_chosen_before_the_shuffle(spark, small_dir, pla
 
 def test_approval_logs_need_no_shuffle(spark, small_dir, plan):
     assert "Exchange" not in plan(approval_history(spark, small_dir))
+
+
+def test_the_values_of_an_hour_are_counted_and_ranked_in_one_shuffle(spark, small_dir, shuffles):
+    hourly_drift_monitor(spark, small_dir)
+    of_values = [columns for columns in shuffles if {"hour_start", "value"} <= columns]
+    assert of_values == [{"endpoint_name", "hour_start", "feature", "value"}]
