@@ -129,6 +129,13 @@ def test_as_of_join_takes_the_last_record_that_is_not_later(table):
     assert_same_rows(joined, [(0, None, None), (1, 1, 10), (2, 1, 10), (3, 3, None), (4, None, None), (5, None, None)])
 
 
+def test_as_of_join_by_event_id_keeps_null_and_repeated_ids(table):
+    history = table("k int, since int, write int", (1, 0, 900), (1, 5, 901), (1, 6, 902))
+    events = table("id bigint, k int, t int", *[(n, 1, 5) for n in [*range(200), 7, None, None]], (7, 1, 4), (8, 2, 5))
+    arguments = events, history, "k", "t", "since", "write"
+    assert_same_rows(as_of_join(*arguments, event_id="id"), as_of_join(*arguments))
+
+
 def test_rows_with_many_copies_are_repeated_exactly(table):
     repeated = repeat_rows(table("copies bigint", [0], [1], [4], [5], [23]), "copies")
     assert_same_rows(repeated.groupBy("copies").count(), [(1, 1), (4, 4), (5, 5), (23, 23)])

@@ -1,6 +1,7 @@
 """What the jobs read and shuffle."""
 
 import re
+import threading
 from datetime import datetime
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from modelyard.plans.monitoring.drift import feature_mean_shift
 from modelyard.plans.monitoring.hourly import hourly_drift_monitor
 from modelyard.plans.operations.dashboards import cold_start_latency, latency_trend
+from modelyard.plans.registry.serving import model_cards
 from modelyard.plans.registry.versions import approval_history, registry_versions
 from modelyard.sources.tables import read_table
 from modelyard.stores.hourly import within_hour
@@ -25,11 +27,12 @@ def plan(capsys):
 @pytest.fixture
 def shuffles(spark, plan, monkeypatch):
     """Gathers the columns of each shuffle on the way to a job's intermediate results."""
-    frame, found = type(spark.range(0)), []
+    frame, found, printing = type(spark.range(0)), [], threading.Lock()
     checkpoint = frame.checkpoint
 
     def watched(df):
-        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(df))
+        with printing:
+            inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(df))
         found.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
         return checkpoint(df)
 
@@ -68,3 +71,10 @@ def test_the_values_of_an_hour_are_counted_and_ranked_in_one_shuffle(spark, smal
     hourly_drift_monitor(spark, small_dir)
     of_values = [columns for columns in shuffles if {"hour_start", "value"} <= columns]
     assert of_values == [{"endpoint_name", "hour_start", "feature", "value"}]
+
+
+def test_cards_shuffle_latencies_only_to_drop_copies_and_to_find_the_version(spark, small_dir, shuffles):
+    model_cards(spark, small_dir)
+    _, timeline = [columns for columns in shuffles if "latency_ms" in columns]
+    assert not {"request_id", "_tie"} <= timeline
+    assert {"model_group", "model_version", "request_id", "predicted"} in shuffles

@@ -115,3 +115,25 @@ def test_cards_count_the_traffic_of_their_time_and_are_replaced(spark, deliver,
     first, second = (json.loads(row.card) for row in sorted(stored_model_cards(spark, output).collect()))
     assert (first["hyperparameters"], first["approval_status"], first["reported"]) == ({"max_depth": 4}, APPROVED, GOOD)
     assert second["requests"] == 1
+
+
+def test_cards_with_null_and_repeated_ids_odd_answers_and_no_traffic(spark, deliver):
+    def request(request_id: int | None, probability: object, **changes) -> dict:
+        where = {"request_id": request_id, "ts": day(2), "endpoint_name": "a", "variant_name": "blue"}
+        return {**where, "status_code": 200, "response_body": json.dumps({"churn_probability": probability}), **changes}
+
+    def figures(**tables: list[dict]):
+        cards = model_cards(spark, deliver(**tables))
+        return cards.select("package_id", "requests", "endpoints", "labelled", "served_accuracy")
+
+    deployments = [deployment(1, "a", 1), deployment(2, "b", 2), deployment(3, None, 1), deployment(4, "c", None)]
+    deliver(model_packages=[package(1), package(2)], training_jobs=[], endpoint_deployments=deployments)
+    assert_same_rows(figures(endpoint_requests=[], request_outcomes=[]), [(1, 0, 0, 0, None), (2, 0, 0, 0, None)])
+
+    labelled = [request(1, p) for p in (0.9, 0.9, 0.8, 0.1)] + [request(2, 1, endpoint_name=None)]
+    unlabelled = [request(None, 0.9), request(3, 1.5), request(4, "0.9"), request(5, 0.9, status_code=500)]
+    unlabelled += [request(6, 0.9, response_body=None), request(99, 0.9, endpoint_name="b")]
+    unserved = [request(7, 0.9, ts=None), request(8, 0.9, endpoint_name="c")]
+    outcomes = [{"request_id": request_id, "reported_at": day(3), "churned": 1} for request_id in [None, *range(9)]]
+    found = figures(endpoint_requests=labelled + unlabelled + unserved, request_outcomes=outcomes)
+    assert_same_rows(found, [(1, 9, 1, 4, 0.75), (2, 1, 1, 0, None)])
